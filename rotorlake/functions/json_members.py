@@ -1,13 +1,13 @@
 """The top-level members of a JSON object, in order, with repeats and with their JSON types.
 
-A struct schema would ignore unknown keys and keep one of two equal keys. Parsing into a map of
-strings keeps every member but loses the difference between `1.5` and `"1.5"`. So a space is put
-after every double quote before parsing. Outside a string that is whitespace; inside, it makes
-every string begin with a space, which no other JSON value does. The *tokens* below are values in
-that form; a JSON null is a null token.
+A struct schema would ignore unknown keys and keep one of two equal keys, so values are handed
+over as *tokens*: a string is a double quote followed by its content, a JSON null is null, and any
+other value is its JSON text.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,36 +16,51 @@ from rotorlake.functions.text import ascii_upper, to_instant
 
 KEYS = "_keys"
 TOKENS = "_tokens"
+FIELDS = "_fields"
 
-_MARK = " "
+_QUOTE = '"'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# `from_json` ignores what follows the first value, so the line is parsed as the first element of
-# an array. This object, whose key is the only unmarked one, must turn out to be the second.
+# Parsing into a map of strings keeps every member, but loses the difference between 1.5 and "1.5".
+# So this is put after every double quote first. Outside a string it is whitespace; inside, it
+# makes every string begin with a space, which no other JSON value does.
+_MARK = " "
+
+# `from_json` ignores what follows the first value, so a line is parsed as the first element of an
+# array. This object, whose key is the only unmarked one, must turn out to be the second.
 _END_KEY = "end"
 _END = f',{{"{_END_KEY}":null}}]'
 
+# The token of a JSON number, and that of a string which needs no escapes.
+_NUMBER = r'-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!")'
+_PLAIN_STRING = r'"[\w:.+ -]*+(?=")'
+
 
-def with_members(lines: DataFrame, upper_case: bool, usual_keys: Sequence[str] = ()) -> DataFrame:
+def with_members(
+    lines: DataFrame, payload: Column, upper_case: bool, usual_keys: Sequence[str]
+) -> DataFrame:
     """Add the arrays `KEYS` and `TOKENS`; both are null unless `payload` is exactly one object.
 
-    With `upper_case`, keys are folded to ASCII upper case; `usual_keys` are known to need none.
+    With `upper_case`, keys are folded to ASCII upper case. `usual_keys` need no such work.
     """
 
-    def key_name(marked: Column) -> Column:
-        name = _unmarked(marked)
-        if not upper_case:
-            return name
-        usual = marked.isin([_MARK + key for key in usual_keys])
-        return F.when(usual, F.ltrim(marked)).otherwise(ascii_upper(name))
+    def key(marked: Column) -> Column:
+        name = _unmarked(F.substr(marked, F.lit(2)))
+        usual = marked.isin([_MARK + usual_key for usual_key in usual_keys])
+        return F.when(usual, F.ltrim(marked)).otherwise(ascii_upper(name) if upper_case else name)
 
-    wrapped = F.concat(F.lit("["), _marked(F.col("payload")), F.lit(_END))
+    def token(marked: Column) -> Column:
+        # Only a number beyond the range of a double arrives in quotes, as an infinity.
+        as_string = F.concat(F.lit(_QUOTE), marked)
+        return _unmarked(
+            F.when(marked.startswith(_MARK), as_string).otherwise(F.btrim(marked, F.lit(_QUOTE)))
+        )
+
+    wrapped = F.concat(F.lit("["), _marked(payload), F.lit(_END))
     parsed = lines.withColumn("_parsed", F.from_json(wrapped, "array<map<string,string>>", _STRICT))
-    complete = F.map_contains_key(F.get("_parsed", 1), _END_KEY)
-    members = F.when(complete, F.get("_parsed", 0))
-    return parsed.withColumns(
-        {KEYS: F.transform(F.map_keys(members), key_name), TOKENS: F.map_values(members)}
-    ).drop("_parsed")
+    members = F.when(F.map_contains_key(F.get("_parsed", 1), _END_KEY), F.get("_parsed", 0))
+    keys, tokens = F.transform(F.map_keys(members), key), F.transform(F.map_values(members), token)
+    return parsed.withColumns({KEYS: keys, TOKENS: tokens}).drop("_parsed")
 
 
 def _marked(payload: Column) -> Column:
@@ -54,50 +69,88 @@ def _marked(payload: Column) -> Column:
         payload.contains("\\u0022"),
         F.regexp_replace(payload, r"(?<!\\)((?:\\\\)*+\\)u0022", '$1"'),
     ).otherwise(payload)
-    return F.replace(plain_quotes, F.lit('"'), F.lit('"' + _MARK))
+    return F.replace(plain_quotes, F.lit(_QUOTE), F.lit(_QUOTE + _MARK))
+
 
+def _unmarked(text: Column) -> Column:
+    return F.replace(text, F.lit(_QUOTE + _MARK), F.lit(_QUOTE))
 
-def _without_inner_marks(token: Column) -> Column:
-    return F.replace(token, F.lit('"' + _MARK), F.lit('"'))
 
+@dataclass(frozen=True)
+class Layout:
+    """How a sender usually writes a line: some of `keys`, in this order, with no whitespace.
+
+    One regular expression checks and splits such a line much faster than `with_members` can.
+    """
 
-def _unmarked(token: Column) -> Column:
-    return _without_inner_marks(F.substr(token, F.lit(2)))
+    keys: Sequence[str]
 
+    @property
+    def _pattern(self) -> str:
+        value = rf'({_NUMBER}|{_PLAIN_STRING})"?+(?:,(?=")|(?=\}}))'
+        members = "".join(f'(?:"{re.escape(key)}":{value})?+' for key in self.keys)
+        return rf"^\{{{members}\}}\z"
 
-def first_token(key: str) -> Column:
+    def fits(self) -> Column:
+        """Whether `payload` is written in this layout, which also proves it well-formed."""
+        return F.col("payload").rlike(self._pattern)
+
+    def with_fields(
+        self, lines: DataFrame, upper_case: bool, pick: Callable[[Column], Column]
+    ) -> DataFrame:
+        """Add `FIELDS`, from which `token` reads; it is null unless `payload` is one JSON object.
+
+        Lines in another layout get `KEYS` and `TOKENS` too, and `pick` finds each key's token.
+        """
+        groups = ",".join(f"${number}" for number in range(1, len(self.keys) + 1))
+        listed = lines.withColumn("_listed", F.regexp_replace("payload", self._pattern, groups))
+        fits = F.col("_listed") != F.col("payload")
+        parsed = with_members(listed, F.when(~fits, F.col("payload")), upper_case, self.keys)
+        picked = F.transform(F.lit(list(self.keys)), pick)
+        matched = F.transform(F.split("_listed", ","), lambda group: F.when(group != "", group))
+        fields = F.when(fits, matched).when(F.isnotnull(KEYS), picked)
+        return parsed.withColumn(FIELDS, fields).drop("_listed")
+
+    def token(self, key: str) -> Column:
+        """The token of one of the layout's keys."""
+        return F.get(FIELDS, self.keys.index(key))
+
+
+def first_token(key: Column | str) -> Column:
     """The token of the first member with that key."""
     return F.get(TOKENS, (F.array_position(KEYS, key) - 1).cast("int"))
 
 
-def last_token(key: str) -> Column:
+def last_token(key: Column | str) -> Column:
     """The token of the last member with that key."""
     from_end = F.array_position(F.reverse(KEYS), key)
     return F.get(TOKENS, (F.array_size(KEYS) - from_end).cast("int"))
 
 
-def last_filled_token(key: str) -> Column:
+def only_token(key: Column | str) -> Column:
+    """The token of the member with that key, or null if there are several."""
+    return F.when(~is_repeated(key), first_token(key))
+
+
+def last_filled_token(key: Column | str) -> Column:
     """The last token under that key that is not a JSON null."""
     filled = F.filter(TOKENS, lambda token, i: token.isNotNull() & (F.get(KEYS, i) == key))
-    last = F.try_element_at(filled, F.lit(-1))
-    return F.when(is_repeated(key), last).otherwise(first_token(key))
+    return F.when(is_repeated(key), F.try_element_at(filled, F.lit(-1))).otherwise(first_token(key))
 
 
-def is_repeated(key: str) -> Column:
+def is_repeated(key: Column | str) -> Column:
     """Whether the object has the key more than once."""
     return F.array_size(KEYS) - F.array_size(F.array_remove(KEYS, key)) > 1
 
 
 def as_integer(token: Column) -> Column:
     """A JSON integer within 64 bits."""
-    return F.when(~token.startswith(_MARK), token.try_cast("bigint"))
+    return token.try_cast("bigint")
 
 
-def as_number(token: Column, kind: str = "double") -> Column:
-    """Any JSON number. The parser hands over one beyond a double's range as a quoted infinity."""
-    overflowed = token.startswith('"')
-    digits = F.when(overflowed, F.btrim(token, F.lit('"'))).when(~token.startswith(_MARK), token)
-    return digits.try_cast(kind)
+def as_number(token: Column) -> Column:
+    """Any JSON number, as a double."""
+    return token.try_cast("double")
 
 
 def as_boolean(token: Column) -> Column:
@@ -107,23 +160,23 @@ def as_boolean(token: Column) -> Column:
 
 def as_string(token: Column) -> Column:
     """The content of a JSON string."""
-    return F.when(token.startswith(_MARK), _unmarked(token))
+    return F.when(token.startswith(_QUOTE), F.substr(token, F.lit(2)))
 
 
 def as_instant(token: Column) -> Column:
     """A JSON string that holds an ISO 8601 date or time."""
-    return F.when(token.startswith(_MARK), to_instant(F.substr(token, F.lit(2))))
+    return to_instant(as_string(token))
 
 
 def as_text(token: Column) -> Column:
     """The content of a string, or the JSON text of any other value."""
-    return F.coalesce(as_string(token), _without_inner_marks(token))
+    return F.coalesce(as_string(token), token)
 
 
 def kind_of(token: Column) -> Column:
     """'string', 'object', 'array', 'boolean', 'integer' or 'double'; null for a JSON null."""
     return (
-        F.when(token.startswith(_MARK), "string")
+        F.when(token.startswith(_QUOTE), "string")
         .when(token.startswith("{"), "object")
         .when(token.startswith("["), "array")
         .when(token.isin("true", "false"), "boolean")

@@ -2,52 +2,75 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rotorlake.functions.times import HOUR, period_number
-from rotorlake.operators.lookup import join_lookup
+from rotorlake.operators.lookup import join_lookup, measured
+from rotorlake.session import cut_lineage
+
+# More events than this in one period of one id are too many for one task to sort.
+CROWDED_EVENTS = 1_000_000
 
 
 def join_dense_series(
-    events: DataFrame, series: DataFrame, value: str, value_ts: str, period: timedelta = HOUR
+    events: DataFrame,
+    series: DataFrame,
+    value: str,
+    value_ts: str,
+    period: timedelta = HOUR,
+    crowded_events: int = CROWDED_EVENTS,
 ) -> DataFrame:
     """Give each event the latest `value` of its `id` at or before its `ts`, however old.
 
     For a series that is as dense as the events. `value_ts` is added as the value's time, and of
     several values at one time the greatest counts. Events are never multiplied or dropped.
 
-    Both sides' distinct times form one timeline that is filled forward within each `period`. A
-    period takes its starting value from a much shorter timeline with one row per period, so no
-    task sees more than one period of a busy id, and repeated events are reduced before any sort.
+    Both sides are sorted into one timeline that is filled forward, one `period` of one id at a
+    time. A period takes its opening value from a much shorter timeline with a row per period.
+    Where even a period is crowded, as with a stuck clock or a reading sent over and over, only its
+    distinct times are sorted, and the events are joined to those.
     """
     timed = F.isnotnull("id") & F.isnotnull("ts")
-    moments = (
-        series.select("id", "ts", value)
-        .unionByName(events.select("id", "ts"), allowMissingColumns=True)
-        .where(timed)
-        .groupBy("id", "ts")
-        .agg(F.max(value).alias(value))
-        .withColumn("_period", period_number("ts", period))
-    )
-    known = F.when(F.isnotnull(value), F.struct(F.col("ts").alias(value_ts), value))
+    in_period = period_number("ts", period).alias("_period")
+    located = events.where(timed).select("*", in_period)
+    values = series.where(timed & F.isnotnull(value)).select("id", "ts", value, in_period)
+    known = F.when(F.isnotnull(value), F.struct("ts", value))
+
+    def last_of(column: Column | str, order: WindowSpec, end: int) -> Column:
+        return F.last(column, True).over(order.rowsBetween(Window.unboundedPreceding, end))
 
-    earlier = Window.partitionBy("id").orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    periods = cut_lineage(located.groupBy("id", "_period").count())
+    closings = values.groupBy("id", "_period").agg(F.max(known).alias("_closing"))
+    opening = last_of("_closing", Window.partitionBy("id").orderBy("_period"), -1)
     openings = (
-        moments.groupBy("id", "_period")
-        .agg(F.max(known).alias("_closing"))
-        .select("id", "_period", F.last("_closing", True).over(earlier).alias("_opening"))
+        periods.join(closings, ["id", "_period"], "full")
+        .withColumn("_opening", opening)
+        .where(F.isnotnull("count") & F.isnotnull("_opening"))
+        .select("id", "_opening.*", "_period")
     )
 
-    so_far = (
-        Window.partitionBy("id", "_period").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    filled = (
-        moments.join(openings, ["id", "_period"], "left")
-        .select("id", "ts", F.coalesce(F.last(known, True).over(so_far), "_opening").alias("_last"))
-        .select("id", "ts", "_last.*")
-    )
-    return events.join(filled, ["id", "ts"], "left")
+    def fill(rows: DataFrame) -> DataFrame:
+        timeline = Window.partitionBy("id", "_period").orderBy("ts", F.asc_nulls_last(value))
+        return (
+            rows.unionByName(values.unionByName(openings), allowMissingColumns=True)
+            .withColumn("_last", last_of(known, timeline, Window.currentRow))
+            .where(F.isnull(value))
+            .select(*rows.columns, F.col("_last.ts").alias(value_ts), f"_last.{value}")
+        )
+
+    crowded = periods.where(F.col("count") > crowded_events)
+    if crowded.isEmpty():
+        filled = fill(located)
+    else:
+        moment = ["id", "_period", "ts"]
+        crowds = measured(crowded.withColumnRenamed("count", "_crowd"))
+        marked = join_lookup(located, crowds, ["id", "_period"])
+        many = marked.where(F.isnotnull("_crowd")).drop("_crowd")
+        filled = fill(marked.where(F.isnull("_crowd")).drop("_crowd")).unionByName(
+            join_lookup(many, measured(fill(many.select(*moment).distinct())), moment)
+        )
+    return filled.drop("_period").unionByName(events.where(~timed), allowMissingColumns=True)
 
 
 def join_rare_changes(events: DataFrame, changes: DataFrame, since: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorlake.session import scratch_folder
+from rotorlake.session import cut_lineage
 from rotorlake.sizing import fits_broadcast
 
 SALTS = 16
@@ -48,8 +48,4 @@ def measured(lookup: DataFrame) -> DataFrame:
     Spark estimates an aggregate to be about as large as its input. Where that rules out a
     broadcast, the aggregate is written to the shared folder and read back.
     """
-    if fits_broadcast(lookup):
-        return lookup
-    folder = scratch_folder(lookup.sparkSession)
-    lookup.write.parquet(folder)
-    return lookup.sparkSession.read.schema(lookup.schema).parquet(folder)
+    return lookup if fits_broadcast(lookup) else cut_lineage(lookup)

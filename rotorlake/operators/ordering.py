@@ -16,7 +16,7 @@ def with_total_before(
 
     Rows are cut into ranges of about equal size. Each range is summed on its own and shifted by
     the total of the ranges before it, so only one number per range is collected. The ranges come
-    from a sample and are checkpointed so that both passes see the same ones. `order` must leave
+    from a sample and are stored so that both passes see the same ones. `order` must leave
     no ties.
     """
     ranges = cut_lineage(

@@ -8,8 +8,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotorlake.functions.names import quoted
 from rotorlake.functions.numeric import holds
+from rotorlake.operators.lookup import join_lookup
 from rotorlake.session import cached
+from rotorlake.sizing import fits_broadcast
 from rotorlake.sources.versioned import (
     ANY_DAY,
     Batch,
@@ -18,6 +21,7 @@ from rotorlake.sources.versioned import (
     Version,
     VersionedTable,
     Written,
+    are_day_folders,
     day_of_folder,
 )
 
@@ -29,11 +33,6 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(others, same, "left_anti")
 
 
-def rows_per_day(version: Version, rows: DataFrame) -> dict[str, int]:
-    """How many of `rows` fall on each of the table's days."""
-    return dict(rows.groupBy(version.day_of_row()).count().collect())
-
-
 def delete(table: VersionedTable, condition: str, within: Days = None) -> Version:
     """Delete the rows for which the SQL `condition` is true; where it is unknown they stay.
 
@@ -54,7 +53,8 @@ def delete(table: VersionedTable, condition: str, within: Days = None) -> Versio
     retired = base.folders_of(days) if days else []
     emptied = {tally.day for tally in tallies if tally.emptied}
     partly = [folder for folder in retired if day_of_folder(folder) not in emptied]
-    written = table.write(base, table.scan(partly, base.schema).where(~doomed)) if partly else None
+    kept = table.scan(partly, base.schema).where(~doomed)
+    written = table.write(base, kept, grouped_by_day=are_day_folders(partly)) if partly else None
     return table.commit(base, change, written, retired)
 
 
@@ -62,24 +62,33 @@ def update(
     table: VersionedTable,
     condition: str,
     assignments: Mapping[str, Column],
-    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    lookup: DataFrame | None = None,
+    keys: Sequence[str] = (),
 ) -> Version:
     """Set columns in the rows for which the SQL `condition` is true.
 
-    `enrich` may add columns for the condition and the assignments to use, but no rows. An updated
-    row counts as one removed and one added.
+    The condition and the assignments may use the columns of `lookup`, which has at most one row
+    for each value of `keys`. An updated row counts as one removed and one added.
     """
     base = table.version()
-    matches = holds(F.expr(condition))
-    matched = rows_per_day(base, enrich(table.scan(base.folders, base.schema)).where(condition))
+
+    def rows_in(folders: Sequence[str]) -> DataFrame:
+        rows = table.scan(folders, base.schema)
+        return rows if lookup is None else join_lookup(rows, lookup, keys)
+
+    matched = dict(rows_in(base.folders).where(condition).groupBy(base.day_of_row()).count().collect())
     count = sum(matched.values())
     change = Change("UPDATE", count, count, condition, sorted(matched))
     if not matched:
         return table.commit(base, change)
     retired = base.folders_of(matched)
-    values = {name: F.when(matches, new).otherwise(F.col(name)) for name, new in assignments.items()}
-    updated = enrich(table.scan(retired, base.schema)).withColumns(values)
-    return table.commit(base, change, table.write(base, updated.select(base.schema.names)), retired)
+    values = {
+        name: F.when(F.expr(condition), value).otherwise(F.col(name))
+        for name, value in assignments.items()
+    }
+    updated = rows_in(retired).withColumns(values).select(*map(quoted, base.schema.names))
+    unshuffled = are_day_folders(retired) and (lookup is None or fits_broadcast(lookup))
+    return table.commit(base, change, table.write(base, updated, grouped_by_day=unshuffled), retired)
 
 
 def revise(

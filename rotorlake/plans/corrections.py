@@ -7,14 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorlake.functions.numeric import holds
+from rotorlake.functions.text import ascii_lower
 from rotorlake.operators import revisions
-from rotorlake.operators.lookup import join_lookup
-from rotorlake.plans.layers import (
-    GOLD_SQL,
-    READING_COLUMNS_SQL,
-    latest_status,
-    read_gold,
-)
+from rotorlake.plans.layers import GOLD_SQL, READING_COLUMNS_SQL, latest_status, read_gold
 from rotorlake.schemas import (
     BRIEF_READING,
     DAMAGED,
@@ -67,13 +62,10 @@ def delete_before(gold: VersionedTable, cutoff: datetime) -> Version:
 
 def respell_status(gold: VersionedTable) -> Version:
     """Correct statuses that differ from 'healthy' or 'damaged' only by case or padding."""
-
-    def with_proper_status(rows: DataFrame) -> DataFrame:
-        words = [F.when(F.col("status").rlike(rf"(?i)^ *{w} *\z"), w) for w in (HEALTHY, DAMAGED)]
-        return rows.withColumn("proper_status", F.coalesce(*words))
-
-    assignments = {"status": F.col("proper_status"), "status_fix": F.lit(RESPELLED)}
-    return revisions.update(gold, "status <> proper_status", assignments, with_proper_status)
+    words = (HEALTHY, DAMAGED)
+    misspelt = rf"status RLIKE r'(?i)^ *({HEALTHY}|{DAMAGED}) *\z' AND status NOT IN {words}"
+    assignments = {"status": ascii_lower(F.trim("status")), "status_fix": F.lit(RESPELLED)}
+    return revisions.update(gold, misspelt, assignments)
 
 
 def backfill_status(gold: VersionedTable, status: DataFrame) -> Version:
@@ -83,7 +75,8 @@ def backfill_status(gold: VersionedTable, status: DataFrame) -> Version:
         gold,
         "status IS NULL AND current_status IS NOT NULL",
         {"status": F.col("current_status"), "status_fix": F.lit(BACKFILLED)},
-        lambda rows: join_lookup(rows, current, ["id"]),
+        lookup=current,
+        keys=["id"],
     )
 
 

@@ -55,9 +55,14 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Write `rows` to the shared folder, where they outlive any executor, and read them back.
+
+    Unlike a checkpoint, the copy is columnar and Spark knows its true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -20,6 +20,9 @@ READERS: dict[str, Callable[[Column], Column]] = {
 }
 FALLBACK_TYPE = "string"
 
+# Every value of these types also fits the wider one.
+_WIDER = {"integer": "double", "date": "timestamp"}
+
 # A backslash is an ordinary character in these files.
 _CSV_OPTIONS = {"escape": '"'}
 
@@ -91,16 +94,24 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def infer_types(rows: DataFrame) -> dict[str, str]:
     """For each text column, the first type that all its non-null values fit, in one scan."""
+    value = F.col("value")
+    fits = [F.when(read(value).isNotNull(), kind) for kind, read in READERS.items()]
+    found = (
+        rows.select(F.posexplode(F.array(*map(quoted, rows.columns))).alias("position", "value"))
+        .where(value.isNotNull())
+        .select("position", F.coalesce(*fits, F.lit(FALLBACK_TYPE)))
+        .distinct()
+    )
+    kinds = defaultdict(set)
+    for position, kind in found.collect():
+        kinds[position].add(kind)
+    return {name: _common_type(kinds[position]) for position, name in enumerate(rows.columns)}
 
-    def first_fit(name: str) -> Column:
-        value = F.col(quoted(name))
-        fits = [
-            F.when((F.count(read(value)) == F.count(value)) & (F.count(value) > 0), kind)
-            for kind, read in READERS.items()
-        ]
-        return F.coalesce(*fits, F.lit(FALLBACK_TYPE)).alias(name)
 
-    return rows.agg(*map(first_fit, rows.columns)).first().asDict()
+def _common_type(kinds: set[str]) -> str:
+    if len(kinds) > 1:
+        kinds = {_WIDER.get(kind, kind) for kind in kinds}
+    return next(iter(kinds)) if len(kinds) == 1 else FALLBACK_TYPE
 
 
 def with_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

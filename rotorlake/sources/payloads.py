@@ -13,6 +13,9 @@ from rotorlake.schemas import ORIGIN, POWER_MEASURES, RAW_MEASURES
 # The JSON key of each sensor column, in the order in which landing files have them.
 SENSOR_KEYS = {**{name: name.upper() for name in RAW_MEASURES}, "id": "ID", "ts": "TIMESTAMP"}
 
+SENSOR_LAYOUT = members.Layout(tuple(SENSOR_KEYS.values()))
+POWER_LAYOUT = members.Layout(("turbine_id", "date", *POWER_MEASURES))
+
 EXTRA_KEYS = "extra_keys"
 
 _SENSOR_READERS = {
@@ -28,35 +31,25 @@ _EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
 def sensor_members(lines: DataFrame) -> DataFrame:
     """The lines that are not blank, with their JSON members under upper-case keys."""
     filled = lines.where(has_text("payload"))
-    return members.with_members(filled, upper_case=True, usual_keys=list(SENSOR_KEYS.values()))
+    return members.with_members(filled, F.col("payload"), True, SENSOR_LAYOUT.keys)
 
 
 def _parse_sensor(lines: DataFrame, further_keys: list[str]) -> DataFrame:
     """Add the sensor columns and `problem`, the first reason why the line is not clean."""
-    any_repeat = F.array_size(F.array_distinct(members.KEYS)) < F.array_size(members.KEYS)
-    repeats = [F.when(members.is_repeated(key), key) for key in SENSOR_KEYS.values()]
-    known = F.lit([*SENSOR_KEYS.values(), *further_keys])
-    tokens = sensor_members(lines).withColumns(
-        {
-            "_repeated": F.when(any_repeat, F.array_compact(F.array(*repeats))).otherwise(F.array()),
-            "_unknown": F.array_size(F.array_except(members.KEYS, known)) > 0,
-            **{f"_{name}": members.first_token(key) for name, key in SENSOR_KEYS.items()},
-        }
-    )
-    typed = tokens.withColumns(
-        {
-            name: F.when(~F.array_contains("_repeated", SENSOR_KEYS[name]), read(F.col(f"_{name}")))
-            for name, read in _SENSOR_READERS.items()
-        }
-    )
-    misfits = [F.isnotnull(f"_{name}") & F.isnull(name) for name in SENSOR_KEYS]
-    return typed.withColumn(
-        "problem",
-        F.when(F.isnull(members.KEYS), "malformed")
-        .when(F.array_size("_repeated") > 0, "repeated_key")
+    tokens = {name: SENSOR_LAYOUT.token(key) for name, key in SENSOR_KEYS.items()}
+    values = {name: read(tokens[name]) for name, read in _SENSOR_READERS.items()}
+    misfits = [token.isNotNull() & F.isnull(name) for name, token in tokens.items()]
+    unknown = F.array_except(members.KEYS, F.lit([*SENSOR_LAYOUT.keys, *further_keys]))
+    repeats = F.isnotnull(members.KEYS) & F.exists(F.lit([*SENSOR_LAYOUT.keys]), members.is_repeated)
+    problem = (
+        F.when(F.isnull(members.FIELDS), "malformed")
+        .when(repeats, "repeated_key")
         .when(F.greatest(*misfits), "wrong_type")
-        .when(F.col("_unknown"), "unknown_key"),
+        .when(F.array_size(unknown) > 0, "unknown_key")
     )
+    filled = lines.where(has_text("payload"))
+    fields = SENSOR_LAYOUT.with_fields(filled, upper_case=True, pick=members.only_token)
+    return fields.withColumns(values).withColumn("problem", problem)
 
 
 def bronze_rows(lines: DataFrame, text_columns: Mapping[str, str] | None = None) -> DataFrame:
@@ -98,13 +91,11 @@ def power_rows(lines: DataFrame) -> DataFrame:
     Keys match exactly and the last of two equal keys counts. A value that does not fit is null in
     its own column; a line that is no JSON object is null in all.
     """
-    keys = ("turbine_id", "date", *POWER_MEASURES)
-    parsed = members.with_members(lines.where(has_text("payload")), upper_case=False)
-    tokens = parsed.select(*[members.last_token(key).alias(key) for key in keys])
-    return tokens.select(
-        members.as_integer(F.col("turbine_id")).alias("turbine_id"),
-        _power_time(F.col("date")).alias("ts"),
-        *[_power_measure(F.col(name)).alias(name) for name in POWER_MEASURES],
+    filled = lines.where(has_text("payload"))
+    return POWER_LAYOUT.with_fields(filled, upper_case=False, pick=members.last_token).select(
+        members.as_integer(POWER_LAYOUT.token("turbine_id")).alias("turbine_id"),
+        _power_time(POWER_LAYOUT.token("date")).alias("ts"),
+        *[_power_measure(POWER_LAYOUT.token(name)).alias(name) for name in POWER_MEASURES],
     )
 
 
@@ -116,8 +107,7 @@ def _power_time(token: Column) -> Column:
 
 def _power_measure(token: Column) -> Column:
     word = members.as_string(token)
-    non_finite = F.when(word.isin(*NON_FINITE_WORDS), word.try_cast("float"))
-    return F.coalesce(members.as_number(token, "float"), non_finite)
+    return F.when(word.isin(*NON_FINITE_WORDS), word).otherwise(token).try_cast("float")
 
 
 # The same readings of the lines in DuckDB's SQL, which the tests compare the jobs with.

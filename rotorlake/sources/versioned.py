@@ -137,6 +137,11 @@ def day_of_folder(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def are_day_folders(folders: Collection[str]) -> bool:
+    """Whether each of the folders holds a single day."""
+    return ANY_DAY not in map(day_of_folder, folders)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A handle on the table under `root`.
@@ -227,21 +232,29 @@ class VersionedTable:
         pattern = f"{self.root}/data/{{{','.join(sorted(writes))}}}/{FOLDER_DAY}=*"
         return file_stream(self.spark).schema(versions[-1].schema).parquet(pattern)
 
-    def write(self, base: Version, rows: DataFrame, folder_day: Column | None = None) -> Written:
-        """Write rows for a commit on top of `base`, in files of even size however skewed the days.
+    def write(
+        self,
+        base: Version,
+        rows: DataFrame,
+        folder_day: Column | None = None,
+        grouped_by_day: bool = False,
+    ) -> Written:
+        """Write rows for a commit on top of `base`.
 
         Columns of the table that `rows` lacks are null; columns it adds widen the schema.
-        `folder_day` overrides the day under which each row is filed.
+        `folder_day` overrides the day under which each row is filed. Rows that are filed by day
+        are rebalanced into files of even size, which also splits a heavy day, unless they come
+        `grouped_by_day` from the table's own folders.
         """
         added = [f for f in rows.schema.toNullable() if f.name not in base.schema.names]
         schema = StructType([*base.schema, *added])
         if folder_day is None and base.day_column and input_bytes(rows) >= self.split_bytes:
             folder_day = base.day_of_row()
-        rows = rows.to(schema)
         if folder_day is None:
-            filed = rows.hint("rebalance").withColumn(FOLDER_DAY, F.lit(ANY_DAY))
+            filed = rows.to(schema).withColumn(FOLDER_DAY, F.lit(ANY_DAY))
         else:
-            filed = rows.withColumn(FOLDER_DAY, folder_day).hint("rebalance", FOLDER_DAY)
+            filed = rows.to(schema).withColumn(FOLDER_DAY, folder_day)
+            filed = filed if grouped_by_day else filed.hint("rebalance", FOLDER_DAY)
         write_id = uuid.uuid4().hex
         (path,) = self.paths([write_id])
         filed.write.partitionBy(FOLDER_DAY).parquet(path)

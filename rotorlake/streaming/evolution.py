@@ -7,7 +7,7 @@ from rotorlake.functions import json_members as members
 from rotorlake.functions.names import distinct_names, quoted, stored_names
 from rotorlake.sources.payloads import (
     EXTRA_KEYS,
-    SENSOR_KEYS,
+    SENSOR_LAYOUT,
     SENSOR_MEMBERS_SQL,
     bronze_rows,
     sensor_members,
@@ -35,8 +35,9 @@ def widening_parser(workspace: Workspace, max_added: int = MAX_ADDED_COLUMNS) ->
     def parse(lines: DataFrame) -> DataFrame:
         schema = bronze.version().schema
         added = stored_names(schema)
-        unknown = F.array_except(members.KEYS, F.lit([*SENSOR_KEYS.values(), *added]))
-        found = sensor_members(lines).select(F.explode(unknown).alias("key")).distinct()
+        unknown = F.array_except(members.KEYS, F.lit([*SENSOR_LAYOUT.keys, *added]))
+        unusual = sensor_members(lines.where(~SENSOR_LAYOUT.fits()))
+        found = unusual.select(F.explode(unknown).alias("key")).distinct()
         keys = [key for (key,) in found.orderBy("key").take(max(max_added - len(added), 0))]
         names = distinct_names(keys, taken=[*schema.names, EXTRA_KEYS])
         return bronze_rows(lines, added | dict(zip(keys, names, strict=True)))
@@ -82,5 +83,5 @@ SELECT name AS column_name, first(file_name ORDER BY landed_at, file_name) AS fi
        count(DISTINCT (file_name, line_no)) FILTER (kind IS NOT NULL) AS filled_rows,
        (SELECT count(*) FROM sensor_landing WHERE trim(payload, ' ') <> '') - filled_rows
            AS null_rows
-FROM ({SENSOR_MEMBERS_SQL}) WHERE name NOT IN {tuple(SENSOR_KEYS.values())} GROUP BY name
+FROM ({SENSOR_MEMBERS_SQL}) WHERE name NOT IN {SENSOR_LAYOUT.keys} GROUP BY name
 """
