@@ -12,6 +12,9 @@ from rotorlake.session import cut_lineage
 # More events than this in one period of one id are too many for one task to sort.
 CROWDED_EVENTS = 1_000_000
 
+# Up to this many values per id, trying them all for each event is cheaper than a sort.
+RARE_CHANGES = 64
+
 
 def join_dense_series(
     events: DataFrame,
@@ -73,15 +76,24 @@ def join_dense_series(
     return filled.drop("_period").unionByName(events.where(~timed), allowMissingColumns=True)
 
 
-def join_rare_changes(events: DataFrame, changes: DataFrame, since: str) -> DataFrame:
-    """Give each event the row of `changes` for its `id` that was in force at its `ts`.
+def join_rare_changes(
+    events: DataFrame, series: DataFrame, value: str, value_ts: str, rare: int = RARE_CHANGES
+) -> DataFrame:
+    """The result of `join_dense_series`, for a value that usually changes a few times per id.
 
-    For values that change a few times per id; `changes` has one row per id and `since`. Each
-    change becomes an interval that lasts until the next, so the events need no sort, and no
-    shuffle either while the changes can be broadcast.
+    Each change becomes an interval that lasts until the next, so the events need no sort, and no
+    shuffle either while the changes can be broadcast. That is checked first: if any id has more
+    than `rare` changes, the timelines are sorted after all.
     """
-    until = F.lead(since).over(Window.partitionBy("id").orderBy(since))
+    changes = (
+        series.where(F.isnotnull("id") & F.isnotnull("ts") & F.isnotnull(value))
+        .groupBy("id", F.col("ts").alias(value_ts))
+        .agg(F.max(value).alias(value))
+    )
+    if not changes.groupBy("id").count().where(F.col("count") > rare).isEmpty():
+        return join_dense_series(events, series, value, value_ts)
+    until = F.lead(value_ts).over(Window.partitionBy("id").orderBy(value_ts))
     ts = F.col("ts")
-    in_force = (F.col(since) <= ts) & (F.isnull("_until") | (ts < F.col("_until")))
+    in_force = (F.col(value_ts) <= ts) & (F.isnull("_until") | (ts < F.col("_until")))
     intervals = changes.withColumn("_until", until)
     return join_lookup(events, intervals, ["id"], condition=in_force).drop("_until")

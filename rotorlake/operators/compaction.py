@@ -1,20 +1,21 @@
-"""Combine a versioned table's small files into large ones."""
+"""Combine a versioned table's small files into large ones, without a shuffle."""
 
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import functions as F
 
-from rotorlake.session import session_settings
+from rotorlake.session import in_parallel
 from rotorlake.sizing import MEBIBYTE
 from rotorlake.sources.files import list_files
-from rotorlake.sources.versioned import ANY_DAY, Change, VersionedTable, day_of_folder
+from rotorlake.sources.versioned import ANY_DAY, Change, VersionedTable, Written, day_of_folder
 
 TARGET_FILE_BYTES = 128 * MEBIBYTE
 
-# Rows take about twice the room in a shuffle that they take in Parquet.
-_SHUFFLE_EXPANSION = 2
+# A file under this share of the target is small.
+_SMALL_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,19 @@ def _report(before: Sequence[_Usage], after: Sequence[_Usage]) -> dict[str, int]
     }
 
 
+def _groups(folders: Sequence[_Usage], small_bytes: float) -> dict[str, list[_Usage]]:
+    """The folders to rewrite together, by the day under which the result is filed."""
+    small = [usage for usage in folders if usage.size_bytes < usage.files * small_bytes]
+    day_bytes = Counter()
+    for usage in small:
+        day_bytes[day_of_folder(usage.folder)] += usage.size_bytes
+    groups = defaultdict(list)
+    for usage in small:
+        day = day_of_folder(usage.folder)
+        groups[day if day_bytes[day] >= small_bytes else ANY_DAY].append(usage)
+    return {day: group for day, group in groups.items() if sum(u.files for u in group) > 1}
+
+
 def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
     """Rewrite folders whose files average under a quarter of `target_bytes`, as a new version.
 
@@ -51,28 +65,18 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> dic
     """
     base = table.version()
     before = _usage(table, base.folders)
-    enough = target_bytes / 4
-    small = [usage for usage in before if usage.size_bytes < usage.files * enough]
-    if sum(usage.files for usage in small) < 2:
+    groups = _groups(before, target_bytes * _SMALL_SHARE)
+    if not groups:
         return _report(before, before)
 
-    day_bytes = Counter()
-    for usage in small:
-        day_bytes[day_of_folder(usage.folder)] += usage.size_bytes
-    full_days = [day for day, size in day_bytes.items() if size >= enough]
-    folder_day = F.when(base.day_of_row().isin(full_days), base.day_of_row()).otherwise(ANY_DAY)
-
-    retired = [usage.folder for usage in small]
-    sizing = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes * _SHUFFLE_EXPANSION),
-        "spark.sql.files.maxPartitionBytes": str(max(target_bytes // 2, 1)),
-        "spark.sql.files.openCostInBytes": str(target_bytes // 128),
-    }
-    with session_settings(table.spark, sizing):
-        written = table.write(base, table.scan(retired, base.schema), folder_day)
+    def rewrite(day: str) -> str:
+        rows = table.scan([usage.folder for usage in groups[day]], base.schema)
+        files = math.ceil(sum(usage.size_bytes for usage in groups[day]) / target_bytes)
+        return table.write_folder(rows.coalesce(files), day)
+
+    combined = in_parallel(table.spark, rewrite, groups)
+    retired = {usage.folder for group in groups.values() for usage in group}
     untouched = [usage for usage in before if usage.folder not in retired]
-    report = _report(before, untouched + _usage(table, written.folders))
-    table.commit(base, Change("COMPACT", metrics=report), written, retired)
+    report = _report(before, untouched + _usage(table, combined))
+    table.commit(base, Change("COMPACT", metrics=report), Written(combined, base.schema), retired)
     return report

@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 from rotorlake.functions.numeric import holds
 from rotorlake.functions.text import ascii_lower
 from rotorlake.operators import revisions
-from rotorlake.plans.layers import GOLD_SQL, READING_COLUMNS_SQL, latest_status, read_gold
+from rotorlake.plans.layers import (
+    GOLD_SQL,
+    READING_COLUMNS_SQL,
+    gold_table,
+    latest_status,
+    read_gold,
+)
 from rotorlake.schemas import (
     BRIEF_READING,
     DAMAGED,
-    GOLD,
     HEALTHY,
     LABELLED_READING,
     MEASURES,
@@ -24,8 +29,6 @@ from rotorlake.sources.tables import read_table
 from rotorlake.sources.versioned import Batch, Change, Version, VersionedTable, day_of_folder
 from rotorlake.workspace import Workspace
 
-GOLD_TABLE = "turbine_gold"
-
 # Readings before this instant are known to be wrong.
 CUTOFF = datetime(2020, 7, 1, tzinfo=UTC)
 
@@ -37,11 +40,6 @@ RESPELLED = "respelled"
 BACKFILLED = "backfilled"
 
 
-def gold_table(workspace: Workspace) -> VersionedTable:
-    """The workspace's gold table, filed by the day of the reading; empty if it is new."""
-    return workspace.versioned(GOLD_TABLE).create(GOLD, day_column="ts")
-
-
 def store_gold(workspace: Workspace, data_dir: str) -> VersionedTable:
     """The workspace's gold table, filled from the bronze history if nothing was written yet."""
     gold = gold_table(workspace)
@@ -63,7 +61,7 @@ def delete_before(gold: VersionedTable, cutoff: datetime) -> Version:
 def respell_status(gold: VersionedTable) -> Version:
     """Correct statuses that differ from 'healthy' or 'damaged' only by case or padding."""
     words = (HEALTHY, DAMAGED)
-    misspelt = rf"status RLIKE r'(?i)^ *({HEALTHY}|{DAMAGED}) *\z' AND status NOT IN {words}"
+    misspelt = rf"status NOT IN {words} AND status RLIKE r'(?i)^ *({HEALTHY}|{DAMAGED}) *\z'"
     assignments = {"status": ascii_lower(F.trim("status")), "status_fix": F.lit(RESPELLED)}
     return revisions.update(gold, misspelt, assignments)
 

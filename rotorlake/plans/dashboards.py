@@ -13,6 +13,7 @@ from rotorlake.functions.compass import (
     dashboard_direction,
 )
 from rotorlake.functions.times import utc_day
+from rotorlake.operators.rollup import Rollup
 from rotorlake.plans.layers import GOLD_SQL, read_silver, read_status, with_gold_copies
 from rotorlake.schemas import DAMAGED, FORECAST_DAMAGED, HEALTHY
 from rotorlake.session import in_parallel
@@ -20,6 +21,8 @@ from rotorlake.sources import catalog, files
 from rotorlake.sources.tables import read_table
 from rotorlake.workspace import Workspace
 
+DASHBOARD_FOLDER = "dashboard"
+
 # Fixed figures that the dashboard shows beside the measured ones.
 MAX_POTENTIAL = 4130
 FLEET_FIGURES = {
@@ -39,21 +42,37 @@ PANEL_HEADLINES = {
 }
 
 
+def speed_per_turbine(silver: DataFrame, status: DataFrame) -> DataFrame:
+    """Silver's speeds summed per turbine and UTC day, with the `copies` that gold makes of them."""
+    per_turbine = silver.groupBy("id", utc_day("ts").alias("reading_day")).agg(
+        F.count("*").alias("readings"),
+        F.count("speed").alias("speeds"),
+        F.sum("speed").alias("speed_sum"),
+    )
+    return with_gold_copies(per_turbine, status)
+
+
+def daily_speed_rollup() -> Rollup:
+    """Gold's `readings` and `avg_speed` per day, from the rows of `speed_per_turbine`."""
+    sums = ("readings", "speeds", "speed_sum")
+    return Rollup(
+        ["reading_day"],
+        parts={name: (F.sum, F.col(name) * F.col("copies")) for name in sums},
+        derived={"avg_speed": F.try_divide("speed_sum", "speeds")},
+    )
+
+
 def speed_per_day(readings: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Gold's mean rotor speed per UTC day, from gold itself or from silver and `status`.
 
     Silver is reduced to one row per turbine and day before it meets the status rows, which then
     only weigh it. No reading is shuffled or multiplied.
     """
-    day = utc_day("ts").alias("reading_day")
     if status is None:
-        return readings.groupBy(day).agg(F.avg("speed").alias("avg_speed"))
-    per_turbine = readings.groupBy("id", day).agg(
-        F.sum("speed").alias("speed_sum"), F.count("speed").alias("speeds")
-    )
-    copies = F.col("copies")
-    mean = F.try_divide(F.sum(F.col("speed_sum") * copies), F.sum(F.col("speeds") * copies))
-    return with_gold_copies(per_turbine, status).groupBy("reading_day").agg(mean.alias("avg_speed"))
+        days = readings.groupBy(utc_day("ts").alias("reading_day"))
+        return days.agg(F.avg("speed").alias("avg_speed"))
+    days = daily_speed_rollup().summarise(speed_per_turbine(readings, status))
+    return days.select("reading_day", "avg_speed")
 
 
 def turbines_per_status(readings: DataFrame, status: DataFrame | None = None) -> DataFrame:
@@ -123,20 +142,28 @@ def publish_panels(workspace: Workspace, panels: Mapping[str, DataFrame]) -> Non
 
     The panels are computed side by side. Unless all of them succeed, the previous ones stay.
     """
-    spark = workspace.spark
 
     def write_all(folder: str) -> None:
-        in_parallel(spark, lambda name: panels[name].write.parquet(f"{folder}/{name}"), panels)
+        def write(name: str) -> None:
+            panels[name].write.parquet(f"{folder}/{name}")
+
+        in_parallel(workspace.spark, write, panels)
+
+    workspace.output(DASHBOARD_FOLDER).overwrite(write_all)
+    expose_panels(workspace)
+
 
-    folder = workspace.output("dashboard").overwrite(write_all)
-    for name, panel in panels.items():
+def expose_panels(workspace: Workspace) -> None:
+    """Point the tables `panel_<name>` at the last complete refresh."""
+    spark, folder = workspace.spark, workspace.output(DASHBOARD_FOLDER).current()
+    for name, panel in published_panels(workspace).items():
         table = workspace.name(f"panel_{name}")
         catalog.point_at_folder(spark, table, f"{folder}/{name}", panel.schema)
 
 
 def published_panels(workspace: Workspace) -> dict[str, DataFrame]:
     """The panels of the last complete refresh, all from that same refresh."""
-    spark, folder = workspace.spark, workspace.output("dashboard").current()
+    spark, folder = workspace.spark, workspace.output(DASHBOARD_FOLDER).current()
     names = files.names_matching(spark, f"{folder}/*") if folder else []
     panels = in_parallel(spark, lambda name: spark.read.parquet(f"{folder}/{name}"), names)
     return dict(zip(names, panels, strict=True))
@@ -202,7 +229,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         read_status(spark, data_dir),
     )
     publish_panels(workspace, panels)
-    return headlines(published_panels(workspace))
+    return headlines({name: workspace.read(f"panel_{name}") for name in panels})
 
 
 # The same results in DuckDB's SQL, which the tests compare the jobs with.

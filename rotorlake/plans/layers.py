@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from rotorlake.operators.as_of import join_rare_changes
 from rotorlake.operators.lookup import join_lookup
-from rotorlake.schemas import BRIEF_READING, READING
+from rotorlake.schemas import BRIEF_READING, GOLD, READING
 from rotorlake.sources.tables import read_table
+from rotorlake.sources.versioned import VersionedTable
+from rotorlake.workspace import Workspace
+
+BRONZE_TABLE = "turbine_bronze"
+SILVER_TABLE = "turbine_silver"
+GOLD_TABLE = "turbine_gold"
 
 
 def to_silver(bronze: DataFrame) -> DataFrame:
@@ -27,10 +33,18 @@ def to_gold(silver: DataFrame, status: DataFrame, columns: Sequence[str] = READI
     return join_lookup(silver.select(*columns), status.select("id", "status"), ["id"])
 
 
-def with_gold_copies(rows: DataFrame, status: DataFrame) -> DataFrame:
-    """Add `copies`, how often gold holds a reading of the row's turbine, instead of the copies."""
+def gold_table(workspace: Workspace) -> VersionedTable:
+    """The workspace's gold table, filed by the day of the reading; empty if it is new."""
+    return workspace.versioned(GOLD_TABLE).create(GOLD, day_column="ts")
+
+
+def with_gold_copies(summaries: DataFrame, status: DataFrame) -> DataFrame:
+    """Add `copies`, how often gold holds each reading of the turbine, instead of the copies.
+
+    `summaries` has a row per turbine or per turbine and day, so no turbine can crowd the join.
+    """
     copies = status.groupBy("id").agg(F.count("*").alias("copies"))
-    return join_lookup(rows, copies, ["id"]).fillna({"copies": 1})
+    return summaries.join(copies, "id", "left").fillna({"copies": 1})
 
 
 def is_known_status() -> Column:
@@ -49,9 +63,9 @@ def latest_status(status: DataFrame) -> DataFrame:
     )
 
 
-def with_current_status(rows: DataFrame, status: DataFrame) -> DataFrame:
-    """Add the turbine's latest `status`, or null. No row is multiplied."""
-    return join_lookup(rows, latest_status(status).select("id", "status"), ["id"])
+def with_current_status(summaries: DataFrame, status: DataFrame) -> DataFrame:
+    """Add the latest `status`, or null, to rows per turbine or per turbine and day."""
+    return summaries.join(latest_status(status).select("id", "status"), "id", "left")
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +97,11 @@ def gold_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_as_of(silver: DataFrame, status: DataFrame) -> DataFrame:
     """Add the `status` known at each reading's time, and when it landed (`status_landed_at`)."""
-    deliveries = (
-        status.where(is_known_status())
-        .groupBy("id", F.col("landed_at").alias("status_landed_at"))
-        .agg(F.min("status").alias("status"))
-        .select("id", "status", "status_landed_at")
+    deliveries = status.groupBy("id", F.col("landed_at").alias("ts")).agg(
+        F.min("status").alias("status")
     )
-    return join_rare_changes(silver, deliveries, since="status_landed_at")
+    labelled = join_rare_changes(silver, deliveries, value="status", value_ts="status_landed_at")
+    return labelled.select(*silver.columns, "status", "status_landed_at")
 
 
 def gold_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def forecast_monitor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("model_name") == HEALTH_MODEL)
         .select("version_no", "stage")
     )
-    return join_lookup(days, stages, ["version_no"]).select(
+    return days.join(stages, "version_no", "left").select(
         "version_no", "reading_day", "stage", "forecasts", "answered", "damaged_share", "accuracy"
     )
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from rotorlake.functions.numeric import all_finite, bin_start, finite, is_finite
 from rotorlake.functions.times import utc_day
 from rotorlake.operators.as_of import join_dense_series
-from rotorlake.operators.lookup import join_lookup, measured
-from rotorlake.operators.ordering import with_total_before
+from rotorlake.operators.median import medians
 from rotorlake.operators.runs import flagged_runs
 from rotorlake.plans.layers import (
     LATEST_STATUS_SQL,
@@ -58,34 +57,19 @@ def power_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and exact median power per wind bin, beside the maker's curve.
-
-    A bin can hold a large part of all readings, so its values are never gathered in one place.
-    They are counted and ranked across the cluster, and the middle ranks are picked out.
-    """
-    values = (
+    """Mean and exact median power per wind bin, beside the maker's curve."""
+    readings = (
         _read_comparable(spark, data_dir)
         .where(is_finite("wind_speed"))
-        .groupBy(bin_start(F.col("wind_speed"), WIND_BIN_WIDTH).alias("wind_bin"), "power")
-        .agg(F.count("*").alias("copies"), F.sum(CURVE).alias(CURVE))
-    )
-    copies, power = F.col("copies"), F.col("power").cast("double")
-    ranked = with_total_before(values, ["wind_bin", "power"], copies, "before")
-    bins = ranked.groupBy("wind_bin").agg(
-        (F.min("before") + (F.sum(copies) - 1) / 2).alias("middle")
+        .withColumn("wind_bin", bin_start(F.col("wind_speed"), WIND_BIN_WIDTH))
     )
-    in_the_middle = (F.col("before") <= F.ceil("middle")) & (
-        F.floor("middle") < F.col("before") + copies
+    means = readings.groupBy("wind_bin").agg(
+        F.count("*").alias("readings"),
+        F.avg("power").alias("mean_power"),
+        F.avg(CURVE).alias("mean_theoretical"),
     )
-    return (
-        join_lookup(ranked, measured(bins), ["wind_bin"], "inner")
-        .groupBy("wind_bin")
-        .agg(
-            F.sum(copies).alias("readings"),
-            (F.sum(power * copies) / F.sum(copies)).alias("mean_power"),
-            F.avg(F.when(in_the_middle, power)).alias("median_power"),
-            (F.sum(CURVE) / F.sum(copies)).alias("mean_theoretical"),
-        )
+    return means.join(medians(readings, "wind_bin", "power", "median_power"), "wind_bin").select(
+        "wind_bin", "readings", "mean_power", "median_power", "mean_theoretical"
     )
 
 
@@ -126,8 +110,13 @@ def sensor_power_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_dense_series(readings, power, value="power", value_ts="power_ts")
 
 
-def summarise_days(silver: DataFrame, power: DataFrame, status: DataFrame) -> DataFrame:
-    """One row per turbine and UTC day. The two kinds of reading are stacked, not joined."""
+def publish_daily_summary(
+    workspace: Workspace, silver: DataFrame, power: DataFrame, status: DataFrame
+) -> DataFrame:
+    """Overwrite the table with a row per turbine and UTC day, and return its rows.
+
+    The two kinds of reading are stacked, not joined, so one aggregation covers both.
+    """
     sensor_side = silver.select("id", "ts", "speed", "an3", F.lit(True).alias("is_sensor"))
     power_side = power.select(
         F.col("turbine_id").alias("id"), "ts", "power", F.lit(False).alias("is_sensor")
@@ -144,19 +133,17 @@ def summarise_days(silver: DataFrame, power: DataFrame, status: DataFrame) -> Da
             F.avg(finite("power")).alias("avg_power"),
         )
     )
-    return with_current_status(days, status)
+    return workspace.overwrite(SUMMARY_TABLE, with_current_status(days, status))
 
 
-def turbine_daily_summary(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
-) -> DataFrame:
-    """Publish each turbine's daily vibration, speed, power and status. A rerun replaces it."""
-    summary = summarise_days(
+def turbine_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each turbine's daily vibration, speed, power and status."""
+    return publish_daily_summary(
+        Workspace.scratch(spark),
         read_silver(spark, data_dir),
         read_table(spark, data_dir, "power_readings"),
         read_status(spark, data_dir),
     )
-    return (workspace or Workspace.scratch(spark)).overwrite(SUMMARY_TABLE, summary)
 
 
 # The same results in DuckDB's SQL, which the tests compare the jobs with.

@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 
 from rotorlake.functions.numeric import finite
 from rotorlake.functions.times import utc_day
-from rotorlake.operators.lookup import join_lookup
 from rotorlake.plans.layers import SILVER_SQL, read_silver, read_status
 from rotorlake.schemas import MEASURES, RAW_MEASURES
-from rotorlake.sizing import spread
 from rotorlake.sources.tables import read_table
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 5_000
+# KLL sketches of this size miss a rank by 0.02 percent at the 99th percentile of their error.
+QUANTILE_SKETCH_SIZE = 16_384
 
 # Sketches of 2^15 registers count with a standard error of 0.6 percent.
 SKETCH_BITS = 15
@@ -54,7 +52,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.sum(F.when(condition, (F.col("rows") - F.col("rescued")) * times).otherwise(0))
 
     return (
-        join_lookup(per_turbine, matches, ["id"])
+        per_turbine.join(matches, "id", "left")
         .groupBy("landed_day")
         .agg(
             F.sum("rows").alias("bronze_rows"),
@@ -117,19 +115,20 @@ def approx_active_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of every silver measure, as a basis for alarm limits."""
 
-    def sketch(name: str) -> Column:
-        fractions = [pct / 100 for pct in PERCENTILES]
+    def summary(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("readings"),
-            F.percentile_approx(name, fractions, QUANTILE_ACCURACY).alias("estimate"),
+            F.count(finite(name)).alias("readings"),
+            F.kll_sketch_agg_double(finite(name), QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
 
-    values = read_silver(spark, data_dir).select(*[finite(name).alias(name) for name in MEASURES])
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in PERCENTILES]))
     return (
-        spread(values)
-        .agg(F.array(*map(sketch, MEASURES)).alias("sketches"))
-        .select(F.inline("sketches"), F.lit(list(PERCENTILES)).alias("pct"))
+        read_silver(spark, data_dir)
+        .agg(F.array(*map(summary, MEASURES)).alias("summaries"))
+        .select(F.inline("summaries"))
+        .where(F.col("readings") > 0)
+        .withColumns({"pct": F.lit(list(PERCENTILES)), "estimate": estimates})
         .select("column_name", "readings", F.inline(F.arrays_zip("pct", "estimate")))
         .select("column_name", "pct", "readings", "estimate")
     )

@@ -17,10 +17,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
-def count_matching(spark: SparkSession, pattern: str) -> int:
-    """How many files and folders match a glob."""
-    system, located = _locate(spark, pattern)
-    return len(system.globStatus(located) or ())
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, located = _locate(spark, path)
+    return system.exists(located)
 
 
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,9 +21,18 @@ class Journal:
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:012d}.json"
 
+    def _lacks(self, number: int) -> bool:
+        return not files.exists(self.spark, self._path(number))
+
     def count(self) -> int:
-        """The number of records, which is also the number of the next one."""
-        return files.count_matching(self.spark, f"{self.folder}/[0-9]*.json")
+        """The number of records, which is also the number of the next one.
+
+        Numbers have no gaps, so a binary search finds the last without listing the folder.
+        """
+        bound = 1
+        while not self._lacks(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=self._lacks)
 
     def read(self, number: int) -> dict:
         """The record with that number."""

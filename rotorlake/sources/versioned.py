@@ -4,7 +4,7 @@ Rows are written by plain Spark jobs into folders that never change afterwards:
 
     <root>/data/<write>/_day=2020-06-15/   rows of one UTC day
     <root>/data/<write>/_day=none/         rows without a time
-    <root>/data/<write>/_day=any/          a write too small to be worth splitting by day
+    <root>/data/<write>/_day=any/          rows too few to be worth filing by day
     <root>/_versions/000000000003.json     the folders that make up version 3
 
 A change takes effect when its version record appears. It rewrites only the folders of the days it
@@ -32,7 +32,10 @@ FOLDER_DAY = "_day"
 ANY_DAY = "any"
 NO_DAY = "none"
 
-SPLIT_BYTES = 256 * MEBIBYTE
+# Filing a smaller table by day would only give it small files.
+SPLIT_BYTES = 2_048 * MEBIBYTE
+
+_BYTES_PER_VALUE = 8
 
 HISTORY = (
     "version_no bigint, operation string, condition string, row_count bigint, rows_added bigint, "
@@ -146,8 +149,8 @@ def are_day_folders(folders: Collection[str]) -> bool:
 class VersionedTable:
     """A handle on the table under `root`.
 
-    With a `name`, a catalog view follows the current version. Writes computed from at least
-    `split_bytes` of input get one folder per day.
+    With a `name`, a catalog view follows the current version. Once the table and the input of a
+    write come to about `split_bytes`, rows are filed in one folder per day.
     """
 
     spark: SparkSession
@@ -187,6 +190,13 @@ class VersionedTable:
         numbers = range(since, self._journal.count())
         return [Version.from_record(self._journal.read(number)) for number in numbers]
 
+    def change_made_by(self, batch: Batch) -> Change:
+        """What a batch that the table has already did to it, whatever was committed since."""
+        version = self.version()
+        while (earlier := self.version(version.version_no - 1)).has_applied(batch):
+            version = earlier
+        return version.change
+
     def history(self) -> DataFrame:
         """One row per version, with the time, operation, condition and counts of its commit."""
         rows = [
@@ -232,35 +242,36 @@ class VersionedTable:
         pattern = f"{self.root}/data/{{{','.join(sorted(writes))}}}/{FOLDER_DAY}=*"
         return file_stream(self.spark).schema(versions[-1].schema).parquet(pattern)
 
-    def write(
-        self,
-        base: Version,
-        rows: DataFrame,
-        folder_day: Column | None = None,
-        grouped_by_day: bool = False,
-    ) -> Written:
+    def write(self, base: Version, rows: DataFrame, grouped_by_day: bool = False) -> Written:
         """Write rows for a commit on top of `base`.
 
-        Columns of the table that `rows` lacks are null; columns it adds widen the schema.
-        `folder_day` overrides the day under which each row is filed. Rows that are filed by day
-        are rebalanced into files of even size, which also splits a heavy day, unless they come
-        `grouped_by_day` from the table's own folders.
+        Columns of the table that `rows` lacks are null; columns it adds widen the schema. Rows
+        that are filed by day are rebalanced into files of even size, which also splits a heavy
+        day, unless they come `grouped_by_day` from the table's own folders.
         """
         added = [f for f in rows.schema.toNullable() if f.name not in base.schema.names]
         schema = StructType([*base.schema, *added])
-        if folder_day is None and base.day_column and input_bytes(rows) >= self.split_bytes:
-            folder_day = base.day_of_row()
-        if folder_day is None:
-            filed = rows.to(schema).withColumn(FOLDER_DAY, F.lit(ANY_DAY))
-        else:
-            filed = rows.to(schema).withColumn(FOLDER_DAY, folder_day)
+        if grouped_by_day or self._is_large(base, rows):
+            filed = rows.to(schema).withColumn(FOLDER_DAY, base.day_of_row())
             filed = filed if grouped_by_day else filed.hint("rebalance", FOLDER_DAY)
+        else:
+            filed = rows.to(schema).withColumn(FOLDER_DAY, F.lit(ANY_DAY))
         write_id = uuid.uuid4().hex
         (path,) = self.paths([write_id])
         filed.write.partitionBy(FOLDER_DAY).parquet(path)
         days = files.names_matching(self.spark, f"{path}/{FOLDER_DAY}=*")
         return Written([f"{write_id}/{day}" for day in days], schema)
 
+    def _is_large(self, base: Version, rows: DataFrame) -> bool:
+        stored_bytes = base.row_count * len(base.schema) * _BYTES_PER_VALUE
+        return base.day_column is not None and stored_bytes + input_bytes(rows) >= self.split_bytes
+
+    def write_folder(self, rows: DataFrame, day: str) -> str:
+        """Write rows that all belong under `day` into a new folder, a file per partition."""
+        folder = f"{uuid.uuid4().hex}/{FOLDER_DAY}={day}"
+        rows.write.parquet(*self.paths([folder]))
+        return folder
+
     def count(self, folders: Sequence[str]) -> int:
         """The rows in some folders, which Spark takes from the Parquet footers."""
         return self.scan(folders, StructType()).count() if folders else 0

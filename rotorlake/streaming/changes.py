@@ -7,10 +7,10 @@ from rotorlake.operators import revisions
 from rotorlake.plans.corrections import (
     CORRECTED_GOLD_SQL,
     apply_changes,
-    gold_table,
     latest_changes,
     store_gold,
 )
+from rotorlake.plans.layers import gold_table
 from rotorlake.schemas import BIGINT, BRIEF_READING, READING_KEY, TIMESTAMP, schema_of
 from rotorlake.session import cached
 from rotorlake.sources.tables import stream_table

@@ -126,7 +126,7 @@ def _append_checked(
     """Append a batch with its rule counts in the same commit, where a replay finds them again."""
     base = table.version()
     if base.has_applied(batch):
-        return base.change
+        return table.change_made_by(batch)
     written = table.write(base, enforce(rows, rules))
     # Unless rows were dropped, the written files answer for the batch without a second parse.
     dropping = any(rule.drops for rule in rules)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rotorlake.functions import json_members as members
 from rotorlake.functions.names import distinct_names, quoted, stored_names
+from rotorlake.plans.layers import BRONZE_TABLE
 from rotorlake.sources.payloads import (
     EXTRA_KEYS,
     SENSOR_LAYOUT,
@@ -14,7 +15,7 @@ from rotorlake.sources.payloads import (
 )
 from rotorlake.sources.tables import local_rows, stream_table
 from rotorlake.sources.versioned import VersionedTable
-from rotorlake.streaming.medallion import BRONZE_TABLE, ingest_bronze
+from rotorlake.streaming.medallion import ingest_bronze
 from rotorlake.streaming.sinks import Transform
 from rotorlake.workspace import Workspace
 

@@ -4,10 +4,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rotorlake.operators.compaction import compact
-from rotorlake.plans.corrections import GOLD_TABLE, gold_table
-from rotorlake.plans.layers import READING_COLUMNS_SQL, read_status, to_gold, to_silver
-from rotorlake.schemas import BRIEF_READING, BRONZE, LABELLED_READING, QUARANTINE
+from rotorlake.plans.layers import (
+    BRONZE_TABLE,
+    GOLD_TABLE,
+    READING_COLUMNS_SQL,
+    SILVER_TABLE,
+    gold_table,
+    read_status,
+    to_gold,
+    to_silver,
+)
+from rotorlake.schemas import BRIEF_READING, BRONZE, LABELLED_READING, QUARANTINE, READING
 from rotorlake.session import in_parallel
 from rotorlake.sizing import spread
 from rotorlake.sources.landing import FILES_PER_BATCH
@@ -18,13 +25,9 @@ from rotorlake.streaming.sinks import Transform, append_to_table, append_to_vers
 from rotorlake.streaming.status import STATUS_TABLE, load_status
 from rotorlake.workspace import Workspace
 
-BRONZE_TABLE = "turbine_bronze"
-SILVER_TABLE = "turbine_silver"
 QUARANTINE_TABLE = "turbine_quarantine"
 LAYERS = {"bronze": BRONZE_TABLE, "silver": SILVER_TABLE, "gold": GOLD_TABLE}
 
-COMPACT_EVERY = 50
-
 
 class LayerGrowth(NamedTuple):
     """What one run did to a layer."""
@@ -35,21 +38,11 @@ class LayerGrowth(NamedTuple):
 
 
 def ingest_bronze(
-    workspace: Workspace,
-    lines: DataFrame,
-    parse: Transform = bronze_rows,
-    compact_every: int = COMPACT_EVERY,
+    workspace: Workspace, lines: DataFrame, parse: Transform = bronze_rows
 ) -> VersionedTable:
-    """Append the landing lines not ingested before to bronze, rescuing what does not fit.
-
-    Small batches leave small files, so a run that passes another `compact_every` versions ends
-    by compacting the table.
-    """
+    """Append the landing lines not ingested before to bronze, rescuing what does not fit."""
     bronze = workspace.versioned(BRONZE_TABLE).create(BRONZE)
-    before = bronze.version().version_no
     append_to_versioned(workspace, BRONZE_TABLE, lines, bronze, lambda rows: parse(spread(rows)))
-    if bronze.version().version_no // compact_every > before // compact_every:
-        compact(bronze)
     return bronze
 
 
@@ -70,7 +63,8 @@ def refine_silver(workspace: Workspace, bronze: DataFrame) -> DataFrame:
 def label_gold(workspace: Workspace, silver: DataFrame, status: DataFrame) -> VersionedTable:
     """Append a silver stream to gold, labelled with the status rows that are known now."""
     gold = gold_table(workspace)
-    append_to_versioned(workspace, GOLD_TABLE, to_gold(silver, status), gold)
+    readings = silver.select(*READING)
+    append_to_versioned(workspace, GOLD_TABLE, readings, gold, lambda rows: to_gold(rows, status))
     return gold
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rotorlake.functions.times import utc_day
 from rotorlake.operators import revisions
 from rotorlake.operators.rules import CORRECT_SCHEMA, VALID_ID, tally
+from rotorlake.plans.dashboards import daily_speed_rollup, speed_per_turbine
 from rotorlake.plans.layers import (
     GOLD_SQL,
     LATEST_STATUS_SQL,
@@ -17,7 +18,6 @@ from rotorlake.plans.layers import (
     timed_silver,
     to_silver,
     with_current_status,
-    with_gold_copies,
 )
 from rotorlake.sources.tables import stream_table
 from rotorlake.sources.versioned import Batch, VersionedTable
@@ -32,15 +32,22 @@ QUALITY_TABLE = "live_quality_alerts"
 ALERT_PERCENT = 5
 
 
-def track_daily_speed(workspace: Workspace, bronze: DataFrame, status: DataFrame) -> VersionedTable:
-    """Keep gold's readings and mean speed per UTC day; late rows correct their own day."""
-    speeds = with_gold_copies(to_silver(bronze).select("id", "ts", "speed"), status)
-    copies = F.col("copies")
-    weight = F.sum(F.when(F.isnotnull("speed"), copies))
-    days = speeds.groupBy(utc_day("ts").alias("reading_day")).agg(
-        F.sum(copies).alias("readings"), (F.sum(F.col("speed") * copies) / weight).alias("avg_speed")
-    )
-    return upsert_updates(workspace, DAILY_SPEED_TABLE, days, ["reading_day"])
+def track_daily_speed(workspace: Workspace, bronze: DataFrame, status: DataFrame) -> DataFrame:
+    """Keep gold's readings and mean speed per UTC day; late rows correct their own day.
+
+    The table keeps each day's sums, and a batch is added to them. It is reduced to one row per
+    turbine and day before it meets the status rows, so no reading is shuffled.
+    """
+    speeds = to_silver(bronze).select("id", "ts", "speed")
+    rollup, days = daily_speed_rollup(), workspace.versioned(DAILY_SPEED_TABLE)
+    days.create(rollup.summarise(speed_per_turbine(empty_batch(speeds), status)).schema)
+
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        arrived = rollup.summarise(speed_per_turbine(rows, status))
+        revisions.revise(days, arrived, rollup.combine, batch)
+
+    for_each_batch(workspace, DAILY_SPEED_TABLE, speeds, apply, [days])
+    return days.read().select("reading_day", "readings", "avg_speed")
 
 
 def track_latest_reading(workspace: Workspace, bronze: DataFrame) -> VersionedTable:
@@ -66,7 +73,9 @@ def track_quality(
     return upsert_updates(workspace, QUALITY_TABLE, counts.withColumn("alert", alert), keys)
 
 
-def track_fleet_status(workspace: Workspace, bronze: DataFrame, status: DataFrame) -> VersionedTable:
+def track_fleet_status(
+    workspace: Workspace, bronze: DataFrame, status: DataFrame
+) -> VersionedTable:
     """Keep the exact number of turbines that reported on each day, by their current status.
 
     Which turbines were seen on which day is kept in a table, of which a batch reads and recounts
@@ -93,7 +102,7 @@ def track_fleet_status(workspace: Workspace, bronze: DataFrame, status: DataFram
 def stream_daily_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily speed panel, kept current while the bronze history streams in."""
     bronze = stream_table(spark, data_dir, "sensor_readings")
-    return track_daily_speed(Workspace.scratch(spark), bronze, read_status(spark, data_dir)).read()
+    return track_daily_speed(Workspace.scratch(spark), bronze, read_status(spark, data_dir))
 
 
 def stream_fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rotorlake.operators import revisions
+from rotorlake.operators.compaction import compact
 from rotorlake.session import session_settings
 from rotorlake.sources.tables import no_rows
 from rotorlake.sources.versioned import Batch, VersionedTable
 from rotorlake.workspace import Workspace
 
+COMPACT_EVERY = 50
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 type Transform = Callable[[DataFrame], DataFrame]
@@ -28,6 +31,12 @@ def _finish(query: StreamingQuery) -> None:
         query.stop()
 
 
+def stop_streams(spark: SparkSession) -> None:
+    """Stop every running stream of the session. Each resumes from its checkpoint next time."""
+    for query in spark.streams.active:
+        query.stop()
+
+
 def empty_batch(stream: DataFrame) -> DataFrame:
     """A batch of the stream without rows, to learn the schema of what is made from its batches."""
     return no_rows(stream.sparkSession, stream.schema)
@@ -59,7 +68,8 @@ def for_each_batch(
     writer = writer.foreachBatch(lambda rows, number: apply(rows, Batch(name, number)))
     # State is partitioned once and for all, so size it to the cluster unless the session says.
     partitions = spark.conf.get(_SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism))
-    with session_settings(spark, {_SHUFFLE_PARTITIONS: partitions} if output_mode != "append" else {}):
+    stateful = output_mode != "append"
+    with session_settings(spark, {_SHUFFLE_PARTITIONS: partitions} if stateful else {}):
         query = writer.start()
     try:
         _finish(query)
@@ -74,11 +84,18 @@ def append_to_versioned(
     stream: DataFrame,
     table: VersionedTable,
     transform: Transform = lambda rows: rows,
+    compact_every: int = COMPACT_EVERY,
 ) -> int:
-    """Append `transform` of each batch to a versioned table; returns how many rows that added."""
+    """Append `transform` of each batch to a versioned table; returns how many rows that added.
+
+    Small batches leave small files, so the table is compacted after every `compact_every`.
+    """
 
     def append(rows: DataFrame, batch: Batch) -> None:
-        table.append(transform(rows), batch)
+        if not table.version().has_applied(batch):
+            table.append(transform(rows), batch)
+        if (batch.number + 1) % compact_every == 0:
+            compact(table)
 
     before = table.version().row_count
     for_each_batch(workspace, name, stream, append, [table])

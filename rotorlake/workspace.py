@@ -112,7 +112,7 @@ class Workspace:
             folder = self.layer_folder(table)
             if self.versioned(table).exists():
                 self.versioned(table).expose()
-            elif files.count_matching(self.spark, f"{folder}/_spark_metadata/[0-9]*"):
+            elif files.names_matching(self.spark, f"{folder}/*.parquet"):
                 catalog.register_folder(self.spark, self.name(table), folder)
 
     @property

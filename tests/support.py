@@ -54,7 +54,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             if (path := Path(data_dir) / f"{table}.parquet").exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE TABLE {table} AS FROM '{files}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def records(rows: DataFrame) -> list[dict]:
