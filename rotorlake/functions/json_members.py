@@ -1,14 +1,9 @@
 """The top-level members of a JSON object, in order, with repeats and with their JSON types.
 
-A struct schema would ignore unknown keys and keep one of two equal keys, so values are handed
-over as *tokens*: a string is a double quote followed by its content, a JSON null is null, and any
-other value is its JSON text.
+A struct schema would ignore unknown keys and keep one of two equal keys, so keys and values are
+handed over as *tokens*, which the `as_*` functions read. A JSON null is a null token.
 """
 
-import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +11,10 @@ from rotorlake.functions.text import ascii_upper, to_instant
 
 KEYS = "_keys"
 TOKENS = "_tokens"
-FIELDS = "_fields"
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _QUOTE = '"'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Parsing into a map of strings keeps every member, but loses the difference between 1.5 and "1.5".
 # So this is put after every double quote first. Outside a string it is whitespace; inside, it
@@ -31,36 +26,26 @@ _MARK = " "
 _END_KEY = "end"
 _END = f',{{"{_END_KEY}":null}}]'
 
-# The token of a JSON number, and that of a string which needs no escapes.
-_NUMBER = r'-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!")'
-_PLAIN_STRING = r'"[\w:.+ -]*+(?=")'
 
+def with_members(lines: DataFrame, payload: Column) -> DataFrame:
+    """Add the token arrays `KEYS` and `TOKENS`, null unless `payload` is exactly one object."""
+    wrapped = F.concat(F.lit("["), _marked(payload), F.lit(_END))
+    elements = F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON)
+    members = F.when(F.map_contains_key(F.get("_elements", 1), _END_KEY), F.get("_elements", 0))
+    return (
+        lines.withColumn("_elements", elements)
+        .withColumns({KEYS: F.map_keys(members), TOKENS: F.map_values(members)})
+        .drop("_elements")
+    )
 
-def with_members(
-    lines: DataFrame, payload: Column, upper_case: bool, usual_keys: Sequence[str]
-) -> DataFrame:
-    """Add the arrays `KEYS` and `TOKENS`; both are null unless `payload` is exactly one object.
-
-    With `upper_case`, keys are folded to ASCII upper case. `usual_keys` need no such work.
-    """
 
-    def key(marked: Column) -> Column:
-        name = _unmarked(F.substr(marked, F.lit(2)))
-        usual = marked.isin([_MARK + usual_key for usual_key in usual_keys])
-        return F.when(usual, F.ltrim(marked)).otherwise(ascii_upper(name) if upper_case else name)
+def with_key_names(members: DataFrame, upper_case: bool) -> DataFrame:
+    """Turn the tokens in `KEYS` into the names by which the `*_token` functions look them up."""
 
-    def token(marked: Column) -> Column:
-        # Only a number beyond the range of a double arrives in quotes, as an infinity.
-        as_string = F.concat(F.lit(_QUOTE), marked)
-        return _unmarked(
-            F.when(marked.startswith(_MARK), as_string).otherwise(F.btrim(marked, F.lit(_QUOTE)))
-        )
+    def name(token: Column) -> Column:
+        return ascii_upper(as_string(token)) if upper_case else as_string(token)
 
-    wrapped = F.concat(F.lit("["), _marked(payload), F.lit(_END))
-    parsed = lines.withColumn("_parsed", F.from_json(wrapped, "array<map<string,string>>", _STRICT))
-    members = F.when(F.map_contains_key(F.get("_parsed", 1), _END_KEY), F.get("_parsed", 0))
-    keys, tokens = F.transform(F.map_keys(members), key), F.transform(F.map_values(members), token)
-    return parsed.withColumns({KEYS: keys, TOKENS: tokens}).drop("_parsed")
+    return members.withColumn(KEYS, F.transform(KEYS, name))
 
 
 def _marked(payload: Column) -> Column:
@@ -76,46 +61,6 @@ def _unmarked(text: Column) -> Column:
     return F.replace(text, F.lit(_QUOTE + _MARK), F.lit(_QUOTE))
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How a sender usually writes a line: some of `keys`, in this order, with no whitespace.
-
-    One regular expression checks and splits such a line much faster than `with_members` can.
-    """
-
-    keys: Sequence[str]
-
-    @property
-    def _pattern(self) -> str:
-        value = rf'({_NUMBER}|{_PLAIN_STRING})"?+(?:,(?=")|(?=\}}))'
-        members = "".join(f'(?:"{re.escape(key)}":{value})?+' for key in self.keys)
-        return rf"^\{{{members}\}}\z"
-
-    def fits(self) -> Column:
-        """Whether `payload` is written in this layout, which also proves it well-formed."""
-        return F.col("payload").rlike(self._pattern)
-
-    def with_fields(
-        self, lines: DataFrame, upper_case: bool, pick: Callable[[Column], Column]
-    ) -> DataFrame:
-        """Add `FIELDS`, from which `token` reads; it is null unless `payload` is one JSON object.
-
-        Lines in another layout get `KEYS` and `TOKENS` too, and `pick` finds each key's token.
-        """
-        groups = ",".join(f"${number}" for number in range(1, len(self.keys) + 1))
-        listed = lines.withColumn("_listed", F.regexp_replace("payload", self._pattern, groups))
-        fits = F.col("_listed") != F.col("payload")
-        parsed = with_members(listed, F.when(~fits, F.col("payload")), upper_case, self.keys)
-        picked = F.transform(F.lit(list(self.keys)), pick)
-        matched = F.transform(F.split("_listed", ","), lambda group: F.when(group != "", group))
-        fields = F.when(fits, matched).when(F.isnotnull(KEYS), picked)
-        return parsed.withColumn(FIELDS, fields).drop("_listed")
-
-    def token(self, key: str) -> Column:
-        """The token of one of the layout's keys."""
-        return F.get(FIELDS, self.keys.index(key))
-
-
 def first_token(key: Column | str) -> Column:
     """The token of the first member with that key."""
     return F.get(TOKENS, (F.array_position(KEYS, key) - 1).cast("int"))
@@ -145,12 +90,13 @@ def is_repeated(key: Column | str) -> Column:
 
 def as_integer(token: Column) -> Column:
     """A JSON integer within 64 bits."""
-    return token.try_cast("bigint")
+    return F.when(~token.startswith(_MARK), token.try_cast("bigint"))
 
 
 def as_number(token: Column) -> Column:
     """Any JSON number, as a double."""
-    return token.try_cast("double")
+    # A number beyond the range of a double arrives as an infinity in quotes.
+    return F.when(~token.startswith(_MARK), F.btrim(token, F.lit(_QUOTE)).try_cast("double"))
 
 
 def as_boolean(token: Column) -> Column:
@@ -160,7 +106,7 @@ def as_boolean(token: Column) -> Column:
 
 def as_string(token: Column) -> Column:
     """The content of a JSON string."""
-    return F.when(token.startswith(_QUOTE), F.substr(token, F.lit(2)))
+    return F.when(token.startswith(_MARK), _unmarked(F.substr(token, F.lit(2))))
 
 
 def as_instant(token: Column) -> Column:
@@ -170,16 +116,17 @@ def as_instant(token: Column) -> Column:
 
 def as_text(token: Column) -> Column:
     """The content of a string, or the JSON text of any other value."""
-    return F.coalesce(as_string(token), token)
+    return F.coalesce(as_string(token), _unmarked(token))
 
 
 def kind_of(token: Column) -> Column:
     """'string', 'object', 'array', 'boolean', 'integer' or 'double'; null for a JSON null."""
     return (
-        F.when(token.startswith(_QUOTE), "string")
+        F.when(token.startswith(_MARK), "string")
         .when(token.startswith("{"), "object")
         .when(token.startswith("["), "array")
+        .when(token.contains("."), "double")
         .when(token.isin("true", "false"), "boolean")
-        .when(~token.contains(".") & as_integer(token).isNotNull(), "integer")
+        .when(as_integer(token).isNotNull(), "integer")
         .when(token.isNotNull(), "double")
     )

@@ -13,6 +13,8 @@ from rotorlake.sources.tables import local_rows
 
 CLUSTERS = 4
 
+MEMBERS = "id bigint, readings bigint, cluster_no int, distance double"
+
 _STARTS = 5
 _MAX_ITERATIONS = 200
 
@@ -42,7 +44,7 @@ def vibration_clusters(spark: SparkSession, data_dir: str, clusters: int = CLUST
     )
     with laid_out_for_fitting(signatures, ["id"]) as (rows, count):
         if not count:
-            return local_rows(spark, [], "id bigint, readings bigint, cluster_no int, distance double")
+            return local_rows(spark, [], MEMBERS)
         model = _fit(rows, clusters).setPredictionCol("cluster_no")
     members = model.transform(assembler().transform(signatures))
     centres = members.groupBy("cluster_no").agg(F.array(*map(F.avg, CHANNELS)).alias("centre"))

@@ -87,7 +87,8 @@ def run_lifecycle(
     if promoted:
         (dashboard_accuracy,) = percent_right(publish_predictions(workspace, labelled)).first()
     counts = (usable.count(), scores.tp, scores.fp, scores.fn, scores.tn)
-    report = (*counts, scores.precision_1, scores.accuracy, scores.f2_0, promoted, dashboard_accuracy)
+    figures = (scores.precision_1, scores.accuracy, scores.f2_0)
+    report = (*counts, *figures, promoted, dashboard_accuracy)
     return local_rows(workspace.spark, [report], LIFECYCLE_REPORT)
 
 

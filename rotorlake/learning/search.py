@@ -68,7 +68,9 @@ class Family:
 
 
 FAMILIES = (
-    Family("boosted_trees", GBTClassifier, {"maxDepth": [3, 6], "maxIter": [10], "stepSize": [0.3]}),
+    Family(
+        "boosted_trees", GBTClassifier, {"maxDepth": [3, 6], "maxIter": [10], "stepSize": [0.3]}
+    ),
     Family("random_forest", RandomForestClassifier, {"maxDepth": [6, 10], "numTrees": [20]}),
     Family("decision_tree", DecisionTreeClassifier, {"maxDepth": [4, 8]}),
     Family("logistic_regression", LogisticRegression, {"regParam": [0.001, 0.1]}),

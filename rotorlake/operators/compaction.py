@@ -14,8 +14,9 @@ from rotorlake.sources.versioned import ANY_DAY, Change, VersionedTable, Written
 
 TARGET_FILE_BYTES = 128 * MEBIBYTE
 
-# A file under this share of the target is small.
-_SMALL_SHARE = 0.25
+# As shares of the target: a file under the first is small, and none is planned under the second.
+_SMALL_SHARE = 1 / 8
+_LEAST_SHARE = 1 / 4
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ def _groups(folders: Sequence[_Usage], small_bytes: float) -> dict[str, list[_Us
 
 
 def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
-    """Rewrite folders whose files average under a quarter of `target_bytes`, as a new version.
+    """Rewrite folders whose files average under an eighth of `target_bytes`, as a new version.
 
     A day with enough data for a file of its own keeps its own folder; thinner days are pooled.
     Folders of large files are left alone, and nothing is committed if there is nothing to combine.
@@ -69,14 +70,19 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> dic
     if not groups:
         return _report(before, before)
 
+    cores_per_group = table.spark.sparkContext.defaultParallelism // len(groups)
+
     def rewrite(day: str) -> str:
         rows = table.scan([usage.folder for usage in groups[day]], base.schema)
-        files = math.ceil(sum(usage.size_bytes for usage in groups[day]) / target_bytes)
+        full_files = sum(usage.size_bytes for usage in groups[day]) / target_bytes
+        # One task writes one file, so files stay below the target where cores would be idle.
+        files = max(math.ceil(full_files), min(cores_per_group, int(full_files / _LEAST_SHARE)))
         return table.write_folder(rows.coalesce(files), day)
 
     combined = in_parallel(table.spark, rewrite, groups)
     retired = {usage.folder for group in groups.values() for usage in group}
     untouched = [usage for usage in before if usage.folder not in retired]
     report = _report(before, untouched + _usage(table, combined))
-    table.commit(base, Change("COMPACT", metrics=report), Written(combined, base.schema), retired)
+    written = Written(combined, base.schema, table.count(combined))
+    table.commit(base, Change("COMPACT", metrics=report), written, retired)
     return report

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from rotorlake.session import cut_lineage
 from rotorlake.sizing import fits_broadcast
 
-SALTS = 16
+# A key is hot if it holds this share of the rows, so there are at most 200 of them.
+HOT_SHARE = 0.005
+
+# A stream cannot be searched for hot keys beforehand, so all its keys get this many salts.
+STREAM_SALTS = 16
+
+_SEARCHED_SHARE = 0.01
 
 
 def join_lookup(
@@ -17,14 +23,12 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "left",
     condition: Column | None = None,
-    salts: int = SALTS,
 ) -> DataFrame:
     """An inner or left join on `keys` and `condition`; the result has one copy of the keys.
 
-    `lookup` is broadcast if it is within the session's broadcast threshold. Beyond it, each key's
-    facts are dealt over `salts` shuffle keys and the lookup rows are copied to all of them, so a
-    hot key never meets in one task; adaptive execution splits what is still too large. `facts`
-    may be a stream. Select only the columns you need first, because the salt reads them all.
+    `lookup` is broadcast if it is within the session's broadcast threshold. Beyond it, both sides
+    are shuffled and hot keys are salted, so that none of them meets in one task. `facts` may be a
+    stream.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup join is 'inner' or 'left', not {how!r}")
@@ -32,9 +36,11 @@ def join_lookup(
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:
+        salts = _salts_per_key(facts, keys)
+        # Unlike a hash of the row, its partition also parts exact copies; a retry finds it again.
+        facts = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys = [*keys, "_salt"]
-        facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(salts)))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     lookup = lookup.withColumnsRenamed({key: f"_lookup_{key}" for key in keys})
     matches = [F.col(key) == F.col(f"_lookup_{key}") for key in keys]
     if condition is not None:
@@ -42,6 +48,20 @@ def join_lookup(
     return facts.join(lookup, matches, how).select(*columns)
 
 
+def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """One salt per shuffle partition for a hot key, and a single salt for any other.
+
+    Hot keys are found in a sample, which decides how rows travel but not which rows are joined.
+    """
+    if facts.isStreaming:
+        return F.lit(STREAM_SALTS)
+    key = F.xxhash64(*[F.col(name).cast(facts.schema[name].dataType) for name in keys])
+    searched = facts.select(key.alias("key")).sample(_SEARCHED_SHARE, seed=0)
+    (hot,) = searched.freqItems(["key"], HOT_SHARE).first()
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.when(key.isin(hot), partitions).otherwise(1)
+
+
 def measured(lookup: DataFrame) -> DataFrame:
     """An aggregate with its true size known, so that `join_lookup` can choose well.
 

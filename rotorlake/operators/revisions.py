@@ -12,7 +12,6 @@ from rotorlake.functions.names import quoted
 from rotorlake.functions.numeric import holds
 from rotorlake.operators.lookup import join_lookup
 from rotorlake.session import cached
-from rotorlake.sizing import fits_broadcast
 from rotorlake.sources.versioned import (
     ANY_DAY,
     Batch,
@@ -67,28 +66,34 @@ def update(
 ) -> Version:
     """Set columns in the rows for which the SQL `condition` is true.
 
-    The condition and the assignments may use the columns of `lookup`, which has at most one row
-    for each value of `keys`. An updated row counts as one removed and one added.
+    With a `lookup`, which has at most one row for each value of `keys`, a row must also have a
+    partner there, whose columns the assignments may use. Only the rows that meet the condition
+    take part in that join. An updated row counts as one removed and one added.
     """
     base = table.version()
-
-    def rows_in(folders: Sequence[str]) -> DataFrame:
-        rows = table.scan(folders, base.schema)
-        return rows if lookup is None else join_lookup(rows, lookup, keys)
-
-    matched = dict(rows_in(base.folders).where(condition).groupBy(base.day_of_row()).count().collect())
+    chosen, day = holds(F.expr(condition)), base.day_of_row()
+    candidates = table.scan(base.folders, base.schema).where(condition)
+    if lookup is not None:
+        candidates = join_lookup(candidates, lookup, keys, "inner")
+    matched = dict(candidates.groupBy(day).count().collect())
     count = sum(matched.values())
     change = Change("UPDATE", count, count, condition, sorted(matched))
     if not matched:
         return table.commit(base, change)
+
+    def assign(rows: DataFrame, where: Column) -> DataFrame:
+        values = {n: F.when(where, value).otherwise(F.col(n)) for n, value in assignments.items()}
+        return rows.withColumns(values).select(*map(quoted, base.schema.names))
+
     retired = base.folders_of(matched)
-    values = {
-        name: F.when(F.expr(condition), value).otherwise(F.col(name))
-        for name, value in assignments.items()
-    }
-    updated = rows_in(retired).withColumns(values).select(*map(quoted, base.schema.names))
-    unshuffled = are_day_folders(retired) and (lookup is None or fits_broadcast(lookup))
-    return table.commit(base, change, table.write(base, updated, grouped_by_day=unshuffled), retired)
+    stored, by_day = table.scan(retired, base.schema), are_day_folders(retired)
+    if lookup is None:
+        rows = assign(stored, chosen)
+    else:
+        partners = lookup.withColumn("_partner", F.lit(True))
+        joined = assign(join_lookup(stored.where(condition), partners, keys), F.col("_partner"))
+        rows = stored.where(~chosen).union(joined.hint("rebalance", day) if by_day else joined)
+    return table.commit(base, change, table.write(base, rows, grouped_by_day=by_day), retired)
 
 
 def revise(
@@ -150,7 +155,7 @@ def _replace_folders(
     retired = base.folders_of(days)
     written = table.write(base, rows)
     before = base.row_count if retired == base.folders else table.count(retired)
-    gained = table.count(written.folders) - before
+    gained = written.row_count - before
     touched = None if days is None else sorted(days)
     change = Change(operation, max(gained, 0), max(-gained, 0), days=touched)
     return table.commit(base, change, written, retired, batch)
@@ -168,20 +173,35 @@ def restore(table: VersionedTable, version_no: int) -> Version:
     lost = sum(change.rows_added for change in undone)
     if gained and lost:
         # Some of those rows may have come and gone in between, so compare what is not shared.
-        only_now = sorted(set(base.folders) - set(target.folders))
-        only_then = sorted(set(target.folders) - set(base.folders))
-        copies = _count_copies(table.scan(only_now, base.schema), table.scan(only_then, base.schema))
+        only_now = table.scan(sorted(set(base.folders) - set(target.folders)), base.schema)
+        only_then = table.scan(sorted(set(target.folders) - set(base.folders)), base.schema)
+        copies = _count_copies(only_now, only_then)
         surplus = F.col("rows_after") - F.col("rows_before")
         gained = copies.agg(F.sum(F.greatest(surplus, F.lit(0)))).first()[0] or 0
         lost = base.row_count + gained - target.row_count
     change = Change("RESTORE", gained, lost, f"version_no = {version_no}")
-    return table.commit(base, change, Written(target.folders, target.schema), base.folders)
+    earlier = Written(target.folders, target.schema, target.row_count)
+    return table.commit(base, change, earlier, base.folders)
+
+
+def superseded_folders(table: VersionedTable, keep_versions: int) -> list[str]:
+    """The paths that only versions older than the last `keep_versions` still use.
+
+    Nothing is removed. The storage's retention may take these folders once the streams that read
+    the table have caught up; the older versions are unreadable from then on.
+    """
+    if keep_versions < 1:
+        raise ValueError("at least the current version must be kept")
+    versions = table.versions()
+    kept = {folder for version in versions[-keep_versions:] for folder in version.folders}
+    older = {folder for version in versions[:-keep_versions] for folder in version.folders}
+    return table.paths(sorted(older - kept))
 
 
 def _count_copies(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each distinct row with its number of copies on either side."""
     sides = before.withColumn("_after", F.lit(False)).union(after.withColumn("_after", F.lit(True)))
-    return sides.groupBy(*before.columns).agg(
+    return sides.groupBy(*map(quoted, before.columns)).agg(
         F.count_if(~F.col("_after")).alias("rows_before"), F.count_if("_after").alias("rows_after")
     )
 

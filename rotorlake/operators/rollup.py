@@ -49,10 +49,11 @@ class Rollup:
         series, and nothing is subtracted, so a spike cannot spoil later windows.
         """
         *series, time = self.keys
+        expiring = F.col("_expiring")
         copies = (
             self.summarise(rows)
             .withColumn("_expiring", F.explode(F.lit([False, True])))
-            .withColumn(time, F.when(F.col("_expiring"), shifted(time, length)).otherwise(F.col(time)))
+            .withColumn(time, F.when(expiring, shifted(time, length)).otherwise(F.col(time)))
             .withColumn("_period", period_number(time, length))
         )
         period = Window.partitionBy(*series, "_period").rowsBetween(Window.unboundedPreceding, 0)
@@ -61,14 +62,14 @@ class Rollup:
         not_yet_expired = period.orderBy(F.desc(time), "_expiring")
 
         def over_window(name: str, combine: Callable) -> Column:
-            recent = combine(F.when(~F.col("_expiring"), F.col(name))).over(up_to_now)
-            older = combine(F.when(F.col("_expiring"), F.col(name))).over(not_yet_expired)
+            recent = combine(F.when(~expiring, F.col(name))).over(up_to_now)
+            older = combine(F.when(expiring, F.col(name))).over(not_yet_expired)
             return _PAIRWISE[combine](recent, older)
 
         windows = {name: over_window(name, combine) for name, (combine, _) in self.parts.items()}
         return (
             copies.withColumns(windows)
-            .where(~F.col("_expiring"))
+            .where(~expiring)
             .select(*self.keys, *self.parts)
             .withColumns(dict(self.derived))
         )

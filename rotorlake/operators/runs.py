@@ -58,7 +58,8 @@ def stitch(
     def previous(name: str) -> Column:
         return F.lag(name).over(in_order)
 
-    continues = F.col("open_start") & previous("open_end") & (previous("flagged") == F.col("flagged"))
+    same_flag = previous("flagged") == F.col("flagged")
+    continues = F.col("open_start") & previous("open_end") & same_flag
     if max_gap is not None:
         continues &= F.col("first_ts") <= shifted(previous("last_ts"), max_gap)
     marked = located.withColumns(

@@ -69,13 +69,8 @@ def respell_status(gold: VersionedTable) -> Version:
 def backfill_status(gold: VersionedTable, status: DataFrame) -> Version:
     """Give rows that were appended before their turbine's status arrived its current status."""
     current = latest_status(status).select("id", F.col("status").alias("current_status"))
-    return revisions.update(
-        gold,
-        "status IS NULL AND current_status IS NOT NULL",
-        {"status": F.col("current_status"), "status_fix": F.lit(BACKFILLED)},
-        lookup=current,
-        keys=["id"],
-    )
+    assignments = {"status": F.col("current_status"), "status_fix": F.lit(BACKFILLED)}
+    return revisions.update(gold, "status IS NULL", assignments, lookup=current, keys=["id"])
 
 
 def _is_valid_change() -> Column:

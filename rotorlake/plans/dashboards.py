@@ -137,8 +137,8 @@ def build_panels(
     }
 
 
-def publish_panels(workspace: Workspace, panels: Mapping[str, DataFrame]) -> None:
-    """Replace the published panels, which SQL users find as tables `panel_<name>`.
+def publish_panels(workspace: Workspace, panels: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace the published panels, and return them as read from their tables `panel_<name>`.
 
     The panels are computed side by side. Unless all of them succeed, the previous ones stay.
     """
@@ -150,23 +150,20 @@ def publish_panels(workspace: Workspace, panels: Mapping[str, DataFrame]) -> Non
         in_parallel(workspace.spark, write, panels)
 
     workspace.output(DASHBOARD_FOLDER).overwrite(write_all)
-    expose_panels(workspace)
+    return expose_panels(workspace)
 
 
-def expose_panels(workspace: Workspace) -> None:
-    """Point the tables `panel_<name>` at the last complete refresh."""
+def expose_panels(workspace: Workspace) -> dict[str, DataFrame]:
+    """Point the tables `panel_<name>` at the last complete refresh, and return its panels."""
     spark, folder = workspace.spark, workspace.output(DASHBOARD_FOLDER).current()
-    for name, panel in published_panels(workspace).items():
-        table = workspace.name(f"panel_{name}")
-        catalog.point_at_folder(spark, table, f"{folder}/{name}", panel.schema)
 
+    def expose(name: str) -> tuple[str, DataFrame]:
+        table, path = f"panel_{name}", f"{folder}/{name}"
+        catalog.point_at_folder(spark, workspace.name(table), path, spark.read.parquet(path).schema)
+        return name, workspace.read(table)
 
-def published_panels(workspace: Workspace) -> dict[str, DataFrame]:
-    """The panels of the last complete refresh, all from that same refresh."""
-    spark, folder = workspace.spark, workspace.output(DASHBOARD_FOLDER).current()
     names = files.names_matching(spark, f"{folder}/*") if folder else []
-    panels = in_parallel(spark, lambda name: spark.read.parquet(f"{folder}/{name}"), names)
-    return dict(zip(names, panels, strict=True))
+    return dict(in_parallel(spark, expose, names))
 
 
 def headlines(panels: Mapping[str, DataFrame]) -> DataFrame:
@@ -221,15 +218,13 @@ def wind_rose_16(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute and publish all five panels, and list what was published."""
-    workspace = Workspace.scratch(spark)
     panels = build_panels(
         read_silver(spark, data_dir),
         read_table(spark, data_dir, "power_readings"),
         read_table(spark, data_dir, "status_forecasts"),
         read_status(spark, data_dir),
     )
-    publish_panels(workspace, panels)
-    return headlines({name: workspace.read(f"panel_{name}") for name in panels})
+    return headlines(publish_panels(Workspace.scratch(spark), panels))
 
 
 # The same results in DuckDB's SQL, which the tests compare the jobs with.

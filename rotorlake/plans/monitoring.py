@@ -74,7 +74,9 @@ def forecast_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "status_forecasts")
         .where(_is_inspected() & is_finite("damage_score"))
         .groupBy("version_no", "damage_score")
-        .agg(F.count_if(_is_damaged()).alias("damaged"), F.count_if(~_is_damaged()).alias("healthy"))
+        .agg(
+            F.count_if(_is_damaged()).alias("damaged"), F.count_if(~_is_damaged()).alias("healthy")
+        )
     )
     ranked = with_total_before(scores, ["version_no", "damage_score"], F.col("healthy"), "below")
     # Numbers of pairs outgrow a bigint at a few billion rows. Doubling keeps the halves whole.

@@ -1,12 +1,13 @@
 """Set up the working database, and register finished folders for the dashboards."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rotorlake.plans.conversion import OUTLOOK_FIELDS, read_by_position
-from rotorlake.plans.layers import GOLD_SQL, SILVER_SQL, read_gold, read_silver
+from rotorlake.plans.layers import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE
 from rotorlake.schemas import MEASURES
 from rotorlake.session import in_parallel
 from rotorlake.sizing import spread
@@ -54,7 +55,8 @@ def set_up(
     workspace = Workspace.open(spark, database, root)
     if workspace.has(POWER_TABLE) and not reset:
         return False
-    workspace.drop(POWER_TABLE)
+    for table in (POWER_TABLE, BRONZE_TABLE, SILVER_TABLE, GOLD_TABLE):
+        workspace.drop(table)
     workspace.reset_layers()
     loads = [
         lambda: load_status(workspace, sources.status_files, LABEL_TABLE),
@@ -66,18 +68,27 @@ def set_up(
     return True
 
 
-def register_folders(workspace: Workspace, folders: Mapping[str, str]) -> None:
-    """Name Parquet folders in the workspace's database, in place. Existing tables stay."""
+def register_folders(workspace: Workspace, folders: Mapping[str, str]) -> DataFrame:
+    """Name Parquet folders in the workspace's database, in place; returns their `table_sizes`.
+
+    Each table gets the schema of its files. A table that exists already stays as it is.
+    """
 
     def register(table: str) -> None:
         catalog.register_folder(workspace.spark, workspace.name(table), folders[table])
 
     in_parallel(workspace.spark, register, folders)
+    return table_sizes(workspace, folders)
+
 
+def table_sizes(workspace: Workspace, tables: Iterable[str]) -> DataFrame:
+    """Each `table_name` with the `row_count` read through that name."""
 
-def table_sizes(workspace: Workspace, tables: list[str]) -> list[tuple[str, int]]:
-    """Each table with the number of rows read through its name."""
-    return in_parallel(workspace.spark, lambda name: (name, workspace.read(name).count()), tables)
+    def size(table: str) -> DataFrame:
+        row_count = F.count("*").alias("row_count")
+        return workspace.read(table).agg(F.lit(table).alias("table_name"), row_count)
+
+    return reduce(DataFrame.union, map(size, tables))
 
 
 def set_up_sources(spark: SparkSession, data_dir: str) -> SetUpSources:
@@ -106,35 +117,12 @@ def workspace_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     report = []
     for run_no, reset in enumerate((False, False, True), start=1):
         rebuilt = set_up(spark, workspace.database, workspace.root, sources, reset)
-        sizes = table_sizes(workspace, list(SET_UP_TABLES))
+        sizes = table_sizes(workspace, SET_UP_TABLES).collect()
         report += [(run_no, table, rebuilt, rows) for table, rows in sizes]
     schema = "run_no int, table_name string, rebuilt boolean, row_count bigint"
     return local_rows(spark, report, schema)
 
 
-def register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the five folders that the dashboards read, register them and count their rows."""
-    workspace = Workspace.scratch(spark)
-    extract_lines = read_table(spark, data_dir, "extract_lines")
-    exports = {
-        "turbine_bronze": read_table(spark, data_dir, "sensor_readings"),
-        "turbine_silver": read_silver(spark, data_dir),
-        "turbine_gold": read_gold(spark, data_dir),
-        "turbine_power_bronze": read_table(spark, data_dir, "power_readings"),
-        "turbine_power_prediction": read_by_position(extract_lines, "power_outlook", OUTLOOK_FIELDS),
-    }
-
-    def export(table: str) -> tuple[str, str]:
-        return table, workspace.output(table).overwrite(exports[table].write.parquet)
-
-    folders = dict(in_parallel(spark, export, exports))
-    # Every dashboard session registers the folders; all but the first find nothing to do.
-    for _ in range(2):
-        register_folders(workspace, folders)
-    sizes = table_sizes(workspace, list(folders))
-    return local_rows(spark, sizes, "table_name string, row_count bigint")
-
-
 # The same results in DuckDB's SQL, which the tests compare the jobs with.
 
 COMPLETE_ROWS_SQL = f"""
@@ -152,12 +140,3 @@ FROM (
     UNION ALL SELECT 'turbine_gold_for_automl', count(*) FROM ({COMPLETE_ROWS_SQL})
 )
 """
-
-REGISTERED_SIZES_SQL = f"""
-SELECT 'turbine_bronze' AS table_name, count(*) AS row_count FROM sensor_readings
-UNION ALL SELECT 'turbine_silver', count(*) FROM ({SILVER_SQL})
-UNION ALL SELECT 'turbine_gold', count(*) FROM ({GOLD_SQL})
-UNION ALL SELECT 'turbine_power_bronze', count(*) FROM power_readings
-UNION ALL SELECT 'turbine_power_prediction', count(*) FROM extract_lines
-WHERE extract_name = 'power_outlook' AND line_no > 1 AND trim(line_text, ' ') <> ''
-"""

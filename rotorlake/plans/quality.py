@@ -85,7 +85,8 @@ def status_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.join(labels, "id", "full").fillna(0).withColumn("finding", finding)
 
 
-def _distinct_estimate(sketch: Column) -> Column:
+def _distinct_estimate(sketches: Column) -> Column:
+    sketch = F.hll_union_agg(sketches)
     # A sketch that was never merged estimates from the order in which it saw the values. Merging
     # it with itself leaves only its registers, so the layout of the input has no say.
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
@@ -105,8 +106,8 @@ def approx_active_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.date_add("day", "days_later").alias("reading_day"))
         .agg(
             F.sum(F.when(same_day, F.col("rows"))).alias("readings"),
-            _distinct_estimate(F.hll_union_agg(F.when(same_day, F.col("sketch")))).alias("turbines"),
-            _distinct_estimate(F.hll_union_agg("sketch")).alias("turbines_7d"),
+            _distinct_estimate(F.when(same_day, F.col("sketch"))).alias("turbines"),
+            _distinct_estimate(F.col("sketch")).alias("turbines_7d"),
         )
         .where(F.isnotnull("readings"))
     )

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-MEBIBYTE = 1 << 20
+from rotorlake.functions.names import quoted
 
+MEBIBYTE = 1 << 20
 
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+# Input bytes that are worth a task of their own, and that a scan can be trusted to split off.
+_TASK_BYTES = MEBIBYTE // 4
+_SPLIT_BYTES = 32 * MEBIBYTE
 
 
 def _plan(rows: DataFrame):
@@ -21,18 +23,19 @@ def input_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimated size of `rows` is within the session's broadcast threshold."""
-    size = int(str(_plan(rows).stats().sizeInBytes()))
-    return size <= _settings(rows).autoBroadcastJoinThreshold()
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(_plan(rows).stats().sizeInBytes())) <= threshold
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores before costly per-row work, if the scan would leave some idle.
 
-    An input with a full file split for every core is returned as it is, without a shuffle.
+    A Parquet row group cannot be split, so a small input is often read by a single task. An input
+    with enough data for every core is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(rows)
-    tasks = min(cores, 4 * size // MEBIBYTE)
-    if tasks < 2 or size >= cores * _settings(rows).filesMaxPartitionBytes():
+    tasks = min(cores, size // _TASK_BYTES)
+    if tasks < 2 or size >= cores * _SPLIT_BYTES:
         return rows
-    return rows.repartition(tasks)
+    return rows.repartition(tasks, *map(quoted, rows.columns))

@@ -121,6 +121,5 @@ def with_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
         value = F.col(quoted(name))
         return READERS[types[name]](value) if types[name] in READERS else value
 
-    return rows.select(
-        *[stored_as(typed(name), name, column) for column, name in stored_names(rows.schema).items()]
-    )
+    columns = stored_names(rows.schema).items()
+    return rows.select(*[stored_as(typed(name), name, column) for column, name in columns])

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rotorlake.functions import json_members as members
 from rotorlake.functions.names import distinct_names, quoted, stored_as
+from rotorlake.functions.text import has_text
 from rotorlake.sizing import spread
-from rotorlake.sources.payloads import sensor_members
 
 SAMPLE_FILES = 10
 CORRUPT_RECORD = "_corrupt_record"
@@ -35,31 +35,31 @@ _READERS: dict[str, Callable[[Column], Column]] = {
 def describe_columns(lines: DataFrame) -> DataFrame:
     """Per `column_name`, its `inferred_type`, its `filled_rows` and the `files_seen` with it.
 
-    Lines that are not exactly one JSON object add nothing.
+    Lines that are not exactly one JSON object add nothing. The lines of a file come in few shapes,
+    which are counted map-side before they are taken apart.
     """
-    filled_keys = F.zip_with(
-        members.KEYS, members.TOKENS, lambda key, token: F.when(token.isNotNull(), key)
+    shapes = (
+        members.with_members(spread(lines), F.col("payload"))
+        .groupBy("file_name", members.KEYS, F.transform(members.TOKENS, members.kind_of))
+        .count()
+        .toDF("file_name", members.KEYS, "kinds", "lines")
     )
-    key, token = F.col(f"member.{members.KEYS}"), F.col(f"member.{members.TOKENS}")
-    values = (
-        sensor_members(spread(lines))
-        .withColumn("filled_keys", filled_keys)
-        .select(
-            "file_name",
-            "filled_keys",
-            F.posexplode(F.arrays_zip(members.KEYS, members.TOKENS)).alias("position", "member"),
-        )
-        .select(
-            "file_name",
-            key.alias("column_name"),
-            members.kind_of(token).alias("kind"),
-            (F.array_position("filled_keys", key) == F.col("position") + 1).alias("fills_its_row"),
-        )
+    filled_keys = F.zip_with(members.KEYS, "kinds", lambda key, kind: F.when(kind.isNotNull(), key))
+    values = members.with_key_names(shapes, upper_case=True).select(
+        "file_name",
+        "lines",
+        "kinds",
+        filled_keys.alias("filled_keys"),
+        # An inner generator would imply a filter, which is pushed down and parses all lines twice.
+        F.posexplode_outer(members.KEYS).alias("position", "column_name"),
     )
-    fits = [F.when(F.bool_and(F.col("kind").isin(kinds)), name) for name, kinds in _TYPES.items()]
-    return values.groupBy("column_name").agg(
+    kind = F.get("kinds", F.col("position"))
+    fits = [F.when(F.bool_and(kind.isin(kinds)), name) for name, kinds in _TYPES.items()]
+    first_to_fill = F.array_position("filled_keys", F.col("column_name")) == F.col("position") + 1
+    columns = values.where(F.isnotnull("column_name")).groupBy("column_name")
+    return columns.agg(
         F.coalesce(*fits, F.lit("string")).alias("inferred_type"),
-        F.count_if("fills_its_row").alias("filled_rows"),
+        F.sum(F.when(first_to_fill, F.col("lines")).otherwise(0)).alias("filled_rows"),
         F.count_distinct("file_name").alias("files_seen"),
     )
 
@@ -74,7 +74,8 @@ def first_files(lines: DataFrame, count: int = SAMPLE_FILES) -> DataFrame:
 def with_schema(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Lines, or a stream of them, as typed rows. A malformed line is kept in `CORRUPT_RECORD`."""
     names = dict(zip(types, distinct_names(types, [CORRUPT_RECORD]), strict=True))
-    tokens = sensor_members(lines).select(
+    parsed = members.with_members(lines.where(has_text("payload")), F.col("payload"))
+    tokens = members.with_key_names(parsed, upper_case=True).select(
         *[members.last_filled_token(key).alias(name) for key, name in names.items()],
         F.when(F.isnull(members.KEYS), F.col("payload")).alias(CORRUPT_RECORD),
     )

@@ -77,7 +77,8 @@ class OutputFolder:
 
     def clear(self) -> None:
         """Leave the folder without current content."""
-        self._editions.append({})
+        if self.current():
+            self._editions.append({})
 
     def current(self) -> str | None:
         """The path of the current content, if there is any."""

@@ -1,5 +1,6 @@
-"""Typed sensor and power readings from JSON lines, parsed once and entirely inside the JVM."""
+"""Typed sensor and power readings from the lines of landing files."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -7,49 +8,62 @@ from pyspark.sql import functions as F
 
 from rotorlake.functions import json_members as members
 from rotorlake.functions.names import stored_as
-from rotorlake.functions.text import ISO_TIME, NON_FINITE_WORDS, has_text
-from rotorlake.schemas import ORIGIN, POWER_MEASURES, RAW_MEASURES
-
-# The JSON key of each sensor column, in the order in which landing files have them.
-SENSOR_KEYS = {**{name: name.upper() for name in RAW_MEASURES}, "id": "ID", "ts": "TIMESTAMP"}
-
-SENSOR_LAYOUT = members.Layout(tuple(SENSOR_KEYS.values()))
-POWER_LAYOUT = members.Layout(("turbine_id", "date", *POWER_MEASURES))
+from rotorlake.functions.text import ISO_TIME, NON_FINITE_WORDS
+from rotorlake.schemas import BIGINT, DOUBLE, FLOAT, ORIGIN, POWER_MEASURES, RAW_MEASURES, TIMESTAMP
+from rotorlake.sources.json_lines import IS_PLAIN, Field, LineFormat
 
 EXTRA_KEYS = "extra_keys"
 
-_SENSOR_READERS = {
-    "id": members.as_integer,
-    "ts": members.as_instant,
-    **dict.fromkeys(RAW_MEASURES, members.as_number),
-}
-
 # Epoch seconds of the first and the last second of the years 1 to 9999.
 _EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 
-def sensor_members(lines: DataFrame) -> DataFrame:
-    """The lines that are not blank, with their JSON members under upper-case keys."""
-    filled = lines.where(has_text("payload"))
-    return members.with_members(filled, F.col("payload"), True, SENSOR_LAYOUT.keys)
+def _power_time(token: Column) -> Column:
+    seconds = members.as_integer(token)
+    from_epoch = F.when(seconds.between(*_EPOCH_SECONDS), F.timestamp_seconds(seconds))
+    return F.coalesce(members.as_instant(token), from_epoch)
+
+
+def _power_measure(token: Column) -> Column:
+    word = members.as_string(token)
+    non_finite = F.when(word.isin(*NON_FINITE_WORDS), word.try_cast("double"))
+    return F.coalesce(members.as_number(token), non_finite).cast("float")
+
+
+SENSOR_LINES = LineFormat(
+    {
+        "id": Field("ID", BIGINT, members.as_integer),
+        "ts": Field("TIMESTAMP", TIMESTAMP, members.as_instant),
+        **{name: Field(name.upper(), DOUBLE, members.as_number) for name in RAW_MEASURES},
+    },
+    upper_case_keys=True,
+    pick=members.only_token,
+)
+
+POWER_LINES = LineFormat(
+    {
+        "turbine_id": Field("turbine_id", BIGINT, members.as_integer),
+        "ts": Field("date", TIMESTAMP, _power_time),
+        **{name: Field(name, FLOAT, _power_measure) for name in POWER_MEASURES},
+    },
+    upper_case_keys=False,
+    pick=members.last_token,
+)
+
+SENSOR_KEYS = {name: field.key for name, field in SENSOR_LINES.fields.items()}
 
 
 def _parse_sensor(lines: DataFrame, further_keys: list[str]) -> DataFrame:
     """Add the sensor columns and `problem`, the first reason why the line is not clean."""
-    tokens = {name: SENSOR_LAYOUT.token(key) for name, key in SENSOR_KEYS.items()}
-    values = {name: read(tokens[name]) for name, read in _SENSOR_READERS.items()}
-    misfits = [token.isNotNull() & F.isnull(name) for name, token in tokens.items()]
-    unknown = F.array_except(members.KEYS, F.lit([*SENSOR_LAYOUT.keys, *further_keys]))
-    repeats = F.isnotnull(members.KEYS) & F.exists(F.lit([*SENSOR_LAYOUT.keys]), members.is_repeated)
+    unknown = F.array_except(members.KEYS, F.lit([*SENSOR_LINES.keys, *further_keys]))
     problem = (
-        F.when(F.isnull(members.FIELDS), "malformed")
-        .when(repeats, "repeated_key")
-        .when(F.greatest(*misfits), "wrong_type")
+        F.when(F.col(IS_PLAIN), None)
+        .when(F.isnull(members.KEYS), "malformed")
+        .when(F.exists(F.lit(SENSOR_LINES.keys), members.is_repeated), "repeated_key")
+        .when(SENSOR_LINES.has_misfit(), "wrong_type")
         .when(F.array_size(unknown) > 0, "unknown_key")
     )
-    filled = lines.where(has_text("payload"))
-    fields = SENSOR_LAYOUT.with_fields(filled, upper_case=True, pick=members.only_token)
-    return fields.withColumns(values).withColumn("problem", problem)
+    return SENSOR_LINES.parse(lines).withColumn("problem", problem)
 
 
 def bronze_rows(lines: DataFrame, text_columns: Mapping[str, str] | None = None) -> DataFrame:
@@ -70,7 +84,7 @@ def bronze_rows(lines: DataFrame, text_columns: Mapping[str, str] | None = None)
     rescued = F.isnotnull("problem")
     return _parse_sensor(lines, list(text_columns)).select(
         *ORIGIN,
-        *_SENSOR_READERS,
+        *SENSOR_LINES.fields,
         rescued.alias("rescued"),
         F.when(rescued, F.col("payload")).alias("rescued_data"),
         *extras,
@@ -85,29 +99,23 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return _parse_sensor(lines, []).select(*ORIGIN, only_if_rejected.alias("reason"), "payload")
 
 
+def unknown_keys(lines: DataFrame) -> DataFrame:
+    """Each distinct top-level `key` of the sensor lines that has no column, in upper case."""
+    # Every key follows a brace or a comma, so most lines can be ruled out without being parsed.
+    known = "|".join(map(re.escape, SENSOR_LINES.keys))
+    suspects = lines.where(F.col("payload").rlike(rf'[{{,]\s*+"(?!(?:{known})")'))
+    named = members.with_key_names(members.with_members(suspects, F.col("payload")), True)
+    unknown = F.array_except(members.KEYS, F.lit(SENSOR_LINES.keys))
+    return named.select(F.explode(unknown).alias("key")).distinct()
+
+
 def power_rows(lines: DataFrame) -> DataFrame:
     """One power reading per line that is not blank, under the fixed power schema.
 
     Keys match exactly and the last of two equal keys counts. A value that does not fit is null in
     its own column; a line that is no JSON object is null in all.
     """
-    filled = lines.where(has_text("payload"))
-    return POWER_LAYOUT.with_fields(filled, upper_case=False, pick=members.last_token).select(
-        members.as_integer(POWER_LAYOUT.token("turbine_id")).alias("turbine_id"),
-        _power_time(POWER_LAYOUT.token("date")).alias("ts"),
-        *[_power_measure(POWER_LAYOUT.token(name)).alias(name) for name in POWER_MEASURES],
-    )
-
-
-def _power_time(token: Column) -> Column:
-    seconds = members.as_integer(token)
-    from_epoch = F.when(seconds.between(*_EPOCH_SECONDS), F.timestamp_seconds(seconds))
-    return F.coalesce(members.as_instant(token), from_epoch)
-
-
-def _power_measure(token: Column) -> Column:
-    word = members.as_string(token)
-    return F.when(word.isin(*NON_FINITE_WORDS), word).otherwise(token).try_cast("float")
+    return POWER_LINES.parse(lines).select(*POWER_LINES.fields)
 
 
 # The same readings of the lines in DuckDB's SQL, which the tests compare the jobs with.
@@ -132,7 +140,7 @@ def _members_sql(table: str) -> str:
 SENSOR_MEMBERS_SQL = _members_sql("sensor_landing")
 
 _INSTANT_SQL = rf"""
-if(kind = 'string' AND regexp_matches(content, '{ISO_TIME}'), TRY_CAST(content AS TIMESTAMPTZ), NULL)
+if(kind = 'string' AND content ~ '{ISO_TIME}', TRY_CAST(content AS TIMESTAMPTZ), NULL)
 """
 _INTEGER_SQL = "if(kind = 'integer', TRY_CAST(content AS BIGINT), NULL)"
 _NUMBER_SQL = "if(kind IN ('integer', 'double'), TRY_CAST(content AS DOUBLE), NULL)"

@@ -76,6 +76,7 @@ class Written:
 
     folders: list[str]
     schema: StructType
+    row_count: int
 
 
 @dataclass(frozen=True)
@@ -254,13 +255,18 @@ class VersionedTable:
         if grouped_by_day or self._is_large(base, rows):
             filed = rows.to(schema).withColumn(FOLDER_DAY, base.day_of_row())
             filed = filed if grouped_by_day else filed.hint("rebalance", FOLDER_DAY)
+            folders = self._write_days(filed)
         else:
-            filed = rows.to(schema).withColumn(FOLDER_DAY, F.lit(ANY_DAY))
+            folders = [self.write_folder(rows.to(schema), ANY_DAY)]
+        row_count = self.count(folders)
+        return Written(folders if row_count else [], schema, row_count)
+
+    def _write_days(self, filed: DataFrame) -> list[str]:
         write_id = uuid.uuid4().hex
         (path,) = self.paths([write_id])
         filed.write.partitionBy(FOLDER_DAY).parquet(path)
         days = files.names_matching(self.spark, f"{path}/{FOLDER_DAY}=*")
-        return Written([f"{write_id}/{day}" for day in days], schema)
+        return [f"{write_id}/{day}" for day in days]
 
     def _is_large(self, base: Version, rows: DataFrame) -> bool:
         stored_bytes = base.row_count * len(base.schema) * _BYTES_PER_VALUE
@@ -288,7 +294,7 @@ class VersionedTable:
 
         Raises `FileExistsError`, and changes nothing, if `base` is no longer the current version.
         """
-        written = written or Written([], base.schema)
+        written = written or Written([], base.schema, 0)
         retired = set(retired)
         version = replace(
             base,
@@ -313,7 +319,7 @@ class VersionedTable:
         if base.has_applied(batch):
             return base
         written = self.write(base, rows)
-        return self.commit(base, Change("WRITE", self.count(written.folders)), written, (), batch)
+        return self.commit(base, Change("WRITE", written.row_count), written, (), batch)
 
     def expose(self) -> None:
         """Point the table's catalog view, if it has a name, at the current version."""

@@ -14,15 +14,15 @@ from rotorlake.plans.layers import gold_table
 from rotorlake.schemas import BIGINT, BRIEF_READING, READING_KEY, TIMESTAMP, schema_of
 from rotorlake.session import cached
 from rotorlake.sources.tables import stream_table
-from rotorlake.sources.versioned import Batch, VersionedTable
+from rotorlake.sources.versioned import Batch
 from rotorlake.streaming.sinks import for_each_batch
 from rotorlake.workspace import Workspace
 
 APPLIED_CHANGES = schema_of(id=BIGINT, ts=TIMESTAMP, change_id=BIGINT)
 
 
-def correct_gold(workspace: Workspace, corrections: DataFrame) -> VersionedTable:
-    """Commit each batch of corrections to gold as one version.
+def correct_gold(workspace: Workspace, corrections: DataFrame) -> DataFrame:
+    """Commit each batch of corrections to gold as one version; returns gold's rows.
 
     The highest `change_id` applied to each reading is remembered in a table of its own, deletes
     included, so that an older change arriving later neither overrides nor revives anything. Gold
@@ -44,7 +44,7 @@ def correct_gold(workspace: Workspace, corrections: DataFrame) -> VersionedTable
             revisions.upsert(applied, news.select(APPLIED_CHANGES.names), READING_KEY, batch)
 
     for_each_batch(workspace, "gold_corrections", corrections, apply, [gold])
-    return gold
+    return gold.read()
 
 
 def stream_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def stream_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark)
     store_gold(workspace, data_dir)
     gold = correct_gold(workspace, stream_table(spark, data_dir, "reading_corrections"))
-    return gold.read().select(*BRIEF_READING, "status", "change_id")
+    return gold.select(*BRIEF_READING, "status", "change_id")
 
 
 # The same result in DuckDB's SQL, which the tests compare the job with.

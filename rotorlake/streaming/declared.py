@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from rotorlake.operators.rules import CORRECT_SCHEMA, VALID_ID, Rule, enforce, tally
 from rotorlake.plans.layers import to_gold, to_silver
 from rotorlake.schemas import BIGINT, STRING, schema_of
-from rotorlake.sizing import spread
-from rotorlake.sources.payloads import bronze_rows
 from rotorlake.sources.tables import local_rows, stream_table
 from rotorlake.sources.versioned import Batch, Change, VersionedTable
 from rotorlake.streaming.medallion import (
     INGESTED_BRONZE_SQL,
     INGESTED_GOLD_SQL,
     INGESTED_SILVER_SQL,
+    fixed_parser,
 )
 from rotorlake.streaming.sinks import empty_batch, for_each_batch
 from rotorlake.workspace import Workspace
@@ -49,7 +48,7 @@ TURBINE_DATASETS = (
     Dataset(
         "bronze",
         source="landing_lines",
-        build=lambda lines: bronze_rows(spread(lines)),
+        build=fixed_parser,
         rules=(CORRECT_SCHEMA,),
         comment="Every sensor line that landed, typed, with what did not fit the schema rescued",
     ),
@@ -134,7 +133,7 @@ def _append_checked(
     counts = {}
     for name, passed, failed in tally(tested, rules).collect() if rules else ():
         counts |= {f"{name}.passed": passed, f"{name}.failed": failed}
-    change = Change("WRITE", table.count(written.folders), metrics=counts)
+    change = Change("WRITE", written.row_count, metrics=counts)
     return table.commit(base, change, written, batch=batch).change
 
 
@@ -166,7 +165,8 @@ def rule_totals(workspace: Workspace, datasets: Iterable[Dataset]) -> DataFrame:
 
 def run_turbine_datasets(workspace: Workspace, lines: DataFrame, status_files: DataFrame) -> None:
     """Run the fleet's four declared tables on streams of landing lines and status files."""
-    run_declared(workspace, TURBINE_DATASETS, {"landing_lines": lines, "status_files": status_files})
+    streams = {"landing_lines": lines, "status_files": status_files}
+    run_declared(workspace, TURBINE_DATASETS, streams)
 
 
 def _run_on_sources(spark: SparkSession, data_dir: str) -> Workspace:

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorlake.functions import json_members as members
 from rotorlake.functions.names import distinct_names, quoted, stored_names
 from rotorlake.plans.layers import BRONZE_TABLE
+from rotorlake.sizing import spread
 from rotorlake.sources.payloads import (
     EXTRA_KEYS,
-    SENSOR_LAYOUT,
+    SENSOR_LINES,
     SENSOR_MEMBERS_SQL,
     bronze_rows,
-    sensor_members,
+    unknown_keys,
 )
 from rotorlake.sources.tables import local_rows, stream_table
 from rotorlake.sources.versioned import VersionedTable
@@ -36,12 +36,10 @@ def widening_parser(workspace: Workspace, max_added: int = MAX_ADDED_COLUMNS) ->
     def parse(lines: DataFrame) -> DataFrame:
         schema = bronze.version().schema
         added = stored_names(schema)
-        unknown = F.array_except(members.KEYS, F.lit([*SENSOR_LAYOUT.keys, *added]))
-        unusual = sensor_members(lines.where(~SENSOR_LAYOUT.fits()))
-        found = unusual.select(F.explode(unknown).alias("key")).distinct()
+        found = unknown_keys(lines).where(~F.col("key").isin(list(added)))
         keys = [key for (key,) in found.orderBy("key").take(max(max_added - len(added), 0))]
         names = distinct_names(keys, taken=[*schema.names, EXTRA_KEYS])
-        return bronze_rows(lines, added | dict(zip(keys, names, strict=True)))
+        return bronze_rows(spread(lines), added | dict(zip(keys, names, strict=True)))
 
     return parse
 
@@ -84,5 +82,5 @@ SELECT name AS column_name, first(file_name ORDER BY landed_at, file_name) AS fi
        count(DISTINCT (file_name, line_no)) FILTER (kind IS NOT NULL) AS filled_rows,
        (SELECT count(*) FROM sensor_landing WHERE trim(payload, ' ') <> '') - filled_rows
            AS null_rows
-FROM ({SENSOR_MEMBERS_SQL}) WHERE name NOT IN {SENSOR_LAYOUT.keys} GROUP BY name
+FROM ({SENSOR_MEMBERS_SQL}) WHERE name NOT IN {tuple(SENSOR_LINES.keys)} GROUP BY name
 """

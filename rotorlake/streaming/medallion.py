@@ -37,12 +37,17 @@ class LayerGrowth(NamedTuple):
     rows_total: int
 
 
+def fixed_parser(lines: DataFrame) -> DataFrame:
+    """A batch of landing lines as bronze rows under the fixed schema."""
+    return bronze_rows(spread(lines))
+
+
 def ingest_bronze(
-    workspace: Workspace, lines: DataFrame, parse: Transform = bronze_rows
+    workspace: Workspace, lines: DataFrame, parse: Transform = fixed_parser
 ) -> VersionedTable:
     """Append the landing lines not ingested before to bronze, rescuing what does not fit."""
     bronze = workspace.versioned(BRONZE_TABLE).create(BRONZE)
-    append_to_versioned(workspace, BRONZE_TABLE, lines, bronze, lambda rows: parse(spread(rows)))
+    append_to_versioned(workspace, BRONZE_TABLE, lines, bronze, parse)
     return bronze
 
 
@@ -75,7 +80,7 @@ def _layer_size(workspace: Workspace, table: str) -> int:
 
 
 def run_medallion(
-    workspace: Workspace, lines: DataFrame, status_files: DataFrame, parse: Transform = bronze_rows
+    workspace: Workspace, lines: DataFrame, status_files: DataFrame, parse: Transform = fixed_parser
 ) -> list[LayerGrowth]:
     """Bring all layers up to date with the landing lines and status files, then stop.
 

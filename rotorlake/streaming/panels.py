@@ -20,7 +20,7 @@ from rotorlake.plans.layers import (
     with_current_status,
 )
 from rotorlake.sources.tables import stream_table
-from rotorlake.sources.versioned import Batch, VersionedTable
+from rotorlake.sources.versioned import Batch
 from rotorlake.streaming.sinks import empty_batch, follow, for_each_batch, upsert_updates
 from rotorlake.workspace import Workspace
 
@@ -50,7 +50,7 @@ def track_daily_speed(workspace: Workspace, bronze: DataFrame, status: DataFrame
     return days.read().select("reading_day", "readings", "avg_speed")
 
 
-def track_latest_reading(workspace: Workspace, bronze: DataFrame) -> VersionedTable:
+def track_latest_reading(workspace: Workspace, bronze: DataFrame) -> DataFrame:
     """Keep each turbine's newest reading by its own clock, and its number of readings."""
     newest = F.max(F.struct("ts", "landed_at", "speed", "an3"))
     turbines = (
@@ -59,23 +59,21 @@ def track_latest_reading(workspace: Workspace, bronze: DataFrame) -> VersionedTa
         .agg(newest.alias("newest"), F.count("*").alias("readings"))
         .select("id", "newest.*", "readings")
     )
-    return upsert_updates(workspace, LATEST_READING_TABLE, turbines, ["id"])
+    return upsert_updates(workspace, LATEST_READING_TABLE, turbines, ["id"]).read()
 
 
 def track_quality(
     workspace: Workspace, bronze: DataFrame, alert_percent: float = ALERT_PERCENT
-) -> VersionedTable:
+) -> DataFrame:
     """Keep rule counts per arrival day, with an `alert` where too many of its rows failed."""
     arrivals = bronze.withColumn("landed_day", utc_day("landed_at"))
     counts = tally(arrivals, [CORRECT_SCHEMA, VALID_ID], ["landed_day"])
     alert = F.col("failed") * 100 > (F.col("passed") + F.col("failed")) * alert_percent
     keys = ["landed_day", "rule_name"]
-    return upsert_updates(workspace, QUALITY_TABLE, counts.withColumn("alert", alert), keys)
+    return upsert_updates(workspace, QUALITY_TABLE, counts.withColumn("alert", alert), keys).read()
 
 
-def track_fleet_status(
-    workspace: Workspace, bronze: DataFrame, status: DataFrame
-) -> VersionedTable:
+def track_fleet_status(workspace: Workspace, bronze: DataFrame, status: DataFrame) -> DataFrame:
     """Keep the exact number of turbines that reported on each day, by their current status.
 
     Which turbines were seen on which day is kept in a table, of which a batch reads and recounts
@@ -96,7 +94,7 @@ def track_fleet_status(
         follow(counts, seen, count_turbines, batch)
 
     for_each_batch(workspace, FLEET_STATUS_TABLE, sightings, apply, [counts])
-    return counts
+    return counts.read()
 
 
 def stream_daily_speed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,19 +106,19 @@ def stream_daily_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting turbines per day and status, kept current while the bronze history streams in."""
     bronze = stream_table(spark, data_dir, "sensor_readings")
-    return track_fleet_status(Workspace.scratch(spark), bronze, read_status(spark, data_dir)).read()
+    return track_fleet_status(Workspace.scratch(spark), bronze, read_status(spark, data_dir))
 
 
 def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turbine's newest reading, kept current while the bronze history streams in."""
     bronze = stream_table(spark, data_dir, "sensor_readings")
-    return track_latest_reading(Workspace.scratch(spark), bronze).read()
+    return track_latest_reading(Workspace.scratch(spark), bronze)
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule failures and alerts per arrival day, kept current while bronze streams in."""
     bronze = stream_table(spark, data_dir, "sensor_readings")
-    return track_quality(Workspace.scratch(spark), bronze).read()
+    return track_quality(Workspace.scratch(spark), bronze)
 
 
 # The same results in DuckDB's SQL, which the tests compare the jobs with.

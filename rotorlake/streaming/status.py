@@ -11,7 +11,7 @@ from rotorlake.plans.layers import latest_status
 from rotorlake.schemas import INT, SOURCE_TABLES, schema_of
 from rotorlake.sources.journal import Journal
 from rotorlake.sources.tables import stream_table
-from rotorlake.sources.versioned import Batch, Change, VersionedTable
+from rotorlake.sources.versioned import Batch, Change
 from rotorlake.streaming.sinks import append_to_versioned, empty_batch, for_each_batch
 from rotorlake.workspace import Workspace
 
@@ -50,7 +50,7 @@ def load_status(workspace: Workspace, files: DataFrame, name: str = STATUS_TABLE
     return load
 
 
-def track_current_status(workspace: Workspace, files: DataFrame) -> VersionedTable:
+def track_current_status(workspace: Workspace, files: DataFrame) -> DataFrame:
     """Keep one row per turbine with its latest status, in whatever order the files are read."""
     table = workspace.versioned(CURRENT_STATUS_TABLE)
     table.create(latest_status(empty_batch(files)).schema)
@@ -62,10 +62,10 @@ def track_current_status(workspace: Workspace, files: DataFrame) -> VersionedTab
         revisions.revise(table, latest_status(rows), newer_of, batch)
 
     for_each_batch(workspace, CURRENT_STATUS_TABLE, files, upsert, [table])
-    return table
+    return table.read()
 
 
 def stream_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the arriving status files into a table with one current status per turbine."""
     files = stream_table(spark, data_dir, "turbine_status")
-    return track_current_status(Workspace.scratch(spark), files).read()
+    return track_current_status(Workspace.scratch(spark), files)

@@ -16,7 +16,7 @@ from rotorlake.plans.layers import READING_COLUMNS_SQL, TIMED_SILVER_SQL, timed_
 from rotorlake.plans.monitoring import forecasts_damage, is_answered
 from rotorlake.schemas import BIGINT, READING, TIMESTAMP, schema_of
 from rotorlake.sources.tables import stream_table
-from rotorlake.sources.versioned import Batch, VersionedTable
+from rotorlake.sources.versioned import Batch
 from rotorlake.streaming.sinks import append_to_versioned, empty_batch, follow, for_each_batch
 from rotorlake.workspace import Workspace
 
@@ -29,7 +29,7 @@ SESSION_GAP = timedelta(minutes=30)
 ALERTS = schema_of(id=BIGINT, first_ts=TIMESTAMP, alert_ts=TIMESTAMP)
 
 
-def drop_redeliveries(workspace: Workspace, bronze: DataFrame) -> VersionedTable:
+def drop_redeliveries(workspace: Workspace, bronze: DataFrame) -> DataFrame:
     """Append each distinct reading to the clean table once, however much later it comes again."""
     readings = timed_silver(bronze).select(*READING)
     clean = workspace.versioned(CLEAN_TABLE).create(readings.schema, "ts")
@@ -39,12 +39,12 @@ def drop_redeliveries(workspace: Workspace, bronze: DataFrame) -> VersionedTable
         return revisions.without_keys(rows.distinct(), stored, READING)
 
     append_to_versioned(workspace, CLEAN_TABLE, readings, clean, unseen)
-    return clean
+    return clean.read()
 
 
 def track_sessions(
     workspace: Workspace, bronze: DataFrame, max_gap: timedelta = SESSION_GAP
-) -> VersionedTable:
+) -> DataFrame:
     """Keep each turbine's spells of reporting without a pause longer than `max_gap`.
 
     The sessions are their own state. New readings become short spans that are merged with the
@@ -70,7 +70,7 @@ def track_sessions(
         revisions.revise(sessions, spans, merge, batch, affected=within_reach)
 
     for_each_batch(workspace, SESSIONS_TABLE, readings, apply, [sessions])
-    return sessions
+    return sessions.read()
 
 
 def _streaks_within_days(moments: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def _streaks_within_days(moments: DataFrame) -> DataFrame:
     return streaks.where(F.col("open_start") | F.col("open_end") | F.isnotnull("third_ts"))
 
 
-def track_damage_alerts(workspace: Workspace, forecasts: DataFrame) -> VersionedTable:
+def track_damage_alerts(workspace: Workspace, forecasts: DataFrame) -> DataFrame:
     """Keep one alert per streak of three or more moments at which damage was forecast.
 
     A late forecast can create, move or withdraw an alert. A batch therefore has the streaks of the
@@ -107,25 +107,25 @@ def track_damage_alerts(workspace: Workspace, forecasts: DataFrame) -> Versioned
         revisions.overwrite(alerts, raised, batch=batch)
 
     for_each_batch(workspace, ALERTS_TABLE, answers, apply, [alerts])
-    return alerts
+    return alerts.read()
 
 
 def stream_reading_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table: every distinct reading of the bronze stream, once."""
     bronze = stream_table(spark, data_dir, "sensor_readings")
-    return drop_redeliveries(Workspace.scratch(spark), bronze).read()
+    return drop_redeliveries(Workspace.scratch(spark), bronze)
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's spells of reporting with pauses of at most half an hour."""
     bronze = stream_table(spark, data_dir, "sensor_readings")
-    return track_sessions(Workspace.scratch(spark), bronze).read()
+    return track_sessions(Workspace.scratch(spark), bronze)
 
 
 def stream_damage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each time a turbine was forecast as damaged three times running."""
     forecasts = stream_table(spark, data_dir, "status_forecasts")
-    return track_damage_alerts(Workspace.scratch(spark), forecasts).read()
+    return track_damage_alerts(Workspace.scratch(spark), forecasts)
 
 
 # The same results in DuckDB's SQL, which the tests compare the jobs with.

@@ -72,7 +72,7 @@ class Workspace:
         return self.read(table)
 
     def drop(self, table: str) -> None:
-        """Withdraw a table that `overwrite` wrote, if it exists."""
+        """Take a table out of the catalog and withdraw what `overwrite` wrote for it."""
         catalog.forget(self.spark, self.name(table))
         self._table_folder(table).clear()
 
