@@ -4,16 +4,19 @@ import math
 import os
 import uuid
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rotorlake.schemas import SOURCE_TABLES
+from rotorlake.sources.tables import local_rows
 
 START = datetime(2020, 7, 1, tzinfo=UTC)
 
@@ -28,20 +31,25 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
-def deliver(folder: Path, table: str, rows: Iterable[Mapping] | pa.Table) -> str:
+def deliver(folder: Path, table: str, rows: Iterable[Mapping]) -> str:
     """Add a file to a source table; columns left out are null. Returns the tables' folder."""
-    if not isinstance(rows, pa.Table):
-        rows = pa.Table.from_pylist(list(rows), to_arrow_schema(SOURCE_TABLES[table]))
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, target / f"{uuid.uuid4().hex}.parquet")
+    content = pa.Table.from_pylist(list(rows), to_arrow_schema(SOURCE_TABLES[table]))
+    pq.write_table(content, target / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
-def landing_lines(payloads: Iterable[str], file_name: str = "a.json", **offset: float) -> list[dict]:
+def source_rows(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
+    """Rows under a source table's schema; columns left out are null."""
+    schema = SOURCE_TABLES[table]
+    return local_rows(spark, [[row.get(name) for name in schema.names] for row in rows], schema)
+
+
+def landing_lines(payloads: Iterable[str], name: str = "a.json", **offset: float) -> list[dict]:
     """Payloads as the lines of one landing file."""
     return [
-        {"file_name": file_name, "line_no": number, "landed_at": at(**offset), "payload": payload}
+        {"file_name": name, "line_no": number, "landed_at": at(**offset), "payload": payload}
         for number, payload in enumerate(payloads, start=1)
     ]
 
@@ -62,8 +70,15 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _order(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
     rounded = [f"{value + 0.0:.9e}" if isinstance(value, float) else "" for value in row]
     return exact, rounded
 
@@ -95,8 +110,9 @@ def assert_same_rows(
         assert all(_same(a, b) for a, b in zip(got, wanted, strict=True)), f"{got} != {wanted}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """Equal column names, types and rows."""
-    result, expected = actual.toArrow(), run_sql(sql, data_dir)
+    result = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    expected = run_sql(sql, data_dir)
     assert [(f.name, f.type) for f in result.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(result, expected)
