@@ -11,8 +11,9 @@ from rotorlake.sizing import fits_broadcast
 # A key is hot if it holds this share of the rows, so there are at most 200 of them.
 HOT_SHARE = 0.005
 
-# A stream cannot be searched for hot keys beforehand, so all its keys get this many salts.
-STREAM_SALTS = 16
+# A hot key gets this many salts per shuffle partition. A stream cannot be searched for hot keys
+# beforehand, so each of its keys gets this many in all.
+SALTS = 16
 
 _SEARCHED_SHARE = 0.01
 
@@ -49,17 +50,17 @@ def join_lookup(
 
 
 def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
-    """One salt per shuffle partition for a hot key, and a single salt for any other.
+    """Enough salts to reach every task for a hot key, and a single one for any other.
 
     Hot keys are found in a sample, which decides how rows travel but not which rows are joined.
     """
     if facts.isStreaming:
-        return F.lit(STREAM_SALTS)
+        return F.lit(SALTS)
     key = F.xxhash64(*[F.col(name).cast(facts.schema[name].dataType) for name in keys])
     searched = facts.select(key.alias("key")).sample(_SEARCHED_SHARE, seed=0)
     (hot,) = searched.freqItems(["key"], HOT_SHARE).first()
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(key.isin(hot), partitions).otherwise(1)
+    return F.when(key.isin(hot), SALTS * partitions).otherwise(1)
 
 
 def measured(lookup: DataFrame) -> DataFrame:

@@ -92,7 +92,9 @@ def update(
     else:
         partners = lookup.withColumn("_partner", F.lit(True))
         joined = assign(join_lookup(stored.where(condition), partners, keys), F.col("_partner"))
-        rows = stored.where(~chosen).union(joined.hint("rebalance", day) if by_day else joined)
+        if by_day:
+            joined = joined.withColumn("_filed", day).hint("rebalance", "_filed").drop("_filed")
+        rows = stored.where(~chosen).union(joined)
     return table.commit(base, change, table.write(base, rows, grouped_by_day=by_day), retired)
 
 

@@ -117,7 +117,8 @@ def upsert_updates(
             # The state store only moves past a batch whose rows were computed.
             rows.write.format("noop").mode("append").save()
         else:
-            revisions.upsert(table, rows, keys, batch)
+            # The upsert caches the batch, which Spark cannot do while the batch has a sort order.
+            revisions.upsert(table, rows.repartition(*keys), keys, batch)
 
     for_each_batch(workspace, name, aggregate, upsert, [table], output_mode="update")
     return table

@@ -10,7 +10,7 @@ from tests.support import at, landing_lines
 
 HOT_TURBINE = 77
 
-STATUSES = ["healthy"] * 4 + ["damaged"] * 3 + [None, "", " Damaged ", "HEALTHY", "defekt", "éteint"]
+STATUSES = ["healthy"] * 4 + ["damaged"] * 3 + [None, "", " Damaged ", "HEALTHY", "défaut"]
 
 # Deliberately corrupted lines, made up for the tests.
 SENSOR_PAYLOADS = [

@@ -10,6 +10,7 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -59,12 +60,19 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in SOURCE_TABLES:
-            if (path := Path(data_dir) / f"{table}.parquet").exists():
+            if table in sql:
+                path = Path(data_dir) / f"{table}.parquet"
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE TABLE {table} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
+def finite_rows(sql: str, columns: Iterable[str], data_dir: str) -> pd.DataFrame:
+    """The rows of a DuckDB query in which all the columns are finite."""
+    finite = " AND ".join(f"isfinite({name})" for name in columns)
+    return run_sql(f"FROM ({sql}) WHERE {finite}", data_dir).to_pandas()
+
+
 def records(rows: DataFrame) -> list[dict]:
     """A result as dictionaries, with times in UTC whatever the machine's zone."""
     return rows.toArrow().to_pylist()
