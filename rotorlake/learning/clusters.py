@@ -5,33 +5,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorlake.functions.numeric import all_finite, total
-from rotorlake.learning.features import SEED, assembler, laid_out_for_fitting
+from rotorlake.learning.features import SEED, assembler, deviation, laid_out_for_fitting
 from rotorlake.plans.layers import read_silver
 from rotorlake.schemas import CHANNELS
 from rotorlake.session import cut_lineage
-from rotorlake.sources.tables import local_rows
 
 CLUSTERS = 4
 
-MEMBERS = "id bigint, readings bigint, cluster_no int, distance double"
-
 _STARTS = 5
 _MAX_ITERATIONS = 200
 
+# Centres have settled once none moves by this share of the widest channel's deviation.
+_SETTLED = 1e-4
+
 
-def _fit(signatures: DataFrame, clusters: int) -> KMeansModel:
-    """Iterate until no centre moves. A start that leaves a cluster empty is followed by another."""
+def _with_cluster_no(signatures: DataFrame, clusters: int) -> DataFrame:
+    """Add `cluster_no`. A start that leaves a cluster empty is followed by another."""
+    (widest,) = signatures.agg(F.greatest(*map(deviation, CHANNELS))).first()
+    if not widest:
+        return signatures.withColumn("cluster_no", F.lit(0))
 
     def filled(model: KMeansModel) -> int:
         return sum(size > 0 for size in model.summary.clusterSizes)
 
-    estimator = KMeans(k=clusters, initSteps=clusters, maxIter=_MAX_ITERATIONS, tol=1e-12)
+    means = KMeans(k=clusters, initSteps=clusters, maxIter=_MAX_ITERATIONS, tol=widest * _SETTLED)
     models = []
-    for seed in range(SEED, SEED + _STARTS):
-        models.append(estimator.setSeed(seed).fit(assembler().transform(signatures)))
-        if filled(models[-1]) == clusters:
-            break
-    return max(models, key=filled)
+    with laid_out_for_fitting(signatures, ["id"]) as (rows, _):
+        for seed in range(SEED, SEED + _STARTS):
+            models.append(means.setSeed(seed).fit(assembler().transform(rows)))
+            if filled(models[-1]) == clusters:
+                break
+    best = max(models, key=filled).setPredictionCol("cluster_no")
+    return best.transform(assembler().transform(signatures))
 
 
 def vibration_clusters(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS) -> DataFrame:
@@ -42,11 +47,7 @@ def vibration_clusters(spark: SparkSession, data_dir: str, clusters: int = CLUST
         .groupBy("id")
         .agg(F.count("*").alias("readings"), *[F.avg(name).alias(name) for name in CHANNELS])
     )
-    with laid_out_for_fitting(signatures, ["id"]) as (rows, count):
-        if not count:
-            return local_rows(spark, [], MEMBERS)
-        model = _fit(rows, clusters).setPredictionCol("cluster_no")
-    members = model.transform(assembler().transform(signatures))
+    members = _with_cluster_no(signatures, clusters)
     centres = members.groupBy("cluster_no").agg(F.array(*map(F.avg, CHANNELS)).alias("centre"))
     offsets = [F.col(name) - F.col("centre")[number] for number, name in enumerate(CHANNELS)]
     distance = F.sqrt(total(offset * offset for offset in offsets))
