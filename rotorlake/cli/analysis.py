@@ -46,6 +46,7 @@ _REPORTS = (
     quality.bronze_column_profile,
     quality.layer_reconciliation,
     quality.status_join_audit,
+    quality.clock_audit,
     exploration.feature_density,
     exploration.feature_density_2d,
     exploration.feature_histogram,
@@ -60,8 +61,11 @@ _REPORTS = (
     diagnostics.health_logistic_baseline,
     clusters.vibration_clusters,
     registry.best_runs,
+    registry.run_log_summary,
     monitoring.class_metrics,
     monitoring.forecast_auroc,
+    monitoring.alarm_thresholds,
+    monitoring.version_comparison,
     monitoring.forecast_monitor_daily,
     monitoring.maintenance_ranking,
 )

@@ -8,7 +8,7 @@ from rotorlake.sources import extracts
 from rotorlake.sources.files import list_files
 from rotorlake.sources.landing import FILES_PER_BATCH, stream_json_lines, stream_status_files
 from rotorlake.sources.tables import local_rows
-from rotorlake.streaming import declared, evolution, medallion
+from rotorlake.streaming import declared, evolution, medallion, rejects
 
 
 def _landing_lines(job: Job) -> DataFrame:
@@ -72,7 +72,12 @@ def ingest_declared(job: Job) -> DataFrame:
 
 def quarantine(job: Job) -> DataFrame:
     """Set aside the new landing lines that cannot reach silver; count them by reason."""
-    return medallion.quarantine(job.workspace, _landing_lines(job)).read().groupBy("reason").count()
+    return rejects.quarantine(job.workspace, _landing_lines(job)).groupBy("reason").count()
+
+
+def recover(job: Job) -> DataFrame:
+    """Read the lines that were quarantined only for quoted numbers or unknown keys."""
+    return rejects.recover(job.workspace)
 
 
 _LINES = (
@@ -91,4 +96,5 @@ COMMANDS = (
     Command(ingest, [*_LINES, _STATUS, _WIDEN]),
     Command(ingest_declared, [*_LINES, _STATUS]),
     Command(quarantine, _LINES),
+    Command(recover),
 )

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rotorlake.functions.numeric import is_finite
+from rotorlake.functions.numeric import finite, is_finite
 from rotorlake.operators import revisions
 from rotorlake.schemas import HEALTH_MODEL, HEALTH_TAG, SOURCE_TABLES
 from rotorlake.sources.tables import local_rows, read_table
@@ -25,11 +25,18 @@ F1_GATE = 0.8
 SHORTLIST = 3
 
 
+def _is_finished() -> Column:
+    return F.col("run_status") == FINISHED
+
+
+def _passes_gate() -> Column:
+    return _is_finished() & is_finite("f1") & (F.col("f1") > F1_GATE)
+
+
 def shortlist(runs: DataFrame, tag: str = HEALTH_TAG, places: int = SHORTLIST) -> DataFrame:
     """The best finished runs that pass the gate, with their `place`. Ties favour the newest."""
     order = [F.desc("f1"), F.desc("started_at"), F.asc("run_id")]
-    finished = (F.col("model_tag") == tag) & (F.col("run_status") == FINISHED)
-    best = runs.where(finished & is_finite("f1") & (F.col("f1") > F1_GATE)).orderBy(*order)
+    best = runs.where((F.col("model_tag") == tag) & _passes_gate()).orderBy(*order)
     place = F.row_number().over(Window.partitionBy("model_tag").orderBy(*order))
     return best.limit(places).withColumn("place", place)
 
@@ -136,6 +143,23 @@ def best_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortlist(runs).select("run_id", "place", "f1", "accuracy", "max_depth")
 
 
+def run_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tree depth, how many runs of the health classifier finished and passed the gate."""
+    f1 = F.when(_is_finished(), finite("f1"))
+    return (
+        read_table(spark, data_dir, "model_runs")
+        .where(F.col("model_tag") == HEALTH_TAG)
+        .groupBy("max_depth")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(_is_finished()).alias("finished"),
+            F.count_if(_passes_gate()).alias("passed"),
+            F.avg(f1).alias("mean_f1"),
+            F.max(f1).alias("best_f1"),
+        )
+    )
+
+
 def promote_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after the best logged run became the health model's production version."""
     store = ModelStore(Workspace.scratch(spark))
@@ -154,6 +178,13 @@ WHERE model_tag = 'turbine_gbt' AND run_status = 'FINISHED' AND isfinite(f1) AND
 QUALIFY place <= 3
 """
 
+RUN_LOG_SUMMARY_SQL = """
+SELECT max_depth, count(*) AS runs, count(*) FILTER (run_status = 'FINISHED') AS finished,
+       count(*) FILTER (x > 0.8::DOUBLE) AS passed, avg(x) AS mean_f1, max(x) AS best_f1
+FROM (SELECT *, if(run_status = 'FINISHED' AND isfinite(f1), f1, NULL) AS x FROM model_runs)
+WHERE model_tag = 'turbine_gbt' GROUP BY max_depth
+"""
+
 PROMOTED_REGISTRY_SQL = f"""
 WITH best AS (SELECT run_id FROM ({BEST_RUNS_SQL}) WHERE place = 1)
 SELECT model_name, version_no, run_id,

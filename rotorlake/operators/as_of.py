@@ -9,8 +9,8 @@ from rotorlake.functions.times import HOUR, period_number
 from rotorlake.operators.lookup import join_lookup, measured
 from rotorlake.session import cut_lineage
 
-# More events than this in one period of one id are too many for one task to sort.
-CROWDED_EVENTS = 1_000_000
+# More rows than this in one period of one id are too many for one task to sort.
+CROWDED_ROWS = 1_000_000
 
 # Up to this many values per id, trying them all for each event is cheaper than a sort.
 RARE_CHANGES = 64
@@ -22,7 +22,7 @@ def join_dense_series(
     value: str,
     value_ts: str,
     period: timedelta = HOUR,
-    crowded_events: int = CROWDED_EVENTS,
+    crowded_rows: int = CROWDED_ROWS,
 ) -> DataFrame:
     """Give each event the latest `value` of its `id` at or before its `ts`, however old.
 
@@ -43,18 +43,26 @@ def join_dense_series(
     def last_of(column: Column | str, order: WindowSpec, end: int) -> Column:
         return F.last(column, True).over(order.rowsBetween(Window.unboundedPreceding, end))
 
-    periods = cut_lineage(located.groupBy("id", "_period").count())
-    closings = values.groupBy("id", "_period").agg(F.max(known).alias("_closing"))
+    period_key = ["id", "_period"]
+    counts = located.groupBy(*period_key).agg(F.count("*").alias("_events"))
+    closings = values.groupBy(*period_key).agg(
+        F.count("*").alias("_values"), F.max(known).alias("_closing")
+    )
+    periods = cut_lineage(counts.join(closings, period_key, "full"))
     opening = last_of("_closing", Window.partitionBy("id").orderBy("_period"), -1)
     openings = (
-        periods.join(closings, ["id", "_period"], "full")
-        .withColumn("_opening", opening)
-        .where(F.isnotnull("count") & F.isnotnull("_opening"))
+        periods.withColumn("_opening", opening)
+        .where(F.isnotnull("_events") & F.isnotnull("_opening"))
         .select("id", "_opening.*", "_period")
     )
+    events_crowd, values_crowd = periods.agg(
+        F.max("_events") > crowded_rows, F.max("_values") > crowded_rows
+    ).first()
+    if values_crowd:
+        values = values.groupBy(*period_key, "ts").agg(F.max(value).alias(value))
 
     def fill(rows: DataFrame) -> DataFrame:
-        timeline = Window.partitionBy("id", "_period").orderBy("ts", F.asc_nulls_last(value))
+        timeline = Window.partitionBy(*period_key).orderBy("ts", F.asc_nulls_last(value))
         return (
             rows.unionByName(values.unionByName(openings), allowMissingColumns=True)
             .withColumn("_last", last_of(known, timeline, Window.currentRow))
@@ -62,17 +70,16 @@ def join_dense_series(
             .select(*rows.columns, F.col("_last.ts").alias(value_ts), f"_last.{value}")
         )
 
-    crowded = periods.where(F.col("count") > crowded_events)
-    if crowded.isEmpty():
-        filled = fill(located)
-    else:
-        moment = ["id", "_period", "ts"]
-        crowds = measured(crowded.withColumnRenamed("count", "_crowd"))
-        marked = join_lookup(located, crowds, ["id", "_period"])
-        many = marked.where(F.isnotnull("_crowd")).drop("_crowd")
-        filled = fill(marked.where(F.isnull("_crowd")).drop("_crowd")).unionByName(
+    if events_crowd:
+        moment = [*period_key, "ts"]
+        crowds = periods.where(F.col("_events") > crowded_rows).select(*period_key, "_events")
+        marked = join_lookup(located, measured(crowds), period_key)
+        many = marked.where(F.isnotnull("_events")).drop("_events")
+        filled = fill(marked.where(F.isnull("_events")).drop("_events")).unionByName(
             join_lookup(many, measured(fill(many.select(*moment).distinct())), moment)
         )
+    else:
+        filled = fill(located)
     return filled.drop("_period").unionByName(events.where(~timed), allowMissingColumns=True)
 
 

@@ -57,15 +57,18 @@ def _groups(folders: Sequence[_Usage], small_bytes: float) -> dict[str, list[_Us
     return {day: group for day, group in groups.items() if sum(u.files for u in group) > 1}
 
 
-def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
+def compact(
+    table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES, since: int = 0
+) -> dict[str, int]:
     """Rewrite folders whose files average under an eighth of `target_bytes`, as a new version.
 
     A day with enough data for a file of its own keeps its own folder; thinner days are pooled.
     Folders of large files are left alone, and nothing is committed if there is nothing to combine.
-    Returns the table's files and bytes before and after, which the history records as well.
+    Only what was written after version `since` is looked at. Returns its files and bytes before and
+    after, which the history records as well.
     """
     base = table.version()
-    before = _usage(table, base.folders)
+    before = _usage(table, sorted(set(base.folders) - set(table.version(since).folders)))
     groups = _groups(before, target_bytes * _SMALL_SHARE)
     if not groups:
         return _report(before, before)

@@ -73,7 +73,7 @@ def convert(workspace: Workspace, extracts: Mapping[str, DataFrame]) -> DataFram
     """Type and write text tables side by side, and describe each column of what was written."""
 
     def convert_one(name: str) -> list[tuple]:
-        rows = spread(extracts[name])
+        rows = extracts[name]
         types = infer_types(rows)
         written = _write_extract(workspace, name, with_types(rows, types))
         columns = stored_names(rows.schema)
@@ -99,7 +99,7 @@ def read_by_position(
 ) -> DataFrame:
     """One extract under a fixed layout. A field that cannot be read is null."""
     rows = lines.where((F.col("extract_name") == extract_name) & is_data_line())
-    return with_fields(rows, len(fields)).select(
+    return with_fields(spread(rows.select("line_text")), len(fields)).select(
         *[read(F.col("fields")[n]).alias(name) for n, (name, read) in enumerate(fields.items())]
     )
 

@@ -1,6 +1,6 @@
 """How the deployed health models have been doing, and which turbines they point at."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rotorlake.functions.confusion import confusion_scores
@@ -12,6 +12,8 @@ from rotorlake.plans.layers import LATEST_STATUS_SQL, read_status, with_current_
 from rotorlake.schemas import DAMAGED, FORECAST_DAMAGED, FORECAST_HEALTHY, HEALTH_MODEL, HEALTHY
 from rotorlake.sources.tables import read_table
 
+SCORE_BANDS = 20
+
 
 def is_answered() -> Column:
     """Whether a logged forecast is one of the two proper answers."""
@@ -91,6 +93,66 @@ def forecast_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alarm_thresholds(spark: SparkSession, data_dir: str, bands: int = SCORE_BANDS) -> DataFrame:
+    """Per model version, the precision and recall of raising an alarm from each score upwards.
+
+    A row stands for one band of scores, from its `threshold` on. If the version is well
+    calibrated, the band's `mean_score` is close to its `damaged_share`.
+    """
+    score = F.col("damage_score")
+    threshold = F.least(F.floor(score * bands), F.lit(bands - 1)) / bands
+    version = Window.partitionBy("version_no")
+    from_here_up = version.orderBy(F.desc("threshold"))
+    alarms, hits = F.sum("forecasts").over(from_here_up), F.sum("damaged").over(from_here_up)
+    return (
+        read_table(spark, data_dir, "status_forecasts")
+        .where(_is_inspected() & score.between(0, 1))
+        .groupBy("version_no", threshold.alias("threshold"))
+        .agg(
+            F.count("*").alias("forecasts"),
+            F.avg(score).alias("mean_score"),
+            F.count_if(_is_damaged()).alias("damaged"),
+        )
+        .withColumns(
+            {
+                "damaged_share": F.col("damaged") / F.col("forecasts"),
+                "alarms": alarms,
+                "precision_1": hits / alarms,
+                "recall_1": F.try_divide(hits, F.sum("damaged").over(version)),
+            }
+        )
+        .drop("damaged")
+    )
+
+
+def version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each model version fares against the one that scored the same readings before it.
+
+    Accuracy over different readings cannot show whether a promotion helped; this can. A reading
+    counts once, and a version is right about it if all its judged forecasts for it are.
+    """
+    verdicts = (
+        read_table(spark, data_dir, "status_forecasts")
+        .where(F.isnotnull("id") & F.isnotnull("ts") & _is_inspected() & is_answered())
+        .groupBy("id", "ts", "version_no")
+        .agg(F.bool_and(_is_damaged() == forecasts_damage()).alias("is_right"))
+    )
+    by_version = Window.partitionBy("id", "ts").orderBy("version_no")
+    is_right, was_right = F.col("is_right"), F.col("was_right")
+    return (
+        verdicts.withColumn("earlier_version_no", F.lag("version_no").over(by_version))
+        .withColumn("was_right", F.lag(is_right).over(by_version))
+        .where(F.isnotnull("earlier_version_no"))
+        .groupBy("version_no", "earlier_version_no")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(is_right & was_right).alias("both_right"),
+            F.count_if(is_right & ~was_right).alias("improved"),
+            F.count_if(~is_right & was_right).alias("worsened"),
+        )
+    )
+
+
 def maintenance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All turbines, ranked by the share of damage forecasts in their last 24 hours of them."""
     forecasts = (
@@ -154,6 +216,36 @@ FROM (
 ) GROUP BY version_no
 """
 
+ALARM_THRESHOLDS_SQL = """
+WITH scores AS (
+    SELECT version_no, least(floor(damage_score * 20), 19) / 20 AS band, damage_score,
+           (status = 'damaged')::INT AS damaged
+    FROM status_forecasts WHERE damage_score BETWEEN 0 AND 1 AND status IN ('healthy', 'damaged')
+)
+SELECT version_no, threshold, count(*) FILTER (band = threshold) AS forecasts,
+       avg(damage_score) FILTER (band = threshold) AS mean_score,
+       avg(damaged) FILTER (band = threshold) AS damaged_share,
+       count(*) FILTER (band >= threshold) AS alarms,
+       avg(damaged) FILTER (band >= threshold) AS precision_1,
+       sum(damaged) FILTER (band >= threshold) / nullif(sum(damaged), 0) AS recall_1
+FROM (SELECT DISTINCT version_no, band AS threshold FROM scores) JOIN scores USING (version_no)
+GROUP BY version_no, threshold
+"""
+
+VERSION_COMPARISON_SQL = """
+WITH verdicts AS (
+    SELECT id, ts, version_no, bool_and((status = 'damaged') = (status_forecast = '1.0')) AS ok
+    FROM status_forecasts
+    WHERE status IN ('healthy', 'damaged') AND status_forecast IN ('0.0', '1.0') GROUP BY ALL
+)
+SELECT a.version_no, b.version_no AS earlier_version_no, count(*) AS readings,
+       count(*) FILTER (a.ok AND b.ok) AS both_right,
+       count(*) FILTER (a.ok AND NOT b.ok) AS improved,
+       count(*) FILTER (NOT a.ok AND b.ok) AS worsened
+FROM verdicts a ASOF JOIN verdicts b ON a.id = b.id AND a.ts = b.ts AND a.version_no > b.version_no
+GROUP BY ALL
+"""
+
 MAINTENANCE_RANKING_SQL = f"""
 WITH answers AS (
     SELECT *, max(ts) OVER (PARTITION BY id) AS last_ts FROM status_forecasts

@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorlake.functions.numeric import finite
-from rotorlake.functions.times import utc_day
+from rotorlake.functions.times import DAY, shifted, utc_day
 from rotorlake.plans.layers import SILVER_SQL, read_silver, read_status
 from rotorlake.schemas import MEASURES, RAW_MEASURES
 from rotorlake.sources.tables import read_table
 
+# A reading that seems to have landed later than this was not delayed, but stamped wrongly.
+LONGEST_DELAY = 30 * DAY
+
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 # KLL sketches of this size miss a rank by 0.02 percent at the 99th percentile of their error.
@@ -85,6 +88,28 @@ def status_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.join(labels, "id", "full").fillna(0).withColumn("finding", finding)
 
 
+def clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turbines that stamped silver readings after their arrival or implausibly long before it.
+
+    The arrivals between which a clock was wrong show which readings to correct or delete.
+    """
+    ahead = F.col("ts") > F.col("landed_at")
+    behind = shifted("ts", LONGEST_DELAY) < F.col("landed_at")
+    wrong_at = F.when(ahead | behind, F.col("landed_at"))
+    return (
+        read_silver(spark, data_dir)
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(ahead).alias("ahead_rows"),
+            F.count_if(behind).alias("behind_rows"),
+            F.min(wrong_at).alias("first_landed_at"),
+            F.max(wrong_at).alias("last_landed_at"),
+        )
+        .where(F.isnotnull("first_landed_at"))
+    )
+
+
 def _distinct_estimate(sketches: Column) -> Column:
     sketch = F.hll_union_agg(sketches)
     # A sketch that was never merged estimates from the order in which it saw the values. Merging
@@ -176,3 +201,11 @@ FROM (
     UNION ALL SELECT id, false, status FROM turbine_status WHERE id IS NOT NULL
 ) GROUP BY id
 """
+
+CLOCK_AUDIT_SQL = f"""
+SELECT id, readings, count(*) FILTER (ts > landed_at) AS ahead_rows,
+       count(*) FILTER (ts < landed_at) AS behind_rows, min(landed_at) AS first_landed_at,
+       max(landed_at) AS last_landed_at
+FROM (SELECT *, count(*) OVER (PARTITION BY id) AS readings FROM ({SILVER_SQL}))
+WHERE ts NOT BETWEEN landed_at - INTERVAL 30 DAYS AND landed_at GROUP BY id, readings
+"""

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rotorlake.functions import text
 from rotorlake.functions.names import distinct_names, quoted, stored_as, stored_names
-from rotorlake.operators.lookup import join_lookup
+from rotorlake.operators.lookup import join_lookup, measured
+from rotorlake.sizing import spread
 
 # The types a column can have, in order of preference, and how each is read from text.
 READERS: dict[str, Callable[[Column], Column]] = {
@@ -53,23 +54,23 @@ def split_extracts(lines: DataFrame) -> dict[str, DataFrame]:
 
     Only the distinct headers are collected. Files without a header are skipped.
     """
-    headers = lines.where((F.col("line_no") == 1) & text.has_text("line_text")).select(
-        "extract_name", "file_name", F.col("line_text").alias("header")
-    )
+    firsts = lines.where((F.col("line_no") == 1) & text.has_text("line_text"))
+    header = F.col("line_text").alias("header")
+    headers = measured(firsts.select("extract_name", "file_name", header))
     layouts = defaultdict(list)
-    for name, header in sorted(headers.select("extract_name", "header").distinct().collect()):
-        layouts[name].append(header)
+    for layout in sorted(headers.select("extract_name", "header").distinct().collect()):
+        layouts[layout.extract_name].append(layout.header)
 
     def text_table(name: str) -> DataFrame:
         in_extract = F.col("extract_name") == name
         layout_no = (F.array_position(F.lit(layouts[name]), F.col("header")) - 1).cast("int")
         rows = join_lookup(
-            lines.where(in_extract & is_data_line()).select("file_name", "line_no", "line_text"),
+            lines.where(in_extract & is_data_line()).select("file_name", "line_text"),
             headers.where(in_extract).select("file_name", layout_no.alias("layout_no")),
             ["file_name"],
             "inner",
         )
-        return _by_column_name(rows, [_column_names(header) for header in layouts[name]])
+        return _by_column_name(spread(rows), list(map(_column_names, layouts[name])))
 
     return {name: text_table(name) for name in layouts}
 

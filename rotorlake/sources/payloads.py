@@ -2,14 +2,24 @@
 
 import re
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorlake.functions import json_members as members
 from rotorlake.functions.names import stored_as
-from rotorlake.functions.text import ISO_TIME, NON_FINITE_WORDS
-from rotorlake.schemas import BIGINT, DOUBLE, FLOAT, ORIGIN, POWER_MEASURES, RAW_MEASURES, TIMESTAMP
+from rotorlake.functions.text import ISO_TIME, NON_FINITE_WORDS, to_decimal_number, to_integer
+from rotorlake.schemas import (
+    BIGINT,
+    DOUBLE,
+    FLOAT,
+    ORIGIN,
+    POWER_MEASURES,
+    RAW_MEASURES,
+    READING,
+    TIMESTAMP,
+)
 from rotorlake.sources.json_lines import IS_PLAIN, Field, LineFormat
 
 EXTRA_KEYS = "extra_keys"
@@ -91,12 +101,34 @@ def bronze_rows(lines: DataFrame, text_columns: Mapping[str, str] | None = None)
     )
 
 
+def _keep(parsed: DataFrame, condition: Column) -> DataFrame:
+    # A filter would be pushed below the parse and repeat it for each use; a generator is not.
+    once_or_never = F.array_compact(F.array(F.when(condition, True)))
+    return parsed.withColumn("_kept", F.explode(once_or_never)).drop("_kept")
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The sensor lines that cannot reach silver, each with the first `reason` that applies."""
     reason = F.coalesce("problem", F.when(F.isnull("id"), "missing_id"))
-    # A filter would be pushed below the parse and repeat it for each use; a generator is not.
-    only_if_rejected = F.explode(F.array_compact(F.array(reason)))
-    return _parse_sensor(lines, []).select(*ORIGIN, only_if_rejected.alias("reason"), "payload")
+    judged = _parse_sensor(lines, []).select(*ORIGIN, reason.alias("reason"), "payload")
+    return _keep(judged, F.isnotnull("reason"))
+
+
+def _also_quoted(field: Field) -> Field:
+    number = {BIGINT: to_integer, DOUBLE: to_decimal_number}.get(field.kind)
+    return replace(field, read=lambda token: number(members.as_text(token))) if number else field
+
+
+def recovered_readings(rejected: DataFrame) -> DataFrame:
+    """The readings in rejected lines that have no worse fault than quoted numbers or unknown keys.
+
+    Nothing is guessed: a line without a turbine or with a value that still does not fit stays out.
+    """
+    fields = {name: _also_quoted(field) for name, field in SENSOR_LINES.fields.items()}
+    lenient = replace(SENSOR_LINES, fields=fields)
+    parsed = lenient.parse(rejected.where(F.col("reason").isin("wrong_type", "unknown_key")))
+    whole = _keep(parsed, F.isnotnull("id") & ~lenient.has_misfit())
+    return whole.select(*ORIGIN, "reason", *READING)
 
 
 def unknown_keys(lines: DataFrame) -> DataFrame:

@@ -14,18 +14,17 @@ from rotorlake.plans.layers import (
     to_gold,
     to_silver,
 )
-from rotorlake.schemas import BRIEF_READING, BRONZE, LABELLED_READING, QUARANTINE, READING
+from rotorlake.schemas import BRIEF_READING, BRONZE, LABELLED_READING, READING
 from rotorlake.session import in_parallel
 from rotorlake.sizing import spread
 from rotorlake.sources.landing import FILES_PER_BATCH
-from rotorlake.sources.payloads import PARSED_SENSOR_LINES_SQL, bronze_rows, rejected_lines
+from rotorlake.sources.payloads import PARSED_SENSOR_LINES_SQL, bronze_rows
 from rotorlake.sources.tables import file_stream, stream_table
 from rotorlake.sources.versioned import VersionedTable
 from rotorlake.streaming.sinks import Transform, append_to_table, append_to_versioned
 from rotorlake.streaming.status import STATUS_TABLE, load_status
 from rotorlake.workspace import Workspace
 
-QUARANTINE_TABLE = "turbine_quarantine"
 LAYERS = {"bronze": BRONZE_TABLE, "silver": SILVER_TABLE, "gold": GOLD_TABLE}
 
 
@@ -51,15 +50,6 @@ def ingest_bronze(
     return bronze
 
 
-def quarantine(workspace: Workspace, lines: DataFrame) -> VersionedTable:
-    """Append the new landing lines that cannot reach silver to the quarantine table."""
-    table = workspace.versioned(QUARANTINE_TABLE).create(QUARANTINE)
-    append_to_versioned(
-        workspace, QUARANTINE_TABLE, lines, table, lambda rows: rejected_lines(spread(rows))
-    )
-    return table
-
-
 def refine_silver(workspace: Workspace, bronze: DataFrame) -> DataFrame:
     """Append the clean rows of a bronze stream to silver; returns the silver table."""
     return append_to_table(workspace, SILVER_TABLE, to_silver(bronze))
@@ -108,12 +98,6 @@ def bronze_ingest(
     return ingest_bronze(Workspace.scratch(spark), lines).read().drop("landed_at")
 
 
-def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside each sensor landing line that cannot reach silver, with the reason."""
-    lines = stream_table(spark, data_dir, "sensor_landing")
-    return quarantine(Workspace.scratch(spark), lines).read().drop("landed_at")
-
-
 def silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bronze history into silver and return the silver table."""
     return refine_silver(Workspace.scratch(spark), stream_table(spark, data_dir, "sensor_readings"))
@@ -142,11 +126,6 @@ SELECT * EXCLUDE (payload, problem), problem IS NOT NULL AS rescued,
 FROM ({PARSED_SENSOR_LINES_SQL})
 """
 
-QUARANTINED_LINES_SQL = f"""
-SELECT file_name, line_no, coalesce(problem, 'missing_id') AS reason, payload
-FROM ({PARSED_SENSOR_LINES_SQL}) WHERE problem IS NOT NULL OR id IS NULL
-"""
-
 INGESTED_SILVER_SQL = f"""
 SELECT file_name, {READING_COLUMNS_SQL} FROM ({PARSED_SENSOR_LINES_SQL})
 WHERE problem IS NULL AND id IS NOT NULL

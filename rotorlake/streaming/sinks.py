@@ -88,14 +88,14 @@ def append_to_versioned(
 ) -> int:
     """Append `transform` of each batch to a versioned table; returns how many rows that added.
 
-    Small batches leave small files, so the table is compacted after every `compact_every`.
+    Small batches leave small files, so every `compact_every` batches are compacted together.
     """
 
     def append(rows: DataFrame, batch: Batch) -> None:
         if not table.version().has_applied(batch):
             table.append(transform(rows), batch)
         if (batch.number + 1) % compact_every == 0:
-            compact(table)
+            compact(table, since=table.version().version_no - compact_every)
 
     before = table.version().row_count
     for_each_batch(workspace, name, stream, append, [table])

@@ -19,7 +19,8 @@ def run(spark, odd_dir, tmp_path, capsys, monkeypatch):
     def run(*command):
         name = f"run_{uuid.uuid4().hex}"
         folders = {"data": odd_dir, "root": tmp_path / "root", "output": tmp_path / name}
-        main([*(f"--{key}={path}" for key, path in folders.items()), f"--database={name}", *command])
+        options = [f"--{key}={path}" for key, path in folders.items()]
+        main([*options, f"--database={name}", *command])
         if folders["output"].exists():
             return spark.read.parquet(str(folders["output"]))
         return capsys.readouterr().out.strip()

@@ -116,3 +116,9 @@ def test_every_turbine_is_in_the_cluster_with_the_nearest_mean(spark, data_dir):
     assert list(members.readings) == list(turbines.size())
     assert list(members.cluster_no) == list(distances.argmin(axis=1))
     assert list(members.distance) == pytest.approx(distances.min(axis=1))
+
+
+def test_turbines_that_all_vibrate_alike_form_one_cluster(spark, tmp_path):
+    rows = [{"id": turbine, **dict.fromkeys(CHANNELS, 0.5)} for turbine in (1, 2)]
+    members = vibration_clusters(spark, deliver(tmp_path, "sensor_readings", rows))
+    assert_same_rows(members, [(1, 1, 0, 0.0), (2, 1, 0, 0.0)])

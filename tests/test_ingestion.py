@@ -12,7 +12,7 @@ from rotorlake.plans.layers import BRONZE_TABLE, GOLD_TABLE
 from rotorlake.schemas import LANDING_LINES
 from rotorlake.sources.files import list_files
 from rotorlake.sources.landing import read_json_lines, stream_json_lines, stream_status_files
-from rotorlake.streaming import declared, evolution, medallion, sinks, status
+from rotorlake.streaming import declared, evolution, medallion, rejects, sinks, status
 from tests.interruptions import run_with_interruptions
 from tests.support import assert_same_rows, at
 
@@ -85,12 +85,14 @@ def test_a_stream_is_compacted_without_its_followers_seeing_rows_again(workspace
     assert_same_rows(copy.select("payload"), [("0",), ("1",), ("2",)])
 
 
-def test_no_line_is_quarantined_twice(workspace, zone):
-    zone.land("a.json", '{"ID":1}', "cut", "cut")
-    medallion.quarantine(workspace, zone.lines())
-    zone.land("b.json", "{}")
-    rejected = medallion.quarantine(workspace, zone.lines()).read().select("file_name", "reason")
-    assert_same_rows(rejected, [("a.json", "malformed")] * 2 + [("b.json", "missing_id")])
+def test_no_line_is_quarantined_or_recovered_twice(workspace, zone):
+    zone.land("a.json", '{"ID":1}', "cut", "cut", '{"ID":"2","SPEED":"1.5"}')
+    rejects.quarantine(workspace, zone.lines())
+    rejects.recover(workspace)
+    zone.land("b.json", '{"ID":3,"oil":1}', '{"ID":"4","SPEED":"fast"}')
+    reasons = rejects.quarantine(workspace, zone.lines()).groupBy("reason").count()
+    assert_same_rows(reasons, [("malformed", 2), ("wrong_type", 2), ("unknown_key", 1)])
+    assert_same_rows(rejects.recover(workspace).select("id", "speed"), [(2, 1.5), (3, None)])
 
 
 def test_bronze_widens_for_new_keys_and_rescues_those_it_has_no_room_for(workspace, zone):
@@ -140,7 +142,8 @@ def test_declared_tables_run_in_dependency_order_and_count_each_batch_once(spark
     zone.land_status("a.parquet", {1: "healthy"})
     totals = run_with_interruptions(workspace, run)
     assert_same_rows(totals, [("bronze", 2, 1, 3), ("silver", 2, 0, 2), ("gold", 1, 1, 1)])
-    assert spark.catalog.getTable(workspace.name("declared_gold")).description == datasets[0].comment
+    gold = spark.catalog.getTable(workspace.name("declared_gold"))
+    assert gold.description == datasets[0].comment
 
 
 def test_a_dataset_with_an_unknown_input_is_refused(workspace):

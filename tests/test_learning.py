@@ -189,7 +189,8 @@ def test_the_linear_baseline_is_at_the_optimum_that_newton_finds(spark, data_dir
         curvature = terms.T * (chance * (1 - chance)) @ terms + penalty
         weights -= np.linalg.solve(curvature, terms.T @ (chance - damaged) + penalty @ weights)
     found = dict(diagnostics.health_logistic_baseline(spark, data_dir).collect())
-    assert [found[term] for term in ("intercept", *CHANNELS)] == pytest.approx(np.exp(weights), 1e-3)
+    expected = dict(zip(["intercept", *CHANNELS], np.exp(weights), strict=True))
+    assert found == pytest.approx(expected, rel=1e-3)
 
 
 def test_the_search_ranks_families_by_validation_score(spark, odd_dir):

@@ -53,7 +53,7 @@ def test_exact_copies_of_a_hot_row_are_joined_in_all_tasks(spark, nothing_fits_b
     ("join", "settings"),
     [
         (join_dense_series, {}),
-        (join_dense_series, {"crowded_events": 5}),
+        (join_dense_series, {"crowded_rows": 2}),
         (join_rare_changes, {"rare": 1000}),
         (join_rare_changes, {"rare": 2}),
     ],

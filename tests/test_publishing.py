@@ -12,9 +12,9 @@ from rotorlake.plans.corrections import store_gold
 from rotorlake.plans.layers import GOLD_TABLE, gold_table
 from rotorlake.session import CHECKPOINT_DIR, cut_lineage
 from rotorlake.sources import extracts
-from rotorlake.sources.tables import read_table
+from rotorlake.sources.tables import local_rows, read_table
 from rotorlake.workspace import Workspace
-from tests.support import assert_same_rows, source_rows
+from tests.support import assert_same_rows
 
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
@@ -96,8 +96,8 @@ def test_csv_files_are_typed_and_a_rerun_overwrites_their_folders(spark, workspa
 
 def test_odd_headers_lose_no_column_and_a_file_without_one_is_skipped(spark, workspace):
     lines = [("a", 1, "x,X,,a.b"), ("a", 2, "1,b,2.5,"), ("headless", 2, "1,2,3,4")]
-    rows = [{"extract_name": "e", "file_name": f, "line_no": n, "line_text": t} for f, n, t in lines]
-    texts = extracts.split_extracts(source_rows(spark, "extract_lines", rows))
+    rows = local_rows(spark, lines, "file_name string, line_no bigint, line_text string")
+    texts = extracts.split_extracts(rows.withColumn("extract_name", F.lit("odd")))
     assert_same_rows(
         conversion.convert(workspace, texts).drop("extract_name", "filled_rows"),
         [("x", "integer", 1), ("X", "string", 1), ("_c2", "double", 1), ("a.b", "string", 1)],

@@ -25,6 +25,7 @@ from rotorlake.streaming import (
     evolution,
     medallion,
     panels,
+    rejects,
     status,
     timelines,
     windows,
@@ -41,7 +42,8 @@ SQL_OF = {
     landing.landing_json_scan: landing.LANDING_COLUMNS_SQL,
     landing.landing_schema_sample: landing.SAMPLED_COLUMNS_SQL,
     medallion.bronze_ingest: medallion.INGESTED_BRONZE_SQL,
-    medallion.landing_quarantine: medallion.QUARANTINED_LINES_SQL,
+    rejects.landing_quarantine: rejects.QUARANTINED_LINES_SQL,
+    rejects.quarantine_recovery: rejects.RECOVERED_READINGS_SQL,
     medallion.silver_stream: layers.SILVER_SQL,
     medallion.gold_stream: layers.GOLD_SQL,
     medallion.medallion_run: medallion.INGESTED_GOLD_BRIEF_SQL,
@@ -75,16 +77,20 @@ SQL_OF = {
     quality.bronze_column_profile: quality.BRONZE_COLUMN_PROFILE_SQL,
     quality.layer_reconciliation: quality.LAYER_RECONCILIATION_SQL,
     quality.status_join_audit: quality.STATUS_JOIN_AUDIT_SQL,
+    quality.clock_audit: quality.CLOCK_AUDIT_SQL,
     exploration.feature_histogram: exploration.FEATURE_HISTOGRAM_SQL,
     exploration.feature_regression: exploration.FEATURE_REGRESSION_SQL,
     features.training_sample: features.TRAINING_SAMPLE_SQL,
     features.label_index: features.LABEL_INDEX_SQL,
     features.scaled_features: features.SCALED_FEATURES_SQL,
     registry.best_runs: registry.BEST_RUNS_SQL,
+    registry.run_log_summary: registry.RUN_LOG_SUMMARY_SQL,
     registry.promote_best_model: registry.PROMOTED_REGISTRY_SQL,
     monitoring.class_metrics: monitoring.CLASS_METRICS_SQL,
     monitoring.forecast_monitor_daily: monitoring.FORECAST_MONITOR_DAILY_SQL,
     monitoring.forecast_auroc: monitoring.FORECAST_AUROC_SQL,
+    monitoring.alarm_thresholds: monitoring.ALARM_THRESHOLDS_SQL,
+    monitoring.version_comparison: monitoring.VERSION_COMPARISON_SQL,
     monitoring.maintenance_ranking: monitoring.MAINTENANCE_RANKING_SQL,
     panels.stream_daily_speed: panels.LIVE_DAILY_SPEED_SQL,
     panels.stream_fleet_status: panels.LIVE_FLEET_STATUS_SQL,
