@@ -65,9 +65,8 @@ def deploy(store: ModelStore, usable: DataFrame, depth: int = DEFAULT_DEPTH) ->
 
 def serve_production_model(workspace: Workspace) -> HealthModel:
     """Load the production model from the registry and offer it to SQL as `get_turbine_status`."""
-    store = ModelStore(workspace)
-    model = HealthModel(store.load())
-    register_sql_function(workspace.spark, model, store.locate())
+    model = HealthModel(ModelStore(workspace).load())
+    register_sql_function(workspace.spark, model)
     return model
 
 

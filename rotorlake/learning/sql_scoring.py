@@ -1,60 +1,49 @@
-"""The production health model as a SQL function.
+"""A health model as a SQL function.
 
-A Spark ML model cannot be called from a SQL expression, so the function walks the saved trees
-with NumPy, a whole Arrow batch per step. Jobs that hold a DataFrame use `HealthModel.score`.
+A Spark ML model cannot be called from SQL, so the function spells its trees out as nested
+conditions. Jobs that hold a DataFrame use `HealthModel.score`.
 """
 
-import numpy as np
-import pandas as pd
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from rotorlake.learning.classifier import HealthModel
 from rotorlake.schemas import CHANNELS, DAMAGED, FORECAST_DAMAGED, FORECAST_HEALTHY
 
 SQL_FUNCTION = "get_turbine_status"
 
+# A split or a leaf in a tree's description, which lists each node before its two children.
+_NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<limit>\S+)\)|Predict: (?P<vote>\S+)")
 
-def _saved_trees(spark: SparkSession, model: HealthModel, folder: str) -> list[dict]:
-    """Per tree, arrays that describe its nodes by node number. A leaf has children of -1."""
-    nodes = spark.read.parquet(f"{folder}/stages/*_{model.trees.uid}/data").select(
-        "treeID",
-        "nodeData.id",
-        "nodeData.prediction",
-        "nodeData.leftChild",
-        "nodeData.rightChild",
-        "nodeData.split.featureIndex",
-        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
-    )
-    trees = nodes.toArrow().to_pandas().sort_values("id").groupby("treeID")
-    return [{name: values.to_numpy() for name, values in tree.items()} for _, tree in trees]
+
+def _subtree(nodes: Iterator[re.Match]) -> str:
+    node = next(nodes)
+    if node["vote"]:
+        return f"{node['vote']}D"
+    return f"IF(x[{node['feature']}] <= {node['limit']}D, {_subtree(nodes)}, {_subtree(nodes)})"
 
 
 def register_sql_function(
-    spark: SparkSession, model: HealthModel, folder: str, name: str = SQL_FUNCTION
+    spark: SparkSession, model: HealthModel, name: str = SQL_FUNCTION
 ) -> None:
-    """Register the model saved in `folder` as `name(struct(an3, ..., an10))`.
+    """Register the model in the session as `name(struct(an3, ..., an10))`.
 
     The function gives '1.0' for damaged, '0.0' for healthy, and null unless all eight are finite.
     """
-    trees = list(zip(model.trees.treeWeights, _saved_trees(spark, model, folder), strict=True))
-    scale = np.array([1 / size if size else 0.0 for size in model.scaler.std.toArray()])
-    answers = [FORECAST_DAMAGED if s == DAMAGED else FORECAST_HEALTHY for s in model.statuses]
-    channels = list(CHANNELS)
-
-    @F.pandas_udf("string")
-    def forecast(readings: pd.DataFrame) -> pd.Series:
-        values = readings.rename(columns=str.lower)[channels].to_numpy(dtype=float)
-        complete = np.isfinite(values).all(axis=1)
-        features = np.where(complete[:, None], values, 0.0) * scale
-        margin = np.zeros(len(features))
-        for weight, tree in trees:
-            node = np.zeros(len(features), dtype=int)
-            while (rows := np.flatnonzero(tree["leftChild"][node] >= 0)).size:
-                at = node[rows]
-                left = features[rows, tree["featureIndex"][at]] <= tree["threshold"][at]
-                node[rows] = np.where(left, tree["leftChild"][at], tree["rightChild"][at])
-            margin += weight * tree["prediction"][node]
-        return pd.Series(np.where(margin > 0, answers[1], answers[0])).where(complete, None)
-
-    spark.udf.register(name, forecast)
+    fields = ", ".join(f"{channel}: DOUBLE" for channel in CHANNELS)
+    channels = [f"reading.{channel}" for channel in CHANNELS]
+    finite = " AND ".join(f"abs({channel}) < double('inf')" for channel in channels)
+    features = ", ".join(f"{c} * {by!r}D" for c, by in zip(channels, model.scale, strict=True))
+    margin = " + ".join(
+        f"{weight!r}D * {_subtree(_NODE.finditer(tree.toDebugString))}"
+        for tree, weight in zip(model.trees.trees, model.trees.treeWeights, strict=True)
+    )
+    # Inside a lambda the trees are walked, not compiled, which deep ones would be too large for.
+    is_label_1 = f"exists(array(array({features})), x -> {margin} > 0)"
+    zero, one = (FORECAST_DAMAGED if s == DAMAGED else FORECAST_HEALTHY for s in model.statuses)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(reading STRUCT<{fields}>) RETURNS STRING "
+        f"RETURN IF({finite}, IF({is_label_1}, '{one}', '{zero}'), NULL)"
+    )

@@ -33,13 +33,13 @@ def widening_parser(workspace: Workspace, max_added: int = MAX_ADDED_COLUMNS) ->
     """
     bronze = workspace.versioned(BRONZE_TABLE)
 
-    def parse(lines: DataFrame) -> DataFrame:
-        schema = bronze.version().schema
+    def parse(batch: DataFrame) -> DataFrame:
+        lines, schema = spread(batch), bronze.version().schema
         added = stored_names(schema)
         found = unknown_keys(lines).where(~F.col("key").isin(list(added)))
         keys = [key for (key,) in found.orderBy("key").take(max(max_added - len(added), 0))]
         names = distinct_names(keys, taken=[*schema.names, EXTRA_KEYS])
-        return bronze_rows(spread(lines), added | dict(zip(keys, names, strict=True)))
+        return bronze_rows(lines, added | dict(zip(keys, names, strict=True)))
 
     return parse
 

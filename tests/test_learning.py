@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rotorlake.learning import classifier, diagnostics, features, lifecycle, power_model, search
 from rotorlake.learning.registry import ModelStore
+from rotorlake.learning.sql_scoring import register_sql_function
 from rotorlake.plans.layers import SILVER_SQL
 from rotorlake.schemas import CHANNELS
 from rotorlake.sources.tables import read_table, stream_table
@@ -73,7 +74,7 @@ def test_held_out_rows_have_no_say_in_the_model_but_give_its_metrics(workspace,
     store, rows = ModelStore(workspace), features.usable_rows(mostly_damaged)
     spoilt = rows.withColumn("an3", F.when(features.is_held_out(), -50.0).otherwise(F.col("an3")))
     runs = [lifecycle.train(store, table, depths=[2]) for table in (rows, spoilt)]
-    assert runs[0].model.scaler.std == runs[1].model.scaler.std
+    assert runs[0].model.scale == runs[1].model.scale
     assert runs[0].model.trees.featureImportances == runs[1].model.trees.featureImportances
     assert runs[0].held_out.accuracy > 0.8 > runs[1].held_out.accuracy
     assert_same_rows(
@@ -92,6 +93,14 @@ def test_trees_do_not_grow_with_the_rows(spark):
     assert model.totalNumNodes < 2 / classifier.SMALLEST_LEAF
 
 
+def test_deep_trees_as_sql_predict_what_the_pipeline_does(spark, data_dir):
+    rows = features.read_usable(spark, data_dir)
+    model = classifier.fit_health_model(rows.where("row_id % 2 = 0"), depths=[30])
+    register_sql_function(spark, model, "deep_model")
+    from_sql = rows.selectExpr("row_id", f"deep_model(struct({', '.join(CHANNELS)}))")
+    assert_same_rows(from_sql, model.score(rows).select("row_id", "status_forecast"))
+
+
 def test_the_lifecycle_promotes_and_measures_a_good_model(spark, odd_dir):
     report = lifecycle.model_lifecycle(spark, odd_dir).first()
     assert report.usable_rows == len(finite_rows(INSPECTED_SQL, CHANNELS, odd_dir))
