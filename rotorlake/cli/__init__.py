@@ -21,6 +21,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--database", default="turbines", help="the workspace's database")
     parser.add_argument("--output", help="a new folder for the whole result, as Parquet")
     parser.add_argument("--show", type=int, default=50, help="rows to print without --output")
+    parser.add_argument("--log-level", default="ERROR", help="the level of Spark's own log")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         text = inspect.getdoc(command.run)
@@ -34,7 +35,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, then write or print its result."""
     options = build_parser().parse_args(arguments)
-    result = options.run(Job(build_session(), options))
+    spark = build_session()
+    spark.sparkContext.setLogLevel(options.log_level)
+    result = options.run(Job(spark, options))
     if not isinstance(result, DataFrame):
         print(result)
     elif options.output:

@@ -146,6 +146,11 @@ def are_day_folders(folders: Collection[str]) -> bool:
     return ANY_DAY not in map(day_of_folder, folders)
 
 
+def _any_of(names: Collection[str]) -> str:
+    listed = ",".join(sorted(names))
+    return listed if len(names) == 1 else f"{{{listed}}}"
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A handle on the table under `root`.
@@ -240,7 +245,7 @@ class VersionedTable:
             if version.change.operation == "WRITE"
             for folder in version.new_folders
         }
-        pattern = f"{self.root}/data/{{{','.join(sorted(writes))}}}/{FOLDER_DAY}=*"
+        (pattern,) = self.paths([f"{_any_of(writes)}/{FOLDER_DAY}=*"])
         return file_stream(self.spark).schema(versions[-1].schema).parquet(pattern)
 
     def write(self, base: Version, rows: DataFrame, grouped_by_day: bool = False) -> Written:
@@ -327,7 +332,7 @@ class VersionedTable:
             return
         version = self.version()
         if version.folders:
-            (pattern,) = self.paths(["{" + ",".join(version.folders) + "}"])
+            (pattern,) = self.paths([_any_of(version.folders)])
             widened = version.schema != self.version(0).schema
             columns = ", ".join(map(quoted, version.schema.names))
             query = f"SELECT {columns} FROM parquet.{quoted(pattern)} WITH (mergeSchema {widened})"

@@ -9,6 +9,7 @@
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import filterfalse
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,7 +109,8 @@ class Workspace:
         for table in files.names_matching(self.spark, f"{self.root}/tables/*"):
             if path := self._table_folder(table).current():
                 catalog.register_folder(self.spark, self.name(table), path)
-        for table in files.names_matching(self.spark, self.layer_folder("*")):
+        layers = files.names_matching(self.spark, self.layer_folder("*"))
+        for table in filterfalse(self.has, layers):
             folder = self.layer_folder(table)
             if self.versioned(table).exists():
                 self.versioned(table).expose()

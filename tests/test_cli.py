@@ -20,7 +20,7 @@ def run(spark, odd_dir, tmp_path, capsys, monkeypatch):
         name = f"run_{uuid.uuid4().hex}"
         folders = {"data": odd_dir, "root": tmp_path / "root", "output": tmp_path / name}
         options = [f"--{key}={path}" for key, path in folders.items()]
-        main([*options, f"--database={name}", *command])
+        main([*options, f"--database={name}", "--log-level=OFF", *command])
         if folders["output"].exists():
             return spark.read.parquet(str(folders["output"]))
         return capsys.readouterr().out.strip()
