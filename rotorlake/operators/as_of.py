@@ -1,12 +1,10 @@
 """Joins that attach to each event the latest value known at its time."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rotorlake.functions.times import HOUR, period_number
 from rotorlake.operators.lookup import join_lookup, measured
+from rotorlake.operators.skew import is_hot, sorting_period
 from rotorlake.session import cut_lineage
 
 # More rows than this in one period of one id are too many for one task to sort.
@@ -21,7 +19,6 @@ def join_dense_series(
     series: DataFrame,
     value: str,
     value_ts: str,
-    period: timedelta = HOUR,
     crowded_rows: int = CROWDED_ROWS,
 ) -> DataFrame:
     """Give each event the latest `value` of its `id` at or before its `ts`, however old.
@@ -29,15 +26,17 @@ def join_dense_series(
     For a series that is as dense as the events. `value_ts` is added as the value's time, and of
     several values at one time the greatest counts. Events are never multiplied or dropped.
 
-    Both sides are sorted into one timeline that is filled forward, one `period` of one id at a
+    Both sides are sorted into one timeline that is filled forward, one period of one id at a
     time. A period takes its opening value from a much shorter timeline with a row per period.
     Where even a period is crowded, as with a stuck clock or a reading sent over and over, only its
     distinct times are sorted, and the events are joined to those.
     """
     timed = F.isnotnull("id") & F.isnotnull("ts")
-    in_period = period_number("ts", period).alias("_period")
-    located = events.where(timed).select("*", in_period)
-    values = series.where(timed & F.isnotnull(value)).select("id", "ts", value, in_period)
+    in_period = sorting_period("ts", is_hot(events, ["id"]) | is_hot(series, ["id"]))
+    located = events.where(timed).withColumn("_period", in_period)
+    values = series.where(timed & F.isnotnull(value)).select(
+        "id", "ts", value, in_period.alias("_period")
+    )
     known = F.when(F.isnotnull(value), F.struct("ts", value))
 
     def last_of(column: Column | str, order: WindowSpec, end: int) -> Column:

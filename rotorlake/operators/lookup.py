@@ -5,18 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotorlake.operators.skew import is_hot
 from rotorlake.session import cut_lineage
 from rotorlake.sizing import fits_broadcast
 
-# A key is hot if it holds this share of the rows, so there are at most 200 of them.
-HOT_SHARE = 0.005
-
 # A hot key gets this many salts per shuffle partition. A stream cannot be searched for hot keys
 # beforehand, so each of its keys gets this many in all.
 SALTS = 16
 
-_SEARCHED_SHARE = 0.01
-
 
 def join_lookup(
     facts: DataFrame,
@@ -25,15 +21,18 @@ def join_lookup(
     how: str = "left",
     condition: Column | None = None,
 ) -> DataFrame:
-    """An inner or left join on `keys` and `condition`; the result has one copy of the keys.
+    """An inner, left, semi or anti join on `keys` and `condition`, with one copy of the keys.
 
     `lookup` is broadcast if it is within the session's broadcast threshold. Beyond it, both sides
     are shuffled and hot keys are salted, so that none of them meets in one task. `facts` may be a
     stream.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a lookup join is 'inner' or 'left', not {how!r}")
-    columns = [*facts.columns, *[name for name in lookup.columns if name not in keys]]
+    if how in ("inner", "left"):
+        columns = [*facts.columns, *[name for name in lookup.columns if name not in keys]]
+    elif how in ("left_semi", "left_anti"):
+        columns = facts.columns
+    else:
+        raise ValueError(f"a {how!r} join would show the copies of a salted lookup row")
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:
@@ -50,17 +49,11 @@ def join_lookup(
 
 
 def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
-    """Enough salts to reach every task for a hot key, and a single one for any other.
-
-    Hot keys are found in a sample, which decides how rows travel but not which rows are joined.
-    """
+    """Enough salts to reach every task for a hot key, and a single one for any other."""
     if facts.isStreaming:
         return F.lit(SALTS)
-    key = F.xxhash64(*[F.col(name).cast(facts.schema[name].dataType) for name in keys])
-    searched = facts.select(key.alias("key")).sample(_SEARCHED_SHARE, seed=0)
-    (hot,) = searched.freqItems(["key"], HOT_SHARE).first()
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(key.isin(hot), SALTS * partitions).otherwise(1)
+    return F.when(is_hot(facts, keys), SALTS * partitions).otherwise(1)
 
 
 def measured(lookup: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorlake.functions.times import period_number, shifted
+from rotorlake.functions.times import MINUTE, period_number, period_start, shifted
+from rotorlake.operators.skew import sorting_period
 
 # `F.sum`, `F.min` or `F.max`, and the value it is applied to.
 type Part = tuple[Callable[[Column | str], Column], Column]
@@ -39,22 +40,33 @@ class Rollup:
         both = left.unionByName(right)
         return both.groupBy(*self.keys).agg(*parts).withColumns(dict(self.derived))
 
-    def trailing(self, rows: DataFrame, length: timedelta) -> DataFrame:
+    def trailing(self, rows: DataFrame, length: timedelta, hot: Column) -> DataFrame:
         """Per key, the summary of the window `(time - length, time]`; time is the last key.
 
         With time cut into periods of `length`, every window is the start of one period plus the
-        end of the period before. Each moment is therefore copied into the next period, at the
-        time it expires, and two running aggregates per period give both halves. The cost is
-        linear however many rows a window holds, no task sees more than two periods of one
-        series, and nothing is subtracted, so a spike cannot spoil later windows.
+        end of the period before. Each moment is therefore copied into the period in which it
+        expires, and two running aggregates per period give both halves. A `hot` series has periods
+        of a minute instead, each of which also gets the summaries of the minutes in between.
+
+        The cost is linear however many rows a window holds, and nothing is subtracted, so a spike
+        cannot spoil later windows.
         """
+        if length < MINUTE or length % MINUTE:
+            raise ValueError(f"a window lasts whole minutes, not {length}")
         *series, time = self.keys
         expiring = F.col("_expiring")
         copies = (
             self.summarise(rows)
             .withColumn("_expiring", F.explode(F.lit([False, True])))
             .withColumn(time, F.when(expiring, shifted(time, length)).otherwise(F.col(time)))
-            .withColumn("_period", period_number(time, length))
+            .withColumns({"_period": sorting_period(time, hot, length), "_is_moment": ~expiring})
+        )
+        minute = period_number(time, MINUTE)
+        between = (
+            self.summarise(rows.where(hot).withColumn(time, period_start(time, MINUTE)))
+            .withColumn("_period", F.explode(F.sequence(minute, minute + length // MINUTE - 1)))
+            .where(F.col("_period") > minute)
+            .withColumns({"_expiring": F.lit(False), "_is_moment": F.lit(False)})
         )
         period = Window.partitionBy(*series, "_period").rowsBetween(Window.unboundedPreceding, 0)
         # In both orders a moment comes before the copy that expires at the very same time.
@@ -68,8 +80,9 @@ class Rollup:
 
         windows = {name: over_window(name, combine) for name, (combine, _) in self.parts.items()}
         return (
-            copies.withColumns(windows)
-            .where(~expiring)
+            copies.unionByName(between)
+            .withColumns(windows)
+            .where("_is_moment")
             .select(*self.keys, *self.parts)
             .withColumns(dict(self.derived))
         )

@@ -15,14 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorlake.functions.numeric import holds, one_if
-from rotorlake.functions.times import HOUR, period_number, shifted
+from rotorlake.functions.times import period_number, shifted
+from rotorlake.operators.skew import sorting_period
 
 _OPENING = ("first_ts", "second_ts", "third_ts")
 
 
-def as_pieces(moments: DataFrame) -> DataFrame:
-    """Turn rows of `id`, `ts` and `flagged`, one per id and time, into pieces of one moment."""
-    return moments.select(
+def local_pieces(moments: DataFrame, hot: Column, max_gap: timedelta | None = None) -> DataFrame:
+    """The pieces within each `sorting_period`, from a row of `flagged` per `id` and `ts`."""
+    singles = moments.select(
         "id",
         "flagged",
         F.col("ts").alias("first_ts"),
@@ -32,21 +33,22 @@ def as_pieces(moments: DataFrame) -> DataFrame:
         F.lit(True).alias("open_start"),
         F.lit(True).alias("open_end"),
     )
+    return stitch(singles, sorting_period("first_ts", hot), max_gap)
 
 
 def stitch(
-    pieces: DataFrame, period: timedelta | None, max_gap: timedelta | None = None
+    pieces: DataFrame, period: Column | None = None, max_gap: timedelta | None = None
 ) -> DataFrame:
     """Join neighbouring pieces with the same flag within each `period`, or over all time.
 
-    `period` must be a multiple of the one that the pieces were stitched over before. Neighbours
+    A `period` must be made of whole periods that the pieces were stitched over before. Neighbours
     more than `max_gap` apart stay separate. An unflagged piece is dropped once it is closed at
     both ends, because it then keeps nothing apart that could still be joined.
     """
     is_open = F.col("open_start") | F.col("open_end")
     located = pieces.withColumns(
         {
-            "_period": period_number("first_ts", period) if period else F.lit(0),
+            "_period": F.lit(0) if period is None else period,
             "_closed": F.when(~is_open, F.col("first_ts")),
         }
     )
@@ -85,12 +87,9 @@ def stitch(
     return joined.where(F.col("flagged") | is_open).select(*pieces.columns)
 
 
-def flagged_runs(
-    moments: DataFrame, max_gap: timedelta | None = None, period: timedelta = HOUR
-) -> DataFrame:
+def flagged_runs(moments: DataFrame, hot: Column, max_gap: timedelta | None = None) -> DataFrame:
     """The longest runs of successive flagged moments of each id, as pieces."""
-    local = stitch(as_pieces(moments), period, max_gap)
-    return stitch(local, None, max_gap).where("flagged")
+    return stitch(local_pieces(moments, hot, max_gap), max_gap=max_gap).where("flagged")
 
 
 def merge_spans(spans: DataFrame, max_gap: timedelta) -> DataFrame:

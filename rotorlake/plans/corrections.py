@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rotorlake.functions.numeric import holds
 from rotorlake.functions.text import ascii_lower
 from rotorlake.operators import revisions
+from rotorlake.operators.lookup import join_lookup
 from rotorlake.plans.layers import (
     GOLD_SQL,
     READING_COLUMNS_SQL,
@@ -91,7 +92,7 @@ def latest_changes(corrections: DataFrame) -> DataFrame:
 def _merge_counts(stored: DataFrame, changes: DataFrame) -> Mapping[str, int]:
     is_upsert = F.col("change_kind") == UPSERT
     matches = (
-        stored.join(changes, list(READING_KEY), "left_semi")
+        join_lookup(stored, changes.select(*READING_KEY), READING_KEY, "left_semi")
         .groupBy(*READING_KEY)
         .agg(F.count("*").alias("matches"))
     )
@@ -132,7 +133,7 @@ def apply_changes(
     if not counts["changes_applied"]:
         return gold.commit(base, change, batch=batch)
     upserts = changes.where(F.col("change_kind") == UPSERT).drop("change_kind")
-    untouched = stored.join(changes, list(READING_KEY), "left_anti")
+    untouched = join_lookup(stored, changes.select(*READING_KEY), READING_KEY, "left_anti")
     merged = untouched.unionByName(upserts, allowMissingColumns=True)
     return gold.commit(base, change, gold.write(base, merged), retired, batch)
 

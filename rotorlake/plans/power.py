@@ -10,6 +10,7 @@ from rotorlake.functions.times import utc_day
 from rotorlake.operators.as_of import join_dense_series
 from rotorlake.operators.median import medians
 from rotorlake.operators.runs import flagged_runs
+from rotorlake.operators.skew import is_hot
 from rotorlake.plans.layers import (
     LATEST_STATUS_SQL,
     SILVER_SQL,
@@ -93,13 +94,9 @@ def power_shortfall_ranking(spark: SparkSession, data_dir: str, places: int = 10
 def downtime_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken stretches in which a turbine produced nothing although the wind sufficed."""
     down = (F.col("power") <= 0) & (F.col(CURVE) > 0)
-    moments = (
-        _read_comparable(spark, data_dir)
-        .where(F.isnotnull("id") & F.isnotnull("ts"))
-        .groupBy("id", "ts")
-        .agg(F.bool_and(down).alias("flagged"))
-    )
-    episodes = flagged_runs(moments, max_gap=POWER_INTERVAL)
+    readings = _read_comparable(spark, data_dir).where(F.isnotnull("id") & F.isnotnull("ts"))
+    moments = readings.groupBy("id", "ts").agg(F.bool_and(down).alias("flagged"))
+    episodes = flagged_runs(moments, is_hot(readings, ["id"]), POWER_INTERVAL)
     return episodes.select(F.col("id").alias("turbine_id"), "first_ts", "last_ts", "moments")
 
 

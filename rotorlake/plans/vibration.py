@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rotorlake.functions.numeric import all_finite, is_finite, total, varies
 from rotorlake.functions.times import HOUR, utc_week
 from rotorlake.operators.rollup import Rollup
+from rotorlake.operators.skew import is_hot
 from rotorlake.plans.layers import SILVER_SQL, read_silver
 from rotorlake.schemas import CHANNELS, HEALTHY
 from rotorlake.sources.tables import read_table
@@ -37,7 +38,7 @@ def vibration_level(keys: Sequence[str]) -> Rollup:
 def vibration_rolling_rms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's vibration level over the hour up to each of its reading times."""
     readings = read_silver(spark, data_dir).where(F.isnotnull("ts") & is_finite("an3"))
-    levels = vibration_level(["id", "ts"]).trailing(readings, HOUR)
+    levels = vibration_level(["id", "ts"]).trailing(readings, HOUR, is_hot(readings, ["id"]))
     return levels.select("id", "ts", "readings", "an3_rms", "an3_peak")
 
 

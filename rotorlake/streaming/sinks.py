@@ -124,9 +124,7 @@ def upsert_updates(
     return table
 
 
-def follow(
-    target: VersionedTable, source: VersionedTable, derive: Transform, batch: Batch
-) -> None:
+def follow(target: VersionedTable, source: VersionedTable, derive: Transform, batch: Batch) -> None:
     """Derive `target` anew on the days that `batch` has just changed in `source`."""
-    days = source.version().change.days
+    days = source.change_made_by(batch).days
     revisions.overwrite(target, derive(source.read(days=days)), days, batch)

@@ -9,9 +9,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorlake.functions.times import DAY, HOUR, shifted
+from rotorlake.functions.times import shifted, utc_day
 from rotorlake.operators import revisions
-from rotorlake.operators.runs import as_pieces, merge_spans, spans_of, stitch
+from rotorlake.operators.runs import local_pieces, merge_spans, spans_of, stitch
+from rotorlake.operators.skew import is_hot
 from rotorlake.plans.layers import READING_COLUMNS_SQL, TIMED_SILVER_SQL, timed_silver
 from rotorlake.plans.monitoring import forecasts_damage, is_answered
 from rotorlake.schemas import BIGINT, READING, TIMESTAMP, schema_of
@@ -74,23 +75,28 @@ def track_sessions(
 
 
 def _streaks_within_days(moments: DataFrame) -> DataFrame:
-    streaks = stitch(stitch(as_pieces(moments), HOUR), DAY)
+    streaks = stitch(local_pieces(moments, is_hot(moments, ["id"])), utc_day("first_ts"))
     return streaks.where(F.col("open_start") | F.col("open_end") | F.isnotnull("third_ts"))
 
 
+def _alerts_from(streaks: DataFrame) -> DataFrame:
+    whole = stitch(streaks).where(F.col("flagged") & F.isnotnull("third_ts"))
+    return whole.select("id", "first_ts", F.col("third_ts").alias("alert_ts"))
+
+
 def track_damage_alerts(workspace: Workspace, forecasts: DataFrame) -> DataFrame:
     """Keep one alert per streak of three or more moments at which damage was forecast.
 
     A late forecast can create, move or withdraw an alert. A batch therefore has the streaks of the
     days it touches worked out again. Those of other days are stored, cut down to the streaks that
-    raise an alert or may run past midnight, and are only stitched together.
+    raise an alert or may run past midnight, and are only stitched together for its turbines.
     """
     answers = forecasts.where(F.isnotnull("id") & F.isnotnull("ts") & is_answered()).select(
         "id", "ts", forecasts_damage().alias("flagged")
     )
     moments = workspace.state("forecast_moments").create(answers.schema, "ts")
     streaks = workspace.state("forecast_streaks")
-    streaks.create(as_pieces(empty_batch(answers)).schema, "first_ts")
+    streaks.create(local_pieces(empty_batch(answers), hot=F.lit(False)).schema, "first_ts")
     alerts = workspace.versioned(ALERTS_TABLE).create(ALERTS)
 
     def per_moment(rows: DataFrame) -> DataFrame:
@@ -99,11 +105,9 @@ def track_damage_alerts(workspace: Workspace, forecasts: DataFrame) -> DataFrame
     def apply(rows: DataFrame, batch: Batch) -> None:
         revisions.revise(moments, per_moment(rows), lambda a, b: per_moment(a.union(b)), batch)
         follow(streaks, moments, _streaks_within_days, batch)
-        raised = (
-            stitch(streaks.read(), period=None)
-            .where(F.col("flagged") & F.isnotnull("third_ts"))
-            .select("id", "first_ts", F.col("third_ts").alias("alert_ts"))
-        )
+        turbines = rows.select("id").distinct()
+        renewed = _alerts_from(streaks.read().join(turbines, "id", "left_semi"))
+        raised = alerts.read().join(turbines, "id", "left_anti").unionByName(renewed)
         revisions.overwrite(alerts, raised, batch=batch)
 
     for_each_batch(workspace, ALERTS_TABLE, answers, apply, [alerts])

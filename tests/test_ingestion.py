@@ -10,11 +10,13 @@ import pytest
 from rotorlake.plans import landing
 from rotorlake.plans.layers import BRONZE_TABLE, GOLD_TABLE
 from rotorlake.schemas import LANDING_LINES
+from rotorlake.session import session_settings
 from rotorlake.sources.files import list_files
 from rotorlake.sources.landing import read_json_lines, stream_json_lines, stream_status_files
+from rotorlake.sources.tables import stream_table
 from rotorlake.streaming import declared, evolution, medallion, rejects, sinks, status
 from tests.interruptions import run_with_interruptions
-from tests.support import assert_same_rows, at
+from tests.support import assert_same_rows, at, deliver, source_rows
 
 
 class LandingZone:
@@ -75,6 +77,16 @@ def test_the_layers_follow_new_files_and_start_over_after_a_reset(spark, workspa
     assert spark.streams.active == []
 
 
+def test_a_heavy_day_is_written_by_several_tasks(spark, large_workspace, tmp_path):
+    for _ in range(4):
+        folder = deliver(tmp_path, "sensor_readings", [{"id": n, "ts": at()} for n in range(5000)])
+    silver = stream_table(spark, folder, "sensor_readings")
+    no_status = source_rows(spark, "turbine_status", [])
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}):
+        gold = medallion.label_gold(large_workspace, silver, no_status)
+    assert len(gold.version().folders) == 1 and len(gold.read().inputFiles()) > 1
+
+
 def test_a_stream_is_compacted_without_its_followers_seeing_rows_again(workspace, zone):
     table = workspace.versioned("lines").create(LANDING_LINES)
     for number in range(3):

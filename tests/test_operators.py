@@ -17,6 +17,7 @@ from rotorlake.operators.ordering import with_total_before
 from rotorlake.operators.rollup import Rollup
 from rotorlake.operators.rules import Rule, enforce, tally
 from rotorlake.operators.runs import flagged_runs
+from rotorlake.operators.skew import is_hot
 from rotorlake.session import session_settings
 from rotorlake.sources.tables import local_rows
 from tests.support import assert_same_rows, at, plan_of
@@ -27,6 +28,18 @@ def chance():
     return random.Random(7)
 
 
+@pytest.fixture
+def hot(spark):
+    """Treats every odd id as hot, so that a test takes both ways."""
+    return F.col("id") % 2 == 1
+
+
+def test_a_key_with_a_third_of_the_rows_is_hot_and_few_others_are(spark, nothing_fits_broadcast):
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, 77, id) AS id")
+    found = {turbine for (turbine,) in rows.where(is_hot(rows, ["id"])).distinct().collect()}
+    assert 77 in found and len(found) <= 200
+
+
 def test_a_small_lookup_is_broadcast(spark):
     lookup = local_rows(spark, [(1, "a"), (1, "b"), (None, "c")], "id bigint, label string")
     joined = join_lookup(local_rows(spark, [(1,), (2,), (None,)], "id bigint"), lookup, ["id"])
@@ -49,6 +62,13 @@ def test_exact_copies_of_a_hot_row_are_joined_in_all_tasks(spark, nothing_fits_b
     assert max(sizes) < 0.35 * sum(sizes)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_row(spark, nothing_fits_broadcast, how):
+    facts = spark.range(3000, numPartitions=6).selectExpr("nullif(id % 4, 0) AS id", "id AS n")
+    lookup = local_rows(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "id bigint, x string")
+    assert_same_rows(join_lookup(facts, lookup, ["id"], how), facts.join(lookup, "id", how))
+
+
 @pytest.mark.parametrize(
     ("join", "settings"),
     [
@@ -58,7 +78,9 @@ def test_exact_copies_of_a_hot_row_are_joined_in_all_tasks(spark, nothing_fits_b
         (join_rare_changes, {"rare": 2}),
     ],
 )
-def test_each_event_gets_the_latest_value_known_at_its_time(spark, chance, join, settings):
+def test_each_event_gets_the_latest_known_value(spark, chance, hot, monkeypatch, join, settings):
+    monkeypatch.setattr("rotorlake.operators.as_of.is_hot", lambda rows, keys: hot)
+
     def moment():
         ts = at(minutes=20 * chance.randrange(90)) if chance.random() < 0.95 else None
         return chance.choice([1, 1, 1, 2, 3, None]), ts
@@ -101,24 +123,24 @@ def test_running_totals_continue_across_ranges(spark):
     assert_same_rows(totals, expected)
 
 
-def test_a_trailing_window_excludes_its_start_and_forgets_spikes(spark, chance):
-    readings = [(n % 2, at(minutes=5 * chance.randrange(80)), 0.5) for n in range(200)]
-    readings.append((0, at(minutes=30), 1e30))
+def test_a_trailing_window_excludes_its_start_and_forgets_spikes(spark, chance, hot):
+    readings = [(n % 2, at(seconds=20 * chance.randrange(700)), n / 4) for n in range(1200)]
+    readings += [(0, at(minutes=30), 1e30), (1, at(minutes=30), 1e30)]
     expected = []
     for turbine, ts in {reading[:2] for reading in readings}:
         window = [x for i, t, x in readings if i == turbine and ts - HOUR < t <= ts]
         expected.append((turbine, ts, sum(window), max(window)))
     rollup = Rollup(["id", "ts"], {"sum": (F.sum, F.col("x")), "peak": (F.max, F.col("x"))})
     rows = local_rows(spark, readings, "id bigint, ts timestamp, x double")
-    assert_same_rows(rollup.trailing(rows, HOUR), expected)
+    assert_same_rows(rollup.trailing(rows, HOUR, hot), expected)
 
 
-@pytest.mark.parametrize("max_gap", [None, timedelta(minutes=20)])
-def test_runs_are_stitched_across_periods(spark, chance, max_gap):
+@pytest.mark.parametrize("max_gap", [None, timedelta(seconds=20)])
+def test_runs_are_stitched_across_periods(spark, chance, hot, max_gap):
     moments = [
-        (turbine, at(minutes=10 * step), chance.random() < share)
-        for turbine, share in enumerate([0.0, 0.5, 0.9, 1.0])
-        for step in range(400)
+        (turbine, at(seconds=10 * step), chance.random() < share)
+        for turbine, share in enumerate([0.0, 0.5, 0.5, 0.9, 0.9, 1.0, 1.0])
+        for step in range(4000)
         if chance.random() < 0.7
     ]
     runs, number = defaultdict(list), 0
@@ -129,8 +151,8 @@ def test_runs_are_stitched_across_periods(spark, chance, max_gap):
             runs[turbine, number].append(previous := ts)
     expected = [(i, t[0], [*t, None, None][2], t[-1], len(t)) for (i, _), t in runs.items()]
     rows = local_rows(spark, moments, "id bigint, ts timestamp, flagged boolean")
-    found = flagged_runs(rows, max_gap).select("id", "first_ts", "third_ts", "last_ts", "moments")
-    assert_same_rows(found, expected)
+    found = flagged_runs(rows, hot, max_gap)
+    assert_same_rows(found.select("id", "first_ts", "third_ts", "last_ts", "moments"), expected)
 
 
 def test_an_unknown_outcome_fails_a_rule(spark):
