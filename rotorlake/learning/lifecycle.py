@@ -45,8 +45,12 @@ def train(store: ModelStore, usable: DataFrame, depths: Sequence[int] = DEPTHS)
     The log's `f1`, which the promotion gate reads, is the F2 measure of label 0.
     """
     started_at = datetime.now(UTC)
-    model = fit_health_model(usable.where(~is_held_out()), depths)
-    scores = evaluate(model.pipeline, model.with_label(usable.where(is_held_out())))
+    try:
+        model = fit_health_model(usable.where(~is_held_out()), depths)
+        scores = evaluate(model.pipeline, model.with_label(usable.where(is_held_out())))
+    except Exception:
+        store.log_failure(started_at)
+        raise
     figures = {
         "max_depth": model.trees.getMaxDepth(),
         "precision_1": scores.precision_1,

@@ -16,6 +16,8 @@ from rotorlake.sources.versioned import VersionedTable
 from rotorlake.workspace import Workspace
 
 FINISHED = "FINISHED"
+FAILED = "FAILED"
+
 PRODUCTION = "Production"
 ARCHIVED = "Archived"
 STAGES = ("None", "Staging", PRODUCTION, ARCHIVED)
@@ -83,12 +85,17 @@ class ModelStore:
         """Save a model, then log its finished run with its depth and metrics; returns the id."""
         run_id = uuid.uuid4().hex
         model.write().session(self._workspace.spark).save(self.model_folder(run_id))
-        run = {"run_id": run_id, "model_tag": tag, "run_status": FINISHED, **figures}
-        self.runs.append(
-            self._row("model_runs", started_at=started_at, ended_at=datetime.now(UTC), **run)
-        )
+        self._log(run_id, tag, FINISHED, started_at=started_at, **figures)
         return run_id
 
+    def log_failure(self, started_at: datetime, tag: str = HEALTH_TAG) -> None:
+        """Log a run that ended without a model."""
+        self._log(uuid.uuid4().hex, tag, FAILED, started_at=started_at)
+
+    def _log(self, run_id: str, tag: str, status: str, **values: object) -> None:
+        values |= {"run_id": run_id, "model_tag": tag, "run_status": status}
+        self.runs.append(self._row("model_runs", ended_at=datetime.now(UTC), **values))
+
     def promote(self, run_id: str, name: str = HEALTH_MODEL) -> int:
         """Register a run as the production version and archive the one before, in one commit."""
         registry = self.versions.read()

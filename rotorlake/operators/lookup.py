@@ -9,9 +9,11 @@ from rotorlake.operators.skew import is_hot
 from rotorlake.session import cut_lineage
 from rotorlake.sizing import fits_broadcast
 
-# A hot key gets this many salts per shuffle partition. A stream cannot be searched for hot keys
-# beforehand, so each of its keys gets this many in all.
-SALTS = 16
+# A hot key gets a salt per shuffle partition, and at least this many.
+HOT_SALTS = 256
+
+# A stream cannot be searched for hot keys beforehand, so each of its keys gets this many.
+STREAM_SALTS = 16
 
 
 def join_lookup(
@@ -51,9 +53,9 @@ def join_lookup(
 def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
     """Enough salts to reach every task for a hot key, and a single one for any other."""
     if facts.isStreaming:
-        return F.lit(SALTS)
+        return F.lit(STREAM_SALTS)
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(is_hot(facts, keys), SALTS * partitions).otherwise(1)
+    return F.when(is_hot(facts, keys), max(HOT_SALTS, partitions)).otherwise(1)
 
 
 def measured(lookup: DataFrame) -> DataFrame:

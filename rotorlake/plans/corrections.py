@@ -25,7 +25,7 @@ from rotorlake.schemas import (
     MEASURES,
     READING_KEY,
 )
-from rotorlake.session import cached
+from rotorlake.session import cut_lineage
 from rotorlake.sources.tables import read_table
 from rotorlake.sources.versioned import Batch, Change, Version, VersionedTable, day_of_folder
 from rotorlake.workspace import Workspace
@@ -112,7 +112,7 @@ def apply_changes(
     """Apply at most one change per reading as one new version, once per batch.
 
     A delete removes all rows of its reading; an upsert leaves exactly one. `changes` is read
-    several times, so cache it. The version's metrics report rows inserted, replaced and deleted,
+    several times, so store it. The version's metrics report rows inserted, replaced and deleted,
     and how many of the `received` changes were ignored.
     """
     base = gold.version()
@@ -140,8 +140,7 @@ def apply_changes(
 
 def merge_corrections(gold: VersionedTable, corrections: DataFrame) -> Version:
     """Merge a batch of upserts and deletes. Invalid, superseded and repeated ones are ignored."""
-    with cached(latest_changes(corrections)) as changes:
-        return apply_changes(gold, changes, corrections.count())
+    return apply_changes(gold, cut_lineage(latest_changes(corrections)), corrections.count())
 
 
 def _was_fixed(fix: str) -> Column:

@@ -12,7 +12,7 @@ from rotorlake.plans.corrections import (
 )
 from rotorlake.plans.layers import gold_table
 from rotorlake.schemas import BIGINT, BRIEF_READING, READING_KEY, TIMESTAMP, schema_of
-from rotorlake.session import cached
+from rotorlake.session import cut_lineage
 from rotorlake.sources.tables import stream_table
 from rotorlake.sources.versioned import Batch
 from rotorlake.streaming.sinks import for_each_batch
@@ -33,15 +33,14 @@ def correct_gold(workspace: Workspace, corrections: DataFrame) -> DataFrame:
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         known = applied.read(days=applied.version().days_of(rows))
-        news = (
+        news = cut_lineage(
             latest_changes(rows)
             .join(known.withColumnRenamed("change_id", "applied_id"), list(READING_KEY), "left")
             .where(F.isnull("applied_id") | (F.col("change_id") > F.col("applied_id")))
             .drop("applied_id")
         )
-        with cached(news):
-            apply_changes(gold, news, rows.count(), batch)
-            revisions.upsert(applied, news.select(APPLIED_CHANGES.names), READING_KEY, batch)
+        apply_changes(gold, news, rows.count(), batch)
+        revisions.upsert(applied, news.select(APPLIED_CHANGES.names), READING_KEY, batch)
 
     for_each_batch(workspace, "gold_corrections", corrections, apply, [gold])
     return gold.read()

@@ -118,6 +118,12 @@ def test_a_model_below_the_gate_is_logged_but_not_promoted(workspace, mostly_dam
         ModelStore(workspace).load()
 
 
+def test_a_run_without_usable_rows_fails_and_is_logged(workspace, mostly_damaged):
+    with pytest.raises(ValueError, match="no usable rows"):
+        lifecycle.run_lifecycle(workspace, mostly_damaged.where("status IS NULL"))
+    assert_same_rows(workspace.read("model_runs").select("run_status", "f1"), [("FAILED", None)])
+
+
 def test_only_one_version_is_in_production(workspace):
     store = ModelStore(workspace)
     assert [store.promote(run) for run in "ab"] == [1, 2]
