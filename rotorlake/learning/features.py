@@ -126,7 +126,10 @@ def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channels of every row that has all eight, scaled to unit standard deviation."""
+    """The channels of every row that has all eight, scaled to unit standard deviation.
+
+    The deviations are stored, so that later rows can be scaled in the same way.
+    """
     workspace = Workspace.scratch(spark)
     labelled = read_table(spark, data_dir, "labelled_readings")
     rows = labelled.where(all_finite(CHANNELS)).select("row_id", *CHANNELS)

@@ -96,7 +96,11 @@ def run_lifecycle(
 
 
 def train_health_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, tune and log the classifier; returns every usable row's label and prediction."""
+    """Train, tune and log the classifier; returns every usable row's label and prediction.
+
+    The depth is chosen by two-fold cross-validation. Rows with `is_test` have no part in any
+    fitting, and label 1 is the rarer status.
+    """
     usable = read_usable(spark, data_dir)
     model = train(ModelStore(Workspace.scratch(spark)), usable).model
     return model.pipeline.transform(model.with_label(usable)).select(
@@ -130,5 +134,9 @@ def score_health_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, log, gate, promote, score and measure, starting from an empty registry."""
+    """Train, log, gate, promote, score and measure, starting from an empty registry.
+
+    The single row has the held-out scores and, if the model was promoted, the accuracy that the
+    dashboard shows for the published predictions.
+    """
     return run_lifecycle(Workspace.scratch(spark), read_table(spark, data_dir, "labelled_readings"))

@@ -168,7 +168,11 @@ def run_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promote_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry after the best logged run became the health model's production version."""
+    """The registry after the best logged run became the health model's production version.
+
+    The version that was in production is archived in the same commit. If no run passes the gate,
+    nothing changes.
+    """
     store = ModelStore(Workspace.scratch(spark))
     store.versions.append(read_table(spark, data_dir, "model_versions"))
     store.promote_best(read_table(spark, data_dir, "model_runs"))

@@ -89,7 +89,12 @@ def convert(workspace: Workspace, extracts: Mapping[str, DataFrame]) -> DataFram
 
 
 def convert_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert every extract to typed JSON, Parquet or a table, and describe the written columns."""
+    """Convert every extract to typed JSON, Parquet or a table, and describe the written columns.
+
+    A column is the first of integer, double, date and timestamp that all its values fit, else a
+    string. Empty and missing fields are null, surplus ones are dropped, and nothing is trimmed. The
+    counts come from the written folders, so they show that the conversion lost nothing.
+    """
     extracts = split_extracts(read_table(spark, data_dir, "extract_lines"))
     return convert(Workspace.scratch(spark), extracts)
 
@@ -115,7 +120,11 @@ def land_readings(workspace: Workspace, readings: DataFrame, files: int = LANDIN
 def sensor_extract_to_landing(
     spark: SparkSession, data_dir: str, files: int = LANDING_FILES
 ) -> DataFrame:
-    """Land the sensor extract as JSON files and return the readings that those files hold."""
+    """Land the sensor extract as JSON files and return the readings that those files hold.
+
+    This replays an extract through the same ingestion as live data. There is one reading per CSV
+    line, an unreadable field is null, and the round trip changes no value.
+    """
     lines = read_table(spark, data_dir, "extract_lines")
     readings = read_by_position(lines, "sensor", SENSOR_FIELDS)
     folder = land_readings(Workspace.scratch(spark), readings, files)

@@ -148,7 +148,10 @@ def _was_fixed(fix: str) -> Column:
 
 
 def gold_delete_before_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store gold, delete its wrong early readings and return what is left."""
+    """Store gold, delete its wrong early readings and return what is left.
+
+    Readings exactly at the cutoff or without a time stay, and the version before stays readable.
+    """
     gold = store_gold(Workspace.scratch(spark), data_dir)
     delete_before(gold, CUTOFF)
     return gold.read().select(*LABELLED_READING)
@@ -161,7 +164,10 @@ def _delete_and_undo(gold: VersionedTable) -> Version:
 
 
 def gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of a gold table that was created, filled, cut and restored."""
+    """The versions of a gold table that was created, filled, cut and restored.
+
+    Rows count as added or removed against the version before, not when they are merely rewritten.
+    """
     gold = store_gold(Workspace.scratch(spark), data_dir)
     _delete_and_undo(gold)
     return gold.history().drop("condition", "metrics")
@@ -187,14 +193,21 @@ def backfill_report(gold: VersionedTable) -> DataFrame:
 
 
 def gold_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold after all corrections were merged into it."""
+    """Gold after all corrections were merged into it.
+
+    Per turbine and time only the valid change with the highest `change_id` counts. A delete removes
+    all rows of that reading, and an upsert leaves exactly one.
+    """
     gold = store_gold(Workspace.scratch(spark), data_dir)
     merge_corrections(gold, read_table(spark, data_dir, "reading_corrections"))
     return gold.read().select(*LABELLED_READING)
 
 
 def gold_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that differ between gold's versions before and after the corrections."""
+    """The readings that differ between gold's versions before and after the corrections.
+
+    The stored rows are compared, copies included, so this shows what the merge really did.
+    """
     gold = store_gold(Workspace.scratch(spark), data_dir)
     after = merge_corrections(gold, read_table(spark, data_dir, "reading_corrections")).version_no
     return revisions.differences(gold, after - 1, after, READING_KEY, [*MEASURES, "status"])

@@ -181,27 +181,44 @@ def headlines(panels: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def daily_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet's mean rotor speed per UTC day, over all gold rows."""
+    """The fleet's mean rotor speed per UTC day, over all gold rows.
+
+    A reading weighs as much as its turbine has status rows. Readings without a time form a null
+    day, and a NaN speed makes its day NaN.
+    """
     return speed_per_day(read_silver(spark, data_dir), read_status(spark, data_dir))
 
 
 def fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reporting turbines per status as spelled, beside the dashboard's fixed figures."""
+    """Reporting turbines per status as spelled, beside the dashboard's fixed figures.
+
+    A turbine with several statuses counts under each, and one without any under null.
+    """
     return turbines_per_status(read_silver(spark, data_dir), read_status(spark, data_dir))
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The percentage of all logged forecasts that were right."""
+    """The percentage of all logged forecasts that were right.
+
+    Only '1.0' predicts damage; anything else predicts health. A missing or misspelt status is a
+    miss. `class_metrics` judges the proper answers only.
+    """
     return percent_right(read_table(spark, data_dir, "status_forecasts"))
 
 
 def power_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fleet power at each reading time, beside the fixed potential."""
+    """Fleet power at each reading time, beside the fixed potential.
+
+    A day has as many rows as distinct times; `power_daily` has one.
+    """
     return power_per_time(read_table(spark, data_dir, "power_readings"))
 
 
 def power_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fleet power per UTC day, beside the fixed potential."""
+    """Fleet power per UTC day, beside the fixed potential.
+
+    Negative values and readings without a turbine count. Readings without a time form a null day.
+    """
     return power_per_day(read_table(spark, data_dir, "power_readings"))
 
 

@@ -16,7 +16,11 @@ HISTOGRAM_BIN_WIDTH = 0.5
 
 
 def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How an3 and speed are distributed for each status."""
+    """How an3 and speed are distributed for each status.
+
+    Finite values are counted in bins of 0.5. Every spelling of a status, and null, has its own
+    bins.
+    """
     start = bin_start(F.col("value"), HISTOGRAM_BIN_WIDTH)
     return (
         read_table(spark, data_dir, "labelled_readings")
@@ -28,7 +32,10 @@ def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth density curves of an3 and speed, 200 points each."""
+    """Smooth density curves of an3 and speed, 200 points each.
+
+    They use all finite values and lie within 1 percent of the peak of the exact estimate.
+    """
     labelled = read_table(spark, data_dir, "labelled_readings")
 
     def curve(name: str) -> DataFrame:
@@ -44,7 +51,11 @@ def feature_density_2d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's least-squares line against rotor speed, and their correlation."""
+    """Each channel's least-squares line against rotor speed, and their correlation.
+
+    Only pairs of finite values count. There is no line without two different speeds, and no
+    correlation for a constant channel.
+    """
     covariance = F.covar_pop("value", "speed")
     slope = F.when(varies("speed"), F.try_divide(covariance, F.var_pop("speed")))
     correlation = F.try_divide(covariance, F.sqrt(F.var_pop("speed")) * F.stddev_pop("value"))

@@ -14,7 +14,11 @@ INCOMING_VIEW = "incoming_data"
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files of the sensor and power landing folders, with size, lines and arrival time."""
+    """The files of the sensor and power landing folders, with size, lines and arrival time.
+
+    The size is that of the file's lines in UTF-8, each with a line feed. Blank and broken lines
+    count too.
+    """
 
     def lines_in(folder: str) -> DataFrame:
         return read_table(spark, data_dir, f"{folder}_landing").withColumn("folder", F.lit(folder))
@@ -41,7 +45,11 @@ def expose_incoming(lines: DataFrame) -> DataFrame:
 
 
 def landing_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the schema of all sensor landing lines, expose them to SQL and report the columns."""
+    """Infer the schema of all sensor landing lines, expose them to SQL and report the columns.
+
+    A column is integer, double, boolean, object or array if all its values are, else a string. A
+    measure that comes out as a string therefore has a sender that quotes numbers.
+    """
     return expose_incoming(read_table(spark, data_dir, "sensor_landing"))
 
 
@@ -66,7 +74,10 @@ def under_starting_schema(workspace: Workspace, landed: DataFrame, stream: DataF
 
 
 def landing_schema_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer and store a starting schema from the first ten sensor landing files."""
+    """Infer and store a starting schema from the first ten sensor landing files.
+
+    A stream needs a schema before it starts, and reading every file for it would cost a full scan.
+    """
     lines = read_table(spark, data_dir, "sensor_landing")
     columns = starting_schema(Workspace.scratch(spark), lines)
     return local_rows(spark, columns, "column_name string, inferred_type string, files_seen bigint")

@@ -105,7 +105,11 @@ def label_as_of(silver: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def gold_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings labelled so that later findings neither leak back in time nor multiply rows."""
+    """Readings labelled so that later findings neither leak back in time nor multiply rows.
+
+    Each reading gets the status that had landed last by the time it was taken; ties take the
+    smallest text. That makes it the right label for training and back-testing.
+    """
     readings = read_silver(spark, data_dir).select(*BRIEF_READING)
     return label_as_of(readings, read_status(spark, data_dir))
 

@@ -34,7 +34,10 @@ def _is_damaged() -> Column:
 
 
 def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model version's confusion counts, precision, accuracy and F measures."""
+    """Each model version's confusion counts, precision, accuracy and F measures.
+
+    Damaged is label 1. Only forecasts with a proper answer and a proper status count.
+    """
     return (
         read_table(spark, data_dir, "status_forecasts")
         .where(_is_inspected() & is_answered())
@@ -44,7 +47,11 @@ def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_monitor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model version's alarm rate and accuracy per UTC day, beside its stage."""
+    """Each model version's alarm rate and accuracy per UTC day, beside its stage.
+
+    The alarm rate is over proper answers, and the accuracy over those that also have a proper
+    status.
+    """
     judged = is_answered() & _is_inspected()
     days = (
         read_table(spark, data_dir, "status_forecasts")
@@ -154,7 +161,11 @@ def version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def maintenance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All turbines, ranked by the share of damage forecasts in their last 24 hours of them."""
+    """All turbines, ranked by the share of damage forecasts in their last 24 hours of them.
+
+    This is the order in which to inspect them. Ties go to the turbine with more forecasts, then to
+    the smaller id.
+    """
     forecasts = (
         read_table(spark, data_dir, "status_forecasts")
         .where(F.isnotnull("id") & F.isnotnull("ts") & is_answered())

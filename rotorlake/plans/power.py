@@ -38,7 +38,10 @@ def _read_comparable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def power_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Output as a share of the maker's curve per current status: what damage costs."""
+    """Output as a share of the maker's curve per current status: what damage costs.
+
+    Only readings with a finite power and maker's figure count, each under exactly one status.
+    """
     per_turbine = (
         _read_comparable(spark, data_dir)
         .where(F.isnotnull("id"))
@@ -58,7 +61,10 @@ def power_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and exact median power per wind bin, beside the maker's curve."""
+    """Mean and exact median power per wind bin, beside the maker's curve.
+
+    Stops count as readings. They pull the mean down, while the median shows a running turbine.
+    """
     readings = (
         _read_comparable(spark, data_dir)
         .where(is_finite("wind_speed"))
@@ -92,7 +98,11 @@ def power_shortfall_ranking(spark: SparkSession, data_dir: str, places: int = 10
 
 
 def downtime_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken stretches in which a turbine produced nothing although the wind sufficed."""
+    """The unbroken stretches in which a turbine produced nothing although the wind sufficed.
+
+    A moment is down if all its readings have no power while the maker's curve expects some. An
+    episode ends at a moment that is not down, or at a pause of more than ten minutes.
+    """
     down = (F.col("power") <= 0) & (F.col(CURVE) > 0)
     readings = _read_comparable(spark, data_dir).where(F.isnotnull("id") & F.isnotnull("ts"))
     moments = readings.groupBy("id", "ts").agg(F.bool_and(down).alias("flagged"))
@@ -101,7 +111,10 @@ def downtime_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_power_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each silver reading with its turbine's most recent finite power, and that power's time."""
+    """Each silver reading with its turbine's most recent finite power, and that power's time.
+
+    The power may be of any age. Both are null if there is none yet or the reading has no time.
+    """
     readings = read_silver(spark, data_dir).select(*BRIEF_READING)
     power = _read_power(spark, data_dir).where(is_finite("power"))
     return join_dense_series(readings, power, value="power", value_ts="power_ts")
@@ -134,7 +147,11 @@ def publish_daily_summary(
 
 
 def turbine_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each turbine's daily vibration, speed, power and status."""
+    """Publish each turbine's daily vibration, speed, power and status.
+
+    A day with either kind of reading gets a row. Means are over finite values, and the status is
+    the turbine's current one.
+    """
     return publish_daily_summary(
         Workspace.scratch(spark),
         read_silver(spark, data_dir),

@@ -112,7 +112,10 @@ def automl_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workspace_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables' sizes after a first set-up, a repeated one and one with a reset."""
+    """The tables' sizes after a first set-up, a repeated one and one with a reset.
+
+    Equal sizes in all three runs show that neither repeating nor resetting loads a row twice.
+    """
     workspace, sources = Workspace.scratch(spark), set_up_sources(spark, data_dir)
     report = []
     for run_no, reset in enumerate((False, False, True), start=1):

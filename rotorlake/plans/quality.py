@@ -43,7 +43,11 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per arrival day, every row lost or gained on the way from bronze through silver to gold."""
+    """Per arrival day, every row lost or gained on the way from bronze through silver to gold.
+
+    Bronze is the rescued rows plus the rows without an id plus silver. Gold is silver plus the
+    `extra_rows` that come from turbines with several status rows.
+    """
     per_turbine = (
         read_table(spark, data_dir, "sensor_readings")
         .groupBy("id", utc_day("landed_at").alias("landed_day"))
@@ -70,7 +74,10 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per turbine, whether missing, repeated or conflicting status rows distort its gold rows."""
+    """Per turbine, whether missing, repeated or conflicting status rows distort its gold rows.
+
+    The `finding` is the first of no_readings, no_status, conflicting, repeated and ok that applies.
+    """
     readings = read_silver(spark, data_dir).groupBy("id").agg(F.count("*").alias("readings"))
     labels = (
         read_status(spark, data_dir)
@@ -139,7 +146,10 @@ def approx_active_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of every silver measure, as a basis for alarm limits."""
+    """Estimated percentiles of every silver measure, as a basis for alarm limits.
+
+    Each estimate is one of the measure's finite values and misses its rank by under 0.1 percent.
+    """
 
     def summary(name: str) -> Column:
         return F.struct(

@@ -36,7 +36,10 @@ def vibration_level(keys: Sequence[str]) -> Rollup:
 
 
 def vibration_rolling_rms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each turbine's vibration level over the hour up to each of its reading times."""
+    """Each turbine's vibration level over the hour up to each of its reading times.
+
+    The window includes all finite an3 values at that time, but not those exactly an hour before.
+    """
     readings = read_silver(spark, data_dir).where(F.isnotnull("ts") & is_finite("an3"))
     levels = vibration_level(["id", "ts"]).trailing(readings, HOUR, is_hot(readings, ["id"]))
     return levels.select("id", "ts", "readings", "an3_rms", "an3_peak")
@@ -74,7 +77,11 @@ def distance_from(baseline: DataFrame, columns: Sequence[str]) -> Column:
 
 
 def vibration_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each turbine's vibration lies from that of healthy turbines, over all channels."""
+    """How far each turbine's vibration lies from that of healthy turbines, over all channels.
+
+    The Mahalanobis distance needs no examples of damage and does not depend on the channels' units.
+    Only rows with eight finite channels count.
+    """
     labelled = read_table(spark, data_dir, "labelled_readings")
     healthy = labelled.where((F.col("status") == HEALTHY) & all_finite(CHANNELS))
     return (
@@ -113,7 +120,11 @@ def _smoothed_shares(counts: Column) -> Column:
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The population stability index of each channel and week against the training data."""
+    """The population stability index of each channel and week against the training data.
+
+    The index is 0 for equal distributions and grows as they part, which warns that the model needs
+    retraining. Each of the twelve bins starts with one value, so that empty bins keep it finite.
+    """
     dated = read_silver(spark, data_dir).where(F.isnotnull("ts"))
     weeks = _bin_counts(dated.withColumn("week_start", utc_week("ts")), ["week_start"], "seen")
     training = _bin_counts(read_table(spark, data_dir, "labelled_readings"), [], "trained")

@@ -182,7 +182,11 @@ def declared_tables_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def declared_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the declared tables and return each rule's totals from the metrics table."""
+    """Run the declared tables and return each rule's totals from the metrics table.
+
+    Rows that fail a rule that warns are written all the same; those that fail one that drops are
+    not.
+    """
     return rule_totals(_run_on_sources(spark, data_dir), TURBINE_DATASETS)
 
 

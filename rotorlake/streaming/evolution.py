@@ -69,7 +69,10 @@ def added_columns(bronze: VersionedTable) -> DataFrame:
 
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the sensor landing files into a widening bronze table and report what it gained."""
+    """Ingest the sensor landing files into a widening bronze table and report what it gained.
+
+    Rows from before a key first appeared read null in its column.
+    """
     workspace = Workspace.scratch(spark)
     lines = stream_table(spark, data_dir, "sensor_landing")
     return added_columns(ingest_bronze(workspace, lines, widening_parser(workspace)))

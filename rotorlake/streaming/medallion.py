@@ -93,18 +93,28 @@ def run_medallion(
 def bronze_ingest(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
-    """Ingest the sensor landing files and return the bronze table."""
+    """Ingest the sensor landing files and return the bronze table.
+
+    Every line that is not blank becomes one row; `bronze_rows` says which are rescued.
+    """
     lines = stream_table(spark, data_dir, "sensor_landing", files_per_batch)
     return ingest_bronze(Workspace.scratch(spark), lines).read().drop("landed_at")
 
 
 def silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the bronze history into silver and return the silver table."""
+    """Stream the bronze history into silver and return the silver table.
+
+    Silver keeps the rows that name a turbine and had nothing rescued. Repeats, missing times and
+    missing measures all stay.
+    """
     return refine_silver(Workspace.scratch(spark), stream_table(spark, data_dir, "sensor_readings"))
 
 
 def gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the history's silver rows into gold, labelled, and return the gold table."""
+    """Stream the history's silver rows into gold, labelled, and return the gold table.
+
+    A reading appears once per status row of its turbine, or once with a null status.
+    """
     silver = to_silver(stream_table(spark, data_dir, "sensor_readings"))
     gold = label_gold(Workspace.scratch(spark), silver, read_status(spark, data_dir))
     return gold.read().select(*LABELLED_READING)

@@ -110,13 +110,19 @@ def stream_fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every turbine's newest reading, kept current while the bronze history streams in."""
+    """Every turbine's newest reading, kept current while the bronze history streams in.
+
+    Of several readings at the newest time, the one that landed last counts.
+    """
     bronze = stream_table(spark, data_dir, "sensor_readings")
     return track_latest_reading(Workspace.scratch(spark), bronze)
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule failures and alerts per arrival day, kept current while bronze streams in."""
+    """Rule failures and alerts per arrival day, kept current while bronze streams in.
+
+    A day raises an alert for a rule that more than 5 percent of its rows fail.
+    """
     bronze = stream_table(spark, data_dir, "sensor_readings")
     return track_quality(Workspace.scratch(spark), bronze)
 

@@ -36,7 +36,11 @@ def recover(workspace: Workspace) -> DataFrame:
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside each sensor landing line that cannot reach silver, with the reason."""
+    """Set aside each sensor landing line that cannot reach silver, with the reason.
+
+    The reason is the first of malformed, repeated_key, wrong_type, unknown_key and missing_id.
+    Every line that is not blank ends up either here or in silver.
+    """
     lines = stream_table(spark, data_dir, "sensor_landing")
     return quarantine(Workspace.scratch(spark), lines).drop("landed_at")
 

@@ -66,6 +66,9 @@ def track_current_status(workspace: Workspace, files: DataFrame) -> DataFrame:
 
 
 def stream_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the arriving status files into a table with one current status per turbine."""
+    """Upsert the arriving status files into a table with one current status per turbine.
+
+    The status that landed last counts, and ties take the smallest text. Null is no status.
+    """
     files = stream_table(spark, data_dir, "turbine_status")
     return track_current_status(Workspace.scratch(spark), files)

@@ -115,7 +115,10 @@ def track_damage_alerts(workspace: Workspace, forecasts: DataFrame) -> DataFrame
 
 
 def stream_reading_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table: every distinct reading of the bronze stream, once."""
+    """The clean table: every distinct reading of the bronze stream, once.
+
+    Readings are the same if turbine, time and all measures are, with null equal to null.
+    """
     bronze = stream_table(spark, data_dir, "sensor_readings")
     return drop_redeliveries(Workspace.scratch(spark), bronze)
 
@@ -127,7 +130,10 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_damage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert for each time a turbine was forecast as damaged three times running."""
+    """One alert for each time a turbine was forecast as damaged three times running.
+
+    A moment counts as damaged if any model version says so. Pauses do not end a streak.
+    """
     forecasts = stream_table(spark, data_dir, "status_forecasts")
     return track_damage_alerts(Workspace.scratch(spark), forecasts)
 
