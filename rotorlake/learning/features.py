@@ -65,7 +65,8 @@ def laid_out_for_fitting(
 ) -> Iterator[tuple[DataFrame, int]]:
     """Cache all `rows` in an order that depends only on their `keys`; yields them and their count.
 
-    Spark ML samples by position, so a fixed order is what makes a seeded fit repeatable.
+    Spark ML samples by position, so a fixed order is what makes a seeded fit repeatable. Rows
+    without unique `keys` are dealt out in turn, which is repeatable for the same files.
     """
     spark = rows.sparkSession
     # Spark ML cuts its own lineage with checkpoints once it has a folder for them.
@@ -73,7 +74,8 @@ def laid_out_for_fitting(
     count = rows.count()
     worth_starting = min(count // _MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
     tasks = max(1, worth_starting, math.ceil(count / _MAX_ROWS_PER_TASK))
-    with cached(rows.repartition(tasks, *keys).sortWithinPartitions(*keys)) as laid_out:
+    order = keys or rows.columns
+    with cached(rows.repartition(tasks, *keys).sortWithinPartitions(*order)) as laid_out:
         yield laid_out, count
 
 

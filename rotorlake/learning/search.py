@@ -109,7 +109,7 @@ def search_models(
     saved and logged under its own tag, ready to be registered.
     """
     started_at, assemble = datetime.now(UTC), assembler(MEASURES)
-    with laid_out_for_fitting(_with_shares(complete), [*MEASURES, "label"]) as (rows, _):
+    with laid_out_for_fitting(_with_shares(complete), keys=()) as (rows, _):
         sizes = dict(rows.groupBy("share").count().collect())
         if len(sizes) < 3:
             raise ValueError("there are too few usable rows to train, validate and test on")

@@ -104,7 +104,7 @@ def read_by_position(
 ) -> DataFrame:
     """One extract under a fixed layout. A field that cannot be read is null."""
     rows = lines.where((F.col("extract_name") == extract_name) & is_data_line())
-    return with_fields(spread(rows.select("line_text")), len(fields)).select(
+    return with_fields(spread(rows.drop("extract_name")), len(fields)).select(
         *[read(F.col("fields")[n]).alias(name) for n, (name, read) in enumerate(fields.items())]
     )
 

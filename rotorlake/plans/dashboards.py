@@ -201,7 +201,7 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of all logged forecasts that were right.
 
     Only '1.0' predicts damage; anything else predicts health. A missing or misspelt status is a
-    miss. `class_metrics` judges the proper answers only.
+    miss. `class_metrics` counts the proper answers only.
     """
     return percent_right(read_table(spark, data_dir, "status_forecasts"))
 

@@ -52,7 +52,7 @@ def forecast_monitor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     The alarm rate is over proper answers, and the accuracy over those that also have a proper
     status.
     """
-    judged = is_answered() & _is_inspected()
+    proper = is_answered() & _is_inspected()
     days = (
         read_table(spark, data_dir, "status_forecasts")
         .groupBy("version_no", utc_day("ts").alias("reading_day"))
@@ -60,7 +60,7 @@ def forecast_monitor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("forecasts"),
             F.count_if(is_answered()).alias("answered"),
             F.avg(F.when(is_answered(), one_if(forecasts_damage()))).alias("damaged_share"),
-            F.avg(F.when(judged, one_if(_is_damaged() == forecasts_damage()))).alias("accuracy"),
+            F.avg(F.when(proper, one_if(_is_damaged() == forecasts_damage()))).alias("accuracy"),
         )
     )
     stages = (
@@ -136,7 +136,7 @@ def version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model version fares against the one that scored the same readings before it.
 
     Accuracy over different readings cannot show whether a promotion helped; this can. A reading
-    counts once, and a version is right about it if all its judged forecasts for it are.
+    counts once, and a version is right about it if all its proper forecasts for it are.
     """
     verdicts = (
         read_table(spark, data_dir, "status_forecasts")

@@ -6,9 +6,9 @@ from rotorlake.functions.names import quoted
 
 MEBIBYTE = 1 << 20
 
-# Input bytes that are worth a task of their own, and that a scan can be trusted to split off.
+# This much input is worth a task of its own, and from that much on a scan has several anyway.
 _TASK_BYTES = MEBIBYTE // 4
-_SPLIT_BYTES = 32 * MEBIBYTE
+_SMALL_BYTES = 256 * MEBIBYTE
 
 
 def _plan(rows: DataFrame):
@@ -30,12 +30,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores before costly per-row work, if the scan would leave some idle.
 
-    A Parquet row group cannot be split, so a small input is often read by a single task. An input
-    with enough data for every core is returned as it is, without a shuffle.
+    A Parquet row group cannot be split, so a small input is often read by a single task. A larger
+    input is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(rows)
     tasks = min(cores, size // _TASK_BYTES)
-    if tasks < 2 or size >= cores * _SPLIT_BYTES:
+    if tasks < 2 or size >= _SMALL_BYTES:
         return rows
     return rows.repartition(tasks, *map(quoted, rows.columns))

@@ -65,7 +65,7 @@ def split_extracts(lines: DataFrame) -> dict[str, DataFrame]:
         in_extract = F.col("extract_name") == name
         layout_no = (F.array_position(F.lit(layouts[name]), F.col("header")) - 1).cast("int")
         rows = join_lookup(
-            lines.where(in_extract & is_data_line()).select("file_name", "line_text"),
+            lines.where(in_extract & is_data_line()).drop("extract_name"),
             headers.where(in_extract).select("file_name", layout_no.alias("layout_no")),
             ["file_name"],
             "inner",

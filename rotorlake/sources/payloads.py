@@ -110,8 +110,8 @@ def _keep(parsed: DataFrame, condition: Column) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The sensor lines that cannot reach silver, each with the first `reason` that applies."""
     reason = F.coalesce("problem", F.when(F.isnull("id"), "missing_id"))
-    judged = _parse_sensor(lines, []).select(*ORIGIN, reason.alias("reason"), "payload")
-    return _keep(judged, F.isnotnull("reason"))
+    checked = _parse_sensor(lines, []).select(*ORIGIN, reason.alias("reason"), "payload")
+    return _keep(checked, F.isnotnull("reason"))
 
 
 def _also_quoted(field: Field) -> Field:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rotorlake.functions.times import shifted, utc_day
 from rotorlake.operators import revisions
+from rotorlake.operators.lookup import join_lookup
 from rotorlake.operators.runs import local_pieces, merge_spans, spans_of, stitch
 from rotorlake.operators.skew import is_hot
 from rotorlake.plans.layers import READING_COLUMNS_SQL, TIMED_SILVER_SQL, timed_silver
@@ -106,9 +107,9 @@ def track_damage_alerts(workspace: Workspace, forecasts: DataFrame) -> DataFrame
         revisions.revise(moments, per_moment(rows), lambda a, b: per_moment(a.union(b)), batch)
         follow(streaks, moments, _streaks_within_days, batch)
         turbines = rows.select("id").distinct()
-        renewed = _alerts_from(streaks.read().join(turbines, "id", "left_semi"))
-        raised = alerts.read().join(turbines, "id", "left_anti").unionByName(renewed)
-        revisions.overwrite(alerts, raised, batch=batch)
+        renewed = _alerts_from(join_lookup(streaks.read(), turbines, ["id"], "left_semi"))
+        others = join_lookup(alerts.read(), turbines, ["id"], "left_anti")
+        revisions.overwrite(alerts, others.unionByName(renewed), batch=batch)
 
     for_each_batch(workspace, ALERTS_TABLE, answers, apply, [alerts])
     return alerts.read()

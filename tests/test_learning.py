@@ -1,4 +1,4 @@
-"""Training, the registry and scoring, judged on held-out rows and against NumPy."""
+"""Training, the registry and scoring, measured on held-out rows and against NumPy."""
 
 import math
 
@@ -163,8 +163,8 @@ def test_a_resumed_stream_scores_each_reading_once_and_as_a_batch_would(spark, d
 def test_the_whole_training_table_is_scored(spark, data_dir, usable, query):
     rows = query(spark, data_dir).toPandas().set_index("row_id")
     assert len(rows) == read_table(spark, data_dir, "labelled_readings").count()
-    judged = rows.loc[usable.row_id]
-    assert ((judged.status_forecast == "1.0") == (judged.status == "damaged")).mean() >= 0.8
+    known = rows.loc[usable.row_id]
+    assert ((known.status_forecast == "1.0") == (known.status == "damaged")).mean() >= 0.8
 
 
 def test_streamed_forecasts_agree_with_the_status_on_record(spark, data_dir):

@@ -46,7 +46,12 @@ def deliveries(table):
 
 @pytest.fixture(scope="module")
 def results(request, spark, odd_dir, tmp_path_factory):
-    """The selected jobs' final tables as futures. Each outgrows its single folder on the way."""
+    """The selected jobs' final tables as futures.
+
+    Each table outgrows its single folder on the way, and nothing is small enough to be broadcast.
+    """
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def run(job, folder):
         workspace, (_, *tables) = Workspace.scratch(spark), JOBS[job]
