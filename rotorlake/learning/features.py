@@ -24,6 +24,8 @@ SAMPLE_ROWS = 1000
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
+_CACHED_ROWS_PER_CORE = 4_000_000
+
 
 def usable_rows(labelled: DataFrame) -> DataFrame:
     """`row_id`, `status` and the channels of the rows with a proper status and finite channels."""
@@ -79,6 +81,11 @@ def laid_out_for_fitting(
         yield laid_out, count
 
 
+def fits_at_once(spark: SparkSession, rows_per_fit: int) -> int:
+    """How many fits may run side by side, given that each caches its own copy of the rows."""
+    return max(1, _CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // rows_per_fit)
+
+
 def deviation(name: str) -> Column:
     """Aggregate: the sample standard deviation, exactly 0 for a constant column or a single row."""
     return F.when(varies(name), F.stddev(name)).otherwise(0.0)

@@ -24,6 +24,7 @@ from rotorlake.learning.features import (
     SEED,
     assembler,
     draw,
+    fits_at_once,
     laid_out_for_fitting,
     with_damage_label,
 )
@@ -123,7 +124,8 @@ def search_models(
             return _Trial(family, settings, model, **{row.share: row for row in shares.collect()})
 
         candidates = [(family.name, *one) for family in families for one in family.candidates()]
-        trials = in_parallel(workspace.spark, run, candidates)
+        at_once = fits_at_once(workspace.spark, sizes["training"])
+        trials = in_parallel(workspace.spark, run, candidates, at_once)
 
     trials.sort(key=lambda trial: -trial.validation.weighted_f1)
     best = trials[0]

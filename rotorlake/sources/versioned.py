@@ -236,17 +236,19 @@ class VersionedTable:
         rows = self.scan(version.folders_of(days), version.schema)
         return rows if days is None else rows.where(version.day_of_row().isin(list(days)))
 
-    def read_stream(self) -> DataFrame:
-        """The rows appended so far, as a file stream. Compactions and corrections are not in it."""
-        versions = self.versions()
+    def read_stream(self, since: int = 0) -> DataFrame:
+        """The rows appended from version `since` on, as a file stream.
+
+        Compactions and corrections are not in it.
+        """
         writes = {
             folder.partition("/")[0]
-            for version in versions
+            for version in self.versions(since)
             if version.change.operation == "WRITE"
             for folder in version.new_folders
         }
         (pattern,) = self.paths([f"{_any_of(writes)}/{FOLDER_DAY}=*"])
-        return file_stream(self.spark).schema(versions[-1].schema).parquet(pattern)
+        return file_stream(self.spark).schema(self.version().schema).parquet(pattern)
 
     def write(self, base: Version, rows: DataFrame, grouped_by_day: bool = False) -> Written:
         """Write rows for a commit on top of `base`.

@@ -18,7 +18,7 @@ from rotorlake.streaming.medallion import (
     INGESTED_SILVER_SQL,
     fixed_parser,
 )
-from rotorlake.streaming.sinks import empty_batch, for_each_batch
+from rotorlake.streaming.sinks import appended_rows, empty_batch, for_each_batch
 from rotorlake.workspace import Workspace
 
 METRICS_TABLE = "declared_rule_counts"
@@ -89,10 +89,11 @@ def run_declared(
     try:
         for dataset in map(declared.get, order):
             if dataset.source in streams:
-                source = streams[dataset.source]
+                _catch_up(workspace, dataset, streams[dataset.source], metrics)
             else:
-                source = dataset_table(workspace, dataset.source).read_stream()
-            _catch_up(workspace, dataset, source, metrics)
+                source = dataset_table(workspace, dataset.source)
+                with appended_rows(workspace, source, f"declared_{dataset.name}") as appended:
+                    _catch_up(workspace, dataset, appended, metrics)
     finally:
         metrics.expose()
 

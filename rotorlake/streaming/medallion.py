@@ -21,7 +21,7 @@ from rotorlake.sources.landing import FILES_PER_BATCH
 from rotorlake.sources.payloads import PARSED_SENSOR_LINES_SQL, bronze_rows
 from rotorlake.sources.tables import file_stream, stream_table
 from rotorlake.sources.versioned import VersionedTable
-from rotorlake.streaming.sinks import Transform, append_to_table, append_to_versioned
+from rotorlake.streaming.sinks import Transform, append_to_table, append_to_versioned, appended_rows
 from rotorlake.streaming.status import STATUS_TABLE, load_status
 from rotorlake.workspace import Workspace
 
@@ -79,10 +79,13 @@ def run_medallion(
     """
     spark = workspace.spark
     before = {layer: _layer_size(workspace, table) for layer, table in LAYERS.items()}
-    branches = [
-        lambda: refine_silver(workspace, ingest_bronze(workspace, lines, parse).read_stream()),
-        lambda: load_status(workspace, status_files),
-    ]
+
+    def load_readings() -> None:
+        bronze = ingest_bronze(workspace, lines, parse)
+        with appended_rows(workspace, bronze, reader=SILVER_TABLE) as appended:
+            refine_silver(workspace, appended)
+
+    branches = [load_readings, lambda: load_status(workspace, status_files)]
     in_parallel(spark, lambda branch: branch(), branches)
     silver = file_stream(spark).table(workspace.name(SILVER_TABLE))
     label_gold(workspace, silver, workspace.versioned(STATUS_TABLE).read())

@@ -1,6 +1,7 @@
 """Run a stream until it has caught up, writing each row exactly once across restarts."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rotorlake.operators import revisions
 from rotorlake.operators.compaction import compact
 from rotorlake.session import session_settings
+from rotorlake.sources.journal import Journal
 from rotorlake.sources.tables import no_rows
 from rotorlake.sources.versioned import Batch, VersionedTable
 from rotorlake.workspace import Workspace
@@ -42,6 +44,18 @@ def empty_batch(stream: DataFrame) -> DataFrame:
     return no_rows(stream.sparkSession, stream.schema)
 
 
+@contextmanager
+def appended_rows(workspace: Workspace, table: VersionedTable, reader: str) -> Iterator[DataFrame]:
+    """A table as a stream that leaves out the versions with which `reader` has caught up before.
+
+    This spares a run the table's history. Which rows are new is still up to the checkpoint.
+    """
+    marks = Journal(workspace.spark, workspace.progress_folder(f"{reader}-caught-up"))
+    since, current = (marks.latest() or {}).get("next_version", 0), table.version().version_no
+    yield table.read_stream(since)
+    marks.append({"next_version": current + 1})
+
+
 def append_to_table(workspace: Workspace, table: str, stream: DataFrame) -> DataFrame:
     """Append a stream to a plain Parquet table with Spark's file sink; returns the table."""
     writer = _writer(workspace, table, stream).option("path", workspace.layer_folder(table))

@@ -97,6 +97,32 @@ def test_a_stream_is_compacted_without_its_followers_seeing_rows_again(workspace
     assert_same_rows(copy.select("payload"), [("0",), ("1",), ("2",)])
 
 
+def test_a_follower_that_fails_is_offered_the_same_versions_again(spark, workspace):
+    table = workspace.versioned("numbers").create(spark.range(1).schema)
+
+    def copy_to(name):
+        with sinks.appended_rows(workspace, table, "follower") as appended:
+            return sinks.append_to_table(workspace, name, appended)
+
+    table.append(spark.range(1))
+    assert_same_rows(copy_to("first"), [(0,)])
+    table.append(spark.range(1, 2))
+    with pytest.raises(RuntimeError), sinks.appended_rows(workspace, table, "follower"):
+        raise RuntimeError
+    assert_same_rows(copy_to("second"), [(1,)])
+
+
+def test_an_interrupted_run_of_all_layers_loses_and_doubles_nothing(workspace, zone):
+    for number in range(3):
+        zone.land(f"{number}.json", f'{{"ID":{number}}}')
+    zone.land_status("a.parquet", {1: "healthy"})
+    run_with_interruptions(
+        workspace, lambda dying: medallion.run_medallion(dying, zone.lines(), zone.status_files())
+    )
+    gold = workspace.read(GOLD_TABLE).select("id", "status")
+    assert_same_rows(gold, [(0, None), (1, "healthy"), (2, None)])
+
+
 def test_no_line_is_quarantined_or_recovered_twice(workspace, zone):
     zone.land("a.json", '{"ID":1}', "cut", "cut", '{"ID":"2","SPEED":"1.5"}')
     rejects.quarantine(workspace, zone.lines())
