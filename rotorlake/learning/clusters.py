@@ -4,8 +4,8 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorlake.functions.numeric import all_finite, total
-from rotorlake.learning.features import SEED, assembler, deviation, laid_out_for_fitting
+from rotorlake.functions.numeric import all_finite, total, varies
+from rotorlake.learning.features import SEED, assembler, laid_out_for_fitting
 from rotorlake.plans.layers import read_silver
 from rotorlake.schemas import CHANNELS
 from rotorlake.session import cut_lineage
@@ -15,14 +15,15 @@ CLUSTERS = 4
 _STARTS = 5
 _MAX_ITERATIONS = 200
 
-# Centres have settled once none moves by this share of the widest channel's deviation.
+# Centres have settled once none moves by this share of the widest channel's interquartile range.
 _SETTLED = 1e-4
 
 
 def _with_cluster_no(signatures: DataFrame, clusters: int) -> DataFrame:
     """Add `cluster_no`. A start that leaves a cluster empty is followed by another."""
-    (widest,) = signatures.agg(F.greatest(*map(deviation, CHANNELS))).first()
-    if not widest:
+    ranges = [F.percentile_approx(c, 0.75) - F.percentile_approx(c, 0.25) for c in CHANNELS]
+    widest, differ = signatures.agg(F.greatest(*ranges), F.greatest(*map(varies, CHANNELS))).first()
+    if not differ:
         return signatures.withColumn("cluster_no", F.lit(0))
 
     def filled(model: KMeansModel) -> int:

@@ -106,7 +106,7 @@ def test_quantiles_miss_their_rank_by_at_most_a_thousandth(spark, data_dir):
             assert (values < row.estimate).sum() <= (row.pct + 0.1) / 100 * len(values) + 1
 
 
-def test_every_turbine_is_in_the_cluster_with_the_nearest_mean(spark, data_dir):
+def assert_clustered_by_nearest_mean(spark, data_dir):
     members = vibration_clusters(spark, data_dir).toPandas().set_index("id").sort_index()
     turbines = finite_rows(SILVER_SQL, CHANNELS, data_dir).groupby("id")
     signatures = turbines[list(CHANNELS)].mean()
@@ -118,6 +118,17 @@ def test_every_turbine_is_in_the_cluster_with_the_nearest_mean(spark, data_dir):
     assert list(members.distance) == pytest.approx(distances.min(axis=1))
 
 
+def test_every_turbine_is_in_the_cluster_with_the_nearest_mean(spark, data_dir):
+    assert_clustered_by_nearest_mean(spark, data_dir)
+
+
+def test_one_wild_turbine_does_not_keep_the_other_clusters_from_settling(spark, tmp_path):
+    signatures = np.random.default_rng(0).normal(size=(300, len(CHANNELS)))
+    signatures[0] = 1e9
+    rows = [dict(zip(CHANNELS, values, strict=True), id=n) for n, values in enumerate(signatures)]
+    assert_clustered_by_nearest_mean(spark, deliver(tmp_path, "sensor_readings", rows))
+
+
 def test_turbines_that_all_vibrate_alike_form_one_cluster(spark, tmp_path):
     rows = [{"id": turbine, **dict.fromkeys(CHANNELS, 0.5)} for turbine in (1, 2)]
     members = vibration_clusters(spark, deliver(tmp_path, "sensor_readings", rows))
