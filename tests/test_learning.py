@@ -188,6 +188,13 @@ def test_the_channels_that_show_damage_matter_most(spark, odd_dir):
     assert rows.importance.sum() == pytest.approx(1)
 
 
+def test_nothing_is_learnt_from_a_single_status(spark, tmp_path):
+    healthy = [row | {"status": "healthy"} for row in labelled_rows(200)]
+    folder = deliver(tmp_path, "labelled_readings", healthy)
+    assert diagnostics.feature_importance(spark, folder).where("importance > 0").isEmpty()
+    assert diagnostics.health_logistic_baseline(spark, folder).isEmpty()
+
+
 def test_each_tree_lowers_the_training_loss(spark, data_dir):
     rows = diagnostics.boosting_rounds(spark, data_dir).orderBy("round_no").toPandas()
     assert list(rows.round_no) == [1, 2, 3, 4, 5] and (rows.train_loss.diff()[1:] < 0).all()
