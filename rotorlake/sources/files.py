@@ -52,6 +52,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+class NewFolder:
+    """A folder under a fresh name inside `parent`. Being this run's own, it may be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark = spark
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+
+    def remove(self, subfolder: str = "") -> None:
+        """Remove the folder, or one of its subfolders, with all that was written there."""
+        system, located = _locate(self._spark, f"{self.path}/{subfolder}")
+        system.delete(located, True)
+
+
 def list_files(spark: SparkSession, *folders: str) -> DataFrame:
     """`path`, `size_bytes` and `modified_at` of the data files in folders. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
