@@ -35,6 +35,6 @@ def utf8(text: Column | str = "text") -> Column:
     return or_empty(text).cast("binary")
 
 
-def row_key() -> Column:
-    """A join key for a document row that is never null and parts different texts under one id."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+def row_key(*more: str) -> Column:
+    """A join key that is never null and tells apart the texts, and `more` columns, of one id."""
+    return F.struct(F.col("doc_id"), F.xxhash64(or_empty(), *more).alias("content"))

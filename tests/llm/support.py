@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rotorlake.llm.corpus import CORPUS_TABLES
 from rotorlake.sources.tables import local_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 # Names that the operators use for their own columns, and some that need quoting.
 CLASHING_COLUMNS = """
@@ -60,3 +61,8 @@ def assert_matches_corpus_sql(actual: DataFrame, sql: str, data_dir: str) -> Non
     result = actual.select(*expected.column_names).toArrow()
     assert result.schema.types == expected.schema.types
     assert_same_rows(result, expected)
+
+
+def assert_native(rows: DataFrame) -> None:
+    """The plan runs no Python on the executors."""
+    assert not re.search("Python|Pandas|Arrow", plan_of(rows))
