@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from rotorlake.functions.names import distinct_names, quoted
 from rotorlake.llm import arrays
 from rotorlake.llm.components import connected_components
-from rotorlake.llm.corpus import read_corpus, utf8
+from rotorlake.llm.corpus import or_empty, read_corpus, utf8
 from rotorlake.llm.partenum import PartEnum, shingle_set
 from rotorlake.llm.storage import Store, store, temporary_store
 
@@ -240,9 +241,21 @@ class JaccardJoin:
             return store(links.union(copies.select("original", "doc_id", F.lit(1.0))).distinct())
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
-        """The rows of `documents`, whole, without those that links connect to a smaller id."""
-        later = self.components(documents).where(F.col("component_id") < F.col("doc_id"))
-        return documents.join(later, documents["doc_id"] == later["doc_id"], "left_anti")
+        """One row of each component, whole: that with the smallest id, then the smallest text.
+
+        Rows without `doc_id` all stay.
+        """
+        leading = self.components(documents).where(F.col("component_id") == F.col("doc_id"))
+        key, copies, row = distinct_names(["key", "copies", "row"], documents.columns)
+        leaders = leading.groupBy(F.col("doc_id").alias(key)).agg(F.count("*").alias(copies))
+        leaders, doc_id = store(leaders), F.col("doc_id")
+        single, repeated = leaders.where(F.col(copies) == 1), leaders.where(F.col(copies) > 1)
+        kept = documents.join(single, doc_id == F.col(key), "left_semi")
+        if not repeated.isEmpty():
+            first = F.min_by(F.struct(*map(quoted, documents.columns)), or_empty()).alias(row)
+            shared = documents.join(repeated, doc_id == F.col(key), "left_semi")
+            kept = kept.union(shared.groupBy(doc_id).agg(first).select(f"{row}.*"))
+        return kept.union(documents.where(doc_id.isNull()))
 
 
 def _labelled(rows: DataFrame, stars: DataFrame, name: str) -> DataFrame:
