@@ -82,8 +82,8 @@ class Search:
         return self._queries[live] @ vectors.T
 
     def _admit(self, live: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        k = self._k
-        row, column = np.nonzero((scores >= self.floors[live, None]) & (ids != self._ids[live, None]))
+        k, is_other = self._k, ids != self._ids[live, None]
+        row, column = np.nonzero(is_other & (scores >= self.floors[live, None]))
         changed = np.unique(live[row])
         query = np.concatenate([np.repeat(changed, k), live[row]])
         scores = np.concatenate([self.best_scores[changed].ravel(), scores[row, column]])

@@ -1,7 +1,6 @@
 """Column expressions whose cost stays linear in the length of a text."""
 
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,11 +11,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def ascii_lower(text: Column) -> Column:
-    """The text with A-Z in lower case and every other character as it is."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def merged_ranges(starts: Column, ends: Column) -> Column:
     """The maximal ranges that some half-open ranges cover, in order, as (`first`, `last`).
 

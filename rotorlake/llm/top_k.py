@@ -95,7 +95,7 @@ def top_inner_products(
         candidates = candidates.withColumn("shard", F.pmod(F.xxhash64("vec_id"), n_shards))
         best, first, end = local_rows(spark, [], f"{_HITS}, rank int"), 0, 1
         while first < n_shards:
-            floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+            floors = best.where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
             asked = queries.join(floors, "query_id", "left").withColumn("shard", _each(first, end))
             held = candidates.where(F.col("shard").between(first, end - 1))
             cells = asked.groupBy("shard", "block").cogroup(

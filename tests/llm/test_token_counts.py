@@ -16,7 +16,8 @@ from rotorlake.llm.token_counts import (
 from tests.llm.support import documents, prose, supplied_rows
 from tests.support import assert_same_rows, plan_of, supplied
 
-AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0\u180e \u200b\u3000'.1é日", "'s", "the", "<|endoftext|>", "<|"]
+AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0\u180e \u200b\u3000'.1é日"]
+AWKWARD += ["'s", "the", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module")
