@@ -20,17 +20,26 @@ SEED = 5
 TEST_SHARE = 0.1
 SAMPLE_ROWS = 1000
 
+# The most labelled rows that a tree model is fitted on. A deep tree grows with its rows, so this
+# also bounds the model. Evaluation and scoring always cover all rows.
+MAX_FIT_ROWS = 100_000
+
 # Fitting runs hundreds of short jobs over the same rows, so a task should be worth starting.
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
+_MOST_SMALL_TASKS = 64
 
 _CACHED_ROWS_PER_CORE = 4_000_000
 
 
+def is_usable() -> Column:
+    """Whether a row has a proper status and finite channels."""
+    return F.col("status").isin(HEALTHY, DAMAGED) & all_finite(CHANNELS)
+
+
 def usable_rows(labelled: DataFrame) -> DataFrame:
-    """`row_id`, `status` and the channels of the rows with a proper status and finite channels."""
-    usable = F.col("status").isin(HEALTHY, DAMAGED) & all_finite(CHANNELS)
-    return labelled.where(usable).select("row_id", "status", *CHANNELS)
+    """`row_id`, `status` and the channels of the usable rows."""
+    return labelled.where(is_usable()).select("row_id", "status", *CHANNELS)
 
 
 def read_usable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,21 +72,24 @@ def with_damage_label(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def laid_out_for_fitting(
-    rows: DataFrame, keys: Sequence[str] = ("row_id",)
+    rows: DataFrame, keys: Sequence[str] = ("row_id",), max_rows: int | None = None
 ) -> Iterator[tuple[DataFrame, int]]:
-    """Cache all `rows` in an order that depends only on their `keys`; yields them and their count.
+    """Cache at most `max_rows` of the rows, drawn by hash; yields them and the count of all.
 
-    Spark ML samples by position, so a fixed order is what makes a seeded fit repeatable. Rows
-    without unique `keys` are dealt out in turn, which is repeatable for the same files.
+    Spark ML samples by position. So that a seeded fit is the same on any cluster, the tasks and
+    the order within them depend on the rows' `keys` alone, or on all columns if there are none.
     """
-    spark = rows.sparkSession
     # Spark ML cuts its own lineage with checkpoints once it has a folder for them.
-    shared_folder(spark)
-    count = rows.count()
-    worth_starting = min(count // _MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
-    tasks = max(1, worth_starting, math.ceil(count / _MAX_ROWS_PER_TASK))
-    order = keys or rows.columns
-    with cached(rows.repartition(tasks, *keys).sortWithinPartitions(*order)) as laid_out:
+    shared_folder(rows.sparkSession)
+    order, count = keys or rows.columns, rows.count()
+    size = count if max_rows is None else min(count, max_rows)
+    if size < count:
+        # The filter only spares the sort the rows that have no chance.
+        lot = draw("fit", order)
+        rows = rows.where(lot < 2 * size / count).orderBy(lot, *order).limit(size)
+    worth_starting = min(size // _MIN_ROWS_PER_TASK, _MOST_SMALL_TASKS)
+    tasks = max(1, worth_starting, math.ceil(size / _MAX_ROWS_PER_TASK))
+    with cached(rows.repartition(tasks, *order).sortWithinPartitions(*order)) as laid_out:
         yield laid_out, count
 
 

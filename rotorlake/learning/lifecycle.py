@@ -14,7 +14,7 @@ from rotorlake.learning.classifier import (
     evaluate,
     fit_health_model,
 )
-from rotorlake.learning.features import is_held_out, read_usable, usable_rows
+from rotorlake.learning.features import MAX_FIT_ROWS, is_held_out, read_usable, usable_rows
 from rotorlake.learning.registry import ModelStore
 from rotorlake.learning.sql_scoring import SQL_FUNCTION, register_sql_function
 from rotorlake.plans.dashboards import percent_right
@@ -24,6 +24,9 @@ from rotorlake.workspace import Workspace
 
 PREDICTIONS_TABLE = "turbine_ml_predictions"
 
+TRAINING_REPORT = (
+    "row_id bigint, status string, is_test boolean, label double, prediction double, max_depth int"
+)
 LIFECYCLE_REPORT = (
     "usable_rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, precision_1 double, "
     "accuracy double, f1 double, promoted boolean, dashboard_accuracy double"
@@ -39,8 +42,23 @@ class TrainingRun:
     held_out: Row
 
 
-def train(store: ModelStore, usable: DataFrame, depths: Sequence[int] = DEPTHS) -> TrainingRun:
-    """Fit on nine tenths of the usable rows, measure on the rest, save the model and log the run.
+def logged_figures(model: HealthModel, scores: Row) -> dict[str, float]:
+    """What the run log keeps of a model and its `confusion_scores`."""
+    return {
+        "max_depth": model.trees.getMaxDepth(),
+        "precision_1": scores.precision_1,
+        "accuracy": scores.accuracy,
+        "f1": scores.f2_0,
+    }
+
+
+def train(
+    store: ModelStore,
+    usable: DataFrame,
+    depths: Sequence[int] = DEPTHS,
+    max_rows: int | None = MAX_FIT_ROWS,
+) -> TrainingRun:
+    """Hold out a tenth, fit on at most `max_rows` of the rest, measure, save and log the run.
 
     The log's `f1`, which the promotion gate reads, is the F2 measure of label 0.
     """
@@ -51,17 +69,12 @@ def train(store: ModelStore, usable: DataFrame, depths: Sequence[int] = DEPTHS)
     except Exception:
         store.log_failure(started_at)
         raise
-    figures = {
-        "max_depth": model.trees.getMaxDepth(),
-        "precision_1": scores.precision_1,
-        "accuracy": scores.accuracy,
-        "f1": scores.f2_0,
-    }
-    return TrainingRun(store.log_run(model.pipeline, started_at, figures), model, scores)
+    run_id = store.log_run(model.pipeline, started_at, logged_figures(model, scores))
+    return TrainingRun(run_id, model, scores)
 
 
 def deploy(store: ModelStore, usable: DataFrame, depth: int = DEFAULT_DEPTH) -> int:
-    """Fit at a depth known to work, on all usable rows, and promote the model without the gate."""
+    """Fit at a depth known to work, and promote the model without the gate."""
     started_at = datetime.now(UTC)
     model = fit_health_model(usable, [depth])
     return store.promote(store.log_run(model.pipeline, started_at, {"max_depth": depth}))
@@ -80,12 +93,16 @@ def publish_predictions(workspace: Workspace, readings: DataFrame) -> DataFrame:
 
 
 def run_lifecycle(
-    workspace: Workspace, labelled: DataFrame, depths: Sequence[int] = DEPTHS
+    workspace: Workspace,
+    labelled: DataFrame,
+    depths: Sequence[int] = DEPTHS,
+    max_rows: int | None = MAX_FIT_ROWS,
 ) -> DataFrame:
-    """Train and log; if a logged run passes the gate, promote the best, score and measure."""
+    """Train and log; if this very run passes the gate, promote it, score and measure."""
     store, usable = ModelStore(workspace), usable_rows(labelled)
-    scores = train(store, usable, depths).held_out
-    promoted = store.promote_best() is not None
+    run = train(store, usable, depths, max_rows)
+    scores, logged = run.held_out, store.runs.read().where(F.col("run_id") == run.run_id)
+    promoted = store.promote_best(logged) is not None
     dashboard_accuracy = None
     if promoted:
         (dashboard_accuracy,) = percent_right(publish_predictions(workspace, labelled)).first()
@@ -102,6 +119,8 @@ def train_health_model(spark: SparkSession, data_dir: str) -> DataFrame:
     fitting, and label 1 is the rarer status.
     """
     usable = read_usable(spark, data_dir)
+    if usable.isEmpty():
+        return local_rows(spark, [], TRAINING_REPORT)
     model = train(ModelStore(Workspace.scratch(spark)), usable).model
     return model.pipeline.transform(model.with_label(usable)).select(
         "row_id",
@@ -139,4 +158,7 @@ def model_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     The single row has the held-out scores and, if the model was promoted, the accuracy that the
     dashboard shows for the published predictions.
     """
-    return run_lifecycle(Workspace.scratch(spark), read_table(spark, data_dir, "labelled_readings"))
+    labelled = read_table(spark, data_dir, "labelled_readings")
+    if usable_rows(labelled).isEmpty():
+        return local_rows(spark, [(0, 0, 0, 0, 0, 0.0, 0.0, 0.0, False, None)], LIFECYCLE_REPORT)
+    return run_lifecycle(Workspace.scratch(spark), labelled)

@@ -97,7 +97,13 @@ class ModelStore:
         self.runs.append(self._row("model_runs", ended_at=datetime.now(UTC), **values))
 
     def promote(self, run_id: str, name: str = HEALTH_MODEL) -> int:
-        """Register a run as the production version and archive the one before, in one commit."""
+        """Register a run as the production version and archive the one before, in one commit.
+
+        A run that was logged under another tag cannot serve as the health model, and is refused.
+        """
+        foreign = (F.col("run_id") == run_id) & (F.col("model_tag") != HEALTH_TAG)
+        if name == HEALTH_MODEL and not self.runs.read().where(foreign).isEmpty():
+            raise ValueError(f"run {run_id} is no health model; give it a name of its own")
         registry = self.versions.read()
         version_no = 1 + (registry.where(_is_model(name)).agg(F.max("version_no")).first()[0] or 0)
         added = self._row(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from rotorlake.functions.confusion import confusion_scores
 from rotorlake.functions.numeric import all_finite
 from rotorlake.learning.features import (
+    MAX_FIT_ROWS,
     SEED,
     assembler,
     draw,
@@ -101,30 +102,34 @@ def _with_shares(complete: DataFrame) -> DataFrame:
 
 
 def search_models(
-    workspace: Workspace, complete: DataFrame, families: Sequence[Family] = FAMILIES
+    workspace: Workspace,
+    complete: DataFrame,
+    families: Sequence[Family] = FAMILIES,
+    max_rows: int | None = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Try every candidate on the channels and speed, and publish the trials ranked.
 
-    All candidates train on the same share of the rows and are ranked by weighted F1 on a second.
-    A third share, which has no say in the ranking, gives an honest figure for each. The winner is
-    saved and logged under its own tag, ready to be registered.
+    All candidates train on the same share of the rows, at most `max_rows`, and are ranked by
+    weighted F1 on a second. A third share, which has no say in the ranking, gives an honest figure
+    for each. The winner is saved and logged under its own tag. Its inputs differ from the health
+    model's, so it can be registered only under a name of its own.
     """
     started_at, assemble = datetime.now(UTC), assembler(MEASURES)
-    with laid_out_for_fitting(_with_shares(complete), keys=()) as (rows, _):
-        sizes = dict(rows.groupBy("share").count().collect())
-        if len(sizes) < 3:
-            raise ValueError("there are too few usable rows to train, validate and test on")
-        prepared, trains = assemble.transform(rows), F.col("share") == "training"
+    rows, trains = _with_shares(complete), F.col("share") == "training"
+    if rows.select("share").distinct().count() < 3:
+        raise ValueError("there are too few usable rows to train, validate and test on")
+    with laid_out_for_fitting(rows.where(trains), (), max_rows) as (training, _):
+        training_rows, unseen = training.count(), assemble.transform(rows.where(~trains))
 
         def run(candidate: tuple[str, str, Classifier]) -> _Trial:
             family, settings, estimator = candidate
-            model = estimator.fit(prepared.where(trains))
+            model = estimator.fit(assemble.transform(training))
             scores = confusion_scores(F.col("label") == 1, F.col("prediction") == 1)
-            shares = model.transform(prepared.where(~trains)).groupBy("share").agg(*scores)
+            shares = model.transform(unseen).groupBy("share").agg(*scores)
             return _Trial(family, settings, model, **{row.share: row for row in shares.collect()})
 
         candidates = [(family.name, *one) for family in families for one in family.candidates()]
-        at_once = fits_at_once(workspace.spark, sizes["training"])
+        at_once = fits_at_once(workspace.spark, training_rows)
         trials = in_parallel(workspace.spark, run, candidates, at_once)
 
     trials.sort(key=lambda trial: -trial.validation.weighted_f1)
@@ -141,7 +146,7 @@ def search_models(
             place,
             trial.family,
             trial.settings,
-            sizes["training"],
+            training_rows,
             trial.validation.weighted_f1,
             trial.validation.accuracy,
             trial.test.weighted_f1,

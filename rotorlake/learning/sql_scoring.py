@@ -4,25 +4,30 @@ A Spark ML model cannot be called from SQL, so the function spells its trees out
 conditions. Jobs that hold a DataFrame use `HealthModel.score`.
 """
 
-import re
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
 
 from rotorlake.learning.classifier import HealthModel
 from rotorlake.schemas import CHANNELS, DAMAGED, FORECAST_DAMAGED, FORECAST_HEALTHY
+from rotorlake.session import scratch_folder
 
 SQL_FUNCTION = "get_turbine_status"
 
-# A split or a leaf in a tree's description, which lists each node before its two children.
-_NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<limit>\S+)\)|Predict: (?P<vote>\S+)")
 
+def _tree_expressions(spark: SparkSession, model: HealthModel) -> list[str]:
+    """Each tree's vote on the features `x`, from the table of nodes that Spark ML saves."""
+    folder = scratch_folder(spark)
+    model.trees.write().session(spark).save(folder)
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect()
+    nodes = {(tree, node.id): node for tree, node in saved}
+
+    def subtree(tree: int, number: int) -> str:
+        node = nodes[tree, number]
+        if node.leftChild < 0:
+            return f"{node.prediction!r}D"
+        goes_left = f"x[{node.split.featureIndex}] <= {node.split.leftCategoriesOrThreshold[0]!r}D"
+        return f"IF({goes_left}, {subtree(tree, node.leftChild)}, {subtree(tree, node.rightChild)})"
 
-def _subtree(nodes: Iterator[re.Match]) -> str:
-    node = next(nodes)
-    if node["vote"]:
-        return f"{node['vote']}D"
-    return f"IF(x[{node['feature']}] <= {node['limit']}D, {_subtree(nodes)}, {_subtree(nodes)})"
+    return [subtree(tree, 0) for tree in range(model.trees.getNumTrees)]
 
 
 def register_sql_function(
@@ -36,10 +41,8 @@ def register_sql_function(
     channels = [f"reading.{channel}" for channel in CHANNELS]
     finite = " AND ".join(f"abs({channel}) < double('inf')" for channel in channels)
     features = ", ".join(f"{c} * {by!r}D" for c, by in zip(channels, model.scale, strict=True))
-    margin = " + ".join(
-        f"{weight!r}D * {_subtree(_NODE.finditer(tree.toDebugString))}"
-        for tree, weight in zip(model.trees.trees, model.trees.treeWeights, strict=True)
-    )
+    votes = zip(model.trees.treeWeights, _tree_expressions(spark, model), strict=True)
+    margin = " + ".join(f"{weight!r}D * {vote}" for weight, vote in votes)
     # Inside a lambda the trees are walked, not compiled, which deep ones would be too large for.
     is_label_1 = f"exists(array(array({features})), x -> {margin} > 0)"
     zero, one = (FORECAST_DAMAGED if s == DAMAGED else FORECAST_HEALTHY for s in model.statuses)
