@@ -6,7 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rotorlake.learning import classifier, diagnostics, features, lifecycle, power_model, search
+from rotorlake.learning import (
+    classifier,
+    diagnostics,
+    features,
+    lifecycle,
+    power_model,
+    retraining,
+    search,
+)
 from rotorlake.learning.registry import ModelStore
 from rotorlake.learning.sql_scoring import register_sql_function
 from rotorlake.plans.layers import SILVER_SQL
@@ -83,14 +91,25 @@ def test_held_out_rows_have_no_say_in_the_model_but_give_its_metrics(workspace,
     )
 
 
-def test_trees_do_not_grow_with_the_rows(spark):
-    noise = spark.range(20_000, numPartitions=2).select(
-        F.round(F.rand(1)).alias("label"), F.rand(2).alias("a"), F.rand(4).alias("b"), "id"
-    )
-    model = classifier.boosted_trees(30, trees=1).fit(
-        features.assembler(["a", "b", "id"]).transform(noise)
-    )
-    assert model.totalNumNodes < 2 / classifier.SMALLEST_LEAF
+@pytest.mark.parametrize("max_rows", [features.MAX_FIT_ROWS, None])
+def test_the_model_is_the_same_on_any_number_of_cores(spark, monkeypatch, max_rows):
+    def forecasts(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = spark.range(130_000, numPartitions=cores).toDF("row_id")
+        rows = rows.withColumns({name: features.draw(name) for name in CHANNELS})
+        damaged = F.col("an3") + F.col("an4") + features.draw("noise") > 1.7
+        rows = rows.withColumn("status", F.when(damaged, "damaged").otherwise("healthy"))
+        scored = classifier.fit_health_model(rows, [3], max_rows).score(rows)
+        return scored.agg(F.count_if("scored"), F.sum(F.hash("row_id", "forecast_label"))).first()
+
+    few, many = forecasts(2), forecasts(16)
+    assert few == many and few[0] == 130_000
+
+
+def test_the_rows_of_a_fit_are_bounded_even_if_a_third_are_copies(spark):
+    rows = spark.range(9_000).select(F.greatest("id", F.lit(3_000)).alias("value"))
+    with features.laid_out_for_fitting(rows, keys=(), max_rows=500) as (drawn, count):
+        assert (drawn.count(), count) == (500, 9_000)
 
 
 def test_deep_trees_as_sql_predict_what_the_pipeline_does(spark, data_dir):
@@ -118,6 +137,58 @@ def test_a_model_below_the_gate_is_logged_but_not_promoted(workspace, mostly_dam
         ModelStore(workspace).load()
 
 
+def test_a_bad_run_after_a_good_one_changes_nothing(workspace, mostly_damaged):
+    assert lifecycle.run_lifecycle(workspace, mostly_damaged, depths=[3]).first().promoted
+    coin = F.when(features.draw("coin") < 0.5, "healthy").otherwise("damaged")
+    report = lifecycle.run_lifecycle(workspace, mostly_damaged.withColumn("status", coin), [5])
+    assert not report.first().promoted and workspace.read("model_versions").count() == 1
+
+
+def test_a_search_winner_is_refused_as_the_health_model(workspace, mostly_damaged):
+    search.search_models(workspace, mostly_damaged, search.FAMILIES[-1:])
+    store = ModelStore(workspace)
+    (run_id,) = store.runs.read().select("run_id").first()
+    with pytest.raises(ValueError, match="no health model"):
+        store.promote(run_id)
+    assert store.promote(run_id, "searched") == 1 and store.load("searched").stages
+
+
+def test_a_challenger_replaces_only_a_worse_champion(workspace, mostly_damaged):
+    store, usable = ModelStore(workspace), features.usable_rows(mostly_damaged)
+    lifecycle.deploy(store, usable.withColumns({"an3": -F.col("an3"), "an5": -F.col("an5")}), 3)
+    contests = [retraining.challenge(store, mostly_damaged, at(), depth=3) for _ in range(2)]
+    assert [contest.promoted for contest in contests] == [True, False]
+    assert contests[0].challenger == contests[1].champion
+    registry = store.versions.read().select("version_no", "stage")
+    assert_same_rows(registry, [(1, "Archived"), (2, "Production")])
+    assert store.runs.read().count() == 3
+
+
+def test_champion_and_challenger_are_tested_on_all_later_gold(spark, data_dir):
+    labelled = f"""
+        SELECT silver.*, status FROM ({SILVER_SQL}) silver ASOF JOIN (
+            SELECT id, landed_at, min(status) AS status FROM turbine_status
+            WHERE status IS NOT NULL GROUP BY ALL
+        ) known ON silver.id = known.id AND ts >= known.landed_at
+        WHERE status IN ('healthy', 'damaged')
+    """
+    gold = finite_rows(labelled, CHANNELS, data_dir)
+    later = gold[gold.ts >= retraining.TESTED_FROM]
+    rows = retraining.retrain_from_gold(spark, data_dir).toPandas().set_index("model_role")
+    assert rows.training_rows["challenger"] == len(gold) - len(later)
+    assert set(rows.test_rows) == {len(later)} and rows.in_production.sum() == 1
+    assert set(rows.damaged_rows) == {(later.status == "damaged").sum()}
+    assert ((rows.tp + rows.tn) / rows.test_rows).min() >= 0.8
+
+
+def test_the_training_queries_answer_without_usable_rows(spark, tmp_path):
+    for table in ("labelled_readings", "sensor_readings", "turbine_status"):
+        folder = deliver(tmp_path, table, [])
+    assert lifecycle.train_health_model(spark, folder).isEmpty()
+    assert retraining.retrain_from_gold(spark, folder).isEmpty()
+    assert not lifecycle.model_lifecycle(spark, folder).first().promoted
+
+
 def test_a_run_without_usable_rows_fails_and_is_logged(workspace, mostly_damaged):
     with pytest.raises(ValueError, match="no usable rows"):
         lifecycle.run_lifecycle(workspace, mostly_damaged.where("status IS NULL"))
