@@ -4,6 +4,8 @@ A struct schema would ignore unknown keys and keep one of two equal keys, so key
 handed over as *tokens*, which the `as_*` functions read. A JSON null is a null token.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,6 +90,24 @@ def is_repeated(key: Column | str) -> Column:
     return F.array_size(KEYS) - F.array_size(F.array_remove(KEYS, key)) > 1
 
 
+def by_key(keys: Column, value: Callable[[Column], Column]) -> Column:
+    """A map over some of a line's keys, in which many columns can look up their `value`."""
+    distinct = F.array_distinct(keys)
+    return F.map_from_arrays(distinct, F.transform(distinct, value))
+
+
+def keys_beyond(known: list[str]) -> Column:
+    """Those of a line's keys that are not `known`."""
+    return F.filter(KEYS, lambda key: ~key.isin(known))
+
+
+def unless_keys_beyond(known: list[str], value: Column) -> Column:
+    """The value, or an error for a line with a key that is not `known`."""
+    unknown = keys_beyond(known)
+    error = F.raise_error(F.concat(F.lit("no column yet for "), F.array_join(unknown, ", ")))
+    return F.when(F.array_size(unknown) > 0, error).otherwise(value)
+
+
 def as_integer(token: Column) -> Column:
     """A JSON integer within 64 bits."""
     return F.when(~token.startswith(_MARK), token.try_cast("bigint"))

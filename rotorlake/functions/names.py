@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import Column
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 _SOURCE_NAME = "source_name"
 
@@ -35,6 +35,11 @@ def stored_as(value: Column, name: str, source_name: str) -> Column:
     return value.alias(name, metadata={_SOURCE_NAME: source_name})
 
 
+def stored_field(kind: DataType, name: str, source_name: str) -> StructField:
+    """The field of a column that `stored_as` makes."""
+    return StructField(name, kind, metadata={_SOURCE_NAME: source_name})
+
+
 def stored_names(schema: StructType) -> dict[str, str]:
     """For the columns made by `stored_as`, the stored name of each source name."""
     return {f.metadata[_SOURCE_NAME]: f.name for f in schema if _SOURCE_NAME in f.metadata}

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 _INTEGER = r"^[+-]?\d+\z"
 _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?\z"
 
-# The parts of an ISO 8601 time in its extended form.
 _DATE = r"\d{4}-\d\d-\d\d"
-_CLOCK = r"[T ]\d\d:\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
 _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
-_COMPLETE_TIME = rf"^{_DATE}{_CLOCK}{_SECONDS}(?:{_OFFSET})\z"
-ISO_TIME = rf"^({_DATE})(?:({_CLOCK})({_SECONDS})?({_OFFSET})?)?\z"
+
+# An ISO 8601 time as Spark reads it, and in its basic or extended form, cut short anywhere.
+_COMPLETE_TIME = rf"^{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:{_OFFSET})\z"
+_ANY_TIME = (
+    r"^(\d{4})(-?)(\d\d)\2(\d\d)"
+    rf"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?({_OFFSET})?)?\z"
+)
 
 NON_FINITE_WORDS = ("NaN", "Infinity", "-Infinity")
 
@@ -56,10 +58,8 @@ def to_date(text: Column) -> Column:
 
 def to_instant(text: Column) -> Column:
     """An ISO 8601 date, optionally with a time after T or a space; UTC unless it has an offset."""
-
-    def part(group: int, default: str) -> Column:
-        return F.regexp_replace(F.regexp_extract(text, ISO_TIME, group), "^$", default)
-
-    completed = F.concat(F.substring(text, 1, 10), part(2, "T00:00"), part(3, ":00"), part(4, "Z"))
-    explicit = F.when(text.rlike(_COMPLETE_TIME), text).when(text.rlike(ISO_TIME), completed)
+    laid_out = F.regexp_replace(text, _ANY_TIME, "$1-$3-$4T$5:$6:$7.$8$9")
+    completed = F.regexp_replace(laid_out, r"(?<=[T:.])(?!\d)", "00")
+    zoned = F.regexp_replace(completed, r"\.\d+\z", "$0Z")
+    explicit = F.when(text.rlike(_COMPLETE_TIME), text).when(text.rlike(_ANY_TIME), zoned)
     return explicit.try_cast("timestamp")

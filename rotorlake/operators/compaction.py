@@ -2,8 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import functions as F
 
@@ -19,56 +18,48 @@ _SMALL_SHARE = 1 / 8
 _LEAST_SHARE = 1 / 4
 
 
-@dataclass(frozen=True)
-class _Usage:
-    folder: str
-    files: int
-    size_bytes: int
+def _file_sizes(table: VersionedTable, folders: Sequence[str]) -> dict[str, int]:
+    if not folders:
+        return {}
+    name = F.regexp_extract("path", r"([^/]+/[^/]+/[^/]+)$", 1)
+    return dict(list_files(table.spark, *table.paths(folders)).select(name, "size_bytes").collect())
 
 
-def _usage(table: VersionedTable, folders: Sequence[str]) -> list[_Usage]:
-    if not folders:
-        return []
-    folder = F.regexp_extract("path", r"([^/]+/[^/]+)/[^/]+$", 1)
-    listing = list_files(table.spark, *table.paths(folders))
-    sizes = listing.groupBy(folder).agg(F.count("*"), F.sum("size_bytes"))
-    return [_Usage(*row) for row in sizes.collect()]
+def _folder_of(file: str) -> str:
+    return file.rpartition("/")[0]
 
 
-def _report(before: Sequence[_Usage], after: Sequence[_Usage]) -> dict[str, int]:
+def _report(before: Mapping[str, int], after: Mapping[str, int]) -> dict[str, int]:
     return {
-        "files_before": sum(usage.files for usage in before),
-        "files_after": sum(usage.files for usage in after),
-        "bytes_before": sum(usage.size_bytes for usage in before),
-        "bytes_after": sum(usage.size_bytes for usage in after),
+        "files_before": len(before),
+        "files_after": len(after),
+        "bytes_before": sum(before.values()),
+        "bytes_after": sum(after.values()),
     }
 
 
-def _groups(folders: Sequence[_Usage], small_bytes: float) -> dict[str, list[_Usage]]:
-    """The folders to rewrite together, by the day under which the result is filed."""
-    small = [usage for usage in folders if usage.size_bytes < usage.files * small_bytes]
+def _groups(sizes: Mapping[str, int], small_bytes: float) -> dict[str, list[str]]:
+    """The files to rewrite together, by the day under which the result is filed."""
+    small = [file for file, size in sizes.items() if size < small_bytes]
     day_bytes = Counter()
-    for usage in small:
-        day_bytes[day_of_folder(usage.folder)] += usage.size_bytes
+    for file in small:
+        day_bytes[day_of_folder(file)] += sizes[file]
     groups = defaultdict(list)
-    for usage in small:
-        day = day_of_folder(usage.folder)
-        groups[day if day_bytes[day] >= small_bytes else ANY_DAY].append(usage)
-    return {day: group for day, group in groups.items() if sum(u.files for u in group) > 1}
+    for file in small:
+        day = day_of_folder(file)
+        groups[day if day_bytes[day] >= small_bytes else ANY_DAY].append(file)
+    return {day: group for day, group in groups.items() if len(group) > 1}
 
 
-def compact(
-    table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES, since: int = 0
-) -> dict[str, int]:
-    """Rewrite folders whose files average under an eighth of `target_bytes`, as a new version.
+def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
+    """Combine the files under an eighth of `target_bytes`, as a new version.
 
     A day with enough data for a file of its own keeps its own folder; thinner days are pooled.
-    Folders of large files are left alone, and nothing is committed if there is nothing to combine.
-    Only what was written after version `since` is looked at. Returns its files and bytes before and
-    after, which the history records as well.
+    Larger files stay where they are, even beside small ones, and nothing is committed if there is
+    nothing to combine. Returns the files and bytes before and after, which the history records too.
     """
     base = table.version()
-    before = _usage(table, sorted(set(base.folders) - set(table.version(since).folders)))
+    before = _file_sizes(table, base.folders)
     groups = _groups(before, target_bytes * _SMALL_SHARE)
     if not groups:
         return _report(before, before)
@@ -76,16 +67,18 @@ def compact(
     cores_per_group = table.spark.sparkContext.defaultParallelism // len(groups)
 
     def rewrite(day: str) -> str:
-        rows = table.scan([usage.folder for usage in groups[day]], base.schema)
-        full_files = sum(usage.size_bytes for usage in groups[day]) / target_bytes
+        full_files = sum(map(before.get, groups[day])) / target_bytes
         # One task writes one file, so files stay below the target where cores would be idle.
         files = max(math.ceil(full_files), min(cores_per_group, int(full_files / _LEAST_SHARE)))
-        return table.write_folder(rows.coalesce(files), day)
+        return table.write_folder(table.scan(groups[day], base.schema).coalesce(files), day)
 
     combined = in_parallel(table.spark, rewrite, groups)
-    retired = {usage.folder for group in groups.values() for usage in group}
-    untouched = [usage for usage in before if usage.folder not in retired]
-    report = _report(before, untouched + _usage(table, combined))
-    written = Written(combined, base.schema, table.count(combined))
-    table.commit(base, Change("COMPACT", metrics=report), written, retired)
+    gone = {file for group in groups.values() for file in group}
+    staying = {file: size for file, size in before.items() if file not in gone}
+    # A folder that lost some of its files is listed by the others from now on.
+    thinned = set(map(_folder_of, gone)) & set(base.folders)
+    remnants = sorted(file for file in staying if _folder_of(file) in thinned)
+    report = _report(before, staying | _file_sizes(table, combined))
+    written = Written(combined + remnants, base.schema, table.count(combined + remnants))
+    table.commit(base, Change("COMPACT", metrics=report), written, gone | thinned)
     return report

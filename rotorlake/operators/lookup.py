@@ -12,9 +12,6 @@ from rotorlake.sizing import fits_broadcast
 # A hot key gets a salt per shuffle partition, and at least this many.
 HOT_SALTS = 256
 
-# A stream cannot be searched for hot keys beforehand, so each of its keys gets this many.
-STREAM_SALTS = 16
-
 
 def join_lookup(
     facts: DataFrame,
@@ -26,8 +23,8 @@ def join_lookup(
     """An inner, left, semi or anti join on `keys` and `condition`, with one copy of the keys.
 
     `lookup` is broadcast if it is within the session's broadcast threshold. Beyond it, both sides
-    are shuffled and hot keys are salted, so that none of them meets in one task. `facts` may be a
-    stream.
+    are shuffled and hot keys are salted, so that none of them meets in one task. A stream is
+    joined batch by batch, so that its hot keys can be found.
     """
     if how in ("inner", "left"):
         columns = [*facts.columns, *[name for name in lookup.columns if name not in keys]]
@@ -52,8 +49,6 @@ def join_lookup(
 
 def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
     """Enough salts to reach every task for a hot key, and a single one for any other."""
-    if facts.isStreaming:
-        return F.lit(STREAM_SALTS)
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return F.when(is_hot(facts, keys), max(HOT_SALTS, partitions)).otherwise(1)
 

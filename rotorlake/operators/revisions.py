@@ -12,6 +12,7 @@ from rotorlake.functions.names import quoted
 from rotorlake.functions.numeric import holds
 from rotorlake.operators.lookup import join_lookup
 from rotorlake.session import cached
+from rotorlake.sources import files
 from rotorlake.sources.versioned import (
     ANY_DAY,
     Batch,
@@ -189,15 +190,19 @@ def restore(table: VersionedTable, version_no: int) -> Version:
 def superseded_folders(table: VersionedTable, keep_versions: int) -> list[str]:
     """The paths that only versions older than the last `keep_versions` still use.
 
-    Nothing is removed. The storage's retention may take these folders once the streams that read
-    the table have caught up; the older versions are unreadable from then on.
+    Nothing is removed. The storage's retention may take them; the older versions are unreadable
+    from then on. Of a folder that was compacted in part, only the files that went are listed.
     """
     if keep_versions < 1:
         raise ValueError("at least the current version must be kept")
     versions = table.versions()
     kept = {folder for version in versions[-keep_versions:] for folder in version.folders}
     older = {folder for version in versions[:-keep_versions] for folder in version.folders}
-    return table.paths(sorted(older - kept))
+    for folder in (older - kept) & {entry.rpartition("/")[0] for entry in kept}:
+        names = files.names_matching(table.spark, *table.paths([f"{folder}/*.parquet"]))
+        older = older - {folder} | {f"{folder}/{name}" for name in names}
+    unused = [entry for entry in older - kept if entry.rpartition("/")[0] not in kept]
+    return table.paths(sorted(unused))
 
 
 def _count_copies(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -214,20 +219,29 @@ def differences(
     """The `keys` whose rows differ in `values` or in number between two versions.
 
     Each has `rows_before`, `rows_after` and a `difference` of 'inserted', 'deleted' or 'changed'.
-    If the keys fix the day, days whose folders both versions share are not read.
+    If the keys fix the day, days whose folders both versions share are not read. Rows compare by
+    a 64-bit hash of their values, so one shuffle of keys and sums is all it takes.
     """
     first, second = table.version(before), table.version(after)
     days = {day_of_folder(folder) for folder in set(first.folders) ^ set(second.folders)}
     if ANY_DAY in days or first.day_column not in keys:
         days = None
-    copies = _count_copies(
-        table.read(before, days).select(*keys, *values),
-        table.read(after, days).select(*keys, *values),
-    )
-    per_key = copies.groupBy(*keys).agg(
-        F.bool_or(F.col("rows_before") != F.col("rows_after")).alias("differs"),
-        F.sum("rows_before").alias("rows_before"),
-        F.sum("rows_after").alias("rows_after"),
+    # The hash skips nulls, so their places go in as well.
+    row_hash = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20,0)")
+
+    def side(version_no: int, sign: int) -> DataFrame:
+        rows = table.read(version_no, days)
+        return rows.select(*keys, F.lit(sign).alias("_sign"), (row_hash * sign).alias("_hash"))
+
+    per_key = (
+        side(before, -1)
+        .union(side(after, 1))
+        .groupBy(*keys)
+        .agg(
+            F.count_if(F.col("_sign") < 0).alias("rows_before"),
+            F.count_if(F.col("_sign") > 0).alias("rows_after"),
+            (F.sum("_hash") != 0).alias("differs"),
+        )
     )
     difference = (
         F.when(F.col("rows_before") == 0, "inserted")

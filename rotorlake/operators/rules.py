@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -36,12 +38,9 @@ CORRECT_SCHEMA = Rule("correct_schema", "rescued_data IS NULL")
 VALID_ID = Rule("valid_id", "id IS NOT NULL")
 
 
-def enforce(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The rows that no dropping rule rejects."""
-    for rule in rules:
-        if rule.drops:
-            rows = rows.where(rule.passes())
-    return rows
+def is_kept(rules: Sequence[Rule]) -> Column:
+    """Whether no dropping rule rejects a row."""
+    return reduce(and_, [rule.passes() for rule in rules if rule.drops], F.lit(True))
 
 
 def tally(rows: DataFrame, rules: Sequence[Rule], keys: Sequence[str] = ()) -> DataFrame:

@@ -20,7 +20,7 @@ from rotorlake.sources.extracts import (
     with_types,
 )
 from rotorlake.sources.landing import write_json_lines
-from rotorlake.sources.payloads import SENSOR_KEYS
+from rotorlake.sources.payloads import ISO_TIME_SQL, SENSOR_KEYS
 from rotorlake.sources.tables import local_rows, read_table
 from rotorlake.workspace import Workspace
 
@@ -60,12 +60,11 @@ def extract_target(extract_name: str) -> str:
 
 def _write_extract(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
     """Overwrite the extract's folder in its format, and return what the folder now holds."""
-    target = extract_target(name)
-    folder, reader = workspace.output(target), workspace.spark.read.schema(rows.schema)
+    target, reader = extract_target(name), workspace.spark.read.schema(rows.schema)
     if name in JSON_EXTRACTS:
-        return reader.json(folder.overwrite(lambda path: write_json_lines(rows, path)))
+        return reader.json(workspace.export(target, lambda path: write_json_lines(rows, path)))
     if name in PARQUET_EXTRACTS:
-        return reader.parquet(folder.overwrite(rows.write.parquet))
+        return reader.parquet(workspace.export(target, rows.write.parquet))
     return workspace.overwrite(target, rows)
 
 
@@ -112,8 +111,8 @@ def read_by_position(
 def land_readings(workspace: Workspace, readings: DataFrame, files: int = LANDING_FILES) -> str:
     """Overwrite the landing folder with the readings, spread over JSON files; returns its path."""
     payloads = readings.select(*[F.col(name).alias(key) for name, key in SENSOR_KEYS.items()])
-    return workspace.output(LANDING_FOLDER).overwrite(
-        lambda path: write_json_lines(payloads.repartition(files), path)
+    return workspace.export(
+        LANDING_FOLDER, lambda path: write_json_lines(payloads.repartition(files), path)
     )
 
 
@@ -134,14 +133,14 @@ def sensor_extract_to_landing(
 
 # The same results in DuckDB's SQL, which the tests compare the jobs with.
 
-_FIELDS_SQL = """
+EXTRACT_FIELDS_SQL = """
 SELECT *, list_transform(regexp_extract_all(line_text || ',', '("[^"]*"|[^,]*),', 1),
                          lambda field: nullif(trim(field, '"'), '')) AS fields
 FROM extract_lines WHERE trim(line_text, ' ') <> ''
 """
 
 EXTRACT_COLUMNS_SQL = rf"""
-WITH lines AS ({_FIELDS_SQL}), headers AS (FROM lines WHERE line_no = 1), records AS (
+WITH lines AS ({EXTRACT_FIELDS_SQL}), headers AS (FROM lines WHERE line_no = 1), records AS (
     SELECT extract_name, headers.fields AS names, lines.fields
     FROM lines JOIN headers USING (extract_name, file_name) WHERE lines.line_no > 1
 ), cells AS (
@@ -155,7 +154,7 @@ SELECT extract_name, column_name,
             WHEN count(x) = count(TRY_CAST(x AS DOUBLE)) FILTER (x ~ '^[\d.eE+-]+$') THEN 'double'
             WHEN count(x) = count(TRY_CAST(x AS DATE)) FILTER (x ~ '^\d{{4}}-\d\d-\d\d$')
                 THEN 'date'
-            WHEN count(x) = count(TRY_CAST(x AS TIMESTAMPTZ)) FILTER (x ~ '{text.ISO_TIME}')
+            WHEN count(x) = count(TRY_CAST(x AS TIMESTAMPTZ)) FILTER (x ~ {ISO_TIME_SQL})
                 THEN 'timestamp'
             ELSE 'string' END AS inferred_type,
        count(names) AS row_count, count(x) AS filled_rows
@@ -169,7 +168,7 @@ _SENSOR_MEASURES_SQL = ", ".join(
 
 SENSOR_EXTRACT_SQL = rf"""
 SELECT if(fields[11] ~ '^[+-]?\d+$', TRY_CAST(fields[11] AS BIGINT), NULL) AS id,
-       if(fields[12] ~ '{text.ISO_TIME}', TRY_CAST(fields[12] AS TIMESTAMPTZ), NULL) AS ts,
+       if(fields[12] ~ {ISO_TIME_SQL}, TRY_CAST(fields[12] AS TIMESTAMPTZ), NULL) AS ts,
        {_SENSOR_MEASURES_SQL}
-FROM ({_FIELDS_SQL}) WHERE extract_name = 'sensor' AND line_no > 1
+FROM ({EXTRACT_FIELDS_SQL}) WHERE extract_name = 'sensor' AND line_no > 1
 """

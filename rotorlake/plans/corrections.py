@@ -89,13 +89,9 @@ def latest_changes(corrections: DataFrame) -> DataFrame:
     )
 
 
-def _merge_counts(stored: DataFrame, changes: DataFrame) -> Mapping[str, int]:
+def _merge_counts(matched: DataFrame, changes: DataFrame) -> Mapping[str, int]:
     is_upsert = F.col("change_kind") == UPSERT
-    matches = (
-        join_lookup(stored, changes.select(*READING_KEY), READING_KEY, "left_semi")
-        .groupBy(*READING_KEY)
-        .agg(F.count("*").alias("matches"))
-    )
+    matches = matched.groupBy(*READING_KEY).agg(F.count("*").alias("matches"))
     counts = changes.join(matches, list(READING_KEY), "left").agg(
         F.count("*").alias("changes_applied"),
         F.count_if(is_upsert).alias("upserts"),
@@ -106,6 +102,13 @@ def _merge_counts(stored: DataFrame, changes: DataFrame) -> Mapping[str, int]:
     return counts.fillna(0).first().asDict()
 
 
+def with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows, with `matched` set on those that a change replaces, and the upserts."""
+    keys = changes.select(*READING_KEY, F.lit(True).alias("matched"))
+    upserts = changes.where(F.col("change_kind") == UPSERT).drop("change_kind")
+    return join_lookup(stored, keys, READING_KEY).unionByName(upserts, allowMissingColumns=True)
+
+
 def apply_changes(
     gold: VersionedTable, changes: DataFrame, received: int, batch: Batch | None = None
 ) -> Version:
@@ -113,15 +116,17 @@ def apply_changes(
 
     A delete removes all rows of its reading; an upsert leaves exactly one. `changes` is read
     several times, so store it. The version's metrics report rows inserted, replaced and deleted,
-    and how many of the `received` changes were ignored.
+    and how many of the `received` changes were ignored. Gold is joined once: the counts come from
+    the rows that this join takes out.
     """
     base = gold.version()
     if base.has_applied(batch):
         return base
     days = base.days_of(changes)
-    retired = base.folders_of(days)
-    stored = gold.scan(retired, base.schema)
-    counts = _merge_counts(stored, changes)
+    retired = [] if changes.isEmpty() else base.folders_of(days)
+    merged = with_changes(gold.scan(retired, base.schema), changes)
+    with gold.write_except(base, merged, F.col("matched")) as (written, matched):
+        counts = _merge_counts(matched, changes)
     change = Change(
         "MERGE",
         rows_added=counts["upserts"],
@@ -130,12 +135,7 @@ def apply_changes(
         days=days,
         metrics={**counts, "changes_ignored": received - counts["changes_applied"]},
     )
-    if not counts["changes_applied"]:
-        return gold.commit(base, change, batch=batch)
-    upserts = changes.where(F.col("change_kind") == UPSERT).drop("change_kind")
-    untouched = join_lookup(stored, changes.select(*READING_KEY), READING_KEY, "left_anti")
-    merged = untouched.unionByName(upserts, allowMissingColumns=True)
-    return gold.commit(base, change, gold.write(base, merged), retired, batch)
+    return gold.commit(base, change, written, retired, batch)
 
 
 def merge_corrections(gold: VersionedTable, corrections: DataFrame) -> Version:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotorlake.session import cut_lineage
 from rotorlake.sizing import spread
 from rotorlake.sources.inference import SAMPLE_FILES, describe_columns, first_files, with_schema
 from rotorlake.sources.journal import Journal
@@ -37,11 +38,11 @@ def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expose_incoming(lines: DataFrame) -> DataFrame:
     """Offer all lines to SQL as view `incoming_data` and describe the schema inferred for it."""
-    described = describe_columns(lines).select("column_name", "inferred_type", "filled_rows")
-    columns = sorted(described.collect())
-    types = {column.column_name: column.inferred_type for column in columns}
+    described = cut_lineage(describe_columns(lines).drop("files_seen"))
+    # A view's definition has to name its columns, so those alone are collected.
+    types = dict(sorted(described.select("column_name", "inferred_type").collect()))
     with_schema(spread(lines), types).createOrReplaceTempView(INCOMING_VIEW)
-    return local_rows(lines.sparkSession, columns, described.schema)
+    return described
 
 
 def landing_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +69,6 @@ def starting_schema(
     return [tuple(column) for column in store.latest()["columns"]]
 
 
-def under_starting_schema(workspace: Workspace, landed: DataFrame, stream: DataFrame) -> DataFrame:
-    """A stream of lines as typed rows, under the schema stored from a sample of `landed`."""
-    return with_schema(stream, {name: kind for name, kind, _ in starting_schema(workspace, landed)})
-
-
 def landing_schema_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer and store a starting schema from the first ten sensor landing files.
 

@@ -49,8 +49,6 @@ _ORIGIN = {"file_name": STRING, "line_no": BIGINT, "landed_at": TIMESTAMP}
 
 ORIGIN = tuple(_ORIGIN)
 LANDING_LINES = schema_of(**_ORIGIN, payload=STRING)
-QUARANTINE = schema_of(**_ORIGIN, reason=STRING, payload=STRING)
-BRONZE = schema_of(**_ORIGIN, **_READING, torque=DOUBLE, rescued=BOOLEAN, rescued_data=STRING)
 
 # `status_fix` and `change_id` stay null until a repair or a correction touches the row.
 GOLD = schema_of(**_READING, status=STRING, status_fix=STRING, change_id=BIGINT)

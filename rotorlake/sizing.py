@@ -27,14 +27,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(_plan(rows).stats().sizeInBytes())) <= threshold
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal rows out to all cores before costly per-row work, if the scan would leave some idle.
 
     A Parquet row group cannot be split, so a small input is often read by a single task. A larger
-    input is returned as it is, without a shuffle.
+    input is returned as it is, without a shuffle. A stream must be `sized_like` its table.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(rows)
+    size = input_bytes(rows if sized_like is None else sized_like)
     tasks = min(cores, size // _TASK_BYTES)
     if tasks < 2 or size >= _SMALL_BYTES:
         return rows

@@ -8,22 +8,31 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _remark(comment: str | None) -> str:
+    return f"COMMENT {_literal(comment)}" if comment else ""
+
+
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database at `location` unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(location)}")
 
 
 def register_folder(
-    spark: SparkSession, name: str, folder: str, schema: StructType | None = None
+    spark: SparkSession,
+    name: str,
+    folder: str,
+    schema: StructType | None = None,
+    comment: str | None = None,
 ) -> None:
     """Name a Parquet folder in place, by default with its files' schema. An existing name stays."""
     columns = f"({schema.toNullable().toDDL()})" if schema else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} {columns} USING parquet LOCATION {_literal(folder)}"
-    )
+    storage = f"USING parquet LOCATION {_literal(folder)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {columns} {storage} {_remark(comment)}")
 
 
-def point_at_folder(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
+def point_at_folder(
+    spark: SparkSession, name: str, folder: str, schema: StructType, comment: str | None = None
+) -> None:
     """Make `name` read `folder`. If its columns stay the same, the name never goes missing."""
     if spark.catalog.tableExists(name):
         _refuse_managed(spark, name)
@@ -31,13 +40,12 @@ def point_at_folder(spark: SparkSession, name: str, folder: str, schema: StructT
             spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
             return
         forget(spark, name)
-    register_folder(spark, name, folder, schema)
+    register_folder(spark, name, folder, schema, comment)
 
 
 def replace_view(spark: SparkSession, name: str, query: str, comment: str | None) -> None:
     """Define or redefine a view."""
-    remark = f"COMMENT {_literal(comment)}" if comment else ""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} {remark} AS {query}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} {_remark(comment)} AS {query}")
 
 
 def forget(spark: SparkSession, name: str) -> None:

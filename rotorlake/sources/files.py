@@ -52,6 +52,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a path that is still free."""
+    (system, source), (_, located) = _locate(spark, path), _locate(spark, target)
+    system.mkdirs(located.getParent())
+    if system.exists(located) or not system.rename(source, located):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 class NewFolder:
     """A folder under a fresh name inside `parent`. Being this run's own, it may be removed."""
 

@@ -4,14 +4,18 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from rotorlake.functions import json_members as members
-from rotorlake.functions.names import distinct_names, quoted, stored_as
+from rotorlake.functions.names import distinct_names, stored_as, stored_names
+from rotorlake.functions.numeric import holds
 from rotorlake.functions.text import has_text
+from rotorlake.schemas import BIGINT, BOOLEAN, DOUBLE, ORIGIN, STRING
 from rotorlake.sizing import spread
 
 SAMPLE_FILES = 10
 CORRUPT_RECORD = "_corrupt_record"
+MISFIT_KEYS = "misfit_keys"
 
 # The types a column can have, in order of preference, with the kinds of JSON value each takes.
 _TYPES = {
@@ -22,6 +26,15 @@ _TYPES = {
     "array": ["array"],
 }
 
+STORED_TYPES = {
+    "integer": BIGINT,
+    "double": DOUBLE,
+    "boolean": BOOLEAN,
+    "object": MapType(STRING, STRING),
+    "array": ArrayType(STRING),
+    "string": STRING,
+}
+
 _READERS: dict[str, Callable[[Column], Column]] = {
     "integer": members.as_integer,
     "double": members.as_number,
@@ -71,16 +84,54 @@ def first_files(lines: DataFrame, count: int = SAMPLE_FILES) -> DataFrame:
     return lines.where(F.col("file_name").isin([file.file_name for file in sample]))
 
 
+def _with_named_members(lines: DataFrame) -> DataFrame:
+    parsed = members.with_members(lines.where(has_text("payload")), F.col("payload"))
+    return members.with_key_names(parsed, upper_case=True)
+
+
+def _typed(names: Mapping[str, str], types: Mapping[str, str]) -> list[Column]:
+    tokens = F.col("_by_key")
+    return [stored_as(_READERS[types[key]](tokens[key]), name, key) for key, name in names.items()]
+
+
 def with_schema(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Lines, or a stream of them, as typed rows. A malformed line is kept in `CORRUPT_RECORD`."""
     names = dict(zip(types, distinct_names(types, [CORRUPT_RECORD]), strict=True))
-    parsed = members.with_members(lines.where(has_text("payload")), F.col("payload"))
-    tokens = members.with_key_names(parsed, upper_case=True).select(
-        *[members.last_filled_token(key).alias(name) for key, name in names.items()],
-        F.when(F.isnull(members.KEYS), F.col("payload")).alias(CORRUPT_RECORD),
+    tokens = members.by_key(F.col(members.KEYS), members.last_filled_token)
+    corrupt = F.when(F.isnull(members.KEYS), F.col("payload")).alias(CORRUPT_RECORD)
+    parsed = _with_named_members(lines).withColumn("_by_key", tokens)
+    return parsed.select(*_typed(names, types), corrupt)
+
+
+def stored_types(schema: StructType) -> dict[str, str]:
+    """The inferred type behind each key that has a column in a table."""
+    called = {kind: name for name, kind in STORED_TYPES.items()}
+    kinds = {field.name: field.dataType for field in schema}
+    return {key: called[kinds[name]] for key, name in stored_names(schema).items()}
+
+
+def with_rescue(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Lines as rows of a table with a column for each of their keys; any other key is an error.
+
+    A value of another type, or a key given twice, reads null and is listed in `MISFIT_KEYS`. Such
+    a line, like one that is not a JSON object, is kept whole in `rescued_data`.
+    """
+    names, types = stored_names(schema), stored_types(schema)
+
+    def misfits(key: Column) -> Column:
+        kind = members.kind_of(members.first_token(key))
+        wrong = [
+            F.when(key.isin([k for k in types if types[k] == name]), ~kind.isin(kinds))
+            for name, kinds in _TYPES.items()
+        ]
+        return members.is_repeated(key) | holds(F.coalesce(*wrong))
+
+    keys = members.unless_keys_beyond(list(names), F.array_distinct(members.KEYS))
+    fitting = members.by_key(F.array_except(members.KEYS, MISFIT_KEYS), members.first_token)
+    rescued = F.when(~holds(F.array_size(MISFIT_KEYS) == 0), F.col("payload"))
+    return (
+        _with_named_members(lines)
+        .withColumn(MISFIT_KEYS, F.filter(keys, misfits))
+        .withColumn("_by_key", fitting)
+        .select(*ORIGIN, MISFIT_KEYS, rescued.alias("rescued_data"), *_typed(names, types))
     )
-    typed = [
-        stored_as(_READERS[types[key]](F.col(quoted(name))), name, key)
-        for key, name in names.items()
-    ]
-    return tokens.select(*typed, CORRUPT_RECORD)

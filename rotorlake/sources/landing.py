@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorlake.schemas import SOURCE_TABLES
-from rotorlake.sources.tables import file_stream
+from rotorlake.sizing import spread
+from rotorlake.sources.tables import file_stream, read_table, stream_table
 
 FILES_PER_BATCH = 2
 
@@ -38,6 +39,14 @@ def stream_json_lines(
     return _as_landing_lines(file_stream(spark, files_per_batch).text(folder))
 
 
+def stream_sensor_lines(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Table `sensor_landing` as a stream, dealt out for parsing if it is small."""
+    lines = stream_table(spark, data_dir, "sensor_landing", files_per_batch)
+    return spread(lines, sized_like=read_table(spark, data_dir, "sensor_landing"))
+
+
 def stream_status_files(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the Parquet status files under a folder, as a stream under a fixed schema.
 

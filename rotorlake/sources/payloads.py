@@ -1,6 +1,5 @@
 """Typed sensor and power readings from the lines of landing files."""
 
-import re
 from collections.abc import Mapping
 from dataclasses import replace
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rotorlake.functions import json_members as members
 from rotorlake.functions.names import stored_as
-from rotorlake.functions.text import ISO_TIME, NON_FINITE_WORDS, to_decimal_number, to_integer
+from rotorlake.functions.text import NON_FINITE_WORDS, to_decimal_number, to_integer
 from rotorlake.schemas import (
     BIGINT,
     DOUBLE,
@@ -24,6 +23,9 @@ from rotorlake.sources.json_lines import IS_PLAIN, Field, LineFormat
 
 EXTRA_KEYS = "extra_keys"
 
+# So many of the known keys go into the pattern that spares most lines a parse.
+_USUAL_KEYS = 32
+
 # Epoch seconds of the first and the last second of the years 1 to 9999.
 _EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
 
@@ -65,7 +67,7 @@ SENSOR_KEYS = {name: field.key for name, field in SENSOR_LINES.fields.items()}
 
 def _parse_sensor(lines: DataFrame, further_keys: list[str]) -> DataFrame:
     """Add the sensor columns and `problem`, the first reason why the line is not clean."""
-    unknown = F.array_except(members.KEYS, F.lit([*SENSOR_LINES.keys, *further_keys]))
+    unknown = members.keys_beyond([*SENSOR_LINES.keys, *further_keys])
     problem = (
         F.when(F.col(IS_PLAIN), None)
         .when(F.isnull(members.KEYS), "malformed")
@@ -82,17 +84,19 @@ def bronze_rows(lines: DataFrame, text_columns: Mapping[str, str] | None = None)
     Keys match regardless of ASCII case. Every value that fits its column is kept. A line that is
     malformed or has a misfit, a repeated key or an unknown key is `rescued`: `rescued_data` then
     holds the whole line, so that nothing is lost. `text_columns` maps further upper-case keys to
-    the names of text columns that take their values; `extra_keys` then lists those a line has.
+    the names of text columns that take their values; `extra_keys` then lists those a line has, and
+    a key that is still unknown is an error.
     """
-    text_columns = text_columns or {}
-    extras = [
-        stored_as(members.as_text(members.last_filled_token(key)), name, key)
-        for key, name in text_columns.items()
-    ]
-    if text_columns:
-        extras.insert(0, F.array_intersect(members.KEYS, F.lit([*text_columns])).alias(EXTRA_KEYS))
+    parsed, extras = _parse_sensor(lines, list(text_columns or ())), []
+    if text_columns is not None:
+        further = F.array_except(members.KEYS, F.lit(SENSOR_LINES.keys))
+        further = members.unless_keys_beyond([*SENSOR_LINES.keys, *text_columns], further)
+        texts = members.by_key(further, lambda key: members.as_text(members.last_filled_token(key)))
+        parsed, texts = parsed.withColumn("_texts", texts), F.col("_texts")
+        extras = [F.map_keys(texts).alias(EXTRA_KEYS)]
+        extras += [stored_as(texts[key], name, key) for key, name in text_columns.items()]
     rescued = F.isnotnull("problem")
-    return _parse_sensor(lines, list(text_columns)).select(
+    return parsed.select(
         *ORIGIN,
         *SENSOR_LINES.fields,
         rescued.alias("rescued"),
@@ -131,14 +135,15 @@ def recovered_readings(rejected: DataFrame) -> DataFrame:
     return whole.select(*ORIGIN, "reason", *READING)
 
 
-def unknown_keys(lines: DataFrame) -> DataFrame:
-    """Each distinct top-level `key` of the sensor lines that has no column, in upper case."""
+def unknown_keys(lines: DataFrame, known: list[str]) -> DataFrame:
+    """Each distinct top-level `key` of the lines that is not `known`, in upper case."""
     # Every key follows a brace or a comma, so most lines can be ruled out without being parsed.
-    known = "|".join(map(re.escape, SENSOR_LINES.keys))
-    suspects = lines.where(F.col("payload").rlike(rf'[{{,]\s*+"(?!(?:{known})")'))
+    usual = [key for key in known[:_USUAL_KEYS] if key.isalnum()]
+    other_key = rf'[{{,]\s*+"(?!(?:{"|".join(usual) or "(?!)"})")'
+    suspects = lines.where(F.col("payload").rlike(other_key))
     named = members.with_key_names(members.with_members(suspects, F.col("payload")), True)
-    unknown = F.array_except(members.KEYS, F.lit(SENSOR_LINES.keys))
-    return named.select(F.explode(unknown).alias("key")).distinct()
+    keys = named.select(F.explode(F.array_distinct(members.KEYS)).alias("key"))
+    return keys.where(~F.col("key").isin(known)).distinct()
 
 
 def power_rows(lines: DataFrame) -> DataFrame:
@@ -171,8 +176,10 @@ def _members_sql(table: str) -> str:
 
 SENSOR_MEMBERS_SQL = _members_sql("sensor_landing")
 
-_INSTANT_SQL = rf"""
-if(kind = 'string' AND content ~ '{ISO_TIME}', TRY_CAST(content AS TIMESTAMPTZ), NULL)
+ISO_TIME_SQL = r"'^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?$'"
+
+_INSTANT_SQL = f"""
+if(kind = 'string' AND content ~ {ISO_TIME_SQL}, TRY_CAST(content AS TIMESTAMPTZ), NULL)
 """
 _INTEGER_SQL = "if(kind = 'integer', TRY_CAST(content AS BIGINT), NULL)"
 _NUMBER_SQL = "if(kind IN ('integer', 'double'), TRY_CAST(content AS DOUBLE), NULL)"

@@ -12,8 +12,9 @@ touches and shares the rest with the version before. A table has one writer at a
 """
 
 import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, fields, replace
 from datetime import UTC, datetime
 from typing import Self
 
@@ -26,11 +27,12 @@ from rotorlake.functions.times import utc_day
 from rotorlake.sizing import MEBIBYTE, input_bytes
 from rotorlake.sources import catalog, files
 from rotorlake.sources.journal import Journal
-from rotorlake.sources.tables import file_stream, local_rows, no_rows
+from rotorlake.sources.tables import local_rows, no_rows
 
 FOLDER_DAY = "_day"
 ANY_DAY = "any"
 NO_DAY = "none"
+_LEAVING = "leaving"
 
 # Filing a smaller table by day would only give it small files.
 SPLIT_BYTES = 2_048 * MEBIBYTE
@@ -89,9 +91,9 @@ class Version:
     schema: StructType
     day_column: str | None
     comment: str | None
+    view: str | None = None
     row_count: int = 0
     folders: list[str] = field(default_factory=list)
-    new_folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
 
     def has_applied(self, batch: Batch | None) -> bool:
@@ -133,12 +135,13 @@ class Version:
             "schema": StructType.fromJson(record["schema"]),
             "change": Change(**record["change"]),
         }
-        return cls(**record | parsed)
+        known = {f.name: record[f.name] for f in fields(cls) if f.name in record}
+        return cls(**known | parsed)
 
 
 def day_of_folder(folder: str) -> str:
-    """The day in a folder's name."""
-    return folder.rpartition("=")[2]
+    """The day in the name of a folder, or of a single file that stands in for one."""
+    return folder.rpartition("=")[2].partition("/")[0]
 
 
 def are_day_folders(folders: Collection[str]) -> bool:
@@ -173,13 +176,19 @@ class VersionedTable:
         return self._journal.count() > 0
 
     def create(
-        self, schema: StructType, day_column: str | None = None, comment: str | None = None
+        self,
+        schema: StructType,
+        day_column: str | None = None,
+        comment: str | None = None,
+        view: str | None = None,
     ) -> Self:
-        """Commit the empty version 0 unless the table exists. Rows are filed by `day_column`."""
+        """Commit the empty version 0 unless the table exists. Rows are filed by `day_column`.
+
+        `view` is a query over the rows, which it calls `stored`, for SQL users to see instead.
+        """
         if not self.exists():
-            empty = Version(
-                0, datetime.now(UTC), Change("CREATE"), schema.toNullable(), day_column, comment
-            )
+            now, created = datetime.now(UTC), Change("CREATE")
+            empty = Version(0, now, created, schema.toNullable(), day_column, comment, view)
             self._journal.write(0, empty.to_record())
         return self
 
@@ -236,44 +245,46 @@ class VersionedTable:
         rows = self.scan(version.folders_of(days), version.schema)
         return rows if days is None else rows.where(version.day_of_row().isin(list(days)))
 
-    def read_stream(self, since: int = 0) -> DataFrame:
-        """The rows appended from version `since` on, as a file stream.
-
-        Compactions and corrections are not in it.
-        """
-        writes = {
-            folder.partition("/")[0]
-            for version in self.versions(since)
-            if version.change.operation == "WRITE"
-            for folder in version.new_folders
-        }
-        (pattern,) = self.paths([f"{_any_of(writes)}/{FOLDER_DAY}=*"])
-        return file_stream(self.spark).schema(self.version().schema).parquet(pattern)
-
     def write(self, base: Version, rows: DataFrame, grouped_by_day: bool = False) -> Written:
         """Write rows for a commit on top of `base`.
 
-        Columns of the table that `rows` lacks are null; columns it adds widen the schema. Rows
-        that are filed by day are rebalanced into files of even size, which also splits a heavy
-        day, unless they come `grouped_by_day` from the table's own folders.
+        Columns of the table that `rows` lacks are null. Rows that are filed by day are rebalanced
+        into files of even size, which also splits a heavy day, unless they come `grouped_by_day`
+        from the table's own folders.
         """
-        added = [f for f in rows.schema.toNullable() if f.name not in base.schema.names]
-        schema = StructType([*base.schema, *added])
         if grouped_by_day or self._is_large(base, rows):
-            filed = rows.to(schema).withColumn(FOLDER_DAY, base.day_of_row())
+            filed = rows.to(base.schema).withColumn(FOLDER_DAY, base.day_of_row())
             filed = filed if grouped_by_day else filed.hint("rebalance", FOLDER_DAY)
-            folders = self._write_days(filed)
-        else:
-            folders = [self.write_folder(rows.to(schema), ANY_DAY)]
+            return self._written(base, self._write_days(filed, self._new_folder()))
+        return self._written(base, [self.write_folder(rows.to(base.schema), ANY_DAY)])
+
+    @contextmanager
+    def write_except(
+        self, base: Version, rows: DataFrame, leaving: Column
+    ) -> Iterator[tuple[Written, DataFrame]]:
+        """Like `write`, less the rows that are `leaving`. One pass keeps those for the block."""
+        by_day, folder = self._is_large(base, rows), self._new_folder()
+        day = F.when(leaving, _LEAVING).otherwise(base.day_of_row() if by_day else ANY_DAY)
+        filed = rows.select(*map(quoted, base.schema.names), day.alias(FOLDER_DAY))
+        folders = self._write_days(filed.hint("rebalance", FOLDER_DAY) if by_day else filed, folder)
+        left = [name for name in folders if day_of_folder(name) == _LEAVING]
+        try:
+            kept = self._written(base, [name for name in folders if name not in left])
+            yield kept, self.scan(left, base.schema)
+        finally:
+            folder.remove(f"{FOLDER_DAY}={_LEAVING}")
+
+    def _new_folder(self) -> files.NewFolder:
+        return files.NewFolder(self.spark, f"{self.root}/data")
+
+    def _written(self, base: Version, folders: list[str]) -> Written:
         row_count = self.count(folders)
-        return Written(folders if row_count else [], schema, row_count)
+        return Written(folders if row_count else [], base.schema, row_count)
 
-    def _write_days(self, filed: DataFrame) -> list[str]:
-        write_id = uuid.uuid4().hex
-        (path,) = self.paths([write_id])
-        filed.write.partitionBy(FOLDER_DAY).parquet(path)
-        days = files.names_matching(self.spark, f"{path}/{FOLDER_DAY}=*")
-        return [f"{write_id}/{day}" for day in days]
+    def _write_days(self, filed: DataFrame, folder: files.NewFolder) -> list[str]:
+        filed.write.partitionBy(FOLDER_DAY).parquet(folder.path)
+        days = files.names_matching(self.spark, f"{folder.path}/{FOLDER_DAY}=*")
+        return [f"{folder.path.rpartition('/')[2]}/{day}" for day in days]
 
     def _is_large(self, base: Version, rows: DataFrame) -> bool:
         stored_bytes = base.row_count * len(base.schema) * _BYTES_PER_VALUE
@@ -311,7 +322,6 @@ class VersionedTable:
             schema=written.schema,
             row_count=base.row_count + change.rows_added - change.rows_removed,
             folders=[folder for folder in base.folders if folder not in retired] + written.folders,
-            new_folders=written.folders,
             last_batches=base.last_batches | ({batch.stream: batch.number} if batch else {}),
         )
         self._journal.write(version.version_no, version.to_record())
@@ -335,13 +345,14 @@ class VersionedTable:
         version = self.version()
         if version.folders:
             (pattern,) = self.paths([_any_of(version.folders)])
-            widened = version.schema != self.version(0).schema
             columns = ", ".join(map(quoted, version.schema.names))
-            query = f"SELECT {columns} FROM parquet.{quoted(pattern)} WITH (mergeSchema {widened})"
+            query = f"SELECT {columns} FROM parquet.{quoted(pattern)}"
         else:
             columns = ", ".join(
                 f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}"
                 for f in version.schema
             )
             query = f"SELECT {columns} WHERE false"
+        if version.view:
+            query = f"WITH stored AS ({query}) {version.view}"
         catalog.replace_view(self.spark, self.name, query, version.comment)

@@ -7,18 +7,20 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorlake.operators.rules import CORRECT_SCHEMA, VALID_ID, Rule, enforce, tally
+from rotorlake.operators.rules import CORRECT_SCHEMA, VALID_ID, Rule, is_kept
 from rotorlake.plans.layers import to_gold, to_silver
 from rotorlake.schemas import BIGINT, STRING, schema_of
+from rotorlake.sources.appended import AppendOnlyTable
+from rotorlake.sources.landing import stream_sensor_lines
+from rotorlake.sources.payloads import bronze_rows
 from rotorlake.sources.tables import local_rows, stream_table
 from rotorlake.sources.versioned import Batch, Change, VersionedTable
 from rotorlake.streaming.medallion import (
     INGESTED_BRONZE_SQL,
     INGESTED_GOLD_SQL,
     INGESTED_SILVER_SQL,
-    fixed_parser,
 )
-from rotorlake.streaming.sinks import appended_rows, empty_batch, for_each_batch
+from rotorlake.streaming.sinks import append_to_table, empty_batch, for_each_batch
 from rotorlake.workspace import Workspace
 
 METRICS_TABLE = "declared_rule_counts"
@@ -33,7 +35,8 @@ class Dataset:
     """An incremental table.
 
     `build` receives the new rows of `source`, followed by all rows of each of `lookups`. These
-    name other datasets; `source` may also name a stream from outside.
+    name other datasets; `source` may also name a stream from outside. A dataset with `lookups` is
+    joined batch by batch, and can be another's lookup but not its source.
     """
 
     name: str
@@ -43,12 +46,17 @@ class Dataset:
     rules: tuple[Rule, ...] = ()
     comment: str | None = None
 
+    @property
+    def table_name(self) -> str:
+        """The name under which SQL users read the dataset."""
+        return f"declared_{self.name}"
+
 
 TURBINE_DATASETS = (
     Dataset(
         "bronze",
         source="landing_lines",
-        build=fixed_parser,
+        build=bronze_rows,
         rules=(CORRECT_SCHEMA,),
         comment="Every sensor line that landed, typed, with what did not fit the schema rescued",
     ),
@@ -71,9 +79,9 @@ TURBINE_DATASETS = (
 )
 
 
-def dataset_table(workspace: Workspace, name: str) -> VersionedTable:
+def dataset_table(workspace: Workspace, dataset: Dataset) -> AppendOnlyTable | VersionedTable:
     """The table of a declared dataset."""
-    return workspace.versioned(f"declared_{name}")
+    return (workspace.versioned if dataset.lookups else workspace.appended)(dataset.table_name)
 
 
 def run_declared(
@@ -85,74 +93,79 @@ def run_declared(
     order = list(TopologicalSorter(needs).static_order())
     if unknown := set(order) - set(declared):
         raise ValueError(f"inputs that are neither a dataset nor a stream: {sorted(unknown)}")
+    sources = {dataset.source for dataset in declared.values()} - set(streams)
+    if joined := [name for name in sources if declared[name].lookups]:
+        raise ValueError(f"datasets with lookups cannot be streamed from: {sorted(joined)}")
+    tables = {name: dataset_table(workspace, dataset) for name, dataset in declared.items()}
     metrics = workspace.versioned(METRICS_TABLE).create(METRICS)
     try:
         for dataset in map(declared.get, order):
-            if dataset.source in streams:
-                _catch_up(workspace, dataset, streams[dataset.source], metrics)
+            name = dataset.source
+            source = streams[name] if name in streams else tables[name].stream()
+            if lookups := [tables[lookup].read() for lookup in dataset.lookups]:
+                _join_batches(workspace, dataset, source, lookups, metrics)
             else:
-                source = dataset_table(workspace, dataset.source)
-                with appended_rows(workspace, source, f"declared_{dataset.name}") as appended:
-                    _catch_up(workspace, dataset, appended, metrics)
+                _append_stream(workspace, dataset, source, metrics)
     finally:
         metrics.expose()
 
 
-def _catch_up(
+def _append_stream(
     workspace: Workspace, dataset: Dataset, source: DataFrame, metrics: VersionedTable
 ) -> None:
-    lookups = [dataset_table(workspace, name).read() for name in dataset.lookups]
-    table = dataset_table(workspace, dataset.name)
-
-    def create(rows: DataFrame) -> None:
-        table.create(rows.schema, comment=dataset.comment)
+    """Write with the file sink, and count under a checkpoint of its own."""
+    built, name, rules = dataset.build(source), dataset.table_name, dataset.rules
+    table = append_to_table(workspace, name, built.where(is_kept(rules)), dataset.comment)
+
+    def count(rows: DataFrame, batch: Batch) -> None:
+        counts = _rule_counts(rows, rules)
+        metrics.append(_metric_rows(workspace.spark, dataset, batch.number, counts), batch)
+
+    if rules:
+        # Unless rows were dropped, the written files answer without a second parse.
+        tested = built if any(rule.drops for rule in rules) else table.stream()
+        for_each_batch(workspace, f"{name}-rules", tested, count, tables=())
+
+
+def _join_batches(
+    workspace: Workspace,
+    dataset: Dataset,
+    source: DataFrame,
+    lookups: list[DataFrame],
+    metrics: VersionedTable,
+) -> None:
+    """Build each batch once, and commit it with its counts, where a replay finds them again."""
+    table = workspace.versioned(dataset.table_name)
+    table.create(dataset.build(empty_batch(source), *lookups).schema, comment=dataset.comment)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        built = dataset.build(rows, *lookups)
-        create(built)
-        change = _append_checked(table, built, dataset.rules, batch)
-        if dataset.rules:
-            metrics.append(_metric_rows(workspace.spark, dataset, batch.number, change), batch)
-
-    for_each_batch(workspace, f"declared_{dataset.name}", source, apply, tables=())
-    if not table.exists():
-        create(dataset.build(empty_batch(source), *lookups))
-    table.expose()
-
-
-def _append_checked(
-    table: VersionedTable, rows: DataFrame, rules: tuple[Rule, ...], batch: Batch
-) -> Change:
-    """Append a batch with its rule counts in the same commit, where a replay finds them again."""
-    base = table.version()
-    if base.has_applied(batch):
-        return table.change_made_by(batch)
-    written = table.write(base, enforce(rows, rules))
-    # Unless rows were dropped, the written files answer for the batch without a second parse.
-    dropping = any(rule.drops for rule in rules)
-    tested = rows if dropping else table.scan(written.folders, written.schema)
-    counts = {}
-    for name, passed, failed in tally(tested, rules).collect() if rules else ():
-        counts |= {f"{name}.passed": passed, f"{name}.failed": failed}
-    change = Change("WRITE", written.row_count, metrics=counts)
-    return table.commit(base, change, written, batch=batch).change
+        base = table.version()
+        if not base.has_applied(batch):
+            built = dataset.build(rows, *lookups)
+            with table.write_except(base, built, ~is_kept(dataset.rules)) as (kept, dropped):
+                tested = table.scan(kept.folders, kept.schema).union(dropped)
+                counts = _rule_counts(tested, dataset.rules)
+            table.commit(base, Change("WRITE", kept.row_count, metrics=counts), kept, batch=batch)
+        counts = table.change_made_by(batch).metrics
+        metrics.append(_metric_rows(workspace.spark, dataset, batch.number, counts), batch)
+
+    for_each_batch(workspace, dataset.table_name, source, apply, [table])
+
+
+def _rule_counts(tested: DataFrame, rules: tuple[Rule, ...]) -> dict[str, int]:
+    counts = {f"passed {rule.name}": F.count_if(rule.passes()) for rule in rules}
+    counts |= {"tested": F.count("*"), "written": F.count_if(is_kept(rules))}
+    return dict(zip(counts, tested.agg(*counts.values()).first(), strict=True))
 
 
 def _metric_rows(
-    spark: SparkSession, dataset: Dataset, batch_no: int | None, change: Change
+    spark: SparkSession, dataset: Dataset, batch_no: int | None, counts: Mapping[str, int]
 ) -> DataFrame:
-    rows = [
-        (
-            dataset.name,
-            rule.name,
-            rule.on_violation,
-            batch_no,
-            change.metrics.get(f"{rule.name}.passed", 0),
-            change.metrics.get(f"{rule.name}.failed", 0),
-            change.rows_added,
-        )
-        for rule in dataset.rules
-    ]
+    rows = []
+    for rule in dataset.rules:
+        passed = counts.get(f"passed {rule.name}", 0)
+        figures = (passed, counts.get("tested", 0) - passed, counts.get("written", 0))
+        rows.append((dataset.name, rule.name, rule.on_violation, batch_no, *figures))
     return local_rows(spark, rows, METRICS)
 
 
@@ -160,7 +173,7 @@ def rule_totals(workspace: Workspace, datasets: Iterable[Dataset]) -> DataFrame:
     """Each declared rule's counts over all batches; zeros for a rule that has seen no rows."""
     counts = workspace.versioned(METRICS_TABLE).read()
     for dataset in datasets:
-        counts = counts.unionByName(_metric_rows(workspace.spark, dataset, None, Change("CREATE")))
+        counts = counts.unionByName(_metric_rows(workspace.spark, dataset, None, {}))
     return counts.groupBy(*_RULE).agg(*[F.sum(name).alias(name) for name in _COUNTS])
 
 
@@ -172,14 +185,14 @@ def run_turbine_datasets(workspace: Workspace, lines: DataFrame, status_files: D
 
 def _run_on_sources(spark: SparkSession, data_dir: str) -> Workspace:
     workspace = Workspace.scratch(spark)
-    lines = stream_table(spark, data_dir, "sensor_landing")
+    lines = stream_sensor_lines(spark, data_dir)
     run_turbine_datasets(workspace, lines, stream_table(spark, data_dir, "turbine_status"))
     return workspace
 
 
 def declared_tables_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared tables and return their gold, which holds labelled readings only."""
-    return dataset_table(_run_on_sources(spark, data_dir), "gold").read()
+    return _run_on_sources(spark, data_dir).read("declared_gold")
 
 
 def declared_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

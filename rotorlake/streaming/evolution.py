@@ -1,11 +1,18 @@
-"""A bronze table that gains a text column for each new key in the landing files."""
+"""Bronze tables that gain a text column for each new key in the landing files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rotorlake.functions.names import distinct_names, quoted, stored_names
+from rotorlake.functions.names import distinct_names, quoted, stored_field, stored_names
+from rotorlake.plans.landing import SAMPLED_COLUMNS_SQL, starting_schema
 from rotorlake.plans.layers import BRONZE_TABLE
-from rotorlake.sizing import spread
+from rotorlake.sources.appended import AppendOnlyTable
+from rotorlake.sources.inference import MISFIT_KEYS, STORED_TYPES, stored_types, with_rescue
+from rotorlake.sources.landing import stream_sensor_lines
 from rotorlake.sources.payloads import (
     EXTRA_KEYS,
     SENSOR_LINES,
@@ -13,49 +20,90 @@ from rotorlake.sources.payloads import (
     bronze_rows,
     unknown_keys,
 )
-from rotorlake.sources.tables import local_rows, stream_table
-from rotorlake.sources.versioned import VersionedTable
-from rotorlake.streaming.medallion import ingest_bronze
-from rotorlake.streaming.sinks import Transform
+from rotorlake.sources.tables import local_rows, read_table
+from rotorlake.sources.versioned import Batch
+from rotorlake.streaming.sinks import append_to_table, for_each_batch
 from rotorlake.workspace import Workspace
 
-MAX_ADDED_COLUMNS = 1_000
+INFERRED_TABLE = "turbine_bronze_inferred"
 
 ADDED_COLUMNS = "column_name string, first_file string, filled_rows bigint, null_rows bigint"
+COLUMN_PROFILE = (
+    "column_name string, column_type string, filled_rows bigint, misfit_rows bigint, "
+    "max_value double, bronze_rows bigint, rescued_rows bigint"
+)
+
 
+def _add_columns(table: AppendOnlyTable, types: Mapping[str, str]) -> None:
+    names = distinct_names(types, taken=table.schema().names)
+    kinds = [STORED_TYPES[name] for name in types.values()]
+    table.declare(StructType(list(map(stored_field, kinds, names, types))))
 
-def widening_parser(workspace: Workspace, max_added: int = MAX_ADDED_COLUMNS) -> Transform:
-    """A parser for `ingest_bronze` that gives unknown keys columns instead of rescuing the line.
 
-    The wider schema is committed together with the batch that needs it, so that batch keeps its
-    values and a restart never finds one without the other. A sender that invents keys without end
-    cannot blow up the schema: beyond `max_added` columns, lines are rescued whole, as usual.
+def _ingest_widening(
+    workspace: Workspace,
+    name: str,
+    lines: DataFrame,
+    parse: Callable[[DataFrame, StructType], DataFrame],
+    fixed_keys: Sequence[str] = (),
+    first_types: Mapping[str, str] | None = None,
+) -> AppendOnlyTable:
+    """One stream widens the stored schema for the new files, then another appends their rows.
+
+    A key that lands between the two fails its batch, which runs again under a wider schema. So
+    every key gets its column, with all its values, however the files fall into batches.
     """
-    bronze = workspace.versioned(BRONZE_TABLE)
+    table = workspace.appended(name)
+    if not stored_names(table.schema()):
+        table.declare(parse(lines, StructType()).schema)
+        _add_columns(table, first_types or {})
+
+    def add_new_keys(rows: DataFrame, _: Batch) -> None:
+        found = unknown_keys(rows, [*fixed_keys, *stored_names(table.schema())])
+        _add_columns(table, {key: "string" for (key,) in sorted(found.collect())})
+
+    def widened() -> StructType:
+        for_each_batch(workspace, f"{name}-keys", lines, add_new_keys, tables=())
+        return table.schema()
+
+    schema = widened()
+    while True:
+        try:
+            return append_to_table(workspace, name, parse(lines, schema))
+        except StreamingQueryException:
+            tried, schema = schema, widened()
+            if schema == tried:
+                raise
+
+
+def ingest_widening(workspace: Workspace, lines: DataFrame) -> AppendOnlyTable:
+    """Like `ingest_bronze`, but unknown keys get columns instead of having their line rescued."""
+
+    def parse(lines: DataFrame, schema: StructType) -> DataFrame:
+        return bronze_rows(lines, stored_names(schema))
+
+    return _ingest_widening(workspace, BRONZE_TABLE, lines, parse, fixed_keys=SENSOR_LINES.keys)
+
 
-    def parse(batch: DataFrame) -> DataFrame:
-        lines, schema = spread(batch), bronze.version().schema
-        added = stored_names(schema)
-        found = unknown_keys(lines).where(~F.col("key").isin(list(added)))
-        keys = [key for (key,) in found.orderBy("key").take(max(max_added - len(added), 0))]
-        names = distinct_names(keys, taken=[*schema.names, EXTRA_KEYS])
-        return bronze_rows(lines, added | dict(zip(keys, names, strict=True)))
+def ingest_inferred(workspace: Workspace, landed: DataFrame, lines: DataFrame) -> AppendOnlyTable:
+    """Append a stream of any JSON `lines` to a table that has no column built in.
 
-    return parse
+    The first start infers the columns from a sample of the lines that have `landed`.
+    """
+    types = {key: kind for key, kind, _ in starting_schema(workspace, landed)}
+    return _ingest_widening(workspace, INFERRED_TABLE, lines, with_rescue, first_types=types)
 
 
-def added_columns(bronze: VersionedTable) -> DataFrame:
+def added_columns(bronze: AppendOnlyTable) -> DataFrame:
     """Each column that bronze has gained, the file that first had it, and its filled rows."""
-    version = bronze.version()
-    added = stored_names(version.schema)
+    added, rows = stored_names(bronze.schema()), bronze.read()
     if not added:
         return local_rows(bronze.spark, [], ADDED_COLUMNS)
     filled = F.map_from_arrays(
         F.lit(list(added)), F.array(*[F.isnotnull(quoted(name)) for name in added.values()])
     )
     return (
-        bronze.read(version.version_no)
-        .select("landed_at", "file_name", EXTRA_KEYS, filled.alias("filled"))
+        rows.select("landed_at", "file_name", EXTRA_KEYS, filled.alias("filled"))
         .withColumn("column_name", F.explode(EXTRA_KEYS))
         .groupBy("column_name", "landed_at", "file_name")
         .agg(F.count_if(F.element_at("filled", F.col("column_name"))).alias("filled_rows"))
@@ -64,21 +112,53 @@ def added_columns(bronze: VersionedTable) -> DataFrame:
             F.min(F.struct("landed_at", "file_name"))["file_name"].alias("first_file"),
             F.sum("filled_rows").alias("filled_rows"),
         )
-        .withColumn("null_rows", version.row_count - F.col("filled_rows"))
+        .withColumn("null_rows", rows.count() - F.col("filled_rows"))
     )
 
 
+def column_profile(bronze: AppendOnlyTable) -> DataFrame:
+    """Each data column of an inferred table with its values and misfits, beside the totals."""
+    names, types = stored_names(bronze.schema()), stored_types(bronze.schema())
+    if not names:
+        return local_rows(bronze.spark, [], COLUMN_PROFILE)
+
+    def profile(key: str) -> Column:
+        value = F.col(quoted(names[key]))
+        greatest = F.max(value) if types[key] in ("integer", "double") else F.lit(None)
+        return F.struct(
+            F.lit(key).alias("column_name"),
+            F.lit(types[key]).alias("column_type"),
+            F.count(value).alias("filled_rows"),
+            F.count_if(F.array_contains(MISFIT_KEYS, key)).alias("misfit_rows"),
+            greatest.cast("double").alias("max_value"),
+            F.count("*").alias("bronze_rows"),
+            F.count("rescued_data").alias("rescued_rows"),
+        )
+
+    profiles = bronze.read().agg(F.array(*map(profile, names)).alias("profiles"))
+    return profiles.select(F.inline("profiles"))
+
+
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the sensor landing files into a widening bronze table and report what it gained.
 
     Rows from before a key first appeared read null in its column.
     """
-    workspace = Workspace.scratch(spark)
-    lines = stream_table(spark, data_dir, "sensor_landing")
-    return added_columns(ingest_bronze(workspace, lines, widening_parser(workspace)))
+    lines = stream_sensor_lines(spark, data_dir)
+    return added_columns(ingest_widening(Workspace.scratch(spark), lines))
+
+
+def inferred_schema_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the sensor landing files without a declared schema, and profile the table's columns.
+
+    Types come from the first ten files and never change; later keys become text columns.
+    """
+    landed = read_table(spark, data_dir, "sensor_landing")
+    lines = stream_sensor_lines(spark, data_dir)
+    return column_profile(ingest_inferred(Workspace.scratch(spark), landed, lines))
 
 
-# The same result in DuckDB's SQL, which the tests compare the job with.
+# The same results in DuckDB's SQL, which the tests compare the jobs with.
 
 ADDED_COLUMNS_SQL = f"""
 SELECT name AS column_name, first(file_name ORDER BY landed_at, file_name) AS first_file,
@@ -87,3 +167,22 @@ SELECT name AS column_name, first(file_name ORDER BY landed_at, file_name) AS fi
            AS null_rows
 FROM ({SENSOR_MEMBERS_SQL}) WHERE name NOT IN {tuple(SENSOR_LINES.keys)} GROUP BY name
 """
+
+INFERRED_COLUMNS_SQL = f"""
+WITH members AS ({SENSOR_MEMBERS_SQL}), cells AS (
+    SELECT file_name, line_no, is_object, name, coalesce(inferred_type, 'string') AS column_type,
+           count(*) > 1 OR coalesce(column_type NOT IN ('string', max(kind))
+               AND (column_type, max(kind)) <> ('double', 'integer'), false) AS misfit,
+           max(kind) IS NOT NULL AND NOT misfit AS filled, max(content) AS content
+    FROM members LEFT JOIN ({SAMPLED_COLUMNS_SQL}) ON name = column_name
+    GROUP BY file_name, line_no, is_object, name, inferred_type
+)
+SELECT name AS column_name, column_type, count(*) FILTER (filled) AS filled_rows,
+       count(*) FILTER (misfit) AS misfit_rows,
+       max(TRY_CAST(content AS DOUBLE)) FILTER (filled AND column_type IN ('integer', 'double'))
+           AS max_value,
+       (SELECT count(DISTINCT (file_name, line_no)) FROM cells) AS bronze_rows,
+       (SELECT count(DISTINCT (file_name, line_no)) FROM cells WHERE misfit OR NOT is_object)
+           AS rescued_rows
+FROM cells WHERE name IS NOT NULL GROUP BY name, column_type
+"""

@@ -1,5 +1,6 @@
 """Layered ingestion: landing files to bronze, bronze to silver, silver to labelled gold."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,14 @@ from rotorlake.plans.layers import (
     to_gold,
     to_silver,
 )
-from rotorlake.schemas import BRIEF_READING, BRONZE, LABELLED_READING, READING
+from rotorlake.schemas import BRIEF_READING, LABELLED_READING, READING
 from rotorlake.session import in_parallel
-from rotorlake.sizing import spread
-from rotorlake.sources.landing import FILES_PER_BATCH
+from rotorlake.sources.appended import AppendOnlyTable
+from rotorlake.sources.landing import FILES_PER_BATCH, stream_sensor_lines
 from rotorlake.sources.payloads import PARSED_SENSOR_LINES_SQL, bronze_rows
-from rotorlake.sources.tables import file_stream, stream_table
+from rotorlake.sources.tables import stream_table
 from rotorlake.sources.versioned import VersionedTable
-from rotorlake.streaming.sinks import Transform, append_to_table, append_to_versioned, appended_rows
+from rotorlake.streaming.sinks import append_to_table, append_to_versioned
 from rotorlake.streaming.status import STATUS_TABLE, load_status
 from rotorlake.workspace import Workspace
 
@@ -36,22 +37,13 @@ class LayerGrowth(NamedTuple):
     rows_total: int
 
 
-def fixed_parser(lines: DataFrame) -> DataFrame:
-    """A batch of landing lines as bronze rows under the fixed schema."""
-    return bronze_rows(spread(lines))
-
-
-def ingest_bronze(
-    workspace: Workspace, lines: DataFrame, parse: Transform = fixed_parser
-) -> VersionedTable:
+def ingest_bronze(workspace: Workspace, lines: DataFrame) -> AppendOnlyTable:
     """Append the landing lines not ingested before to bronze, rescuing what does not fit."""
-    bronze = workspace.versioned(BRONZE_TABLE).create(BRONZE)
-    append_to_versioned(workspace, BRONZE_TABLE, lines, bronze, parse)
-    return bronze
+    return append_to_table(workspace, BRONZE_TABLE, bronze_rows(lines))
 
 
-def refine_silver(workspace: Workspace, bronze: DataFrame) -> DataFrame:
-    """Append the clean rows of a bronze stream to silver; returns the silver table."""
+def refine_silver(workspace: Workspace, bronze: DataFrame) -> AppendOnlyTable:
+    """Append the clean rows of a bronze stream to silver."""
     return append_to_table(workspace, SILVER_TABLE, to_silver(bronze))
 
 
@@ -66,28 +58,27 @@ def label_gold(workspace: Workspace, silver: DataFrame, status: DataFrame) -> Ve
 def _layer_size(workspace: Workspace, table: str) -> int:
     if workspace.versioned(table).exists():
         return workspace.versioned(table).version().row_count
-    return workspace.read(table).count() if workspace.has(table) else 0
+    return workspace.appended(table).read().count() if workspace.appended(table).exists() else 0
 
 
 def run_medallion(
-    workspace: Workspace, lines: DataFrame, status_files: DataFrame, parse: Transform = fixed_parser
+    workspace: Workspace,
+    lines: DataFrame,
+    status_files: DataFrame,
+    ingest: Callable[[Workspace, DataFrame], AppendOnlyTable] = ingest_bronze,
 ) -> list[LayerGrowth]:
     """Bring all layers up to date with the landing lines and status files, then stop.
 
     Each layer streams from the table before it under its own checkpoint, and starts only when
     its inputs have caught up. The status files load while bronze and silver run.
     """
-    spark = workspace.spark
     before = {layer: _layer_size(workspace, table) for layer, table in LAYERS.items()}
-
-    def load_readings() -> None:
-        bronze = ingest_bronze(workspace, lines, parse)
-        with appended_rows(workspace, bronze, reader=SILVER_TABLE) as appended:
-            refine_silver(workspace, appended)
-
-    branches = [load_readings, lambda: load_status(workspace, status_files)]
-    in_parallel(spark, lambda branch: branch(), branches)
-    silver = file_stream(spark).table(workspace.name(SILVER_TABLE))
+    branches = [
+        lambda: refine_silver(workspace, ingest(workspace, lines).stream()),
+        lambda: load_status(workspace, status_files),
+    ]
+    in_parallel(workspace.spark, lambda branch: branch(), branches)
+    silver = workspace.appended(SILVER_TABLE).stream()
     label_gold(workspace, silver, workspace.versioned(STATUS_TABLE).read())
     after = {layer: _layer_size(workspace, table) for layer, table in LAYERS.items()}
     return [LayerGrowth(layer, after[layer] - before[layer], after[layer]) for layer in LAYERS]
@@ -100,7 +91,7 @@ def bronze_ingest(
 
     Every line that is not blank becomes one row; `bronze_rows` says which are rescued.
     """
-    lines = stream_table(spark, data_dir, "sensor_landing", files_per_batch)
+    lines = stream_sensor_lines(spark, data_dir, files_per_batch)
     return ingest_bronze(Workspace.scratch(spark), lines).read().drop("landed_at")
 
 
@@ -110,7 +101,8 @@ def silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Silver keeps the rows that name a turbine and had nothing rescued. Repeats, missing times and
     missing measures all stay.
     """
-    return refine_silver(Workspace.scratch(spark), stream_table(spark, data_dir, "sensor_readings"))
+    bronze = stream_table(spark, data_dir, "sensor_readings")
+    return refine_silver(Workspace.scratch(spark), bronze).read()
 
 
 def gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +118,7 @@ def gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole ingestion from the landing files and return the main columns of gold."""
     workspace = Workspace.scratch(spark)
-    lines = stream_table(spark, data_dir, "sensor_landing")
+    lines = stream_sensor_lines(spark, data_dir)
     run_medallion(workspace, lines, stream_table(spark, data_dir, "turbine_status"))
     return gold_table(workspace).read().select(*BRIEF_READING, "status")
 

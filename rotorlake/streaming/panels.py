@@ -21,7 +21,7 @@ from rotorlake.plans.layers import (
 )
 from rotorlake.sources.tables import stream_table
 from rotorlake.sources.versioned import Batch
-from rotorlake.streaming.sinks import empty_batch, follow, for_each_batch, upsert_updates
+from rotorlake.streaming.sinks import empty_batch, follow, keep_current, upsert_updates
 from rotorlake.workspace import Workspace
 
 DAILY_SPEED_TABLE = "live_daily_speed"
@@ -46,7 +46,7 @@ def track_daily_speed(workspace: Workspace, bronze: DataFrame, status: DataFrame
         arrived = rollup.summarise(speed_per_turbine(rows, status))
         revisions.revise(days, arrived, rollup.combine, batch)
 
-    for_each_batch(workspace, DAILY_SPEED_TABLE, speeds, apply, [days])
+    keep_current(workspace, DAILY_SPEED_TABLE, speeds, apply)
     return days.read().select("reading_day", "readings", "avg_speed")
 
 
@@ -93,7 +93,7 @@ def track_fleet_status(workspace: Workspace, bronze: DataFrame, status: DataFram
         revisions.revise(seen, rows.distinct(), lambda old, new: old.union(new).distinct(), batch)
         follow(counts, seen, count_turbines, batch)
 
-    for_each_batch(workspace, FLEET_STATUS_TABLE, sightings, apply, [counts])
+    keep_current(workspace, FLEET_STATUS_TABLE, sightings, apply)
     return counts.read()
 
 

@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rotorlake.functions.text import ISO_TIME
-from rotorlake.schemas import MEASURES, QUARANTINE
-from rotorlake.sizing import spread
+from rotorlake.schemas import MEASURES
+from rotorlake.sources.landing import stream_sensor_lines
 from rotorlake.sources.payloads import (
+    ISO_TIME_SQL,
     PARSED_SENSOR_LINES_SQL,
     SENSOR_LINES,
     SENSOR_MEMBERS_SQL,
     recovered_readings,
     rejected_lines,
 )
-from rotorlake.sources.tables import stream_table
-from rotorlake.streaming.sinks import append_to_table, append_to_versioned
+from rotorlake.streaming.sinks import append_to_table
 from rotorlake.workspace import Workspace
 
 QUARANTINE_TABLE = "turbine_quarantine"
@@ -22,17 +21,13 @@ RECOVERED_TABLE = "turbine_recovered"
 
 def quarantine(workspace: Workspace, lines: DataFrame) -> DataFrame:
     """Append the new lines that cannot reach silver to the quarantine table; returns its rows."""
-    table = workspace.versioned(QUARANTINE_TABLE).create(QUARANTINE)
-    append_to_versioned(
-        workspace, QUARANTINE_TABLE, lines, table, lambda rows: rejected_lines(spread(rows))
-    )
-    return table.read()
+    return append_to_table(workspace, QUARANTINE_TABLE, rejected_lines(lines)).read()
 
 
 def recover(workspace: Workspace) -> DataFrame:
     """Append what can be read from newly quarantined lines to its own table; returns its rows."""
-    rejected = workspace.versioned(QUARANTINE_TABLE).read_stream()
-    return append_to_table(workspace, RECOVERED_TABLE, recovered_readings(rejected))
+    rejected = workspace.appended(QUARANTINE_TABLE).stream()
+    return append_to_table(workspace, RECOVERED_TABLE, recovered_readings(rejected)).read()
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +36,14 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     The reason is the first of malformed, repeated_key, wrong_type, unknown_key and missing_id.
     Every line that is not blank ends up either here or in silver.
     """
-    lines = stream_table(spark, data_dir, "sensor_landing")
+    lines = stream_sensor_lines(spark, data_dir)
     return quarantine(Workspace.scratch(spark), lines).drop("landed_at")
 
 
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that were quarantined only for quoted numbers or unknown keys."""
     workspace = Workspace.scratch(spark)
-    quarantine(workspace, stream_table(spark, data_dir, "sensor_landing"))
+    quarantine(workspace, stream_sensor_lines(spark, data_dir))
     return recover(workspace).drop("landed_at")
 
 
@@ -62,8 +57,8 @@ FROM ({PARSED_SENSOR_LINES_SQL}) WHERE problem IS NOT NULL OR id IS NULL
 RECOVERED_READINGS_SQL = rf"""
 WITH known AS (
     SELECT *, if(name = 'ID' AND content ~ '^[+-]?\d+$', TRY_CAST(content AS BIGINT), NULL) AS i,
-           if(name = 'TIMESTAMP' AND content ~ '{ISO_TIME}', TRY_CAST(content AS TIMESTAMPTZ), NULL)
-               AS t,
+           if(name = 'TIMESTAMP' AND content ~ {ISO_TIME_SQL},
+              TRY_CAST(content AS TIMESTAMPTZ), NULL) AS t,
            if(name NOT IN ('ID', 'TIMESTAMP') AND content ~ '^[\d.eE+-]+$',
               TRY_CAST(content AS DOUBLE), NULL) AS x
     FROM ({SENSOR_MEMBERS_SQL}) WHERE name IN {tuple(SENSOR_LINES.keys)}

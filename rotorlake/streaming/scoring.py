@@ -8,11 +8,11 @@ from rotorlake.learning.classifier import HealthModel
 from rotorlake.learning.features import read_usable
 from rotorlake.learning.lifecycle import deploy
 from rotorlake.learning.registry import ModelStore
-from rotorlake.operators.lookup import join_lookup
+from rotorlake.operators.lookup import join_lookup, measured
 from rotorlake.plans.layers import read_status, to_silver
 from rotorlake.schemas import CHANNELS
 from rotorlake.sources.tables import stream_table
-from rotorlake.streaming.sinks import append_to_table
+from rotorlake.streaming.sinks import append_to_versioned, empty_batch
 from rotorlake.workspace import Workspace
 
 FORECASTS_TABLE = "turbine_health_forecasts"
@@ -30,11 +30,16 @@ def score_stream(workspace: Workspace, bronze: DataFrame, status: DataFrame) ->
     Each run loads the model that is in production when it starts.
     """
     model = HealthModel(ModelStore(workspace).load())
-    forecasts = model.score(to_silver(bronze).where(all_finite(CHANNELS))).select(
-        "id", "ts", "an3", "status_forecast", "forecast_label"
-    )
-    labelled = join_lookup(forecasts, undisputed_status(status), ["id"])
-    return append_to_table(workspace, FORECASTS_TABLE, labelled)
+    readings = to_silver(bronze).where(all_finite(CHANNELS)).select("id", "ts", *CHANNELS)
+    on_record = measured(undisputed_status(status))
+
+    def score(rows: DataFrame) -> DataFrame:
+        forecasts = model.score(rows).select("id", "ts", "an3", "status_forecast", "forecast_label")
+        return join_lookup(forecasts, on_record, ["id"])
+
+    table = workspace.versioned(FORECASTS_TABLE).create(score(empty_batch(readings)).schema, "ts")
+    append_to_versioned(workspace, FORECASTS_TABLE, readings, table, score)
+    return table.read()
 
 
 def stream_health_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,17 @@
 """Run a stream until it has caught up, writing each row exactly once across restarts."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rotorlake.operators import revisions
-from rotorlake.operators.compaction import compact
 from rotorlake.session import session_settings
-from rotorlake.sources.journal import Journal
+from rotorlake.sources.appended import AppendOnlyTable
 from rotorlake.sources.tables import no_rows
 from rotorlake.sources.versioned import Batch, VersionedTable
 from rotorlake.workspace import Workspace
 
-COMPACT_EVERY = 50
-
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 type Transform = Callable[[DataFrame], DataFrame]
@@ -44,24 +40,17 @@ def empty_batch(stream: DataFrame) -> DataFrame:
     return no_rows(stream.sparkSession, stream.schema)
 
 
-@contextmanager
-def appended_rows(workspace: Workspace, table: VersionedTable, reader: str) -> Iterator[DataFrame]:
-    """A table as a stream that leaves out the versions with which `reader` has caught up before.
-
-    This spares a run the table's history. Which rows are new is still up to the checkpoint.
-    """
-    marks = Journal(workspace.spark, workspace.progress_folder(f"{reader}-caught-up"))
-    since, current = (marks.latest() or {}).get("next_version", 0), table.version().version_no
-    yield table.read_stream(since)
-    marks.append({"next_version": current + 1})
-
-
-def append_to_table(workspace: Workspace, table: str, stream: DataFrame) -> DataFrame:
-    """Append a stream to a plain Parquet table with Spark's file sink; returns the table."""
-    writer = _writer(workspace, table, stream).option("path", workspace.layer_folder(table))
-    _finish(writer.toTable(workspace.name(table), format="parquet", outputMode="append"))
-    workspace.spark.catalog.refreshTable(workspace.name(table))
-    return workspace.read(table)
+def append_to_table(
+    workspace: Workspace, name: str, stream: DataFrame, comment: str | None = None
+) -> AppendOnlyTable:
+    """Append a stream to a plain Parquet table with Spark's file sink."""
+    table = workspace.appended(name)
+    table.declare(stream.schema, comment)
+    try:
+        _finish(_writer(workspace, name, stream).start(table.folder, format="parquet"))
+    finally:
+        table.expose()
+    return table
 
 
 def for_each_batch(
@@ -98,24 +87,36 @@ def append_to_versioned(
     stream: DataFrame,
     table: VersionedTable,
     transform: Transform = lambda rows: rows,
-    compact_every: int = COMPACT_EVERY,
 ) -> int:
-    """Append `transform` of each batch to a versioned table; returns how many rows that added.
-
-    Small batches leave small files, so every `compact_every` batches are compacted together.
-    """
+    """Append `transform` of each batch to a versioned table; returns how many rows that added."""
 
     def append(rows: DataFrame, batch: Batch) -> None:
         if not table.version().has_applied(batch):
             table.append(transform(rows), batch)
-        if (batch.number + 1) % compact_every == 0:
-            compact(table, since=table.version().version_no - compact_every)
 
     before = table.version().row_count
     for_each_batch(workspace, name, stream, append, [table])
     return table.version().row_count - before
 
 
+def keep_current(
+    workspace: Workspace,
+    name: str,
+    stream: DataFrame,
+    apply: Callable[[DataFrame, Batch], object],
+    output_mode: str = "append",
+) -> None:
+    """Like `for_each_batch` for the small table `name`, which SQL sees anew after every batch."""
+    table = workspace.versioned(name)
+
+    def apply_and_publish(rows: DataFrame, batch: Batch) -> None:
+        apply(rows, batch)
+        table.expose()
+
+    table.expose()
+    for_each_batch(workspace, name, stream, apply_and_publish, (), output_mode)
+
+
 def upsert_updates(
     workspace: Workspace, name: str, aggregate: DataFrame, keys: Sequence[str]
 ) -> VersionedTable:
@@ -134,7 +135,7 @@ def upsert_updates(
             # The upsert caches the batch, which Spark cannot do while the batch has a sort order.
             revisions.upsert(table, rows.repartition(*keys), keys, batch)
 
-    for_each_batch(workspace, name, aggregate, upsert, [table], output_mode="update")
+    keep_current(workspace, name, aggregate, upsert, output_mode="update")
     return table
 
 

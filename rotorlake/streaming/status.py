@@ -12,7 +12,7 @@ from rotorlake.schemas import INT, SOURCE_TABLES, schema_of
 from rotorlake.sources.journal import Journal
 from rotorlake.sources.tables import stream_table
 from rotorlake.sources.versioned import Batch, Change
-from rotorlake.streaming.sinks import append_to_versioned, empty_batch, for_each_batch
+from rotorlake.streaming.sinks import append_to_versioned, empty_batch, keep_current
 from rotorlake.workspace import Workspace
 
 STATUS_TABLE = "turbine_status"
@@ -20,7 +20,8 @@ CURRENT_STATUS_TABLE = "turbine_current_status"
 
 LOADED_STATUS = StructType([*SOURCE_TABLES["turbine_status"], *schema_of(load_no=INT)])
 
-_EMPTYING = ("CREATE", "REPLACE")
+# Replacements are numbered like the batches of a stream, so every version knows the last one.
+_REPLACEMENTS = "replacements"
 
 
 class StatusLoad(NamedTuple):
@@ -34,13 +35,15 @@ def replace_status_table(workspace: Workspace, name: str = STATUS_TABLE) -> None
     """Replace the status table by an empty typed one, which also forgets the loaded files."""
     table = workspace.versioned(name).create(LOADED_STATUS)
     base = table.version()
-    table.commit(base, Change("REPLACE", rows_removed=base.row_count), retired=base.folders)
+    change = Change("REPLACE", rows_removed=base.row_count)
+    table.commit(base, change, None, base.folders, Batch(_REPLACEMENTS, base.version_no + 1))
+    table.expose()
 
 
 def load_status(workspace: Workspace, files: DataFrame, name: str = STATUS_TABLE) -> StatusLoad:
     """Append the rows of the status files that no load has taken since the table was empty."""
     table = workspace.versioned(name).create(LOADED_STATUS)
-    emptied = max(v.version_no for v in table.versions() if v.change.operation in _EMPTYING)
+    emptied = table.version().last_batches.get(_REPLACEMENTS, 0)
     progress = f"{name}-since-{emptied}"
     loads = Journal(workspace.spark, workspace.progress_folder(f"{progress}-loads"))
     load_no = loads.count() + 1
@@ -61,7 +64,7 @@ def track_current_status(workspace: Workspace, files: DataFrame) -> DataFrame:
     def upsert(rows: DataFrame, batch: Batch) -> None:
         revisions.revise(table, latest_status(rows), newer_of, batch)
 
-    for_each_batch(workspace, CURRENT_STATUS_TABLE, files, upsert, [table])
+    keep_current(workspace, CURRENT_STATUS_TABLE, files, upsert)
     return table.read()
 
 

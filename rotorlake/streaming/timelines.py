@@ -1,7 +1,8 @@
 """Streams whose answer depends on a turbine's earlier rows: repeats, sessions and alerts.
 
 A row may land any time after it was taken, so the memory of earlier rows cannot expire. It is
-kept in tables filed by day, of which a batch reads the days it can affect.
+kept in tables filed by day, of which a batch reads the days and turbines it can affect. It appends
+only the rows that come or go, and rewrites none.
 """
 
 from datetime import timedelta
@@ -11,15 +12,23 @@ from pyspark.sql import functions as F
 
 from rotorlake.functions.times import shifted, utc_day
 from rotorlake.operators import revisions
-from rotorlake.operators.lookup import join_lookup
+from rotorlake.operators.lookup import join_lookup, measured
 from rotorlake.operators.runs import local_pieces, merge_spans, spans_of, stitch
 from rotorlake.operators.skew import is_hot
+from rotorlake.operators.summaries import (
+    COPIES,
+    combined,
+    create_revisable,
+    create_summary,
+    replace_rows,
+)
+from rotorlake.plans.alerts import alerts_among, damage_answers
 from rotorlake.plans.layers import READING_COLUMNS_SQL, TIMED_SILVER_SQL, timed_silver
-from rotorlake.plans.monitoring import forecasts_damage, is_answered
-from rotorlake.schemas import BIGINT, READING, TIMESTAMP, schema_of
+from rotorlake.schemas import BIGINT, READING, READING_KEY, TIMESTAMP, schema_of
+from rotorlake.session import cut_lineage
 from rotorlake.sources.tables import stream_table
-from rotorlake.sources.versioned import Batch
-from rotorlake.streaming.sinks import append_to_versioned, empty_batch, follow, for_each_batch
+from rotorlake.sources.versioned import ANY_DAY, Batch, day_of_folder
+from rotorlake.streaming.sinks import append_to_versioned, empty_batch, for_each_batch
 from rotorlake.workspace import Workspace
 
 CLEAN_TABLE = "turbine_clean_readings"
@@ -37,8 +46,12 @@ def drop_redeliveries(workspace: Workspace, bronze: DataFrame) -> DataFrame:
     clean = workspace.versioned(CLEAN_TABLE).create(readings.schema, "ts")
 
     def unseen(rows: DataFrame) -> DataFrame:
-        stored = clean.read(days=clean.version().days_of(rows))
-        return revisions.without_keys(rows.distinct(), stored, READING)
+        if not clean.version().row_count:
+            return rows.distinct()
+        keys = measured(rows.select(*READING_KEY).distinct())
+        stored = clean.read(days=clean.version().days_of(keys))
+        suspects = join_lookup(stored, keys, READING_KEY, "left_semi")
+        return revisions.without_keys(rows.distinct(), suspects, READING)
 
     append_to_versioned(workspace, CLEAN_TABLE, readings, clean, unseen)
     return clean.read()
@@ -53,26 +66,29 @@ def track_sessions(
     stored sessions, so a late reading can extend a session or join two.
     """
     readings = timed_silver(bronze).select("id", "ts")
-    sessions = workspace.versioned(SESSIONS_TABLE)
-    sessions.create(spans_of(empty_batch(readings), max_gap).schema, "last_ts")
+    schema = spans_of(empty_batch(readings), max_gap).schema
+    sessions = create_revisable(workspace.versioned(SESSIONS_TABLE), schema, "last_ts")
 
     def within_reach(spans: DataFrame) -> DataFrame:
         reach = spans.groupBy("id").agg(
             shifted(F.min("first_ts"), -max_gap).alias("since"),
             shifted(F.max("last_ts"), max_gap).alias("until"),
         )
+        first_day = reach.agg(F.min(utc_day("since")).cast("string")).first()[0] or ANY_DAY
+        version = sessions.version()
+        recent = [day for day in map(day_of_folder, version.folders) if day >= first_day]
+        stored = sessions.scan(version.folders_of(recent), version.schema)
         overlaps = (F.col("last_ts") >= F.col("since")) & (F.col("first_ts") <= F.col("until"))
-        return sessions.read().join(reach, "id").where(overlaps)
-
-    def merge(stored: DataFrame, spans: DataFrame) -> DataFrame:
-        return merge_spans(stored.unionByName(spans), max_gap)
+        return join_lookup(stored, reach, ["id"], "left_semi", overlaps)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        spans = merge_spans(spans_of(rows, max_gap), max_gap)
-        revisions.revise(sessions, spans, merge, batch, affected=within_reach)
+        spans = cut_lineage(merge_spans(spans_of(rows, max_gap), max_gap))
+        near = combined(sessions, within_reach(spans))
+        merged = merge_spans(near.drop(COPIES).unionByName(spans), max_gap)
+        replace_rows(sessions, near, merged, batch)
 
     for_each_batch(workspace, SESSIONS_TABLE, readings, apply, [sessions])
-    return sessions.read()
+    return workspace.read(SESSIONS_TABLE)
 
 
 def _streaks_within_days(moments: DataFrame) -> DataFrame:
@@ -80,39 +96,35 @@ def _streaks_within_days(moments: DataFrame) -> DataFrame:
     return streaks.where(F.col("open_start") | F.col("open_end") | F.isnotnull("third_ts"))
 
 
-def _alerts_from(streaks: DataFrame) -> DataFrame:
-    whole = stitch(streaks).where(F.col("flagged") & F.isnotnull("third_ts"))
-    return whole.select("id", "first_ts", F.col("third_ts").alias("alert_ts"))
-
-
 def track_damage_alerts(workspace: Workspace, forecasts: DataFrame) -> DataFrame:
     """Keep one alert per streak of three or more moments at which damage was forecast.
 
-    A late forecast can create, move or withdraw an alert. A batch therefore has the streaks of the
-    days it touches worked out again. Those of other days are stored, cut down to the streaks that
-    raise an alert or may run past midnight, and are only stitched together for its turbines.
+    A late forecast can create, move or withdraw an alert. A batch therefore has the streaks of its
+    own turbines on its own days worked out again. Those of other days are stored, cut down to the
+    streaks that raise an alert or may run past midnight, and are only stitched together.
     """
-    answers = forecasts.where(F.isnotnull("id") & F.isnotnull("ts") & is_answered()).select(
-        "id", "ts", forecasts_damage().alias("flagged")
-    )
-    moments = workspace.state("forecast_moments").create(answers.schema, "ts")
-    streaks = workspace.state("forecast_streaks")
-    streaks.create(local_pieces(empty_batch(answers), hot=F.lit(False)).schema, "first_ts")
-    alerts = workspace.versioned(ALERTS_TABLE).create(ALERTS)
-
-    def per_moment(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("id", "ts").agg(F.bool_or("flagged").alias("flagged"))
+    answers = damage_answers(forecasts)
+    pieces = local_pieces(empty_batch(answers), hot=F.lit(False)).schema
+    moments = workspace.state("forecast_moments")
+    create_summary(moments, answers.schema, "ts", {"flagged": "max"})
+    streaks = create_revisable(workspace.state("forecast_streaks"), pieces, "first_ts")
+    alerts = create_revisable(workspace.versioned(ALERTS_TABLE), ALERTS, "alert_ts")
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        revisions.revise(moments, per_moment(rows), lambda a, b: per_moment(a.union(b)), batch)
-        follow(streaks, moments, _streaks_within_days, batch)
-        turbines = rows.select("id").distinct()
-        renewed = _alerts_from(join_lookup(streaks.read(), turbines, ["id"], "left_semi"))
-        others = join_lookup(alerts.read(), turbines, ["id"], "left_anti")
-        revisions.overwrite(alerts, others.unionByName(renewed), batch=batch)
+        moments.append(combined(moments, rows), batch)
+        days = [day for (day,) in rows.select(utc_day("ts").cast("string")).distinct().collect()]
+        turbines = measured(rows.select("id").distinct())
+
+        def theirs(stored: DataFrame) -> DataFrame:
+            return join_lookup(stored, turbines, ["id"], "left_semi")
+
+        renewed = _streaks_within_days(combined(moments, theirs(moments.read(days=days))))
+        replace_rows(streaks, theirs(streaks.read(days=days)), renewed, batch)
+        current = combined(streaks, theirs(streaks.read())).drop(COPIES)
+        replace_rows(alerts, theirs(alerts.read()), alerts_among(stitch(current)), batch)
 
     for_each_batch(workspace, ALERTS_TABLE, answers, apply, [alerts])
-    return alerts.read()
+    return workspace.read(ALERTS_TABLE)
 
 
 def stream_reading_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,14 +165,3 @@ WITH marked AS (
 SELECT id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS readings
 FROM numbered GROUP BY id, session_no
 """
-
-DAMAGE_ALERTS_SQL = """
-SELECT id, ts AS first_ts, lead(ts, 2) OVER w AS alert_ts
-FROM (
-    SELECT id, ts, bool_or(status_forecast = '1.0') AS damaged FROM status_forecasts
-    WHERE id IS NOT NULL AND ts IS NOT NULL AND status_forecast IN ('0.0', '1.0') GROUP BY ALL
-)
-WINDOW w AS (PARTITION BY id ORDER BY ts)
-QUALIFY damaged AND NOT lag(damaged, 1, false) OVER w
-    AND lead(damaged, 1) OVER w AND lead(damaged, 2) OVER w
-"""

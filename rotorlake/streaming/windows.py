@@ -1,10 +1,12 @@
 """Streaming aggregates per turbine and time window.
 
 Every reading counts however late it lands, so no window can ever be closed, and a state store
-would have to hold the fleet's whole history. The sums and maxima are kept in the result table
-instead: each batch is summarised on its own and combined with the stored days it touches.
+would have to hold the fleet's whole history. Each batch appends its own sums and maxima to the
+result table instead, which combines them when it is read. A batch reads no stored row.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +14,13 @@ from pyspark.sql import functions as F
 
 from rotorlake.functions.numeric import finite, is_finite, one_if
 from rotorlake.functions.times import DAY, HOUR, period_start, shifted
-from rotorlake.operators import revisions
 from rotorlake.operators.rollup import Part, Rollup
+from rotorlake.operators.summaries import create_summary
 from rotorlake.plans.layers import TIMED_SILVER_SQL, timed_silver
 from rotorlake.plans.vibration import vibration_level
 from rotorlake.sources.tables import stream_table
 from rotorlake.sources.versioned import Batch, VersionedTable
-from rotorlake.streaming.sinks import empty_batch, follow, for_each_batch
+from rotorlake.streaming.sinks import append_to_versioned, empty_batch, for_each_batch
 from rotorlake.workspace import Workspace
 
 HOURLY_POWER_TABLE = "power_hourly"
@@ -35,16 +37,20 @@ def _mean_parts(name: str, value: Column) -> dict[str, Part]:
     return {f"{name}_sum": (F.sum, value), f"{name}_values": (F.sum, one_if(value.isNotNull()))}
 
 
-def _mean(name: str) -> Column:
-    return F.try_divide(f"{name}_sum", f"{name}_values")
+def _mean(name: str) -> str:
+    return f"try_divide({name}_sum, {name}_values) AS avg_{name}"
 
 
-def _create_for(table: VersionedTable, rollup: Rollup, stream: DataFrame) -> VersionedTable:
-    return table.create(rollup.summarise(empty_batch(stream)).schema, day_column=rollup.keys[-1])
-
-
-def _accumulate(table: VersionedTable, rollup: Rollup, rows: DataFrame, batch: Batch) -> None:
-    revisions.revise(table, rollup.summarise(rows), rollup.combine, batch)
+def _create_for(
+    table: VersionedTable,
+    rollup: Rollup,
+    stream: DataFrame,
+    figures: Sequence[str],
+    condition: str = "true",
+) -> VersionedTable:
+    schema = rollup.summarise(empty_batch(stream)).schema
+    parts = {name: combine.__name__ for name, (combine, _) in rollup.parts.items()}
+    return create_summary(table, schema, rollup.keys[-1], parts, figures, condition)
 
 
 def _timed_power(power: DataFrame) -> DataFrame:
@@ -69,18 +75,18 @@ def track_hourly_power(
             "max_power": (F.max, timely_power),
             **_mean_parts("power", timely_power),
         },
-        derived={"avg_power": _mean("power")},
     )
     readings = _timed_power(power).withColumn("hour_start", period_start("ts", HOUR))
-    hours = _create_for(workspace.versioned(HOURLY_POWER_TABLE), rollup, readings)
+    figures = ["readings", "late_rows", _mean("power"), "max_power"]
+    hours = _create_for(workspace.versioned(HOURLY_POWER_TABLE), rollup, readings, figures)
     set_aside = workspace.versioned(LATE_POWER_TABLE).create(readings.schema)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        _accumulate(hours, rollup, rows, batch)
+        hours.append(rollup.summarise(rows), batch)
         set_aside.append(rows.where(late), batch)
 
     for_each_batch(workspace, HOURLY_POWER_TABLE, readings, apply, [hours, set_aside])
-    return hours.read().select(*rollup.keys, "readings", "late_rows", "avg_power", "max_power")
+    return workspace.read(HOURLY_POWER_TABLE)
 
 
 def track_vibration_windows(workspace: Workspace, bronze: DataFrame) -> DataFrame:
@@ -89,14 +95,11 @@ def track_vibration_windows(workspace: Workspace, bronze: DataFrame) -> DataFram
     windowed = readings.select(
         "id", F.window("ts", VIBRATION_WINDOW, VIBRATION_SLIDE).start.alias("window_start"), "an3"
     )
-    rollup = vibration_level(["id", "window_start"])
-    levels = _create_for(workspace.versioned(VIBRATION_TABLE), rollup, windowed)
-
-    def apply(rows: DataFrame, batch: Batch) -> None:
-        _accumulate(levels, rollup, rows, batch)
-
-    for_each_batch(workspace, VIBRATION_TABLE, windowed, apply, [levels])
-    return levels.read().select(*rollup.keys, "readings", "an3_rms", "an3_peak")
+    rollup = replace(vibration_level(["id", "window_start"]), derived={})
+    figures = ["readings", "sqrt(an3_squares / readings) AS an3_rms", "an3_peak"]
+    levels = _create_for(workspace.versioned(VIBRATION_TABLE), rollup, windowed, figures)
+    append_to_versioned(workspace, VIBRATION_TABLE, windowed, levels, rollup.summarise)
+    return workspace.read(VIBRATION_TABLE)
 
 
 def join_slots(workspace: Workspace, bronze: DataFrame, power: DataFrame) -> DataFrame:
@@ -122,26 +125,11 @@ def join_slots(workspace: Workspace, bronze: DataFrame, power: DataFrame) -> Dat
             **_mean_parts("power", finite("power")),
         },
     )
-
-    def matched(slots: DataFrame) -> DataFrame:
-        return slots.where((F.col("sensor_rows") > 0) & (F.col("power_rows") > 0)).select(
-            *rollup.keys,
-            "sensor_rows",
-            "power_rows",
-            _mean("speed").alias("avg_speed"),
-            _mean("power").alias("avg_power"),
-        )
-
-    halves = _create_for(workspace.state("slot_halves"), rollup, readings)
-    joined = workspace.versioned(SLOTS_TABLE)
-    joined.create(matched(halves.read(version_no=0)).schema, "slot_start")
-
-    def apply(rows: DataFrame, batch: Batch) -> None:
-        _accumulate(halves, rollup, rows, batch)
-        follow(joined, halves, matched, batch)
-
-    for_each_batch(workspace, SLOTS_TABLE, readings, apply, [joined])
-    return joined.read()
+    figures = ["sensor_rows", "power_rows", _mean("speed"), _mean("power")]
+    both_sides = "sensor_rows > 0 AND power_rows > 0"
+    slots = _create_for(workspace.versioned(SLOTS_TABLE), rollup, readings, figures, both_sides)
+    append_to_versioned(workspace, SLOTS_TABLE, readings, slots, rollup.summarise)
+    return workspace.read(SLOTS_TABLE)
 
 
 def stream_power_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

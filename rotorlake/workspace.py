@@ -2,11 +2,15 @@
 
     <root>/tables/<name>/                     tables that batch jobs overwrite
     <root>/outputs/<name>/                    other folders that batch jobs overwrite
+    <root>/exports/<name>/                    files for outside readers, at a fixed path
+    <root>/editions/                          what the exports held before
     <root>/layers/<n>/tables/<name>/          tables fed by streams, since the n-th reset
     <root>/layers/<n>/progress/<name>/        those streams' checkpoints and stored schemas
     <root>/models/                            the run log, the registry and saved models
 """
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import filterfalse
@@ -17,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rotorlake.functions.names import quoted
 from rotorlake.session import scratch_folder
 from rotorlake.sources import catalog, files
+from rotorlake.sources.appended import AppendOnlyTable
 from rotorlake.sources.journal import Journal, OutputFolder
 from rotorlake.sources.versioned import SPLIT_BYTES, VersionedTable
 
@@ -66,6 +71,18 @@ class Workspace:
         """A folder for files that are no table of their own."""
         return OutputFolder(self.spark, f"{self.root}/outputs/{name}")
 
+    def export(self, name: str, write: Callable[[str], object]) -> str:
+        """Have `write` fill a new folder, which then takes over a path that never changes.
+
+        This is for readers outside the catalog. What the path held before is kept beside it.
+        """
+        path, edition = f"{self.root}/exports/{name}", f"{self.root}/editions/{uuid.uuid4().hex}"
+        write(f"{edition}/_draft")
+        if files.exists(self.spark, path):
+            files.move(self.spark, path, f"{edition}/{name}")
+        files.move(self.spark, f"{edition}/_draft", path)
+        return path
+
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Overwrite a table's folder, register the table over it and return its rows."""
         path = self._table_folder(table).overwrite(rows.write.parquet)
@@ -85,6 +102,10 @@ class Workspace:
         """The folder in which an incremental job remembers how far it got."""
         return f"{self._layers()}/progress/{name}"
 
+    def appended(self, table: str) -> AppendOnlyTable:
+        """A layer table that one stream appends to and others may follow."""
+        return AppendOnlyTable(self.spark, self.layer_folder(table), self.name(table))
+
     def versioned(self, table: str) -> VersionedTable:
         """A versioned layer table that SQL users can read under its name."""
         folder = self.layer_folder(table)
@@ -111,11 +132,9 @@ class Workspace:
                 catalog.register_folder(self.spark, self.name(table), path)
         layers = files.names_matching(self.spark, self.layer_folder("*"))
         for table in filterfalse(self.has, layers):
-            folder = self.layer_folder(table)
-            if self.versioned(table).exists():
-                self.versioned(table).expose()
-            elif files.names_matching(self.spark, f"{folder}/*.parquet"):
-                catalog.register_folder(self.spark, self.name(table), folder)
+            for handle in (self.appended(table), self.versioned(table)):
+                if handle.exists():
+                    handle.expose()
 
     @property
     def _resets(self) -> Journal:

@@ -1,6 +1,7 @@
 """Run a streaming job as if its process died right after each commit of a batch."""
 
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.errors import StreamingQueryException
 
@@ -26,6 +27,14 @@ class _DyingWorkspace(Workspace):
         return _DyingTable(**vars(super().state(name)))
 
 
+def unfinish_last_batch(workspace: Workspace, stream: str) -> None:
+    """Leave a checkpoint as if the process had died just after its sink took the last batch."""
+    commits = Path(workspace.progress_folder(stream).removeprefix("file:")) / "commits"
+    last = max(int(file.name) for file in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink()
+
+
 def run_with_interruptions[Result](
     workspace: Workspace, job: Callable[[Workspace], Result]
 ) -> Result:

@@ -24,6 +24,8 @@ START = datetime(2020, 7, 1, tzinfo=UTC)
 
 def supplied(scale: str) -> str:
     """The folder of the supplied tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

@@ -45,6 +45,10 @@ def test_times_are_in_utc_unless_they_have_an_offset(spark):
         "2020-07-01T00:00:00.000001Z": at(microseconds=1),
         "2020-07-01T02:00:00+02:00": at(),
         "2020-07-01T00:00-0130": at(minutes=90),
+        "20200701T101500Z": at(hours=10, minutes=15),
+        "2020-07-01T10": at(hours=10),
+        "2020-07-01T10-02": at(hours=12),
+        "2020-07-01T00:00:00,5Z": at(seconds=0.5),
     }
     unreadable = dict.fromkeys(["2020-02-30", "2020-07", "2020-07-01T25:00", "2020-07-01\n", "now"])
     assert_maps(spark, text.to_instant, "string", readable | unreadable)

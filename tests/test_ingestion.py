@@ -1,21 +1,23 @@
 """Ingestion from real folders of JSON and Parquet files. The broken lines here are made up."""
 
+import json
 import os
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from rotorlake.operators.rules import Rule
 from rotorlake.plans import landing
 from rotorlake.plans.layers import BRONZE_TABLE, GOLD_TABLE
-from rotorlake.schemas import LANDING_LINES
 from rotorlake.session import session_settings
 from rotorlake.sources.files import list_files
 from rotorlake.sources.landing import read_json_lines, stream_json_lines, stream_status_files
 from rotorlake.sources.tables import stream_table
 from rotorlake.streaming import declared, evolution, medallion, rejects, sinks, status
-from tests.interruptions import run_with_interruptions
+from tests.interruptions import run_with_interruptions, unfinish_last_batch
 from tests.support import assert_same_rows, at, deliver, source_rows
 
 
@@ -47,13 +49,21 @@ def zone(spark, tmp_path):
     return LandingZone(spark, tmp_path)
 
 
+def rows_per_batch(table):
+    """The rows in the files that each entry of the file sink's log names."""
+    logs = sorted(Path(table.folder.removeprefix("file:"), "_spark_metadata").glob("[0-9]*"))
+    batches = [map(json.loads, log.read_text().splitlines()[1:]) for log in logs]
+    return [sum(pq.read_metadata(file["path"]).num_rows for file in files) for files in batches]
+
+
 def test_bronze_takes_two_files_per_batch_and_each_file_once(workspace, zone):
     for number in range(5):
         zone.land(f"{number}.json", f'{{"ID":{number}}}', days=number)
-    run_with_interruptions(workspace, lambda dying: medallion.ingest_bronze(dying, zone.lines()))
+    medallion.ingest_bronze(workspace, zone.lines())
+    unfinish_last_batch(workspace, BRONZE_TABLE)
     zone.land("very-old.json", '{"ID":5}', days=-400)
     bronze = medallion.ingest_bronze(workspace, zone.lines())
-    assert [version.change.rows_added for version in bronze.versions(since=1)] == [2, 2, 1, 1]
+    assert rows_per_batch(bronze) == [2, 2, 1, 1]
     assert_same_rows(workspace.read(BRONZE_TABLE).select("id"), [(n,) for n in range(6)])
 
 
@@ -87,29 +97,15 @@ def test_a_heavy_day_is_written_by_several_tasks(spark, large_workspace, tmp_pat
     assert len(gold.version().folders) == 1 and len(gold.read().inputFiles()) > 1
 
 
-def test_a_stream_is_compacted_without_its_followers_seeing_rows_again(workspace, zone):
-    table = workspace.versioned("lines").create(LANDING_LINES)
+def test_a_late_follower_gets_every_row_or_fails(workspace, zone):
     for number in range(3):
-        zone.land(f"{number}.json", str(number))
-        sinks.append_to_versioned(workspace, "lines", zone.lines(), table, compact_every=2)
-        copy = sinks.append_to_table(workspace, "copy", table.read_stream())
-    assert [v.change.operation for v in table.versions(2)] == ["WRITE", "COMPACT", "WRITE"]
-    assert_same_rows(copy.select("payload"), [("0",), ("1",), ("2",)])
-
-
-def test_a_follower_that_fails_is_offered_the_same_versions_again(spark, workspace):
-    table = workspace.versioned("numbers").create(spark.range(1).schema)
-
-    def copy_to(name):
-        with sinks.appended_rows(workspace, table, "follower") as appended:
-            return sinks.append_to_table(workspace, name, appended)
-
-    table.append(spark.range(1))
-    assert_same_rows(copy_to("first"), [(0,)])
-    table.append(spark.range(1, 2))
-    with pytest.raises(RuntimeError), sinks.appended_rows(workspace, table, "follower"):
-        raise RuntimeError
-    assert_same_rows(copy_to("second"), [(1,)])
+        zone.land(f"{number}.json", f'{{"ID":{number}}}')
+        bronze = medallion.ingest_bronze(workspace, zone.lines())
+    copy = sinks.append_to_table(workspace, "copy", bronze.stream())
+    assert_same_rows(copy.read().select("id"), [(0,), (1,), (2,)])
+    Path(bronze.read().inputFiles()[0].removeprefix("file://")).unlink()
+    with pytest.raises(FileNotFoundError, match="lacks 1 of its files"):
+        sinks.append_to_table(workspace, "later_copy", bronze.stream())
 
 
 def test_an_interrupted_run_of_all_layers_loses_and_doubles_nothing(workspace, zone):
@@ -133,27 +129,33 @@ def test_no_line_is_quarantined_or_recovered_twice(workspace, zone):
     assert_same_rows(rejects.recover(workspace).select("id", "speed"), [(2, 1.5), (3, None)])
 
 
-def test_bronze_widens_for_new_keys_and_rescues_those_it_has_no_room_for(workspace, zone):
-    def ingest(workspace):
-        parser = evolution.widening_parser(workspace, max_added=2)
-        return medallion.ingest_bronze(workspace, zone.lines(), parser)
-
+def test_bronze_widens_for_new_keys_even_if_they_land_while_it_runs(workspace, zone, monkeypatch):
     zone.land("a.json", '{"ID":1}')
-    ingest(workspace)
+    evolution.ingest_widening(workspace, zone.lines())
+    unfinish_last_batch(workspace, BRONZE_TABLE)
     zone.land("b.json", '{"ID":2,"oil":7,"ts":"x"}', days=1)
-    run_with_interruptions(workspace, ingest)
-    zone.land("c.json", '{"ID":3,"OIL":"low"}', '{"ID":4,"third":1}', days=2)
-    added = evolution.added_columns(ingest(workspace))
-    assert_same_rows(added, [("OIL", "b.json", 2, 2), ("TS", "b.json", 1, 3)])
+
+    def land_then_append(*arguments):
+        zone.land("c.json", '{"ID":3,"OIL":"low"}', '{"ID":4,"third":1}', days=2)
+        return sinks.append_to_table(*arguments)
+
+    monkeypatch.setattr(evolution, "append_to_table", land_then_append)
     assert_same_rows(
-        workspace.read(BRONZE_TABLE).select("id", "OIL", "TS_2", "rescued_data"),
-        [
-            (1, None, None, None),
-            (2, "7", "x", None),
-            (3, "low", None, None),
-            (4, None, None, '{"ID":4,"third":1}'),
-        ],
+        evolution.added_columns(evolution.ingest_widening(workspace, zone.lines())),
+        [("OIL", "b.json", 2, 2), ("TS", "b.json", 1, 3), ("THIRD", "c.json", 1, 3)],
     )
+    assert_same_rows(
+        workspace.read(BRONZE_TABLE).where("NOT rescued").select("id", "OIL", "TS_2", "THIRD"),
+        [(1, None, None, None), (2, "7", "x", None), (3, "low", None, None), (4, None, None, "1")],
+    )
+
+
+def test_each_of_1500_new_keys_gets_its_column(workspace, zone):
+    for first in (1000, 0, 500):
+        lines = [f'{{"ID":1,"k{n}":{n}}}' for n in range(first, first + 500)]
+        zone.land(f"{first}.json", *lines)
+    added = evolution.added_columns(evolution.ingest_widening(workspace, zone.lines()))
+    assert_same_rows(added, [(f"K{n}", f"{n - n % 500}.json", 1, 1499) for n in range(1500)])
 
 
 def test_status_files_are_loaded_once_until_the_table_is_replaced(workspace, zone):
@@ -184,19 +186,36 @@ def test_declared_tables_run_in_dependency_order_and_count_each_batch_once(spark
     assert gold.description == datasets[0].comment
 
 
+def test_a_dataset_without_lookups_counts_the_rows_that_it_drops(workspace, zone):
+    bronze = replace(declared.TURBINE_DATASETS[0], rules=(Rule("known", "id > 0", "drop"),))
+    zone.land("a.json", '{"ID":1}', '{"ID":-1}', "{}")
+    declared.run_declared(workspace, [bronze], {"landing_lines": zone.lines()})
+    totals = declared.rule_totals(workspace, [bronze])
+    assert_same_rows(totals, [("bronze", "known", "drop", 1, 2, 1)])
+    assert_same_rows(workspace.read(bronze.table_name).select("id"), [(1,)])
+
+
 def test_a_dataset_with_an_unknown_input_is_refused(workspace):
     orphan = replace(declared.TURBINE_DATASETS[1], source="nowhere")
     with pytest.raises(ValueError, match="nowhere"):
         declared.run_declared(workspace, [orphan], {})
 
 
-def test_the_sampled_schema_is_stored_and_used_by_the_stream(spark, workspace, zone):
-    zone.land("z.json", '{"n":1}', days=0)
-    zone.land("a.json", '{"n":2,"later":true}', days=1)
-    landed = read_json_lines(spark, str(zone.json))
-    assert landing.starting_schema(workspace, landed, sample_files=1) == [("N", "integer", 1)]
-    typed = landing.under_starting_schema(workspace, landed, zone.lines())
-    assert_same_rows(sinks.append_to_table(workspace, "typed", typed), [(1, None), (2, None)])
+def test_an_inferred_schema_is_stored_widened_and_enforced(spark, workspace, zone):
+    def ingest():
+        evolution.ingest_inferred(workspace, read_json_lines(spark, str(zone.json)), zone.lines())
+        return workspace.read(evolution.INFERRED_TABLE)
+
+    zone.land("z.json", '{"n":1,"tags":["a"]}', days=0)
+    assert ingest().dtypes[-2:] == [("N", "bigint"), ("TAGS", "array<string>")]
+    unfinish_last_batch(workspace, evolution.INFERRED_TABLE)
+    misfits = ['{"n":2.5,"later":true}', '{"n":3,"N":null}', "cut"]
+    zone.land("a.json", '{"n":2,"later":7}', *misfits, days=-1)
+    assert_same_rows(
+        ingest().select("N", "LATER", "rescued_data"),
+        [(1, None, None), (2, "7", None), (None, "true", misfits[0])]
+        + [(None, None, line) for line in misfits[1:]],
+    )
 
 
 def test_landed_files_can_be_listed_and_queried(spark, zone):

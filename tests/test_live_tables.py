@@ -5,11 +5,13 @@ from dataclasses import replace
 
 import pytest
 
+from rotorlake.operators.summaries import fold
+from rotorlake.plans.alerts import DAMAGE_ALERTS_SQL
 from rotorlake.plans.corrections import CORRECTED_GOLD_SQL, store_gold
 from rotorlake.plans.layers import LATEST_STATUS_SQL, read_status
 from rotorlake.sources.tables import stream_table
 from rotorlake.sources.versioned import SPLIT_BYTES
-from rotorlake.streaming import changes, panels, status, timelines, windows
+from rotorlake.streaming import changes, panels, sinks, status, timelines, windows
 from rotorlake.workspace import Workspace
 from tests.interruptions import run_with_interruptions
 from tests.odd_tables import odd_tables
@@ -28,7 +30,7 @@ JOBS = {
     windows.join_slots: (windows.JOINED_SLOTS_SQL, BRONZE, POWER),
     timelines.drop_redeliveries: (timelines.DISTINCT_READINGS_SQL, BRONZE),
     timelines.track_sessions: (timelines.REPORTING_SESSIONS_SQL, BRONZE),
-    timelines.track_damage_alerts: (timelines.DAMAGE_ALERTS_SQL, "status_forecasts"),
+    timelines.track_damage_alerts: (DAMAGE_ALERTS_SQL, "status_forecasts"),
     status.track_current_status: (LATEST_STATUS_SQL, "turbine_status"),
     changes.correct_gold: (CORRECTED_GOLD_SQL, "reading_corrections"),
 }
@@ -82,6 +84,66 @@ def test_late_rows_and_interruptions_do_not_change_the_result(results, odd_dir,
     assert_matches_sql(results[job].result(), JOBS[job][0], odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("track", "source", "name", "most_written"),
+    [
+        (windows.track_hourly_power, POWER, windows.HOURLY_POWER_TABLE, 1),
+        (windows.track_vibration_windows, BRONZE, windows.VIBRATION_TABLE, 3),
+        (windows.join_slots, BRONZE, windows.SLOTS_TABLE, 1),
+        (timelines.drop_redeliveries, BRONZE, timelines.CLEAN_TABLE, 1),
+        (timelines.track_sessions, BRONZE, timelines.SESSIONS_TABLE, 2),
+        (timelines.track_damage_alerts, "status_forecasts", timelines.ALERTS_TABLE, 2),
+    ],
+)
+def test_one_late_row_rewrites_nothing_of_a_large_day(
+    spark, large_workspace, odd_dir, tmp_path, track, source, name, most_written
+):
+    def catch_up(*readings):
+        values = {"an3": 1.0, "power": 1.0, "status_forecast": "1.0", "landed_at": at()}
+        rows = [{"id": n, "turbine_id": n, "ts": at(minutes=m), **values} for n, m in readings]
+        streams = [stream_table(spark, deliver(tmp_path, source, rows), source)]
+        if track is windows.join_slots:
+            streams.append(stream_table(spark, odd_dir, POWER))
+        return track(large_workspace, *streams).toArrow(), table.version()
+
+    table = large_workspace.versioned(name)
+    _, before = catch_up(*((n, m) for n in range(500) for m in range(0, 60, 10)))
+    result, after = catch_up((1, 5))
+    assert set(before.folders) < set(after.folders) and before.row_count >= 500
+    assert table.count(sorted(set(after.folders) - set(before.folders))) <= most_written
+    if track is not timelines.drop_redeliveries:
+        assert fold(table).row_count == before.row_count
+        assert_same_rows(large_workspace.read(name), result)
+
+
+@pytest.mark.parametrize(
+    ("track", "name"),
+    [
+        (panels.track_daily_speed, panels.DAILY_SPEED_TABLE),
+        (panels.track_fleet_status, panels.FLEET_STATUS_TABLE),
+        (panels.track_latest_reading, panels.LATEST_READING_TABLE),
+        (panels.track_quality, panels.QUALITY_TABLE),
+    ],
+)
+def test_a_panel_can_be_read_by_name_between_the_batches_of_a_run(
+    spark, workspace, odd_dir, tmp_path, monkeypatch, track, name
+):
+    for day in range(2):
+        reading = {"id": day, "ts": at(days=day), "landed_at": at(days=day)}
+        folder = deliver(tmp_path, BRONZE, [reading])
+    sizes, new_batch = [], sinks.Batch
+
+    def look_first(*identity):
+        sizes.append(workspace.read(name).count())
+        return new_batch(*identity)
+
+    monkeypatch.setattr(sinks, "Batch", look_first)
+    needs_status = track in (panels.track_daily_speed, panels.track_fleet_status)
+    lookups = [read_status(spark, odd_dir)] if needs_status else []
+    final = track(workspace, stream_table(spark, folder, BRONZE, 1), *lookups).count()
+    assert final and sizes == [0, final // 2]
+
+
 def test_a_late_reading_joins_two_sessions_across_midnight(spark, large_workspace, tmp_path):
     def after(*minutes):
         folder = deliver(tmp_path, BRONZE, [{"id": 1, "ts": at(minutes=m)} for m in minutes])

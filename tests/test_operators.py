@@ -15,7 +15,7 @@ from rotorlake.operators.lookup import join_lookup
 from rotorlake.operators.median import medians
 from rotorlake.operators.ordering import with_total_before
 from rotorlake.operators.rollup import Rollup
-from rotorlake.operators.rules import Rule, enforce, tally
+from rotorlake.operators.rules import Rule, is_kept, tally
 from rotorlake.operators.runs import flagged_runs
 from rotorlake.operators.skew import is_hot
 from rotorlake.session import session_settings
@@ -158,7 +158,7 @@ def test_runs_are_stitched_across_periods(spark, chance, hot, max_gap):
 def test_an_unknown_outcome_fails_a_rule(spark):
     rows = local_rows(spark, [(1,), (5,), (-1,), (None,)], "x int")
     rules = [Rule("positive", "x > 0", "drop"), Rule("large", "x > 2")]
-    assert_same_rows(enforce(rows, rules), [(1,), (5,)])
+    assert_same_rows(rows.where(is_kept(rules)), [(1,), (5,)])
     assert_same_rows(tally(rows, rules), [("positive", 2, 2), ("large", 1, 3)])
     with pytest.raises(ValueError, match="'warn' or 'drop'"):
         Rule("typo", "x > 0", "dorp")

@@ -114,7 +114,8 @@ def test_each_rejected_line_has_the_first_reason_that_applies(lines, payloads):
 
 def test_unknown_keys_are_those_at_the_top_of_whole_objects(lines, payloads):
     keys = {key for payload in payloads for key, _ in members_of(payload) or ()}
-    assert_same_rows(unknown_keys(lines), [(key,) for key in keys - set(SENSOR_KEYS.values())])
+    for known in ([], list(SENSOR_KEYS.values())):
+        assert_same_rows(unknown_keys(lines, known), [(key,) for key in keys - set(known)])
 
 
 def test_a_line_fills_a_column_once_however_often_it_has_the_key(lines, payloads):

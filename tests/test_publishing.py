@@ -89,8 +89,8 @@ def test_csv_files_are_typed_and_a_rerun_overwrites_their_folders(spark, workspa
     described = convert("n,day\n1.5,2020-07-01\n2,\n").drop("extract_name")
     assert_same_rows(described, [("n", "double", 2, 2), ("day", "date", 2, 1)] * 3)
     for name, suffix in {"power": "json", "status": "parquet"}.items():
-        folder = workspace.output(conversion.extract_target(name)).current()
-        assert list(Path(folder.removeprefix("file:")).glob(f"*.{suffix}"))
+        folder = f"{workspace.root}/exports/{conversion.extract_target(name)}"
+        assert spark.read.load(folder, format=suffix).count() == 2
     assert workspace.read(conversion.extract_target("../Other")).count() == 2
 
 
@@ -104,6 +104,12 @@ def test_odd_headers_lose_no_column_and_a_file_without_one_is_skipped(spark, wor
     )
 
 
+def test_a_rerun_lands_at_the_same_path_and_leaves_only_its_own_rows(spark, workspace, odd_dir):
+    readings = read_table(spark, odd_dir, "sensor_readings")
+    (path,) = {conversion.land_readings(workspace, readings.limit(n), files=2) for n in (10, 3)}
+    assert spark.read.json(path, recursiveFileLookup=True).count() == 3
+
+
 def test_landed_readings_are_spread_over_files_without_null_fields(spark, workspace, odd_dir):
     readings = read_table(spark, odd_dir, "sensor_readings")
     folder = Path(conversion.land_readings(workspace, readings, files=7).removeprefix("file:"))

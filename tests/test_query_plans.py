@@ -5,7 +5,8 @@ import re
 import pytest
 
 from rotorlake.learning import features
-from rotorlake.plans import dashboards, layers, monitoring, power, quality, vibration
+from rotorlake.plans import corrections, dashboards, layers, monitoring, power, quality, vibration
+from rotorlake.sources.tables import read_table
 from tests.support import plan_of, supplied
 
 
@@ -61,6 +62,15 @@ def test_nothing_that_grows_is_broadcast_paired_or_sent_to_one_task(plan, query)
     assert not re.findall("Broadcast|Cartesian|SinglePartition|collect_|Python", plan(query))
 
 
+def test_a_merge_scans_and_joins_the_stored_readings_once(plan):
+    def merge(spark, data_dir):
+        changes = corrections.latest_changes(read_table(spark, data_dir, "reading_corrections"))
+        return corrections.with_changes(layers.read_silver(spark, data_dir), changes)
+
+    text = plan(merge)
+    assert len(steps(text, r"\w+Join")) == text.count("sensor_readings.parquet") == 1
+
+
 def test_a_ranking_is_trimmed_before_its_shuffle(plan):
     assert "Partial" in steps(plan(power.power_shortfall_ranking), "WindowGroupLimit")[0]
     assert "TakeOrderedAndProject" in plan(features.training_sample)

@@ -140,6 +140,21 @@ def test_compaction_leaves_files_near_the_target_alone(spark, gold):
     assert report["files_before"] == report["files_after"]
 
 
+def test_tiny_files_beside_a_large_one_are_combined(spark, workspace):
+    large = spark.range(400_000, numPartitions=1).select(F.xxhash64("id").alias("id"))
+    rows = large.union(spark.range(20, numPartitions=20))
+    table = workspace.versioned("numbers").create(rows.schema)
+    table.append(rows)
+    report = compact(table, target_bytes=1 << 20)
+    assert (report["files_before"], report["files_after"]) == (21, 2)
+    superseded = revisions.superseded_folders(table, keep_versions=1)
+    assert len(superseded) == 20
+    for file in superseded:
+        Path(file.removeprefix("file:")).unlink()
+    summary = [F.count("*"), F.bit_xor("id")]
+    assert_same_rows(workspace.read("numbers").agg(*summary), rows.agg(*summary))
+
+
 def test_the_history_of_gold_accounts_for_the_deleted_rows(spark, odd_dir):
     [(rows,)] = tuples(run_sql(GOLD_COUNT_SQL, odd_dir))
     kept = run_sql(corrections.GOLD_FROM_CUTOFF_SQL, odd_dir).num_rows
