@@ -6,12 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorlake.functions.compass import (
-    DASHBOARD_SECTORS,
-    POINTS,
-    compass_point,
-    dashboard_direction,
-)
+from rotorlake.functions.compass import POINTS, compass_point, dashboard_direction
 from rotorlake.functions.times import utc_day
 from rotorlake.operators.rollup import Rollup
 from rotorlake.plans.layers import GOLD_SQL, read_silver, read_status, with_gold_copies
@@ -274,9 +269,11 @@ SELECT timezone('UTC', ts)::DATE AS reading_day, sum(power) AS power, count(*) A
 FROM power_readings GROUP BY reading_day
 """
 
+# The dashboard's sectors are the whole degrees inside each true sector but the northern one.
 _DASHBOARD_ARMS_SQL = " ".join(
-    f"WHEN wind_direction >= {lower} AND wind_direction < {upper} THEN '{direction}'"
-    for direction, (lower, upper) in DASHBOARD_SECTORS.items()
+    f"WHEN wind_direction >= ceil({22.5 * number - 11.25}) "
+    f"AND wind_direction < floor({22.5 * number + 11.25}) THEN '{point}'"
+    for number, point in enumerate(POINTS[1:], start=1)
 )
 
 WIND_ROSE_SQL = f"""

@@ -107,7 +107,10 @@ def alarm_thresholds(spark: SparkSession, data_dir: str, bands: int = SCORE_BAND
     calibrated, the band's `mean_score` is close to its `damaged_share`.
     """
     score = F.col("damage_score")
-    threshold = F.least(F.floor(score * bands), F.lit(bands - 1)) / bands
+    # The product alone can fall just short of a threshold that the score itself reaches.
+    nearest = F.rint(score * bands)
+    band = F.when(nearest / bands <= score, nearest).otherwise(nearest - 1)
+    threshold = F.least(band, F.lit(bands - 1)) / bands
     version = Window.partitionBy("version_no")
     from_here_up = version.orderBy(F.desc("threshold"))
     alarms, hits = F.sum("forecasts").over(from_here_up), F.sum("damaged").over(from_here_up)

@@ -6,6 +6,7 @@ import pytest
 
 from rotorlake.learning import features, registry
 from rotorlake.plans import (
+    alerts,
     conversion,
     corrections,
     dashboards,
@@ -13,6 +14,7 @@ from rotorlake.plans import (
     landing,
     layers,
     monitoring,
+    outlook,
     power,
     provisioning,
     quality,
@@ -48,6 +50,7 @@ SQL_OF = {
     medallion.gold_stream: layers.GOLD_SQL,
     medallion.medallion_run: medallion.INGESTED_GOLD_BRIEF_SQL,
     evolution.bronze_schema_evolution: evolution.ADDED_COLUMNS_SQL,
+    evolution.inferred_schema_ingest: evolution.INFERRED_COLUMNS_SQL,
     declared.declared_tables_run: declared.DECLARED_GOLD_SQL,
     declared.declared_quality_metrics: declared.RULE_TOTALS_SQL,
     layers.gold_sensor_view: layers.GOLD_SENSOR_VIEW_SQL,
@@ -68,6 +71,7 @@ SQL_OF = {
     dashboards.dashboard_refresh: dashboards.DASHBOARD_HEADLINES_SQL,
     power.power_by_status: power.POWER_BY_STATUS_SQL,
     power.power_curve: power.POWER_CURVE_SQL,
+    outlook.power_outlook_accuracy: outlook.OUTLOOK_ERRORS_SQL,
     power.power_shortfall_ranking: power.POWER_SHORTFALL_RANKING_SQL,
     power.downtime_episodes: power.DOWNTIME_EPISODES_SQL,
     power.sensor_power_as_of: power.SENSOR_POWER_AS_OF_SQL,
@@ -101,7 +105,8 @@ SQL_OF = {
     windows.stream_sensor_power_join: windows.JOINED_SLOTS_SQL,
     timelines.stream_reading_dedup: timelines.DISTINCT_READINGS_SQL,
     timelines.stream_reporting_sessions: timelines.REPORTING_SESSIONS_SQL,
-    timelines.stream_damage_alerts: timelines.DAMAGE_ALERTS_SQL,
+    timelines.stream_damage_alerts: alerts.DAMAGE_ALERTS_SQL,
+    alerts.damage_lead_time: alerts.DAMAGE_LEAD_TIME_SQL,
     status.stream_status_upsert: layers.LATEST_STATUS_SQL,
     changes.stream_corrections_merge: changes.CORRECTED_GOLD_BRIEF_SQL,
 }
