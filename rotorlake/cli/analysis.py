@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from rotorlake import workflow
 from rotorlake.cli.commands import Command, Job, Option
 from rotorlake.learning import clusters, diagnostics, features, lifecycle, registry
 from rotorlake.learning.sql_scoring import SQL_FUNCTION
@@ -78,7 +79,7 @@ def _stream_of(table: str) -> Callable[[Job], DataFrame]:
 
 def _bronze(job: Job) -> DataFrame:
     if job.options.ingested:
-        return job.workspace.versioned(layers.BRONZE_TABLE).read_stream()
+        return job.workspace.appended(layers.BRONZE_TABLE).stream(job.options.files_per_batch)
     return _stream_of("sensor_readings")(job)
 
 
@@ -113,12 +114,10 @@ def report(job: Job) -> DataFrame:
 
 def dashboard(job: Job) -> DataFrame:
     """Recompute the dashboard's five panels and publish them together."""
-    others = job.table("power_readings"), job.table("status_forecasts")
     if job.options.ingested:
-        built = dashboards.build_panels(layers.gold_table(job.workspace).read(), *others)
-    else:
-        silver = layers.read_silver(job.spark, job.data_dir)
-        built = dashboards.build_panels(silver, *others, job.table("turbine_status"))
+        return workflow.refresh_dashboard(job.workspace)
+    others = map(job.table, ["power_readings", "status_forecasts", "turbine_status"])
+    built = dashboards.build_panels(layers.read_silver(job.spark, job.data_dir), *others)
     return dashboards.headlines(dashboards.publish_panels(job.workspace, built))
 
 

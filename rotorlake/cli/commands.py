@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,10 @@ class Job:
         """A source table."""
         return read_table(self.spark, self.data_dir, name)
 
+    def loaded(self, table: str, source: str) -> DataFrame:
+        """A table of the workspace or, as long as no job has loaded that, a source table."""
+        return self.workspace.read(table) if self.workspace.has(table) else self.table(source)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A source table as a stream of its files."""
         return stream_table(self.spark, self.data_dir, name, files_per_batch)
@@ -64,6 +69,12 @@ class Command:
         return self.run.__name__.replace("_", "-")
 
 
+def instant(text: str) -> datetime:
+    """An argument in ISO 8601, in UTC unless it has an offset."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
 def named_path(text: str) -> tuple[str, str]:
     """An argument of the form NAME=PATH."""
     name, _, path = text.partition("=")

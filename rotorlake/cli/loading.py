@@ -2,15 +2,26 @@
 
 from pyspark.sql import DataFrame
 
+from rotorlake import workflow
 from rotorlake.cli.commands import Command, Job, Option, named_path
+from rotorlake.cli.models import DEPTHS_OPTION
 from rotorlake.plans import conversion, provisioning
 from rotorlake.sources import extracts
 from rotorlake.sources.files import list_files
-from rotorlake.sources.landing import FILES_PER_BATCH, stream_json_lines, stream_status_files
+from rotorlake.sources.landing import (
+    FILES_PER_BATCH,
+    read_json_lines,
+    stream_json_lines,
+    stream_status_files,
+)
 from rotorlake.sources.tables import local_rows
 from rotorlake.streaming import declared, evolution, medallion, rejects
 
 
+def _landed_lines(job: Job, folder: str | None, table: str) -> DataFrame:
+    return read_json_lines(job.spark, folder) if folder else job.table(table)
+
+
 def _landing_lines(job: Job) -> DataFrame:
     if job.options.landing:
         return stream_json_lines(job.spark, job.options.landing, job.options.files_per_batch)
@@ -25,7 +36,8 @@ def _status_files(job: Job) -> DataFrame:
 
 def setup(job: Job) -> DataFrame:
     """Build the power, status and training tables, unless they are there already."""
-    workspace, sources = job.workspace, provisioning.set_up_sources(job.spark, job.data_dir)
+    workspace, power = job.workspace, _landed_lines(job, job.options.power, "power_landing")
+    sources = provisioning.SetUpSources(power, _status_files(job), job.table("labelled_readings"))
     provisioning.set_up(job.spark, workspace.database, workspace.root, sources, job.options.reset)
     return provisioning.table_sizes(workspace, provisioning.SET_UP_TABLES)
 
@@ -58,12 +70,25 @@ def inventory(job: Job) -> DataFrame:
 
 def ingest(job: Job) -> DataFrame:
     """Take new landing and status files through bronze and silver to gold."""
-    workspace = job.workspace
-    parse = evolution.widening_parser(workspace) if job.options.widen else medallion.fixed_parser
-    growth = medallion.run_medallion(workspace, _landing_lines(job), _status_files(job), parse)
+    load = evolution.ingest_widening if job.options.widen else medallion.ingest_bronze
+    growth = medallion.run_medallion(job.workspace, _landing_lines(job), _status_files(job), load)
     return local_rows(job.spark, growth, "layer string, rows_added bigint, rows_total bigint")
 
 
+def ingest_inferred(job: Job) -> DataFrame:
+    """Take new landing files into a table whose schema is inferred; profile its columns."""
+    landed = _landed_lines(job, job.options.landing, "sensor_landing")
+    table = evolution.ingest_inferred(job.workspace, landed, _landing_lines(job))
+    return evolution.column_profile(table)
+
+
+def run_all(job: Job) -> DataFrame:
+    """Set up, ingest, backfill, train, score and publish the dashboard, from folders of files."""
+    folders = job.options.landing, job.options.power, job.options.status
+    deliveries = workflow.Deliveries(*folders, job.table("labelled_readings"))
+    return workflow.run_workflow(job.workspace, deliveries, job.options.depths)
+
+
 def ingest_declared(job: Job) -> DataFrame:
     """Take new landing and status files through the declared tables; show the rule counts."""
     declared.run_turbine_datasets(job.workspace, _landing_lines(job), _status_files(job))
@@ -85,15 +110,19 @@ _LINES = (
     Option("--files-per-batch", type=int, default=FILES_PER_BATCH),
 )
 _STATUS = Option("--status", help="a folder of Parquet files, in place of table turbine_status")
+_POWER = Option("--power", help="a folder of JSON files, in place of table power_landing")
+_RESET = Option("--reset", action="store_true", help="rebuild and empty the layers")
 _WIDEN = Option("--widen", action="store_true", help="give new keys columns in bronze")
 
 COMMANDS = (
-    Command(setup, [Option("--reset", action="store_true", help="rebuild and empty the layers")]),
+    Command(setup, [_POWER, _STATUS, _RESET]),
     Command(register, [Option("folders", nargs="+", type=named_path, metavar="TABLE=FOLDER")]),
     Command(convert, [Option("--csv", action="append", type=named_path, metavar="NAME=PATH")]),
     Command(land, [Option("--files", type=int, default=conversion.LANDING_FILES)]),
     Command(inventory, [Option("folders", nargs="+")]),
     Command(ingest, [*_LINES, _STATUS, _WIDEN]),
+    Command(ingest_inferred, _LINES),
+    Command(run_all, [Option("landing"), Option("power"), Option("status"), DEPTHS_OPTION]),
     Command(ingest_declared, [*_LINES, _STATUS]),
     Command(quarantine, _LINES),
     Command(recover),

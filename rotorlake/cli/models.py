@@ -2,24 +2,42 @@
 
 from pyspark.sql import DataFrame
 
-from rotorlake.cli.commands import Command, Job, Option
-from rotorlake.learning import lifecycle
+from rotorlake.cli.commands import Command, Job, Option, instant
+from rotorlake.learning import lifecycle, retraining
 from rotorlake.learning.classifier import DEPTHS
+from rotorlake.learning.features import MAX_FIT_ROWS
 from rotorlake.learning.power_model import publish_power_prediction
 from rotorlake.learning.registry import STAGES, ModelStore
 from rotorlake.learning.search import search_models
-from rotorlake.plans.provisioning import complete_rows
+from rotorlake.plans.layers import SILVER_TABLE
+from rotorlake.plans.provisioning import TRAINING_TABLE, complete_rows
+from rotorlake.streaming.status import STATUS_TABLE
+
+DEPTHS_OPTION = Option("--depths", nargs="+", type=int, default=DEPTHS)
+_MAX_ROWS = Option("--max-rows", type=int, default=MAX_FIT_ROWS, help="the most rows to fit on")
+
+
+def _labelled(job: Job) -> DataFrame:
+    return job.loaded(TRAINING_TABLE, "labelled_readings")
 
 
 def train(job: Job) -> DataFrame:
-    """Train and log a health model, promote the best run that passes the gate, and score."""
-    labelled = job.table("labelled_readings")
-    return lifecycle.run_lifecycle(job.workspace, labelled, job.options.depths)
+    """Train and log a health model, promote it if it passes the gate, and score."""
+    settings = job.options.depths, job.options.max_rows
+    return lifecycle.run_lifecycle(job.workspace, _labelled(job), *settings)
+
+
+def retrain(job: Job) -> retraining.Contest:
+    """Train on the ingested readings, and promote the model if it beats the one in production."""
+    workspace = job.workspace
+    silver, status = workspace.read(SILVER_TABLE), workspace.read(STATUS_TABLE)
+    gold = retraining.store_labelled_gold(workspace, silver, status)
+    return retraining.challenge(ModelStore(workspace), gold, job.options.tested_from)
 
 
 def score(job: Job) -> DataFrame:
     """Publish the production model's forecasts for the training table."""
-    return lifecycle.publish_predictions(job.workspace, job.table("labelled_readings"))
+    return lifecycle.publish_predictions(job.workspace, _labelled(job))
 
 
 def stage(job: Job) -> DataFrame:
@@ -31,7 +49,7 @@ def stage(job: Job) -> DataFrame:
 
 def search(job: Job) -> DataFrame:
     """Try several model families and settings, and publish the trials ranked."""
-    return search_models(job.workspace, complete_rows(job.table("labelled_readings")))
+    return search_models(job.workspace, complete_rows(_labelled(job)))
 
 
 def predict_power(job: Job) -> DataFrame:
@@ -40,7 +58,8 @@ def predict_power(job: Job) -> DataFrame:
 
 
 COMMANDS = (
-    Command(train, [Option("--depths", nargs="+", type=int, default=DEPTHS)]),
+    Command(train, [DEPTHS_OPTION, _MAX_ROWS]),
+    Command(retrain, [Option("tested_from", type=instant, help="where the test readings begin")]),
     Command(score),
     Command(stage, [Option("version", type=int), Option("stage", choices=STAGES)]),
     Command(search),

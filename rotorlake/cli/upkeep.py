@@ -1,20 +1,14 @@
 """Commands that correct, inspect and tidy the versioned tables."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 
-from rotorlake.cli.commands import Command, Job, Option
-from rotorlake.operators import compaction, revisions
+from rotorlake.cli.commands import Command, Job, Option, instant
+from rotorlake.operators import compaction, revisions, summaries
 from rotorlake.plans import corrections
 from rotorlake.plans.layers import GOLD_TABLE, gold_table
 from rotorlake.schemas import MEASURES, READING_KEY
 from rotorlake.sources.versioned import Change, VersionedTable
-
-
-def _instant(text: str) -> datetime:
-    instant = datetime.fromisoformat(text)
-    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+from rotorlake.streaming.status import STATUS_TABLE
 
 
 def _table(job: Job) -> VersionedTable:
@@ -38,7 +32,7 @@ def respell(job: Job) -> Change:
 
 def backfill(job: Job) -> Change:
     """Give the gold rows without a status their turbine's current one."""
-    status = job.table("turbine_status")
+    status = job.loaded(STATUS_TABLE, "turbine_status")
     return corrections.backfill_status(gold_table(job.workspace), status).change
 
 
@@ -69,6 +63,11 @@ def compact(job: Job) -> dict[str, int]:
     return compaction.compact(_table(job), job.options.target_bytes)
 
 
+def fold(job: Job) -> Change:
+    """Combine the partial results that batches have appended to a live table."""
+    return summaries.fold(_table(job)).change
+
+
 def superseded(job: Job) -> str:
     """Print the folders that only a table's older versions use. Nothing is removed."""
     return "\n".join(revisions.superseded_folders(_table(job), job.options.keep_versions))
@@ -79,7 +78,7 @@ _TARGET = Option("--target-bytes", type=int, default=compaction.TARGET_FILE_BYTE
 
 COMMANDS = (
     Command(store_gold),
-    Command(delete_before, [Option("cutoff", type=_instant, help="ISO 8601; UTC by default")]),
+    Command(delete_before, [Option("cutoff", type=instant, help="ISO 8601; UTC by default")]),
     Command(respell),
     Command(backfill),
     Command(merge),
@@ -87,5 +86,6 @@ COMMANDS = (
     Command(history, [_TABLE]),
     Command(restore, [Option("version", type=int), _TABLE]),
     Command(compact, [_TABLE, _TARGET]),
+    Command(fold, [Option("table")]),
     Command(superseded, [_TABLE, Option("--keep-versions", type=int, required=True)]),
 )

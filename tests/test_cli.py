@@ -8,7 +8,7 @@ from rotorlake.cli import COMMANDS, main
 from rotorlake.plans.dashboards import WIND_ROSE_SQL
 from rotorlake.streaming.medallion import INGESTED_GOLD_BRIEF_SQL
 from rotorlake.streaming.timelines import REPORTING_SESSIONS_SQL
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, deliver
 
 
 @pytest.fixture
@@ -65,6 +65,32 @@ def test_gold_is_ingested_cut_restored_and_queried(run, odd_dir):
     assert_same_rows(live, run("sql", "SELECT * FROM panel_daily_speed"))
 
 
+def test_the_dashboard_shows_what_the_earlier_commands_made_of_real_folders(run, tmp_path):
+    lines = {
+        "sensor": '{"ID":1,"TIMESTAMP":"2020-07-01","SPEED":2}',
+        "power": '{"turbine_id":1,"date":"2020-07-01","power":7,"wind_direction":90}',
+    }
+    sensor, power, status = (tmp_path / name for name in (*lines, "turbine_status.parquet"))
+    for name, line in lines.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.json").write_text(line)
+    deliver(tmp_path, "turbine_status", [{"id": 2, "status": "healthy"}])
+    run("setup", f"--power={power}", f"--status={status}")
+    run("ingest", f"--landing={sensor}", f"--status={status}")
+    deliver(tmp_path, "turbine_status", [{"id": 1, "status": "arrived late"}])
+    run("ingest", f"--landing={sensor}", f"--status={status}")
+    run("backfill")
+    expected = [
+        ("daily_speed", "2020-07-01", 2.0),
+        ("power_daily", "2020-07-01", 7.0),
+        ("wind_rose", "E", 7.0),
+        ("fleet_status", "arrived late", 1.0),
+        ("forecast_accuracy", "all", run("train", "--depths", "3").first().dashboard_accuracy),
+    ]
+    assert_same_rows(run("dashboard", "--ingested"), expected)
+    assert_same_rows(run("run-all", *map(str, (sensor, power, status)), "--depths", "3"), expected)
+
+
 def test_a_trained_model_can_be_called_from_sql_later(run):
     assert run("train", "--depths", "3").first().promoted
     forecast = "get_turbine_status(struct(an3, an4, an5, an6, an7, an8, an9, an10))"
