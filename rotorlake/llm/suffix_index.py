@@ -172,6 +172,8 @@ class SuffixIndex:
             return pa.concat_tables([scanned, arriving.filter(~is_level).cast(scanned.schema)])
 
         texts = batch.select(F.col("doc_id").cast("bigint"), utf8().alias("text")).dropna()
+        # A retried task must cut the same blocks, as they decide where a suffix is sent.
+        texts = texts.sortWithinPartitions("doc_id", "text")
         runs = texts.mapInArrow(partial(_sorted_runs, self.min_bytes, buckets), schema)
         arriving = runs.unionByName(self._read(merging, "level")).groupBy("key")
         older = self._read([path for path, _ in staying], "level").groupBy("key")

@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorlake.llm.corpus import CORPUS_TABLES
 from rotorlake.sources.tables import local_rows
 from tests.support import assert_same_rows, plan_of
 
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+
 # Names that the operators use for their own columns, and some that need quoting.
 CLASHING_COLUMNS = """
     band block component_id count digest end gap high host key kind length licences low n_bytes
@@ -33,7 +34,7 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Documents from (doc_id, text), then perhaps lang and source, with clashing columns."""
     filled = [(*row, None, None)[:4] for row in rows]
     filled = [(*row, None if row[1] is None else len(row[1])) for row in filled]
-    return with_clashing_columns(local_rows(spark, filled, CORPUS_TABLES["documents"]))
+    return with_clashing_columns(local_rows(spark, filled, DOCUMENTS))
 
 
 def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnop") -> str:
@@ -52,7 +53,7 @@ def supplied_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
 def assert_matches_corpus_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """The columns of a DuckDB query over the corpus tables have the same types and rows."""
     with duckdb.connect() as connection:
-        for table in CORPUS_TABLES:
+        for table in ("documents", "embeddings", "pages", "benchmark"):
             path = Path(data_dir) / f"{table}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path

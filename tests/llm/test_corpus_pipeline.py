@@ -3,7 +3,6 @@
 import pytest
 
 import corpus_pipeline
-from rotorlake.llm.corpus import CORPUS_TABLES
 from rotorlake.llm.storage import store
 from rotorlake.sources.tables import local_rows
 from tests.llm.support import documents, prose
@@ -14,7 +13,7 @@ ITEM = prose(100, 20)
 
 def corpus_folder(spark, folder, rows):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    items = local_rows(spark, [(1, ITEM)], CORPUS_TABLES["benchmark"])
+    items = local_rows(spark, [(1, ITEM)], "item_id bigint, text string")
     items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
