@@ -5,6 +5,8 @@ but the last return the rows they keep with the columns they were given, whateve
 Nulls, long texts and repeated rows fare as each stage's operator says, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from rotorlake.llm.language_id import VOCABULARY, fit_language_model, keep_ident
 from rotorlake.llm.mixing import mix_sources
 from rotorlake.llm.pii import redact_personal_data
 from rotorlake.llm.storage import store
+from rotorlake.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write a folder per shard, with its blocks in slot order."""
+    parser = argparse.ArgumentParser(description="From raw documents to training blocks.")
+    parser.add_argument("data", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    options = parser.parse_args()
+    shards = run(build_session(), options.data).repartition("shard")
+    shards.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
