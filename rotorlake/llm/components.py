@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from rotorlake.llm.storage import Store, store
 
 
-def _with_least_neighbour(links: DataFrame, end: str) -> DataFrame:
+def _with_least_neighbour(links: DataFrame, end: str, keep: Store) -> DataFrame:
     """Add `least`, the smallest neighbour below that end of each link, or else the end itself."""
-    least = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
+    least = keep(links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least")))
     return links.join(least, end, "left").withColumn("least", F.coalesce("least", end))
 
 
-def _large_stars(links: DataFrame) -> DataFrame:
-    return _with_least_neighbour(links, "low").select(F.col("least").alias("low"), "high")
+def _large_stars(links: DataFrame, keep: Store) -> DataFrame:
+    return _with_least_neighbour(links, "low", keep).select(F.col("least").alias("low"), "high")
 
 
-def _small_stars(links: DataFrame) -> DataFrame:
+def _small_stars(links: DataFrame, keep: Store) -> DataFrame:
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    hooked = _with_least_neighbour(links, "high")
+    hooked = _with_least_neighbour(links, "high", keep)
     return hooked.select(F.col("least").alias("low"), high.alias("high")).distinct()
 
 
@@ -37,5 +37,5 @@ def connected_components(links: DataFrame, keep: Store = store) -> DataFrame:
     """
     links = keep(links.select("low", "high").distinct())
     while not _are_stars(links):
-        links = keep(_small_stars(_large_stars(links)))
+        links = keep(_small_stars(_large_stars(links, keep), keep))
     return links

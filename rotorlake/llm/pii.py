@@ -34,8 +34,8 @@ def _known_values(found: DataFrame, rounds: int, min_confidence: float, keep: St
     patterns = F.array_distinct(F.array("context", F.substring_index("context", " ", -1)))
     graph = keep(contexts.withColumn("pattern", F.explode(patterns)))
     edges = graph.where(F.col("pattern") != "").select("pattern", "value").distinct()
-    known = graph.groupBy("value").agg(F.max("given").alias("confidence")).dropna()
-    n_known = None
+    known = keep(graph.groupBy("value").agg(F.max("given").alias("confidence")).dropna())
+    n_known = known.count()
     for _ in range(rounds):
         trusted = (
             edges.join(known, "value", "left")

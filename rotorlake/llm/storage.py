@@ -1,4 +1,8 @@
-"""Intermediate tables in the shared folder, which outlive any executor and free disk early."""
+"""Intermediate tables in the shared folder, which outlive any executor and free disk early.
+
+The operators also store an aggregate before they join it back to its rows. Spark splits a hot key's
+partition only if both sides of the join come straight from a shuffle.
+"""
 
 import uuid
 from collections.abc import Callable, Iterator
@@ -11,8 +15,11 @@ from rotorlake.sources.files import NewFolder
 
 type Store = Callable[[DataFrame], DataFrame]
 
-# Once a table is written, nothing can need the shuffle files that led to it.
 _WRITE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Once a table is written, nothing can need the shuffle files that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
