@@ -83,7 +83,8 @@ def unpack(rows: pa.Table | pa.RecordBatch, record: np.dtype) -> np.ndarray:
     """The records in rows that `pack` made. Fields that `record` lacks are left out."""
     records = None
     for field in record.names:
-        values = np.frombuffer(b"".join(rows[field].to_pylist()), record[field])
+        chunks = [flat_bytes(chunk)[0] for chunk in pa.chunked_array(rows[field]).chunks]
+        values = np.frombuffer(b"".join(chunks), record[field])
         if records is None:
             records = np.empty(len(values), record)
         records[field] = values
