@@ -1,5 +1,7 @@
 """Groups of turbines that vibrate alike, found without labels."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +38,10 @@ def _with_cluster_no(signatures: DataFrame, clusters: int) -> DataFrame:
             models.append(means.setSeed(seed).fit(assembler().transform(rows)))
             if filled(models[-1]) == clusters:
                 break
-    best = max(models, key=filled).setPredictionCol("cluster_no")
-    return best.transform(assembler().transform(signatures))
+    best = max(models, key=filled)
+    if filled(best) < clusters:
+        warnings.warn(f"only {filled(best)} of {clusters} clusters have members", stacklevel=2)
+    return best.setPredictionCol("cluster_no").transform(assembler().transform(signatures))
 
 
 def vibration_clusters(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS) -> DataFrame:

@@ -1,5 +1,7 @@
 """Exact medians of groups that are far too large for one task."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,20 +27,28 @@ def _middle_cells(cells: DataFrame, group: list[str], order: str, first: Column)
     return ranked.where((start <= F.ceil(middle)) & (F.floor(middle) < start + F.col("count")))
 
 
-def medians(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+def medians(
+    rows: DataFrame, key: str, value: str, name: str, sums: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Per non-null `key`, the median of the finite floats in `value`, as column `name`.
 
     No row is shuffled. One scan counts the rows per narrow band of values, which shows the band
-    that holds the middle. A second scan counts the single values inside that band.
+    that holds the middle, and adds up any further `sums`. A second scan counts the single values
+    inside that band.
     """
-    banded = rows.select(key, value, _band(value).alias("_band"))
-    middle_rank = (F.sum("count").over(Window.partitionBy(key)) - 1) / 2
-    bands = banded.groupBy(key, "_band").count().withColumn("_middle", middle_rank)
+    sums, of_key = sums or {}, Window.partitionBy(key)
+    banded = rows.withColumn("_band", _band(value))
+    bands = (
+        banded.groupBy(key, "_band")
+        .agg(F.count("*").alias("count"), *(F.sum(term).alias(n) for n, term in sums.items()))
+        .withColumn("_middle", (F.sum("count").over(of_key) - 1) / 2)
+        .withColumns({total: F.sum(total).over(of_key) for total in sums})
+    )
     middle_bands = _middle_cells(bands, [key], "_band", F.lit(0)).drop("count")
     values = (
         join_lookup(banded, measured(middle_bands), [key, "_band"], "inner")
-        .groupBy(key, "_band", "_first", "_middle", value)
+        .groupBy(key, "_band", "_first", "_middle", *sums, value)
         .count()
     )
     middle_values = _middle_cells(values, [key, "_band"], value, F.col("_first"))
-    return middle_values.groupBy(key).agg(F.avg(value).alias(name))
+    return middle_values.groupBy(key, *sums).agg(F.avg(value).alias(name))

@@ -70,13 +70,13 @@ def power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(is_finite("wind_speed"))
         .withColumn("wind_bin", bin_start(F.col("wind_speed"), WIND_BIN_WIDTH))
     )
-    means = readings.groupBy("wind_bin").agg(
-        F.count("*").alias("readings"),
-        F.avg("power").alias("mean_power"),
-        F.avg(CURVE).alias("mean_theoretical"),
-    )
-    return means.join(medians(readings, "wind_bin", "power", "median_power"), "wind_bin").select(
-        "wind_bin", "readings", "mean_power", "median_power", "mean_theoretical"
+    sums = {"readings": F.lit(1), "power_sum": F.col("power"), "curve_sum": F.col(CURVE)}
+    return medians(readings, "wind_bin", "power", "median_power", sums).select(
+        "wind_bin",
+        "readings",
+        (F.col("power_sum") / F.col("readings")).alias("mean_power"),
+        "median_power",
+        (F.col("curve_sum") / F.col("readings")).alias("mean_theoretical"),
     )
 
 
