@@ -12,7 +12,9 @@ from rotorlake.streaming.status import STATUS_TABLE
 
 
 def _table(job: Job) -> VersionedTable:
-    return job.workspace.versioned(job.options.table)
+    """A versioned table of the catalog, or else one that holds a stream's memory."""
+    named = job.workspace.versioned(job.options.table)
+    return named if named.exists() else job.workspace.state(job.options.table)
 
 
 def store_gold(job: Job) -> DataFrame:
