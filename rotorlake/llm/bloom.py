@@ -5,8 +5,6 @@ one aggregate, and a probe looks up a single row.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -17,19 +15,18 @@ from rotorlake.llm.storage import store
 # The filter is broadcast, and this holds it to 64 MiB. More keys only make more false positives.
 MOST_BLOCKS = 1 << 20
 
-_WORDS = [f"_word_{number}" for number in range(8)]
+_WORDS = [f"word_{number}" for number in range(8)]
 _BLOCK_BITS = 64 * len(_WORDS)
 
 
-def _located(rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
-    return rows.withColumns(
-        {"_block": F.pmod(F.xxhash64(key), n_blocks), "_bits": F.xxhash64(F.lit(1), key)}
-    )
+def _block(key: Column | str, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), n_blocks)
 
 
-def _bit(word: str) -> Column:
-    position = F.shiftrightunsigned("_bits", 6 * _WORDS.index(word)).bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+def _bit(key: Column | str, word: str) -> Column:
+    position = F.shiftrightunsigned(F.xxhash64(F.lit(1), key), 6 * _WORDS.index(word))
+    one = F.lit(1).cast("bigint")
+    return F.call_function("shiftleft", one, position.bitwiseAND(63).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -40,14 +37,18 @@ class BloomFilter:
     n_blocks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, bits_per_key: int = 16) -> Self:
+    def of(cls, rows: DataFrame, key: Column | str, bits_per_key: int = 16) -> Self:
         """The filter of a column. At 16 bits per key about one other key in 1,000 passes."""
         n_blocks = min(rows.count() * bits_per_key // _BLOCK_BITS + 1, MOST_BLOCKS)
-        words = [F.bit_or(_bit(word)).alias(word) for word in _WORDS]
-        return cls(store(_located(rows, key, n_blocks).groupBy("_block").agg(*words)), n_blocks)
-
-    def probe(self, rows: DataFrame, key: str, name: str) -> DataFrame:
-        """Add `name`, which is false only if the key is not in the filter. Nothing is shuffled."""
-        joined = _located(rows, key, self.n_blocks).join(F.broadcast(self.blocks), "_block", "left")
-        all_set = reduce(and_, [F.col(word).bitwiseAND(_bit(word)) != 0 for word in _WORDS])
-        return joined.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(name))
+        words = [F.bit_or(_bit(key, word)).alias(word) for word in _WORDS]
+        return cls(store(rows.groupBy(_block(key, n_blocks).alias("block")).agg(*words)), n_blocks)
+
+    def split(self, rows: DataFrame, key: Column | str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the filter, and those whose key is not, without a shuffle.
+
+        The key must have the type that the filter was built from.
+        """
+        blocks = F.broadcast(self.blocks)
+        passes = [blocks[word].bitwiseAND(_bit(key, word)) != 0 for word in _WORDS]
+        passes.append(blocks["block"] == _block(key, self.n_blocks))
+        return rows.join(blocks, passes, "left_semi"), rows.join(blocks, passes, "left_anti")

@@ -21,6 +21,7 @@ from xxhash import xxh3_128_digest
 
 from rotorlake.functions.names import distinct_names, quoted
 from rotorlake.llm import arrays
+from rotorlake.llm.bloom import BloomFilter
 from rotorlake.llm.components import connected_components
 from rotorlake.llm.corpus import or_empty, read_corpus, utf8
 from rotorlake.llm.partenum import PartEnum, shingle_set
@@ -206,7 +207,8 @@ class JaccardJoin:
         with temporary_store(documents.sparkSession) as keep:
             texts, sets = self._texts_and_sets(documents, keep)
             members = self._members(texts, sets, keep)
-            texts = keep(texts.join(members, "doc_id", "left_semi"))
+            possible, _ = BloomFilter.of(members, "doc_id").split(texts, "doc_id")
+            texts = keep(possible.join(members, "doc_id", "left_semi"))
             splits = F.array_distinct(F.array(_block("blocks", 1), _block("blocks", 2)))
             tiles = members.select("pivot", F.explode(splits).alias("tile"), "doc_id")
             copies = sets.where(F.col("original") < F.col("doc_id")).select("original", "doc_id")
@@ -243,19 +245,22 @@ class JaccardJoin:
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """One row of each component, whole: that with the smallest id, then the smallest text.
 
-        Rows without `doc_id` all stay.
+        Rows without `doc_id` all stay. A Bloom filter spares most of the rows the shuffle.
         """
-        leading = self.components(documents).where(F.col("component_id") == F.col("doc_id"))
-        key, copies, row = distinct_names(["key", "copies", "row"], documents.columns)
-        leaders = leading.groupBy(F.col("doc_id").alias(key)).agg(F.count("*").alias(copies))
-        leaders, doc_id = store(leaders), F.col("doc_id")
-        single, repeated = leaders.where(F.col(copies) == 1), leaders.where(F.col(copies) > 1)
-        kept = documents.join(single, doc_id == F.col(key), "left_semi")
-        if not repeated.isEmpty():
-            first = F.min_by(F.struct(*map(quoted, documents.columns)), or_empty()).alias(row)
-            shared = documents.join(repeated, doc_id == F.col(key), "left_semi")
-            kept = kept.union(shared.groupBy(doc_id).agg(first).select(f"{row}.*"))
-        return kept.union(documents.where(doc_id.isNull()))
+        key, leads, row = distinct_names(["key", "leads", "row"], documents.columns)
+        doc_id = F.col("doc_id").cast("bigint")
+        per_id = self.components(documents).groupBy(
+            doc_id.alias(key), (F.col("component_id") == doc_id).alias(leads)
+        )
+        affected = store(per_id.count().where(~F.col(leads) | (F.col("count") > 1)).drop("count"))
+        possible, clear = BloomFilter.of(affected, key).split(documents, doc_id)
+        kept = clear.union(possible.join(affected, doc_id == F.col(key), "left_anti"))
+        repeated = affected.where(F.col(leads))
+        if repeated.isEmpty():
+            return kept
+        first = F.min_by(F.struct(*map(quoted, documents.columns)), or_empty()).alias(row)
+        copies = possible.join(repeated, doc_id == F.col(key), "left_semi")
+        return kept.union(copies.groupBy("doc_id").agg(first).select(f"{row}.*"))
 
 
 def _labelled(rows: DataFrame, stars: DataFrame, name: str) -> DataFrame:

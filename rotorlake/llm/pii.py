@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorlake.functions.names import distinct_names
+from rotorlake.llm.bloom import BloomFilter
 from rotorlake.llm.corpus import read_corpus, row_key
 from rotorlake.llm.expressions import let, merged_ranges
 from rotorlake.llm.pii_mentions import CANDIDATE, KINDS, mentions
@@ -118,13 +119,15 @@ def redact_personal_data(
 ) -> DataFrame:
     """All rows and columns, with each span of `text` replaced by its kind, as in `[EMAIL]`.
 
-    Spans that overlap or touch give one label, that of the first. Other texts stay as they are.
+    Spans that overlap or touch give one label, that of the first. Other texts stay as they are,
+    and a Bloom filter spares them the shuffle.
     """
     key, spans = distinct_names(["key", "spans"], documents.columns)
     found = _spans(documents, rounds, min_confidence).toDF(key, spans)
-    rows = documents.withColumn(key, row_key()).join(found, key, "left")
+    possible, clear = BloomFilter.of(found, f"{key}.doc_id").split(documents, "doc_id")
+    rows = possible.withColumn(key, row_key()).join(found, key, "left")
     text = F.when(F.col(spans).isNotNull(), _redacted(F.col("text"), F.col(spans)))
-    return rows.withColumn("text", F.coalesce(text, "text")).drop(key, spans)
+    return rows.withColumn("text", F.coalesce(text, "text")).drop(key, spans).union(clear)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

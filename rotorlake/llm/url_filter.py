@@ -76,10 +76,9 @@ def judge_urls(
         _url_part("url", 2).alias("path"),
         canonical_url("url").alias(key),
     )
-    probed = BloomFilter.of(listing, key, bits_per_url).probe(parts, key, "possible")
+    possible, clear = BloomFilter.of(listing, key, bits_per_url).split(parts, key)
     exact = listing.withColumn("listed", F.lit(True)).hint("shuffle_hash")
-    checked = probed.where("possible").join(exact, key, "left")
-    rows = checked.unionByName(probed.where(~F.col("possible")), allowMissingColumns=True)
+    rows = possible.join(exact, key, "left").unionByName(clear, allowMissingColumns=True)
 
     rule, listed = _longest_rule(rules), F.col("listed").isNotNull()
     verdict = F.coalesce(rule["verdict"], F.when(listed, "block").otherwise("allow"))

@@ -60,9 +60,10 @@ def test_the_longest_rule_decides_and_else_the_list(spark):
 def test_the_filter_passes_all_its_keys_and_few_others(spark):
     keys = spark.range(200_000)
     is_member = F.col("id") < 20_000
-    probed = BloomFilter.of(keys.where(is_member), "id").probe(keys, "id", "possible")
-    passed = dict(probed.where("possible").groupBy(is_member).count().collect())
+    possible, clear = BloomFilter.of(keys.where(is_member), "id").split(keys, "id")
+    passed = dict(possible.groupBy(is_member).count().collect())
     assert passed[True] == 20_000 and 0 < passed[False] < 400
+    assert clear.count() == 180_000 - passed[False]
 
 
 def test_the_join_removes_the_false_positives_of_a_full_filter(spark, monkeypatch):
