@@ -22,6 +22,8 @@ _WRITE_SETTINGS = {
     # Once a table is written, nothing can need the shuffle files that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Batches on their way to Python are held twice, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
