@@ -1,11 +1,11 @@
 """Find benchmark passages in documents with one Aho-Corasick automaton.
 
-The automaton's letters are whole words, each written as one code point, so it has a node per word
-of a window rather than per character. Documents are scanned where they lie, without a shuffle.
+The automaton reads whole words, each written as a code of two characters, so its size does not grow
+with their length. Documents are scanned where they lie, without a shuffle.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import repeat
@@ -25,8 +25,10 @@ from rotorlake.operators.ordering import with_total_before
 # Byte for byte: A-Z to lower case, and all ASCII but letters and digits to a space.
 _NORMALISED = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
 
-_FIRST_LETTER = 0x10000
-_OTHER_WORD = chr(0x10FFFF)
+# A node's children are searched one by one, so codes begin with one of only this many characters.
+_FAN_OUT = 64
+_CODE_WIDTH = 2
+_OTHER_WORD = " " * _CODE_WIDTH
 
 _HIT = pa.struct([(name, pa.int32()) for name in ("first_word", "end_word", "start", "end")])
 _SCANNED = pa.struct(
@@ -34,25 +36,30 @@ _SCANNED = pa.struct(
 )
 
 
+def _code(number: int) -> str:
+    high, low = divmod(number, _FAN_OUT)
+    return chr(0x100 + low) + chr(0x200 + high)
+
+
 def _compile(items: Iterable[tuple[str | None, bytes]], window: int) -> tuple:
-    """The letter of each word, the automaton, and the length and items of each of its windows."""
-    letters, owners = {}, defaultdict(set)
+    """The code of each word, the automaton, and the length and items of each of its windows."""
+    codes, owners = {}, defaultdict(set)
     for item_id, text in items:
-        words = text.translate(_NORMALISED).split()
-        line = "".join(letters.setdefault(w, chr(_FIRST_LETTER + len(letters))) for w in words)
-        for first in range(max(len(line) - window + 1, min(len(line), 1))):
-            owners[line[first : first + window]].add(item_id)
+        split = text.translate(_NORMALISED).split()
+        words = [codes.setdefault(word, _code(len(codes))) for word in split]
+        for first in range(max(len(words) - window + 1, min(len(words), 1))):
+            owners["".join(words[first : first + window])].add(item_id)
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     for number, key in enumerate(owners):
         automaton.add_word(key, number)
     automaton.make_automaton()
-    windows = [(len(key), tuple(item_ids - {None})) for key, item_ids in owners.items()]
-    return letters, automaton if windows else None, windows
+    windows = [(len(key) // _CODE_WIDTH, tuple(ids - {None})) for key, ids in owners.items()]
+    return codes, automaton if windows else None, windows
 
 
-def _scan(text: bytes, letters: dict, automaton: ahocorasick.Automaton, windows: list) -> dict:
+def _scan(text: bytes, codes: dict, automaton: ahocorasick.Automaton, windows: list) -> dict:
     normalised = text.translate(_NORMALISED)
-    line = "".join(map(letters.get, normalised.split(), repeat(_OTHER_WORD)))
+    line = "".join(map(codes.get, normalised.split(), repeat(_OTHER_WORD)))
     matches = list(automaton.iter(line)) if windows else []
     hits = []
     if matches:
@@ -60,11 +67,12 @@ def _scan(text: bytes, letters: dict, automaton: ahocorasick.Automaton, windows:
         data = np.frombuffer(normalised, np.uint8)
         in_word = data[(data & 0xC0) != 0x80] != ord(" ")
         edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).tolist()
-        for last, number in matches:
+        for position, number in matches:
+            last = position // _CODE_WIDTH
             first = last + 1 - windows[number][0]
             hits.append((first, last + 1, edges[2 * first], edges[2 * last + 1]))
     item_ids = set().union(*(windows[number][1] for number in {n for _, n in matches}))
-    return {"n_words": len(line), "hits": hits, "item_ids": list(item_ids)}
+    return {"n_words": len(line) // _CODE_WIDTH, "hits": hits, "item_ids": list(item_ids)}
 
 
 def _scanner(spark: SparkSession, compiled: tuple) -> Column:
@@ -107,7 +115,7 @@ class Benchmark:
     items: DataFrame
     columns: Sequence[str] = ("text",)
     window: int = 10
-    automaton_bytes: int = 2 << 20
+    automaton_bytes: int = 1 << 20
 
     def _scanners(self) -> list[Column]:
         text = F.explode(F.array(*(utf8(F.make_valid_utf8(name)) for name in self.columns)))
