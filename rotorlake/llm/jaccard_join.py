@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from rotorlake.functions.names import distinct_names, quoted
+from rotorlake.functions.numeric import varies
 from rotorlake.llm import arrays
 from rotorlake.llm.bloom import BloomFilter
 from rotorlake.llm.components import connected_components
@@ -30,6 +31,9 @@ from rotorlake.llm.storage import Store, store, temporary_store
 # A member weighs its shingles and this much more, which also bounds the members of a block.
 _MEMBER_WEIGHT = 400
 
+# So many blocks meet each other for less than it costs to thin them out first.
+_FEW_BLOCKS = 16
+
 _BLOCK_BYTES = 4 << 20
 _MATRIX_CELLS = 1 << 22
 
@@ -108,6 +112,23 @@ def _block(blocks: Column | str, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64("pivot", "doc_id", F.lit(seed)), blocks)
 
 
+def _open_tiles(members: DataFrame, layout: DataFrame) -> DataFrame:
+    """Tiles in which all members meet, except two of their neighbourhood's main `component`."""
+    is_main, n_open = F.col("component") == F.col("main"), F.col("open_blocks")
+    own = F.when(is_main, n_open + _block("main_blocks")).otherwise(_block(n_open))
+    n_met = F.when(is_main, n_open).otherwise(n_open + F.col("main_blocks"))
+    meetings = members.join(layout, "pivot").withColumns(
+        {"own": own, "met": F.explode(F.sequence(F.lit(0), n_met - 1))}
+    )
+    tile = F.array(F.least("own", "met"), F.greatest("own", "met"))
+    return meetings.select("pivot", tile.alias("tile"), "doc_id")
+
+
+def _labelled(rows: DataFrame, stars: DataFrame, name: str) -> DataFrame:
+    centres = stars.select(F.col("high").alias("doc_id"), F.col("low").alias(name))
+    return rows.join(centres, "doc_id", "left").withColumn(name, F.coalesce(name, "doc_id"))
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of `words`-word shingles are at least `threshold` similar.
@@ -169,22 +190,35 @@ class JaccardJoin:
     def _blocks(self, weight: Column) -> Column:
         return F.ceil(weight / self.block_shingles)
 
-    def _open_tiles(self, members: DataFrame, keep: Store) -> DataFrame:
-        """Tiles in which all members meet, except two of their neighbourhood's main `component`."""
+    def _layout(self, members: DataFrame) -> DataFrame:
+        """Per neighbourhood of several components, its `main` one and the blocks in and outside."""
         weights = members.groupBy("pivot", "component").agg(F.sum("weight").alias("weight"))
         layout = weights.groupBy("pivot").agg(
             F.max(F.struct("weight", "component"))["component"].alias("main"),
             self._blocks(F.max("weight")).alias("main_blocks"),
             self._blocks(F.sum("weight") - F.max("weight")).alias("open_blocks"),
         )
-        is_main, n_open = F.col("component") == F.col("main"), F.col("open_blocks")
-        own = F.when(is_main, n_open + _block("main_blocks")).otherwise(_block(n_open))
-        n_met = F.when(is_main, n_open).otherwise(n_open + F.col("main_blocks"))
-        meetings = members.join(keep(layout.where(n_open > 0)), "pivot").withColumns(
-            {"own": own, "met": F.explode(F.sequence(F.lit(0), n_met - 1))}
+        return layout.where(F.col("open_blocks") > 0)
+
+    def _contenders(self, members: DataFrame, texts: DataFrame, keep: Store) -> DataFrame:
+        """The members with enough shingles that other components of their neighbourhood have too.
+
+        No other can gain a link. This empties the neighbourhoods that only boilerplate has made.
+        """
+        words, (top, bottom) = self.words, self._fraction.as_integer_ratio()
+
+        @F.arrow_udf("array<bigint>")
+        def shingles(texts: pa.Array) -> pa.Array:
+            sets = [each.view(np.int64) for each in _sets(texts, words)]
+            return pa.array(sets, pa.list_(pa.int64()))
+
+        held = members.join(texts, "doc_id").select(
+            *members.columns, F.explode(shingles("text")).alias("shingle")
         )
-        tile = F.array(F.least("own", "met"), F.greatest("own", "met"))
-        return meetings.select("pivot", tile.alias("tile"), "doc_id")
+        owners = held.groupBy("pivot", "shingle").agg(varies("component").alias("contested"))
+        contested = held.join(keep(owners.where("contested")), ["pivot", "shingle"], "left_semi")
+        enough = F.col("count") * bottom >= (F.col("weight") - _MEMBER_WEIGHT) * top
+        return contested.groupBy(*members.columns).count().where(enough).drop("count")
 
     def _spanning_links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         """At most one link per member of a tile, enough to connect all that it links."""
@@ -216,8 +250,13 @@ class JaccardJoin:
 
             divided = members.where(F.col("blocks") > 1)
             if not divided.isEmpty():
-                tiles = self._open_tiles(keep(_labelled(divided, stars, "component")), keep)
-                stars = connected_components(self._spanning_links(tiles, texts).union(stars), keep)
+                members = keep(_labelled(divided, stars, "component"))
+                layout = keep(self._layout(members))
+                if not layout.where(F.col("open_blocks") > _FEW_BLOCKS).isEmpty():
+                    members = keep(self._contenders(members, texts, keep))
+                    layout = keep(self._layout(members))
+                links = self._spanning_links(_open_tiles(members, layout), texts)
+                stars = connected_components(links.union(stars), keep)
             return store(_labelled(sets.drop("original"), stars, "component_id"))
 
     def pairs(self, documents: DataFrame) -> DataFrame:
@@ -237,7 +276,8 @@ class JaccardJoin:
         with temporary_store(documents.sparkSession) as keep:
             texts, sets = self._texts_and_sets(documents, keep)
             members = self._members(texts, sets, keep).withColumn("component", F.col("doc_id"))
-            grouped = self._open_tiles(members, keep).join(texts, "doc_id").groupBy("pivot", "tile")
+            tiles = _open_tiles(members, keep(self._layout(members)))
+            grouped = tiles.join(texts, "doc_id").groupBy("pivot", "tile")
             links = grouped.applyInArrow(link, "low bigint, high bigint, similarity double")
             copies = sets.where(F.col("original") < F.col("doc_id"))
             return store(links.union(copies.select("original", "doc_id", F.lit(1.0))).distinct())
@@ -263,11 +303,6 @@ class JaccardJoin:
         return kept.union(copies.groupBy("doc_id").agg(first).select(f"{row}.*"))
 
 
-def _labelled(rows: DataFrame, stars: DataFrame, name: str) -> DataFrame:
-    centres = stars.select(F.col("high").alias("doc_id"), F.col("low").alias(name))
-    return rows.join(centres, "doc_id", "left").withColumn(name, F.coalesce(name, "doc_id"))
-
-
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, which share 90 % of their three-word shingles."""
     return JaccardJoin(words=3, threshold=0.9).components(read_corpus(spark, data_dir))

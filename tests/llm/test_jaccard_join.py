@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from rotorlake.llm import jaccard_join
 from rotorlake.llm.components import connected_components
 from rotorlake.llm.jaccard_join import JaccardJoin, jaccard_components
 from rotorlake.llm.partenum import PartEnum
@@ -97,6 +98,21 @@ def test_odd_rows_and_neighbourhoods_of_many_blocks(spark, nothing_fits_broadcas
     assert_same_rows(result, brute_force(rows, 3, 90))
 
 
+def test_texts_that_share_only_boilerplate_do_not_meet_block_by_block(spark, monkeypatch):
+    passage, met = prose(3, 70), []
+    strangers = [(1000 + n, f"{passage} {prose(1000 + n, 30)}") for n in range(300)]
+    rows = [*shuffled_ids(drifting_copies(4, 60, 100)), *strangers]
+
+    def record(members, layout, open_tiles=jaccard_join._open_tiles):
+        met.extend(doc_id for (doc_id,) in members.select("doc_id").collect())
+        return open_tiles(members, layout)
+
+    monkeypatch.setattr(jaccard_join, "_open_tiles", record)
+    result = JaccardJoin(block_shingles=900).components(documents(spark, rows))
+    assert_same_rows(result, brute_force(rows, 5, 80))
+    assert met and max(met) < 1000
+
+
 def test_pairs_hold_every_link_between_different_sets(spark):
     rows = shuffled_ids(drifting_copies(2, 60, 120))
     copies = [(2000, rows[0][1]), (2001, rows[0][1].upper())]
