@@ -165,20 +165,21 @@ def _span_lists(bucket: pa.Table) -> pa.Table:
     return pa.table({"doc_id": spans["doc_id"][firsts], "spans": lists})
 
 
+def with_texts(ties: DataFrame, documents: DataFrame) -> DataFrame:
+    """The ties of an index, each document's beside its `text`."""
+    return ties.join(documents.select(F.col("doc_id").alias("key"), utf8().alias("text")), "key")
+
+
 def repeated_spans(
-    documents: DataFrame,
-    ties: DataFrame,
-    buckets: int,
-    min_bytes: int = MIN_BYTES,
-    crowd: int = 2_000,
+    ties: DataFrame, buckets: int, min_bytes: int = MIN_BYTES, crowd: int = 2_000
 ) -> DataFrame:
     """`doc_id` and `spans` of the documents that repeat `min_bytes` bytes of an earlier one.
 
-    `ties` come from an index of `documents` with the same `min_bytes`. Spans are maximal, sorted
+    `ties` come `with_texts` from an index with the same `min_bytes`. Spans are maximal, sorted
     byte ranges whose `end` is exclusive. A name with `crowd` ties is spread over all buckets.
     """
     comparison = _Comparison(min_bytes, buckets)
-    crowded = documents.sparkSession.sparkContext.broadcast(_crowded_names(ties, crowd))
+    crowded = ties.sparkSession.sparkContext.broadcast(_crowded_names(ties, crowd))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,8 +189,7 @@ def repeated_spans(
     def settle(bucket: pa.Table) -> pa.Table:
         return comparison.settle(bucket)
 
-    texts = documents.select(F.col("doc_id").alias("key"), utf8().alias("text"))
-    passages = ties.join(texts, "key").mapInArrow(deal, arrays.packed_schema(comparison.passage))
+    passages = ties.mapInArrow(deal, arrays.packed_schema(comparison.passage))
     spans = passages.groupBy("key").applyInArrow(settle, arrays.packed_schema(_SPAN))
     return spans.groupBy("key").applyInArrow(_span_lists, f"doc_id bigint, spans {_SPANS}")
 
@@ -240,13 +240,16 @@ def remove_repeats(
     ).first()
     buckets = (total or 0) // bucket_bytes + 1
     beyond = [F.lit(True), *(doc_id >= first for first in (firsts or [])[1:]), F.lit(False)]
-    with temporary_store(spark) as keep:
-        with temporary_folder(spark) as folder:
-            index = SuffixIndex(spark, folder, buckets, min_bytes)
-            for reached, passed in pairwise(beyond):
-                index.add(documents.where(reached & ~passed))
-            ties = keep(index.ties())
-        spans = store(repeated_spans(documents, ties, buckets, min_bytes))
+    # Each step's input is removed before the next step needs the disk.
+    with temporary_store(spark) as keep_texts:
+        with temporary_store(spark) as keep_ties:
+            with temporary_folder(spark) as folder:
+                index = SuffixIndex(spark, folder, buckets, min_bytes)
+                for reached, passed in pairwise(beyond):
+                    index.add(documents.where(reached & ~passed))
+                ties = keep_ties(index.ties())
+            ties = keep_texts(with_texts(ties, documents))
+        spans = store(repeated_spans(ties, buckets, min_bytes))
     return cut_spans(documents, spans)
 
 

@@ -9,6 +9,7 @@ from rotorlake.llm.substring_dedup import (
     remove_repeats,
     repeated_spans,
     suffix_array_dedup,
+    with_texts,
 )
 from rotorlake.llm.suffix_index import SuffixIndex
 from tests.llm.support import documents, prose, supplied_rows
@@ -89,7 +90,7 @@ def test_a_reopened_index_merges_levels_and_splits_crowded_names(spark, tmp_path
         sizes.append(index.level_sizes)
     assert sizes == [[1], [2], [2, 1], [4]] and index.buckets == 5
     corpus = documents(spark, rows)
-    spans = repeated_spans(corpus, index.ties(), index.buckets, min_bytes, crowd=128)
+    spans = repeated_spans(with_texts(index.ties(), corpus), index.buckets, min_bytes, crowd=128)
     assert_same_rows(cut_spans(corpus, spans), brute_force(rows, min_bytes))
 
 
