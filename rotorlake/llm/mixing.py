@@ -25,7 +25,8 @@ from rotorlake.operators.ordering import with_total_before
 type Weights = Mapping[str | None, float] | Sequence[float]
 
 _SHUFFLE_ROUNDS = 32
-_DRAWS_PER_ROW = 4_096
+_DRAWS_PER_ROW = 1_024
+_DRAWS_PER_TASK = 8_192
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
@@ -112,13 +113,23 @@ def _packed(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
     )
 
 
-def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
+def _drawing_tasks(sources: DataFrame) -> int:
+    """How many tasks share the permutations.
+
+    One small row stands for many draws, so Spark, which goes by bytes, would use far too few.
+    """
+    partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draws = sources.agg(F.sum("draws")).first()[0] or 0
+    return min(draws // _DRAWS_PER_TASK + 1, partitions)
+
+
+def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int, tasks: int) -> DataFrame:
     """How many `slots` of each `shard` a source draws, and which."""
     last = F.col("draws") - 1
     runs = sources.where(last >= 0).withColumn(
         "run", F.explode(F.sequence(F.lit(0), last, F.lit(_DRAWS_PER_ROW)))
     )
-    tickets = runs.repartition("number", "run").withColumn(
+    tickets = runs.repartition(tasks, "number", "run").withColumn(
         "ticket", F.explode(F.sequence("run", F.least(F.col("run") + _DRAWS_PER_ROW - 1, last)))
     )
     place = permuted(F.col("first_draw") + F.col("ticket"), F.col("all_draws"), F.lit(seed))
@@ -127,12 +138,13 @@ def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame
     return shards.agg(F.sort_array(F.collect_list(F.col("place") % shard_blocks)).alias("slots"))
 
 
-def _slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
+def _slots(
+    counts: DataFrame, sources: DataFrame, block_words: int, seed: int, tasks: int
+) -> DataFrame:
     """The `block` of every slot, and the `room` that its source's quota leaves for it."""
     counted = with_total_before(counts, ["number", "shard"], F.size("slots"), "before")
-    slots = join_lookup(counted, sources, ["number"], "inner").select(
-        "*", F.posexplode("slots").alias("nth", "slot")
-    )
+    dealt = join_lookup(counted, sources, ["number"], "inner").repartition(tasks, "number", "shard")
+    slots = dealt.select("*", F.posexplode("slots").alias("nth", "slot"))
     draw = F.col("before") - F.col("first_draw") + F.col("nth")
     slots = slots.withColumns(
         {"epoch": _div(draw, F.col("n_blocks")), "turn": draw % F.col("n_blocks")}
@@ -218,7 +230,9 @@ def mix_sources(
     by_name = [rows.withColumn("name", F.struct("source")) for rows in (sizes, sources)]
     sizes = join_lookup(by_name[0], by_name[1].drop("source"), ["name"], "inner")
 
-    slots = _slots(_shard_counts(sources, shard_blocks, seed), sources, block_words, seed)
+    tasks = _drawing_tasks(sources)
+    counts = _shard_counts(sources, shard_blocks, seed, tasks)
+    slots = _slots(counts, sources, block_words, seed, tasks)
     pieces = slots.join(_packed(sizes, block_words, seed), ["number", "block"])
     pieces = pieces.withColumn("length", F.least("length", F.col("room") - F.col("position")))
     return Mix(documents, sizes, pieces.where(F.col("length") > 0))
