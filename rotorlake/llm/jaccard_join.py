@@ -108,12 +108,25 @@ def _roots(linked: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _count_partners(words: int, threshold: Fraction, tile: pa.Table) -> pa.Table:
+    """For each member of a tile, the `copies` of the similar sets that it has not met before."""
+    tile = tile.sort_by("doc_id")
+    doc_ids, similarity = _compare(words, threshold, tile)
+    met_before = _overlaps([pivots.values.to_numpy() for pivots in tile["earlier"]]) > 0
+    side = tile["side"].to_numpy()
+    counted = (similarity > 0) & np.not_equal.outer(side, side) & ~met_before
+    return pa.table({"doc_id": doc_ids, "partners": counted @ tile["copies"].to_numpy()})
+
+
 def _block(blocks: Column | str, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64("pivot", "doc_id", F.lit(seed)), blocks)
 
 
 def _open_tiles(members: DataFrame, layout: DataFrame) -> DataFrame:
-    """Tiles in which all members meet, except two of their neighbourhood's main `component`."""
+    """Tiles in which all members meet, except two of their neighbourhood's main `component`.
+
+    Two members differ in `side` in only one of the tiles that they share.
+    """
     is_main, n_open = F.col("component") == F.col("main"), F.col("open_blocks")
     own = F.when(is_main, n_open + _block("main_blocks")).otherwise(_block(n_open))
     n_met = F.when(is_main, n_open).otherwise(n_open + F.col("main_blocks"))
@@ -121,7 +134,8 @@ def _open_tiles(members: DataFrame, layout: DataFrame) -> DataFrame:
         {"own": own, "met": F.explode(F.sequence(F.lit(0), n_met - 1))}
     )
     tile = F.array(F.least("own", "met"), F.greatest("own", "met"))
-    return meetings.select("pivot", tile.alias("tile"), "doc_id")
+    side = F.when(F.col("own") == F.col("met"), F.col("doc_id")).otherwise(F.col("own"))
+    return meetings.select("pivot", tile.alias("tile"), "doc_id", side.alias("side"))
 
 
 def _labelled(rows: DataFrame, stars: DataFrame, name: str) -> DataFrame:
@@ -282,6 +296,34 @@ class JaccardJoin:
             copies = sets.where(F.col("original") < F.col("doc_id"))
             return store(links.union(copies.select("original", "doc_id", F.lit(1.0))).distinct())
 
+    def link_counts(self, documents: DataFrame) -> DataFrame:
+        """Per `doc_id`, the number `n_links` of other documents that it links with, copies too.
+
+        Of the rows that share an id, only the smallest text counts here. Tiles count their links
+        instead of listing them, each in the first neighbourhood that holds both its ends. The time
+        grows with the square of a group of near copies, but not of exact ones.
+        """
+        count = partial(_count_partners, self.words, self._fraction)
+        in_order = Window.partitionBy("doc_id").orderBy("pivot")
+        earlier = F.collect_list("pivot").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        with temporary_store(documents.sparkSession) as keep:
+            single = keep(documents.groupBy("doc_id").agg(F.min("text").alias("text")))
+            texts, sets = self._texts_and_sets(single, keep)
+            by_set = sets.groupBy(F.col("original").alias("doc_id"))
+            copies = keep(by_set.agg(F.count("*").alias("copies")))
+            members = self._members(texts, sets, keep).withColumn("component", F.col("doc_id"))
+            weighed = members.join(copies, "doc_id").withColumn("earlier", earlier)
+            tiles = _open_tiles(members, keep(self._layout(members))).join(
+                keep(weighed.select("pivot", "doc_id", "copies", "earlier")), ["pivot", "doc_id"]
+            )
+            grouped = tiles.join(texts, "doc_id").groupBy("pivot", "tile")
+            found = grouped.applyInArrow(lambda tile: count(tile), "doc_id bigint, partners bigint")
+            found = found.union(copies.select("doc_id", F.col("copies") - 1))
+            totals = found.groupBy(F.col("doc_id").alias("original"))
+            totals = keep(totals.agg(F.sum("partners").alias("n_links")))
+            counts = sets.join(totals, "original", "left").select("doc_id", "n_links")
+            return store(counts.fillna(0, "n_links"))
+
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """One row of each component, whole: that with the smallest id, then the smallest text.
 

@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs, and its parts."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -122,8 +123,20 @@ def test_pairs_hold_every_link_between_different_sets(spark):
     assert_same_rows(pairs, expected)
 
 
-def test_no_rows(spark):
-    assert JaccardJoin().components(documents(spark, [])).count() == 0
+def test_each_link_is_counted_once_and_copies_count_in_full(spark):
+    texts = drifting_copies(5, 60, 120)
+    rows = shuffled_ids([*texts, *texts[:9], *texts[:3], prose(6, 40), None, "", ""])
+    rows.append((None, texts[0]))
+    ends = Counter(doc_id for *link, _ in all_links(rows, 5, 80) for doc_id in link)
+    given = documents(spark, [*rows, rows[0], (rows[1][0], "zzz is the greater text")])
+    counts = JaccardJoin(block_shingles=4_000).link_counts(given)
+    assert ends.total() > 200
+    assert_same_rows(counts, [(doc_id, ends[doc_id]) for doc_id, _ in rows])
+
+
+@pytest.mark.parametrize("result", [JaccardJoin.components, JaccardJoin.link_counts])
+def test_no_rows(spark, result):
+    assert result(JaccardJoin(), documents(spark, [])).count() == 0
 
 
 def test_supplied_documents(spark):
