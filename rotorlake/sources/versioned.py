@@ -245,6 +245,13 @@ class VersionedTable:
         rows = self.scan(version.folders_of(days), version.schema)
         return rows if days is None else rows.where(version.day_of_row().isin(list(days)))
 
+    def read_since(self, first_day: str) -> DataFrame:
+        """The current rows that are not filed under an earlier day, whose folders stay unread."""
+        version = self.version()
+        days = [day for day in map(day_of_folder, version.folders) if day >= first_day]
+        rows = self.scan(version.folders_of(days), version.schema)
+        return rows.where(version.day_of_row() >= first_day)
+
     def write(self, base: Version, rows: DataFrame, grouped_by_day: bool = False) -> Written:
         """Write rows for a commit on top of `base`.
 

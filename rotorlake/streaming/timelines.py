@@ -27,7 +27,7 @@ from rotorlake.plans.layers import READING_COLUMNS_SQL, TIMED_SILVER_SQL, timed_
 from rotorlake.schemas import BIGINT, READING, READING_KEY, TIMESTAMP, schema_of
 from rotorlake.session import cut_lineage
 from rotorlake.sources.tables import stream_table
-from rotorlake.sources.versioned import ANY_DAY, Batch, day_of_folder
+from rotorlake.sources.versioned import ANY_DAY, Batch
 from rotorlake.streaming.sinks import append_to_versioned, empty_batch, for_each_batch
 from rotorlake.workspace import Workspace
 
@@ -75,11 +75,8 @@ def track_sessions(
             shifted(F.max("last_ts"), max_gap).alias("until"),
         )
         first_day = reach.agg(F.min(utc_day("since")).cast("string")).first()[0] or ANY_DAY
-        version = sessions.version()
-        recent = [day for day in map(day_of_folder, version.folders) if day >= first_day]
-        stored = sessions.scan(version.folders_of(recent), version.schema)
         overlaps = (F.col("last_ts") >= F.col("since")) & (F.col("first_ts") <= F.col("until"))
-        return join_lookup(stored, reach, ["id"], "left_semi", overlaps)
+        return join_lookup(sessions.read_since(first_day), reach, ["id"], "left_semi", overlaps)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         spans = cut_lineage(merge_spans(spans_of(rows, max_gap), max_gap))
@@ -101,7 +98,8 @@ def track_damage_alerts(workspace: Workspace, forecasts: DataFrame) -> DataFrame
 
     A late forecast can create, move or withdraw an alert. A batch therefore has the streaks of its
     own turbines on its own days worked out again. Those of other days are stored, cut down to the
-    streaks that raise an alert or may run past midnight, and are only stitched together.
+    streaks that raise an alert or may run past midnight, and are only stitched together. Alerts
+    from before the batch's first day cannot change and are not read.
     """
     answers = damage_answers(forecasts)
     pieces = local_pieces(empty_batch(answers), hot=F.lit(False)).schema
@@ -120,8 +118,12 @@ def track_damage_alerts(workspace: Workspace, forecasts: DataFrame) -> DataFrame
 
         renewed = _streaks_within_days(combined(moments, theirs(moments.read(days=days))))
         replace_rows(streaks, theirs(streaks.read(days=days)), renewed, batch)
-        current = combined(streaks, theirs(streaks.read())).drop(COPIES)
-        replace_rows(alerts, theirs(alerts.read()), alerts_among(stitch(current)), batch)
+
+        first_day = min(days, default=ANY_DAY)
+        is_recent = utc_day("third_ts").cast("string") >= first_day
+        reaching = streaks.read().where(F.col("open_start") | F.col("open_end") | is_recent)
+        whole = stitch(combined(streaks, theirs(reaching)).drop(COPIES)).where(is_recent)
+        replace_rows(alerts, theirs(alerts.read_since(first_day)), alerts_among(whole), batch)
 
     for_each_batch(workspace, ALERTS_TABLE, answers, apply, [alerts])
     return workspace.read(ALERTS_TABLE)

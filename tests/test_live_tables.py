@@ -17,7 +17,7 @@ from tests.interruptions import run_with_interruptions
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, at, deliver
 
-BRONZE, POWER = "sensor_readings", "power_readings"
+BRONZE, POWER, FORECASTS = "sensor_readings", "power_readings", "status_forecasts"
 
 # Each job's SQL, followed by the tables that it streams.
 JOBS = {
@@ -30,7 +30,7 @@ JOBS = {
     windows.join_slots: (windows.JOINED_SLOTS_SQL, BRONZE, POWER),
     timelines.drop_redeliveries: (timelines.DISTINCT_READINGS_SQL, BRONZE),
     timelines.track_sessions: (timelines.REPORTING_SESSIONS_SQL, BRONZE),
-    timelines.track_damage_alerts: (DAMAGE_ALERTS_SQL, "status_forecasts"),
+    timelines.track_damage_alerts: (DAMAGE_ALERTS_SQL, FORECASTS),
     status.track_current_status: (LATEST_STATUS_SQL, "turbine_status"),
     changes.correct_gold: (CORRECTED_GOLD_SQL, "reading_corrections"),
 }
@@ -92,7 +92,7 @@ def test_late_rows_and_interruptions_do_not_change_the_result(results, odd_dir,
         (windows.join_slots, BRONZE, windows.SLOTS_TABLE, 1),
         (timelines.drop_redeliveries, BRONZE, timelines.CLEAN_TABLE, 1),
         (timelines.track_sessions, BRONZE, timelines.SESSIONS_TABLE, 2),
-        (timelines.track_damage_alerts, "status_forecasts", timelines.ALERTS_TABLE, 2),
+        (timelines.track_damage_alerts, FORECASTS, timelines.ALERTS_TABLE, 2),
     ],
 )
 def test_one_late_row_rewrites_nothing_of_a_large_day(
@@ -116,6 +116,25 @@ def test_one_late_row_rewrites_nothing_of_a_large_day(
         assert_same_rows(large_workspace.read(name), result)
 
 
+def test_a_batch_completes_an_old_streak_without_reading_older_alerts(
+    spark, large_workspace, tmp_path
+):
+    def catch_up(*moments):
+        values = {"status_forecast": "1.0", "landed_at": at()}
+        rows = [{"id": n, "ts": at(minutes=m), **values} for n, m in moments]
+        stream = stream_table(spark, deliver(tmp_path, FORECASTS, rows), FORECASTS)
+        return timelines.track_damage_alerts(large_workspace, stream)
+
+    days_later = 3 * 24 * 60
+    catch_up((1, 0), (1, 10), (1, 20), (2, 0), (2, 10))
+    alerts = catch_up((1, days_later), (2, days_later))
+    assert_same_rows(alerts, [(1, at(), at(minutes=20)), (2, at(), at(minutes=days_later))])
+
+    table, day = large_workspace.versioned(timelines.ALERTS_TABLE), at(minutes=days_later).date()
+    recent = table.read_since(str(day))
+    assert recent.count() == 1 and set(recent.inputFiles()) < set(table.read().inputFiles())
+
+
 @pytest.mark.parametrize(
     ("track", "name"),
     [
