@@ -8,21 +8,23 @@ sorted by name, brings all long matches together with about one entry per fourte
 A new batch gets such an array and is merge-scanned against all levels. Suffixes of different
 documents that meet under one name are reported as *ties*, to be settled on the text. Levels hold
 1, 2, 4, ... batches and merge like the digits of a binary counter (Bentley and Saxe, 1980), so an
-entry is rewritten only a logarithmic number of times.
+entry is rewritten only a logarithmic number of times. It is shuffled once, when it arrives: levels
+are stored as Spark partitioned them, and each task reads its own part of them.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rotorlake.llm import arrays
 from rotorlake.llm.corpus import utf8
-from rotorlake.llm.storage import write
+from rotorlake.llm.storage import Bucketing
 from rotorlake.sources.files import NewFolder, exists
 from rotorlake.sources.journal import Journal
 
@@ -41,9 +43,17 @@ _NAME_BITS = 48
 _BLOCK_BYTES = 4 << 20
 _CHUNK_WINDOWS = 1 << 15
 
+_BUCKETS_PER_PARTITION = 16
+
 _PACKED = arrays.packed_schema(SUFFIX)
 
 
+def _partitions(spark: SparkSession, buckets: int) -> int:
+    """The tasks that share so many buckets: as many as the session says, or more."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, buckets // _BUCKETS_PER_PARTITION)
+
+
 def _elect(text: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """The name of each suffix of a chunk, and the suffix that each of its windows elects."""
     named = min_bytes // 2 - 1
@@ -144,6 +154,10 @@ class SuffixIndex:
         state = self._journal.latest() or fresh
         self.buckets, self.min_bytes = state["buckets"], state["min_bytes"]
         self._levels = [(path, n_batches) for path, n_batches in state["levels"]]
+        self.partitions = state.get("partitions") or _partitions(spark, self.buckets)
+        self._bucketing = Bucketing("level_key", self.partitions)
+        # Records that name no `partitions` list levels in plain files, which last until they merge.
+        self._plain = state.get("plain", [path for path, _ in self._levels])
         self._own: dict[str, NewFolder] = {}
 
     @property
@@ -156,6 +170,16 @@ class SuffixIndex:
         filled = [folder for folder in folders if exists(self._spark, folder)]
         return self._spark.read.schema(_PACKED).parquet(*filled).withColumn("kind", F.lit(kind))
 
+    def _read_levels(self, paths: list[str]) -> Iterator[DataFrame]:
+        """Each level that has entries, partitioned by `key`."""
+        schema = StructType.fromDDL(f"{_PACKED}, level_key bigint")
+        columns = [F.col("level_key").alias("key"), *SUFFIX.names, F.lit("level").alias("kind")]
+        for path in paths:
+            if path in self._plain:
+                yield self._read([path], "level").repartition(self.partitions, "key")
+            elif exists(self._spark, folder := f"{path}/kind=level"):
+                yield self._bucketing.read(self._spark, folder, schema).select(columns)
+
     def add(self, batch: DataFrame) -> None:
         """Index the `text` of more documents. Rows without `doc_id` are passed over."""
         staying, merging, size = list(self._levels), [], 1
@@ -175,13 +199,20 @@ class SuffixIndex:
         # A retried task must cut the same blocks, as they decide where a suffix is sent.
         texts = texts.sortWithinPartitions("doc_id", "text")
         runs = texts.mapInArrow(partial(_sorted_runs, self.min_bytes, buckets), schema)
-        arriving = runs.unionByName(self._read(merging, "level")).groupBy("key")
-        older = self._read([path for path, _ in staying], "level").groupBy("key")
+        # A union keeps the partitioning that all its parts have.
+        runs = runs.repartition(self.partitions, "key")
+        arriving = reduce(DataFrame.unionByName, self._read_levels(merging), runs).groupBy("key")
+        stored = [*self._read_levels([path for path, _ in staying])] or [self._read([], "level")]
+        older = reduce(DataFrame.unionByName, stored).groupBy("key")
+        scanned = arriving.cogroup(older).applyInArrow(scan_bucket, schema)
+        # Ties are keyed by document. Filed by that key, each task's would scatter over all files.
+        level_key = F.when(F.col("kind") == "level", F.col("key"))
         folder = NewFolder(self._spark, self._folder)
-        write(arriving.cogroup(older).applyInArrow(scan_bucket, schema), folder.path, "kind")
+        self._bucketing.write(scanned.withColumn("level_key", level_key), folder.path, "kind")
 
         levels = [*staying, (folder.path, size)]
-        self._journal.append({"buckets": buckets, "min_bytes": self.min_bytes, "levels": levels})
+        settings = {"buckets": buckets, "min_bytes": self.min_bytes, "partitions": self.partitions}
+        self._journal.append({**settings, "levels": levels, "plain": self._plain})
         self._levels, self._own[folder.path] = levels, folder
         for path in self._own.keys() & merging:
             self._own.pop(path).remove("kind=level")

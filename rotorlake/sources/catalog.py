@@ -1,5 +1,7 @@
 """Catalog entries over folders. All tables are external, so no statement here touches data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,6 +32,23 @@ def register_folder(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {columns} {storage} {_remark(comment)}")
 
 
+def register_bucketed_folder(
+    spark: SparkSession,
+    name: str,
+    folder: str,
+    schema: StructType,
+    column: str,
+    buckets: int,
+    folder_columns: Sequence[str] = (),
+) -> None:
+    """Name a Parquet folder whose rows are hashed by `column` into the files of `buckets`."""
+    subfolders = f"PARTITIONED BY ({', '.join(folder_columns)})" if folder_columns else ""
+    spark.sql(
+        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {subfolders} "
+        f"CLUSTERED BY ({column}) INTO {buckets} BUCKETS LOCATION {_literal(folder)}"
+    )
+
+
 def point_at_folder(
     spark: SparkSession, name: str, folder: str, schema: StructType, comment: str | None = None
 ) -> None:

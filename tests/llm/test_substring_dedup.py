@@ -4,6 +4,10 @@ import random
 from hashlib import sha256
 from itertools import groupby
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from rotorlake.llm.storage import write
 from rotorlake.llm.substring_dedup import (
     cut_spans,
     remove_repeats,
@@ -12,6 +16,8 @@ from rotorlake.llm.substring_dedup import (
     with_texts,
 )
 from rotorlake.llm.suffix_index import SuffixIndex
+from rotorlake.session import session_settings
+from rotorlake.sources.journal import Journal
 from tests.llm.support import documents, prose, supplied_rows
 from tests.support import assert_same_rows, supplied
 
@@ -46,6 +52,41 @@ def patchwork(seed, n_documents):
     return [(doc_id, "".join(piece() for _ in range(chance.randint(1, 9)))) for doc_id in doc_ids]
 
 
+@pytest.fixture
+def shuffles(monkeypatch, nothing_fits_broadcast):
+    """The exchanges in the plans of all that is written during the test."""
+    found, start_writer = [], DataFrameWriter.__init__
+
+    def visit(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        if node.nodeName() == "Exchange":
+            found.append(node)
+        for number in range(node.children().size()):
+            visit(node.children().apply(number))
+
+    def watched(writer, rows):
+        visit(rows._jdf.queryExecution().executedPlan())
+        start_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", watched)
+    return found
+
+
+def files_behind(exchange):
+    """The Parquet files that are read to fill an exchange."""
+    leaves = exchange.collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName().startswith("Scan parquet"):
+            yield from leaf.relation().inputFiles()
+
+
+def assert_finds_all_repeats(spark, index, rows):
+    corpus = documents(spark, rows)
+    spans = repeated_spans(with_texts(index.ties(), corpus), index.buckets)
+    assert_same_rows(cut_spans(corpus, spans), brute_force(rows))
+
+
 def test_odd_rows(spark):
     passage, long_text = prose(1, 60), prose(2, 60_000)
     rows = [
@@ -94,6 +135,39 @@ def test_a_reopened_index_merges_levels_and_splits_crowded_names(spark, tmp_path
     assert_same_rows(cut_spans(corpus, spans), brute_force(rows, min_bytes))
 
 
+def test_stored_levels_are_not_shuffled_again(spark, tmp_path, shuffles):
+    rows, tables = patchwork(6, 140), spark.catalog.listTables()
+    # The seventh batch meets two levels that stay, and the eighth merges three.
+    batches = [[(2000, None), (2001, ""), (None, rows[0][1])], rows[:40], [], rows[30:60]]
+    batches += [rows[first : first + 20] for first in range(60, 140, 20)]
+    for number, batch in enumerate(batches):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(3 + number)}):
+            index = SuffixIndex(spark, str(tmp_path / "an index"), buckets=7)
+            index.add(documents(spark, batch))
+    assert index.level_sizes == [8] and spark.catalog.listTables() == tables
+    assert shuffles and not [name for exchange in shuffles for name in files_behind(exchange)]
+    assert_finds_all_repeats(spark, index, [row for batch in batches for row in batch])
+
+
+def test_a_large_index_has_more_partitions_than_the_session(spark, tmp_path):
+    small, large = (SuffixIndex(spark, str(tmp_path), n).partitions for n in (16_000, 160_000))
+    assert large == 10 * small
+
+
+def test_an_index_with_a_level_in_plain_files_can_be_extended(spark, tmp_path):
+    rows, model, folder = patchwork(7, 120), f"{tmp_path}/model", f"{tmp_path}/plain"
+    SuffixIndex(spark, model, buckets=5).add(documents(spark, rows[:60]))
+    ((level, _),) = Journal(spark, f"{model}/_batches").latest()["levels"]
+    write(spark.read.parquet(level).drop("level_key"), f"{folder}/level", "kind")
+    record = {"buckets": 5, "min_bytes": 50, "levels": [(f"{folder}/level", 2)]}
+    Journal(spark, f"{folder}/_batches").append(record)
+    for batch in (rows[60:90], rows[90:]):
+        index = SuffixIndex(spark, folder, buckets=5)
+        index.add(documents(spark, batch))
+    assert index.level_sizes == [4]
+    assert_finds_all_repeats(spark, index, rows)
+
+
 def test_supplied_documents(spark):
     data_dir = supplied("sf0.01")
     expected = [
