vibration_rolling_rms: send one summary per busy minute

Symptom: vibration_rolling_rms shuffled 212 MB, written and read, for 0.04 GB of readings.
Evidence: The shuffle into the windows carried 7,645,575 rows for 1,690,380 results, because each minute of a hot turbine was copied into the 59 minutes after it.
Fix: Rollup.trailing adds up those minutes in a small window over the minute summaries, and sends one row to each minute that has readings.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 383 -> 460 s, shuffle 1.93 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 503 -> 78 MB; at 6 GB of input CPU 1340 -> 1065 s, shuffle 10.91 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 453 -> 410 s, shuffle 1.84 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 503 -> 80 MB.

@@ -20,6 +20,19 @@ def _add(left: Column, right: Column) -> Column:
 
 _PAIRWISE = {F.sum: _add, F.min: F.least, F.max: F.greatest}
 
+# A stretch of a series is so many windows long. Only its last window reaches into the next one.
+_STRETCH_WINDOWS = 8
+
+
+def _stretch_of(time: Column | str, length: timedelta) -> Column:
+    return period_number(time, length * _STRETCH_WINDOWS)
+
+
+def _in_stretches(rows: DataFrame, time: str, length: timedelta) -> DataFrame:
+    """Each row in its own `_stretch`, and once more in the next if it expires there."""
+    stretches = F.sequence(_stretch_of(time, length), _stretch_of(shifted(time, length), length))
+    return rows.withColumn("_stretch", F.explode_outer(stretches))
+
 
 @dataclass(frozen=True)
 class Rollup:
@@ -46,7 +59,7 @@ class Rollup:
         With time cut into periods of `length`, every window is the start of one period plus the
         end of the period before. Each moment is therefore copied into the period in which it
         expires, and two running aggregates per period give both halves. A `hot` series has periods
-        of a minute instead, each of which also gets the summaries of the minutes in between.
+        of a minute instead, each of which also gets one summary of the minutes in between.
 
         The cost is linear however many rows a window holds, and nothing is subtracted, so a spike
         cannot spoil later windows.
@@ -61,13 +74,10 @@ class Rollup:
             .withColumn(time, F.when(expiring, shifted(time, length)).otherwise(F.col(time)))
             .withColumns({"_period": sorting_period(time, hot, length), "_is_moment": ~expiring})
         )
-        minute = period_number(time, MINUTE)
-        between = (
-            self.summarise(rows.where(hot).withColumn(time, period_start(time, MINUTE)))
-            .withColumn("_period", F.explode(F.sequence(minute, minute + length // MINUTE - 1)))
-            .where(F.col("_period") > minute)
-            .withColumns({"_expiring": F.lit(False), "_is_moment": F.lit(False)})
-        )
+        if length > MINUTE:
+            between = self._minutes_between(rows.where(hot), length)
+            flags = {"_expiring": F.lit(False), "_is_moment": F.lit(False)}
+            copies = copies.unionByName(between.withColumns(flags))
         period = Window.partitionBy(*series, "_period").rowsBetween(Window.unboundedPreceding, 0)
         # In both orders a moment comes before the copy that expires at the very same time.
         up_to_now = period.orderBy(F.asc(time), "_expiring")
@@ -80,9 +90,27 @@ class Rollup:
 
         windows = {name: over_window(name, combine) for name, (combine, _) in self.parts.items()}
         return (
-            copies.unionByName(between)
-            .withColumns(windows)
+            copies.withColumns(windows)
             .where("_is_moment")
             .select(*self.keys, *self.parts)
             .withColumns(dict(self.derived))
         )
+
+    def _minutes_between(self, rows: DataFrame, length: timedelta) -> DataFrame:
+        """Per minute `_period` that has rows, the summary of the whole minutes in all its windows.
+
+        It is dated a minute early, so that it sorts before the period's moments.
+        """
+        *series, time = self.keys
+        minutes = self.summarise(rows.withColumn(time, period_start(time, MINUTE)))
+        stretch = Window.partitionBy(*series, "_stretch").orderBy("_period")
+        earlier = stretch.rangeBetween(1 - length // MINUTE, -1)
+        parts = {name: combine(name).over(earlier) for name, (combine, _) in self.parts.items()}
+        return (
+            _in_stretches(minutes, time, length)
+            .withColumn("_period", period_number(time, MINUTE))
+            .withColumns(parts)
+            .where(F.col("_stretch") == _stretch_of(time, length))
+            .drop("_stretch")
+            .withColumn(time, shifted(time, -MINUTE))
+        )

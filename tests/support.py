@@ -87,6 +87,22 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute a result and count the rows that all its shuffles write."""
+
+    def written(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(written(children.apply(number)) for number in range(children.size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def _order(row: tuple) -> tuple:
     exact = ["" if isinstance(value, float) else repr(value) for value in row]
     rounded = [f"{value + 0.0:.9e}" if isinstance(value, float) else "" for value in row]

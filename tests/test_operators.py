@@ -9,7 +9,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from rotorlake.functions.times import DAY, HOUR
+from rotorlake.functions.times import DAY, HOUR, MINUTE
 from rotorlake.operators.as_of import join_dense_series, join_rare_changes
 from rotorlake.operators.lookup import join_lookup
 from rotorlake.operators.median import medians
@@ -20,7 +20,7 @@ from rotorlake.operators.runs import flagged_runs
 from rotorlake.operators.skew import is_hot
 from rotorlake.session import session_settings
 from rotorlake.sources.tables import local_rows
-from tests.support import assert_same_rows, at, plan_of
+from tests.support import assert_same_rows, at, plan_of, shuffled_rows
 
 
 @pytest.fixture
@@ -135,6 +135,36 @@ def test_a_trailing_window_excludes_its_start_and_forgets_spikes(spark, chance,
     assert_same_rows(rollup.trailing(rows, HOUR, hot), expected)
 
 
+def trailing_sums(spark, readings, length, hot):
+    rollup = Rollup(["id", "ts"], {"n": (F.sum, F.lit(1)), "x": (F.sum, F.col("x"))})
+    rows = local_rows(spark, readings, "id bigint, ts timestamp, x double")
+    return rollup.trailing(rows, length, hot)
+
+
+@pytest.mark.parametrize("length", [MINUTE, 2 * MINUTE, 7 * MINUTE, HOUR])
+def test_a_trailing_window_takes_nulls_repeats_and_any_time(spark, chance, hot, length):
+    before_1970 = at().replace(year=1969, month=12, day=31)
+    times = [start + n * length / 2 for start in (at(), before_1970) for n in range(100)]
+    times += [ts + timedelta(microseconds=step) for ts in times for step in (-1, 1)]
+    readings = [
+        (chance.choice([0, 1, None]), chance.choice(times), chance.choice([None, n + 0.5]))
+        for n in range(2000)
+    ]
+    readings += [(turbine, None, 1.0) for turbine in (0, 1, None)] * 2 + readings[:100]
+    expected = []
+    for turbine, ts in {reading[:2] for reading in readings}:
+        own = [(t, x) for i, t, x in readings if i == turbine]
+        window = [x for t, x in own if t == ts or t and ts and ts - length < t < ts]
+        expected.append((turbine, ts, len(window), sum(filter(None, window)) or None))
+    assert_same_rows(trailing_sums(spark, readings, length, hot), expected)
+    assert trailing_sums(spark, [], length, hot).count() == 0
+
+
+def test_a_hot_minute_is_not_shuffled_once_for_each_minute_of_the_window(spark, hot):
+    readings = [(1, at(minutes=5 * n), 1.0) for n in range(1000)]
+    assert shuffled_rows(trailing_sums(spark, readings, HOUR, hot)) < 7 * len(readings)
+
+
 @pytest.mark.parametrize("max_gap", [None, timedelta(seconds=20)])
 def test_runs_are_stitched_across_periods(spark, chance, hot, max_gap):
     moments = [
