vibration_rolling_rms: copy readings after their shuffle

Symptom: vibration_rolling_rms still shuffled 160 MB, written and read, for 0.04 GB of readings.
Evidence: Each reading travelled three times as a summary row: 38 MB to group by turbine and time, then 118 MB for the moment and its expiring copy.
Fix: Rollup.trailing deals bare readings once, by turbine and a stretch of eight windows, and makes the expiring copies inside the task; only a stretch's last window is sent twice. Hot turbines still combine repeats map-side, and each minute of their hour still has its own key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 383 -> 460 s, shuffle 1.93 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 503 -> 78 MB; at 6 GB of input CPU 1340 -> 1065 s, shuffle 10.91 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 453 -> 410 s, shuffle 1.84 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 503 -> 80 MB.

@@ -1,7 +1,7 @@
 """Aggregates whose partial results can be combined, over batches or over a sliding window."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,51 +66,79 @@ class Rollup:
         """
         if length < MINUTE or length % MINUTE:
             raise ValueError(f"a window lasts whole minutes, not {length}")
+        hot = F.coalesce(hot, F.lit(False))
+        usual = rows.where(~hot).withColumn("_is_moment", F.lit(True))
+        # A series may be hot through repeats of one moment, so these are combined map-side first.
+        moments = self.summarise(rows.where(hot))
+        of_summaries = replace(
+            self, parts={name: (combine, F.col(name)) for name, (combine, _) in self.parts.items()}
+        )
+        summaries = moments.withColumn("_is_moment", F.lit(True))
+        if length > MINUTE:
+            between = of_summaries._minutes_between(moments, length)
+            summaries = summaries.unionByName(between.withColumn("_is_moment", F.lit(False)))
+        return (
+            self._windows(usual, length, hot=False)
+            .unionByName(of_summaries._windows(summaries, length, hot=True))
+            .withColumns(dict(self.derived))
+        )
+
+    def _windows(self, rows: DataFrame, length: timedelta, hot: bool) -> DataFrame:
+        """The parts of each moment's window. A row that is not `_is_moment` adds to its period.
+
+        Rows are copied only after their shuffle. For that a task gets a lane: the periods of one
+        stretch that lie whole windows apart, which is all of them unless the series is `hot`.
+        """
         *series, time = self.keys
-        expiring = F.col("_expiring")
+        expiring, is_moment = F.col("_expiring"), F.col("_is_moment")
+        in_period = sorting_period(time, F.lit(hot), length)
+        lanes = length // MINUTE if hot else 1
+
+        def lane_in(stretch: Column) -> Column:
+            return stretch * lanes + F.pmod(in_period, lanes)
+
+        # Given no number, Spark would merge partitions by their size before the rows are copied.
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         copies = (
-            self.summarise(rows)
+            _in_stretches(rows, time, length)
+            .withColumn("_lane", lane_in(F.col("_stretch")))
+            .repartition(partitions, *series, "_lane")
+            .withColumns({name: value for name, (_, value) in self.parts.items()})
             .withColumn("_expiring", F.explode(F.lit([False, True])))
+            .where(is_moment | ~expiring)
             .withColumn(time, F.when(expiring, shifted(time, length)).otherwise(F.col(time)))
-            .withColumns({"_period": sorting_period(time, hot, length), "_is_moment": ~expiring})
+            .where(F.col("_lane").eqNullSafe(lane_in(_stretch_of(time, length))))
+            .withColumn("_period", in_period)
         )
-        if length > MINUTE:
-            between = self._minutes_between(rows.where(hot), length)
-            flags = {"_expiring": F.lit(False), "_is_moment": F.lit(False)}
-            copies = copies.unionByName(between.withColumns(flags))
-        period = Window.partitionBy(*series, "_period").rowsBetween(Window.unboundedPreceding, 0)
+        period = Window.partitionBy(*series, "_lane", "_period")
         # In both orders a moment comes before the copy that expires at the very same time.
         up_to_now = period.orderBy(F.asc(time), "_expiring")
-        not_yet_expired = period.orderBy(F.desc(time), "_expiring")
-
-        def over_window(name: str, combine: Callable) -> Column:
-            recent = combine(F.when(~expiring, F.col(name))).over(up_to_now)
-            older = combine(F.when(expiring, F.col(name))).over(not_yet_expired)
-            return _PAIRWISE[combine](recent, older)
-
-        windows = {name: over_window(name, combine) for name, (combine, _) in self.parts.items()}
+        not_yet_expired = period.orderBy(F.desc(time), "_expiring", "_is_moment")
+        halves, windows = {}, []
+        for name, (combine, _) in self.parts.items():
+            recent, older = f"_recent_{name}", f"_older_{name}"
+            halves[recent] = combine(F.when(~expiring, F.col(name))).over(up_to_now)
+            halves[older] = combine(F.when(expiring, F.col(name))).over(not_yet_expired)
+            windows.append(_PAIRWISE[combine](F.col(recent), F.col(older)).alias(name))
+        # The rows of one moment tie in both orders and get equal figures, so the first will do.
+        is_first = F.row_number().over(not_yet_expired) == F.rank().over(not_yet_expired)
         return (
-            copies.withColumns(windows)
-            .where("_is_moment")
-            .select(*self.keys, *self.parts)
-            .withColumns(dict(self.derived))
+            copies.withColumns({**halves, "_is_first": is_first})
+            .where(is_moment & ~expiring & F.col("_is_first"))
+            .select(*self.keys, *windows)
         )
 
     def _minutes_between(self, rows: DataFrame, length: timedelta) -> DataFrame:
-        """Per minute `_period` that has rows, the summary of the whole minutes in all its windows.
-
-        It is dated a minute early, so that it sorts before the period's moments.
-        """
+        """Per minute that has rows, the summary of the whole minutes that all its windows hold."""
         *series, time = self.keys
         minutes = self.summarise(rows.withColumn(time, period_start(time, MINUTE)))
-        stretch = Window.partitionBy(*series, "_stretch").orderBy("_period")
+        stretch = Window.partitionBy(*series, "_stretch").orderBy("_minute")
         earlier = stretch.rangeBetween(1 - length // MINUTE, -1)
         parts = {name: combine(name).over(earlier) for name, (combine, _) in self.parts.items()}
         return (
             _in_stretches(minutes, time, length)
-            .withColumn("_period", period_number(time, MINUTE))
+            .withColumn("_minute", period_number(time, MINUTE))
             .withColumns(parts)
             .where(F.col("_stretch") == _stretch_of(time, length))
-            .drop("_stretch")
-            .withColumn(time, shifted(time, -MINUTE))
+            .drop("_stretch", "_minute")
         )

@@ -165,6 +165,18 @@ def test_a_hot_minute_is_not_shuffled_once_for_each_minute_of_the_window(spark,
     assert shuffled_rows(trailing_sums(spark, readings, HOUR, hot)) < 7 * len(readings)
 
 
+@pytest.mark.parametrize(("turbine", "most"), [(0, 1.2), (1, 2.6)])
+def test_moments_are_copied_after_their_shuffle(spark, hot, turbine, most):
+    readings = [(turbine, at(seconds=4 * n), 1.0) for n in range(21_600)]
+    assert shuffled_rows(trailing_sums(spark, readings, HOUR, hot)) < most * len(readings)
+
+
+def test_the_repeats_of_a_hot_moment_are_combined_before_their_shuffle(spark, hot):
+    sums = trailing_sums(spark, [(1, at(), 1.0)] * 20_000, HOUR, hot)
+    assert shuffled_rows(sums) < 1000
+    assert_same_rows(sums, [(1, at(), 20_000, 20_000.0)])
+
+
 @pytest.mark.parametrize("max_gap", [None, timedelta(seconds=20)])
 def test_runs_are_stitched_across_periods(spark, chance, hot, max_gap):
     moments = [
