@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from rotorlake.llm import arrays
 from rotorlake.llm.corpus import read_corpus, utf8
-from rotorlake.llm.storage import store, temporary_folder, temporary_store
+from rotorlake.llm.storage import Bucketing, store, temporary_folder, temporary_store
 from rotorlake.llm.suffix_index import MIN_BYTES, SUFFIX, SuffixIndex
+from rotorlake.session import scratch_folder
 
 # The text whose suffixes or passages one task holds at a time.
 BUCKET_BYTES = 4 << 20
@@ -165,9 +166,10 @@ def _span_lists(bucket: pa.Table) -> pa.Table:
     return pa.table({"doc_id": spans["doc_id"][firsts], "spans": lists})
 
 
-def with_texts(ties: DataFrame, documents: DataFrame) -> DataFrame:
-    """The ties of an index, each document's beside its `text`."""
-    return ties.join(documents.select(F.col("doc_id").alias("key"), utf8().alias("text")), "key")
+def with_texts(ties: DataFrame, documents: DataFrame, how: str = "inner") -> DataFrame:
+    """The ties of an index, each document's beside its `text`. A right join keeps all texts."""
+    texts = documents.select(F.col("doc_id").alias("key"), utf8().alias("text"))
+    return ties.join(texts, "key", how)
 
 
 def repeated_spans(
@@ -216,6 +218,27 @@ def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
+def _store_with_texts(
+    ties: DataFrame, documents: DataFrame, index: SuffixIndex
+) -> tuple[DataFrame, DataFrame]:
+    """The ties `with_texts`, and all documents that have an id, both read from one stored table.
+
+    The documents stay partitioned by id as the join left them, so their spans can come to them.
+    """
+    spark = documents.sparkSession
+    # A task sorts its rows to join and again to write, so it gets half as many, down to a bucket.
+    partitions = min(2 * index.partitions, max(index.partitions, index.buckets))
+    by_id, folder = Bucketing("key", partitions), scratch_folder(spark)
+    identified = documents.where(F.isnotnull("doc_id"))
+    joined = with_texts(ties.repartition(partitions, "key"), identified, "right")
+    # Spark leaves this shuffle out unless it has broadcast the ties or cast the ids.
+    by_id.write(joined.repartition(partitions, "key"), folder)
+    # Read plainly, small files share a task, which then sends a common passage only once.
+    tied = spark.read.schema(joined.schema).parquet(folder).where(F.isnotnull("name"))
+    texts = by_id.read(spark, folder, joined.schema)
+    return tied, texts.select(F.col("key").alias("doc_id"), F.col("text").cast("string"))
+
+
 def remove_repeats(
     documents: DataFrame,
     min_bytes: int = MIN_BYTES,
@@ -225,7 +248,8 @@ def remove_repeats(
     """Remove every byte within `min_bytes` bytes that a document with a smaller id also has.
 
     Documents enter a temporary index in `batches` ranges of ids. Returns the columns of
-    `cut_spans`; `kept` is binary because a span may end inside a character.
+    `cut_spans`; `kept` is binary because a span may end inside a character. The result reads a
+    copy of the texts, which stays in the shared folder.
 
     Matches are judged on the input and never cross documents. A null text is empty, texts of any
     length are read whole, and repeats within one document stay. A row without `doc_id` loses
@@ -240,17 +264,18 @@ def remove_repeats(
     ).first()
     buckets = (total or 0) // bucket_bytes + 1
     beyond = [F.lit(True), *(doc_id >= first for first in (firsts or [])[1:]), F.lit(False)]
-    # Each step's input is removed before the next step needs the disk.
-    with temporary_store(spark) as keep_texts:
-        with temporary_store(spark) as keep_ties:
-            with temporary_folder(spark) as folder:
-                index = SuffixIndex(spark, folder, buckets, min_bytes)
-                for reached, passed in pairwise(beyond):
-                    index.add(documents.where(reached & ~passed))
-                ties = keep_ties(index.ties())
-            ties = keep_texts(with_texts(ties, documents))
-        spans = store(repeated_spans(ties, buckets, min_bytes))
-    return cut_spans(documents, spans)
+    # The index, and then its ties, are removed before the next step needs the disk.
+    with temporary_store(spark) as keep_ties:
+        with temporary_folder(spark) as folder:
+            index = SuffixIndex(spark, folder, buckets, min_bytes)
+            for reached, passed in pairwise(beyond):
+                index.add(documents.where(reached & ~passed))
+            ties = keep_ties(index.ties())
+        ties, texts = _store_with_texts(ties, documents, index)
+    spans = store(repeated_spans(ties, buckets, min_bytes))
+    # Rows without an id have no spans, and a shuffle would send them all to one task.
+    without_id = cut_spans(documents.where(doc_id.isNull()), spans.limit(0))
+    return cut_spans(texts, spans).unionByName(without_id)
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

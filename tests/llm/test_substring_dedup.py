@@ -18,6 +18,7 @@ from rotorlake.llm.substring_dedup import (
 from rotorlake.llm.suffix_index import SuffixIndex
 from rotorlake.session import session_settings
 from rotorlake.sources.journal import Journal
+from rotorlake.sources.tables import local_rows
 from tests.llm.support import documents, prose, supplied_rows
 from tests.support import assert_same_rows, supplied
 
@@ -117,6 +118,29 @@ def test_rows_that_share_an_id_lose_the_ranges_of_all(spark):
     assert_same_rows(kept, [(1, passage.encode()), (2, b"ab"), (2, b"sh")])
 
 
+def test_texts_are_shuffled_once(spark, shuffles):
+    rows = patchwork(8, 60)
+    rows += [*rows[:5], (2000, prose(9, 40)), (2001, None), (2001, ""), (None, None)]
+    rows += [(None, text) for _, text in rows[:20]]
+    result = remove_repeats(documents(spark, rows), batches=2)
+    result.write.format("noop").mode("append").save()
+    columns = [set(exchange.schema().fieldNames()) for exchange in shuffles]
+    assert sum(names in ({"key", "text"}, {"doc_id", "text"}) for names in columns) == 1
+    # The only other text that travels is that of the passages.
+    assert sum("text" in names for names in columns) == 2
+    assert_same_rows(result, brute_force(rows))
+
+
+def test_narrow_ids_and_bytes_that_are_not_utf8_come_back_as_they_were(spark):
+    # The broken text is made up for the test.
+    passage = b"\xff" + prose(1, 20).encode()
+    rows = local_rows(spark, [(1, passage), (2, b"\xc3" + passage)], "doc_id int, text binary")
+    rows = rows.withColumn("text", rows["text"].cast("string"))
+    kept = remove_repeats(rows, batches=1).select("doc_id", "kept")
+    assert kept.dtypes == [("doc_id", "int"), ("kept", "binary")]
+    assert_same_rows(kept, [(1, passage), (2, b"\xc3")])
+
+
 def test_no_rows(spark):
     assert remove_repeats(documents(spark, []), batches=2).count() == 0
 
